@@ -66,6 +66,24 @@ def parse_result() -> Column:
     return F.struct(meta.alias("meta"), "metadata_lines", F.col("pdf_body").alias("body_text"))
 
 
+def read_result_paths(stored: DataFrame, column: str) -> DataFrame:
+    """Replace a :func:`parse_result` kept as VARIANT by typed columns; a path that leads nowhere gives null."""
+
+    def at(path: str, ddl_type: str) -> Column:
+        return F.variant_get(column, path, ddl_type)
+
+    return stored.withColumns(
+        {
+            "page_count": at("$.meta.pages", "bigint"),
+            "char_count": at("$.meta.chars", "bigint"),
+            "header_count": F.array_size(at("$.metadata_lines", "array<string>")).cast("long"),
+            "first_line": at("$.metadata_lines[0]", "string"),
+            "tenth_line": at("$.metadata_lines[9]", "string"),
+            "pdf_body": at("$.body_text", "string"),
+        }
+    ).drop(column)
+
+
 def search_bodies(documents: DataFrame, phrase: str) -> DataFrame:
     """The parsed documents whose body holds ``phrase``, with the number of such lines and the first."""
     matches = F.filter(F.split("pdf_body", "\n"), lambda line: text.contains_phrase(line, phrase))

@@ -1,17 +1,27 @@
 """Signed, time-limited URLs that give access to one staged file and nothing else."""
 
+import secrets
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarlake.functions.paths import url_path
 from hangarlake.functions.signing import hmac_sha256, signing_key
 from hangarlake.operators.stages import FILE
 
+SECRET_SETTING = "spark.hangarlake.urls.secret"
+
 _URL = r"^(scoped://([^/?]*+)/([^?]*+)\?expires=(\d{1,12}))&signature=([0-9a-f]{64})\z"
 
 
+def session_secret(spark: SparkSession) -> str:
+    """The configured signing secret. Without one, a random secret is drawn that lasts as long as the session."""
+    if not spark.conf.get(SECRET_SETTING, None):
+        spark.conf.set(SECRET_SETTING, secrets.token_hex())
+    return spark.conf.get(SECRET_SETTING)
+
+
 def issue_urls(files: DataFrame, secret: str, expires_at: datetime) -> DataFrame:
     """Add ``scoped_url`` and ``expires_at`` to rows that have a stage and a path."""
     expiry = int(expires_at.timestamp())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hangarlake.functions.dates import EXACT_TIMESTAMP_FORMAT, quarter_range
 from hangarlake.operators.flights import dated, labelled, quarter_summary
-from hangarlake.operators.joins import attach_summary, salted_join, union_all
+from hangarlake.operators.joins import attach_summary, lookup, salted_join, union_all
 from hangarlake.operators.media import MEDIA_STAGES, with_report_id
 
 Period = tuple[int, str]
@@ -19,6 +19,8 @@ Period = tuple[int, str]
 # The quarter that the views summarise unless told otherwise.
 DEFAULT_PERIOD: Period = (2019, "Q1")
 
+PARTITIONED_VIEW, DATE_FILTER_VIEW = "final_view_partitioned", "final_view_date_filter"
+
 DOCUMENT_COLUMNS = (
     "report_id",
     "file_name",
@@ -33,13 +35,35 @@ DOCUMENT_COLUMNS = (
 SUMMARY_COLUMNS = ("ontime_year", "ontime_quarter", "flights_cnt", "avg_arr_delay")
 
 
-def final_views(
-    catalog: DataFrame, cases: DataFrame, flights: DataFrame, period: Period = DEFAULT_PERIOD
-) -> dict[str, DataFrame]:
-    """The ``partitioned`` and the ``date_filter`` view over a processed catalog."""
-    pairs = pair_with_cases(catalog.select(*DOCUMENT_COLUMNS, "change_id"), cases).drop("change_id")
-    selections = {"partitioned": labelled(*period), "date_filter": dated(*quarter_range(*period))}
-    return {name: attach_summary(pairs, quarter_summary(flights.where(chosen))) for name, chosen in selections.items()}
+def document_cases(catalog: DataFrame, cases: DataFrame) -> DataFrame:
+    """What both views are made of: the documents of a processed catalog, each with every case of its report."""
+    return pair_with_cases(catalog.select(*DOCUMENT_COLUMNS, "change_id"), cases).drop("change_id")
+
+
+def partitioned_view(pairs: DataFrame, flights: DataFrame, period: Period) -> DataFrame:
+    """``pairs`` with the summary of the flights filed under ``period``; other partitions are not read."""
+    return attach_summary(pairs, quarter_summary(flights.where(labelled(*period))))
+
+
+def date_filter_view(pairs: DataFrame, flights: DataFrame, period: Period) -> DataFrame:
+    """``pairs`` with the flights dated in ``period``: one summary per quarter that they are filed under."""
+    return attach_summary(pairs, quarter_summary(flights.where(dated(*quarter_range(*period)))))
+
+
+def final_views(pairs: DataFrame, flights: DataFrame, period: Period) -> dict[str, DataFrame]:
+    """Both views by the names they are published under."""
+    return {
+        PARTITIONED_VIEW: partitioned_view(pairs, flights, period),
+        DATE_FILTER_VIEW: date_filter_view(pairs, flights, period),
+    }
+
+
+def documents_in_context(catalog: DataFrame, reports: DataFrame, flights: DataFrame, period: Period) -> DataFrame:
+    """One row per document that has a report id, with that report's one row and the period's flight summary."""
+    columns = ("change_id", "file_name", "report_id", "page_count", "char_count")
+    described = lookup(catalog.where(F.isnotnull("report_id")).select(*columns), reports, ["report_id"])
+    described = described.select(*columns, *reports.drop("report_id").columns)
+    return partitioned_view(described, flights, period).drop("ontime_year", "ontime_quarter")
 
 
 def publish(view: DataFrame, name: str) -> DataFrame:
@@ -104,6 +128,12 @@ def compare_views(first: DataFrame, second: DataFrame, tolerance: float = 1e-9)
     )
 
 
+def document_digests(catalog: DataFrame) -> DataFrame:
+    """A processed catalog with the columns that views are compared on reduced to one ``document`` digest."""
+    compared = [name for name in DOCUMENT_COLUMNS if name != "file_url"]
+    return catalog.select("change_id", "report_id", digest(F.struct(*compared)).alias("document"))
+
+
 def digest(value: Column) -> Column:
     """SHA-256 of a struct, sensitive to nulls and to microseconds."""
     return F.unhex(F.sha2(F.to_json(value, {"timestampFormat": EXACT_TIMESTAMP_FORMAT}), 256))

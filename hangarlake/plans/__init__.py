@@ -3,4 +3,7 @@
 Each query takes ``(spark, data_dir)`` and returns a DataFrame. Those that store tables also take
 ``out_dir``: give the same folder again to resume or replace the earlier result, or leave it out to
 work in a scratch folder that lasts as long as the application.
+
+A constant ending in ``_SQL`` states a query's result, for its default parameters, in DuckDB's SQL.
+The library never runs these statements; the tests compare each query with its own.
 """

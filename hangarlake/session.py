@@ -1,7 +1,9 @@
-"""Session defaults for running the library on its own."""
+"""Starting a session, and running independent jobs on it side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -21,3 +23,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session with the library's defaults, overridden by ``settings``."""
     builder = SparkSession.builder.appName("hangarlake").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run jobs that do not depend on each other at the same time, and return their results in order."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in running]

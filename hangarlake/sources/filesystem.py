@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; it must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def last_name(spark: SparkSession, parent: str, pattern: str) -> str | None:
+    """The greatest name in ``parent`` that matches a glob pattern."""
+    file_system, location = _locate(spark, f"{escape_glob(parent)}/{pattern}")
+    matches = file_system.globStatus(location)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
+
+
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """Sorted names of the folders in ``parent`` that hold a file called ``marker``."""
     file_system, pattern = _locate(spark, f"{escape_glob(parent)}/*/{marker}")

@@ -18,6 +18,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return filesystem.make_temporary_folder(spark, shared, "hangarlake")
 
 
+def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a job keeps the table called ``name``: in ``out_dir``, or else in a new scratch folder."""
+    return f"{out_dir or scratch_folder(spark)}/{name}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, with no lineage behind it."""
     path = f"{scratch_folder(rows.sparkSession)}/rows"

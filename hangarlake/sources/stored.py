@@ -6,8 +6,10 @@ write, a failed write leaves no partial rows, and a replayed micro-batch is reco
 number. A table has one writer at a time.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +33,9 @@ class StoredTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def read(self) -> DataFrame:
-        """The last replacement and everything appended since."""
-        return self._scan(self._live_writes())
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The last replacement and everything appended since, optionally as it was ``before`` a numbered write."""
+        return self._scan(self._live_writes(before))
 
     def last_number(self) -> int:
         """The number of the last finished write, -1 for a new table."""
@@ -62,9 +64,9 @@ class StoredTable:
         names = filesystem.marked_folders(self.spark, self.path, "_SUCCESS")
         return [_Write(int(name.partition("-")[0]), "-whole-" in name, f"{self.path}/{name}") for name in names]
 
-    def _live_writes(self) -> list[_Write]:
+    def _live_writes(self, before: float = math.inf) -> list[_Write]:
         live: dict[int, _Write] = {}
-        for write in self._writes():
+        for write in takewhile(lambda write: write.number < before, self._writes()):
             if write.replaces_earlier:
                 live.clear()
             live[write.number] = write
@@ -74,6 +76,8 @@ class StoredTable:
         self, rows: DataFrame, number: int | None, kind: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         self.schema = self.schema or rows.schema
+        if rows.columns != self.schema.names:
+            rows = rows.select(*self.schema.names)
         earlier = self._writes()
         if number is None:
             number = earlier[-1].number + 1 if earlier else 0
@@ -115,8 +119,8 @@ class MergedTable(StoredTable):
         super().__init__(spark, path, schema)
         self._combine = combine
 
-    def read(self) -> DataFrame:
-        writes = self._live_writes()
+    def read(self, before: float = math.inf) -> DataFrame:
+        writes = self._live_writes(before)
         return self._combine(self._scan(writes)) if len(writes) > 1 else self._scan(writes)
 
     def merge(self, rows: DataFrame, number: int | None = None) -> None:
