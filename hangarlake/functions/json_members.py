@@ -1,64 +1,74 @@
 """Strict JSON parsing and forgiving, typed access to the members of the parsed value.
 
-``from_json`` cannot tell the string ``"5"`` from the number ``5``, refuses quoted numbers and
-accepts text after the document. So documents are parsed to VARIANT, and each member is checked
-against its declared type on its own: one unreadable member never costs its neighbours.
+On its own, ``from_json`` cannot tell the string ``"5"`` from the number ``5``, refuses quoted numbers
+and loses a whole list to one odd element. So the wanted members are parsed to VARIANT, and each value
+is checked against its declared type on its own: one unreadable value never costs its neighbours.
+
+Spark's parsers also stop after the first value they find. Each text is therefore parsed as a list
+element between two copies of its checksum; finding both in place proves that it was one whole value.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
+
 _INTEGER = r"^-?\d+\z"
 _NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 _INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
-# For each declared leaf type: the type it is first extracted as, and the SQL that checks and converts it.
+# For each declared leaf type, the SQL that checks and converts the VARIANT written as @.
 _LEAVES = {
-    "string": ("variant", "if(schema_of_variant(@) = 'STRING', string(@), null)"),
+    "string": "if(schema_of_variant(@) = 'STRING', string(@), null)",
     "bigint": (
-        "variant",
         "case schema_of_variant(@) when 'BIGINT' then bigint(@)"
-        f" when 'STRING' then try_cast(regexp_extract(string(@), r'{_INTEGER}', 0) as bigint) end",
+        f" when 'STRING' then if(string(@) rlike r'{_INTEGER}', try_cast(@ as bigint), null) end"
     ),
-    "double": ("string", f"if(@ rlike r'{_NUMBER}', double(@), null)"),
-    "timestamp": ("string", f"if(@ rlike r'{_INSTANT}', try_cast(@ as timestamp), null)"),
-    "variant": ("variant", "@"),
+    "double": (
+        "case when schema_of_variant(@) not in ('STRING', 'BOOLEAN')"
+        f" or string(@) rlike r'{_NUMBER}' then try_cast(@ as double) end"
+    ),
+    "timestamp": f"if(string(@) rlike r'{_INSTANT}', try_cast(@ as timestamp), null)",
+    "variant": "@",
 }
 
 
-def parse_boxed(text: Column | str) -> Column:
-    """Parse ``[<text>, <checksum of text>]``; the other functions here take this boxed value.
+def parse_object(text: str, members: Iterable[str]) -> Column:
+    """Parse the named top-level members of a text column and skip the rest; :func:`strict_object` takes the result."""
+    fields = ", ".join(f"`{name}`: variant" for name in members)
+    guard = f"""'{{"_checksum":"', {_checksum(text)}, '"}}'"""
+    boxed = f"""concat('{{"values":[', {guard}, ',', {text}, ',', {guard}, ']}}')"""
+    return F.expr(f"from_json({boxed}, 'values array<struct<{fields}, _checksum: string>>, broken string', {_STRICT})")
 
-    The parser stops after the first value it finds. Finding the checksum right behind that value
-    proves that the text held nothing else.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _checksum(text), F.lit("]")))
 
+def strict_object(parsed: str, text: str) -> Column:
+    """The members as a struct of VARIANTs; null unless ``text`` was exactly one strict JSON object."""
+    guards = " and ".join(f"get({parsed}.values, {index})._checksum = {_checksum(text)}" for index in (0, 2))
+    return F.expr(f"if({parsed}.broken is null and {guards}, get({parsed}.values, 1), null)")
 
-def is_well_formed(boxed: Column | str, text: Column | str) -> Column:
-    """Whether ``text`` was exactly one strict JSON value."""
-    return F.try_variant_get(boxed, "$[1]", "string").eqNullSafe(_checksum(text))
 
+def is_one_value(text: str) -> Column:
+    """Whether a text column holds exactly one strict JSON value of any type."""
+    boxed = f"try_parse_json(concat('[', {text}, ',', {_checksum(text)}, ']'))"
+    return F.expr(f"try_variant_get({boxed}, '$[1]', 'string') <=> {_checksum(text)}")
 
-def typed_value(column: str, declared: T.DataType, json_path: str = "$") -> Column:
-    """A VARIANT column, or the part of it at ``json_path``, as its declared type.
+
+def typed_value(variant: str, declared: T.DataType, path: Sequence[str] = ()) -> Column:
+    """A VARIANT column, or the part of it at ``path``, as its declared type.
 
     A value of another JSON type reads as null, except that numbers may be quoted. List elements
-    keep their positions whatever they hold.
+    keep their positions whatever they hold. A path through lists gives all its values as one list.
     """
-    extracted = f"try_variant_get(`{column}`, '{json_path}', '{_extracted_type(declared)}')"
-    return F.expr(_checked(extracted, declared, depth=0))
-
-
-def typed_member(boxed: str, path: str, declared: T.DataType) -> Column:
-    """:func:`typed_value` for the member of a document at a dotted ``path``."""
-    return typed_value(boxed, declared, f"$[0].{path}")
+    return F.expr(_checked(*_follow(variant, declared, path), depth=0))
 
 
-def cast_member(boxed: str, path: str, ddl_type: str) -> Column:
-    """The member at a dotted ``path`` cast without checking its leaves: enough for counting elements."""
-    return F.try_variant_get(boxed, f"$[0].{path}", ddl_type)
+def value_count(variant: str, declared: T.DataType, path: Sequence[str]) -> Column:
+    """The size of the list that :func:`typed_value` would give, without converting its elements."""
+    values, _ = _follow(variant, declared, path)
+    return list_size(F.expr(values)).cast("long")
 
 
 def json_type(value: Column) -> Column:
@@ -79,29 +89,35 @@ def list_size(elements: Column | str) -> Column:
     return F.coalesce(F.array_size(elements), F.lit(0))
 
 
-def children(parents: Column, member: str) -> Column:
-    """The elements of the ``member`` list of every struct in ``parents``, as one list."""
-    return F.flatten(F.array_compact(parents.getField(member)))
+def total(values: Column) -> Column:
+    """Sum of the non-null integers in a list; 0 if there are none, null if it overflows."""
+    zero = F.lit(0).cast("long")
+    return F.aggregate(F.coalesce(values, F.array()), zero, lambda so_far, n: F.try_add(so_far, F.coalesce(n, zero)))
 
 
-def total(values: Column) -> Column:
-    """Sum of the non-null integers in a list; 0 if there are none."""
-    return F.when(values.isNull(), 0).otherwise(
-        F.aggregate(F.array_compact(values), F.lit(0).cast("long"), lambda so_far, value: F.try_add(so_far, value))
-    )
+def _checksum(text: str) -> str:
+    return f"string(xxhash64({text}))"
 
 
-def _checksum(text: Column | str) -> Column:
-    return F.xxhash64(text).cast("string")
+def _follow(variant: str, declared: T.DataType, path: Sequence[str]) -> tuple[str, T.DataType]:
+    """SQL for what lies at ``path``, its leaves still VARIANTs, and the type declared for it."""
+    value, in_list = f"try_variant_get({variant}, '$', '{_outline(declared, path)}')", False
+    for name in path:
+        if isinstance(declared, T.ArrayType):
+            value = f"flatten(array_compact({value}))" if in_list else value
+            declared, in_list = declared.elementType, True
+        value, declared = f"{value}.`{name}`", declared[name].dataType
+    return value, T.ArrayType(declared) if in_list else declared
 
 
-def _extracted_type(declared: T.DataType) -> str:
+def _outline(declared: T.DataType, path: Sequence[str]) -> str:
+    """The declared type with VARIANT leaves, narrowed to the members along ``path``."""
     if isinstance(declared, T.ArrayType):
-        return f"array<{_extracted_type(declared.elementType)}>"
+        return f"array<{_outline(declared.elementType, path)}>"
     if isinstance(declared, T.StructType):
-        fields = ", ".join(f"`{field.name}`: {_extracted_type(field.dataType)}" for field in declared)
-        return f"struct<{fields}>"
-    return _LEAVES[declared.simpleString()][0]
+        fields = (f"`{name}`: {_outline(declared[name].dataType, path[1:])}" for name in path[:1] or declared.names)
+        return f"struct<{', '.join(fields)}>"
+    return "variant"
 
 
 def _checked(value: str, declared: T.DataType, depth: int) -> str:
@@ -111,4 +127,4 @@ def _checked(value: str, declared: T.DataType, depth: int) -> str:
     if isinstance(declared, T.StructType):
         fields = (f"'{f.name}', " + _checked(f"{value}.`{f.name}`", f.dataType, depth) for f in declared)
         return f"named_struct({', '.join(fields)})"
-    return _LEAVES[declared.simpleString()][1].replace("@", value)
+    return _LEAVES[declared.simpleString()].replace("@", value)

@@ -6,8 +6,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character that ends a line, and every character that counts as white space.
-LINE_BREAKS = "\n\x0b\x0c\r\x1c\x1d\x1e\x85\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
+# A pattern for any character that ends a line, and every character that counts as white space.
+LINE_BREAK = r"[\v\x1c-\x1e]"
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
 
@@ -26,9 +26,9 @@ def trailing_space(text: Column) -> Column:
     return F.length(text) - F.length(F.rtrim(text, F.lit(WHITE_SPACE)))
 
 
-def lines(text: Column) -> Column:
+def lines(text: Column | str) -> Column:
     """The trimmed lines of ``text``, without the empty ones."""
-    return F.array_remove(F.transform(F.split(text, f"[{LINE_BREAKS}]"), trim), "")
+    return F.array_remove(F.transform(F.split(text, LINE_BREAK), trim), "")
 
 
 def ascii_lower(text: Column) -> Column:

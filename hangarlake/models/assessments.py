@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from hangarlake.functions.json_members import list_size
 from hangarlake.models.learning import categories, one_hot, predict_amount, predict_label
 from hangarlake.operators.joins import lookup
-from hangarlake.operators.records import all_findings
 from hangarlake.sources.scratch import materialize
 
+# The report columns that the models learn from.
+REPORT_INPUTS = ("cause", "finding_extents")
+
 
 def predict_severity(cases: DataFrame, reports: DataFrame, cutoff: date) -> DataFrame:
     """Learn the verdicts of the cases opened before ``cutoff``, and predict one for each later case."""
@@ -31,9 +33,9 @@ def predict_approved_cost(cases: DataFrame, reports: DataFrame, cutoff: date) ->
 
 def report_measures(reports: DataFrame) -> DataFrame:
     """Per report, its cause in lower case and ``measures``: the number and sizes of its findings."""
-    sizes = {axis: _log_sizes(F.col(f"findings.extent.{axis}_mm")) for axis in ("length", "depth")}
-    measured = reports.withColumn("findings", all_findings(F.col("inspections"))).withColumns(sizes)
-    measures = [F.log1p(list_size("findings"))]
+    sizes = {axis: _log_sizes(F.col(f"finding_extents.{axis}_mm")) for axis in ("length", "depth")}
+    measured = reports.withColumns(sizes)
+    measures = [F.log1p(list_size("finding_extents"))]
     for axis in sizes:
         mean = F.try_divide(F.aggregate(axis, F.lit(0.0), lambda total, size: total + size), F.size(axis))
         measures += [F.zeroifnull(mean), F.zeroifnull(F.array_max(axis)), (list_size(axis) == 0).cast("double")]

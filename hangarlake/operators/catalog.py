@@ -6,23 +6,27 @@ parsed from the file. Both keep the ``change_id`` they came from, which identifi
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hangarlake.functions.paths import file_url, path_report_id
-from hangarlake.operators.documents import PARSED_COLUMNS, VERSION, parse_documents, parse_page_lists, parse_result
+from hangarlake.functions.text import trim
+from hangarlake.operators import documents
+from hangarlake.operators.documents import PARSED_COLUMNS, VERSION
 from hangarlake.operators.joins import lookup
 from hangarlake.operators.ranking import with_position
 from hangarlake.operators.stages import INSERT
 from hangarlake.sources.folder import with_content
 from hangarlake.sources.pdf import PageReader, decode_files
+from hangarlake.sources.scratch import materialize
 
 PDF_STAGE = "pdf"
 
 # Takes rows with a relative_path and last_modified, and adds `readable` and the parsed columns to each.
 FileParser = Callable[[DataFrame], DataFrame]
 
-_MOST_BROADCAST_VERSIONS = 1_000_000
+# Up to this many files, one 8-byte hash of each is broadcast to pick out their pages.
+_MOST_BROADCAST_FILES = 1_000_000
 _MOST_COPIES_PER_TASK = 10_000
 
 
@@ -46,7 +50,7 @@ def processed_rows(raw: DataFrame, parser: FileParser) -> DataFrame:
 
 def with_pdf_metadata(processed: DataFrame) -> DataFrame:
     """Add the nested parse result. It repeats the body, so it is built on read rather than stored."""
-    return processed.withColumn("pdf_metadata", parse_result())
+    return processed.withColumn("pdf_metadata", documents.parse_result())
 
 
 def page_table_parser(pages: DataFrame) -> FileParser:
@@ -57,24 +61,23 @@ def page_table_parser(pages: DataFrame) -> FileParser:
     """
 
     def parse(files: DataFrame) -> DataFrame:
-        versions = files.groupBy(*VERSION).count()
-        micros = F.unix_micros("last_modified")
-        count, most_copies, *span = versions.agg(F.count("*"), F.max("count"), F.min(micros), F.max(micros)).first()
-        wanted = pages.where(F.col("last_modified").between(*(F.timestamp_micros(F.lit(end or 0)) for end in span)))
-        if count <= _MOST_BROADCAST_VERSIONS:
-            hashes = files.select(F.xxhash64(*VERSION).alias("version_hash")).distinct()
-            wanted = wanted.join(F.broadcast(hashes), F.xxhash64(*VERSION) == F.col("version_hash"), "left_semi")
-        documents = parse_documents(wanted)
+        batch = _profile(files, pages)
+        wanted = pages.where(f"last_modified between timestamp_micros({batch.first}) and timestamp_micros({batch.last})")
+        if batch.files <= _MOST_BROADCAST_FILES:
+            version_hash = F.xxhash64(*VERSION)
+            hashes = F.broadcast(files.select(version_hash.alias("version_hash")))
+            wanted = wanted.join(hashes, version_hash == hashes.version_hash, "left_semi")
+        # Text can be far larger than its compressed size suggests, so it must never be broadcast.
+        parsed = documents.parse_documents(wanted, all_short=batch.late_pages == 0).hint("merge")
         # A plain join leaves the parsed text in its partitions; only a much-repeated version needs spreading.
-        join = lookup if (most_copies or 0) > _MOST_COPIES_PER_TASK else DataFrame.join
-        return join(files, documents, list(VERSION), "left").withColumns(
-            {
-                "readable": F.isnotnull("page_count"),
-                "page_count": F.coalesce("page_count", F.lit(0)),
-                "char_count": F.coalesce("char_count", F.lit(0)),
-                "metadata_lines": F.coalesce("metadata_lines", F.array()),
-                "pdf_body": F.coalesce("pdf_body", F.lit("")),
-            }
+        join = lookup if batch.most_copies > _MOST_COPIES_PER_TASK else DataFrame.join
+        return join(files, parsed, list(VERSION), "left").selectExpr(
+            *files.columns,
+            "page_count is not null as readable",
+            "coalesce(page_count, 0) as page_count",
+            "coalesce(char_count, 0) as char_count",
+            "coalesce(metadata_lines, array()) as metadata_lines",
+            "coalesce(pdf_body, '') as pdf_body",
         )
 
     return parse
@@ -86,14 +89,16 @@ def folder_parser(root: str, reader: PageReader | None = None) -> FileParser:
     def parse(files: DataFrame) -> DataFrame:
         # A fixed count, since a few bytes of paths stand for many bytes of files and must not be coalesced.
         tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return parse_page_lists(decode_files(with_content(files.repartition(tasks, *files.columns), root), reader))
+        contents = with_content(files.repartition(tasks, *files.columns), root)
+        return documents.parse_page_lists(decode_files(contents, reader))
 
     return parse
 
 
 def newest_first(catalog: DataFrame) -> DataFrame:
     """A whole catalog, numbered and ordered from the last row loaded to the first."""
-    return with_position(catalog, [F.desc("insert_ts"), F.desc("change_id")], "list_position").orderBy("list_position")
+    in_order = catalog.orderBy(F.desc("insert_ts"), F.desc("change_id"))
+    return with_position(in_order, "list_position").orderBy("list_position")
 
 
 def pending_files(stored: DataFrame, raw: DataFrame) -> DataFrame:
@@ -147,5 +152,30 @@ def sample_pdf(stored: DataFrame, pages: DataFrame) -> DataFrame:
     """Parse the stage's first file named ``*.pdf``, and count how many such files there are."""
     candidates = stored.where(F.col("relative_path").ilike("%.pdf"))
     pick = candidates.agg(F.min(F.struct(*VERSION)).alias("file"), F.count("*").alias("candidate_count"))
-    pick = pick.where(F.col("candidate_count") > 0).select("file.*", "candidate_count")
+    pick = materialize(pick.where(F.col("candidate_count") > 0).select("file.*", "candidate_count"))
     return page_table_parser(pages)(pick).select(*VERSION, "page_count", "candidate_count")
+
+
+def unparsed_rows(raw: DataFrame, pages: DataFrame) -> DataFrame:
+    """The raw rows that yield no text: ``unreadable`` files have no pages, ``no_text`` ones only blank pages."""
+    has_text = F.coalesce(trim(F.col("page_text")) != "", F.lit(False))
+    versions = pages.groupBy(*VERSION).agg(F.count("*").alias("page_count"), F.bool_or(has_text).alias("has_text"))
+    judged = lookup(raw, versions.withColumnRenamed("relative_path", "file_name"), ["file_name", "last_modified"])
+    return judged.where("has_text is not true").selectExpr(
+        "change_id",
+        "file_name",
+        "last_modified",
+        "coalesce(page_count, 0) as page_count",
+        "if(page_count is null, 'unreadable', 'no_text') as reason",
+    )
+
+
+def _profile(files: DataFrame, pages: DataFrame) -> Row:
+    """A batch's size and time span, the copies of its commonest version, and whether any document is long."""
+    totals = files.groupBy(*VERSION).count().selectExpr(
+        "coalesce(sum(count), 0) as files",
+        "coalesce(max(count), 0) as most_copies",
+        "coalesce(unix_micros(min(last_modified)), 0) as first",
+        "coalesce(unix_micros(max(last_modified)), 0) as last",
+    )
+    return totals.withColumn("late_pages", documents.late_pages(pages).selectExpr("count(*)").scalar()).first()

@@ -12,7 +12,7 @@ from hangarlake.functions.geo import is_valid_point
 from hangarlake.functions.paths import file_url
 from hangarlake.operators.flights import delay_stats
 from hangarlake.operators.joins import lookup, salted_join
-from hangarlake.operators.media import MEDIA_STAGES, media_per_report, with_report_id
+from hangarlake.operators.media import MEDIA_STAGES, files_of_reports, media_per_report
 
 
 def curated_damage(reports: DataFrame, repairs: DataFrame, files: DataFrame, airports: DataFrame) -> DataFrame:
@@ -114,10 +114,9 @@ def nest_cases_and_files(cases: DataFrame, files: DataFrame) -> DataFrame:
     case_fields = ["case_id", "severity", "approved_cents"]
     distinct_cases = cases.where(F.isnotnull("report_id")).select("report_id", *case_fields).distinct()
     case_lists = distinct_cases.groupBy("report_id").agg(sorted_list(*case_fields).alias("cases"))
-    # Files of other ids go first: a camera's name prefix can be shared by more files than fit in a list.
-    own_files = lookup(with_report_id(files), case_lists.select("report_id"), ["report_id"], "left_semi")
     stage_lists = (
-        own_files.groupBy("report_id", "stage_name")
+        files_of_reports(files, case_lists)
+        .groupBy("report_id", "stage_name")
         .agg(sorted_list("relative_path", F.struct("file_size", "last_modified").alias("meta")).alias("files"))
         .groupBy("report_id")
         .agg(sorted_list("stage_name", "files").alias("stages"))

@@ -23,17 +23,24 @@ _PAGE_NUMBER_BITS = 32
 _BITS_PER_MERGE = 8
 
 
-def parse_documents(pages: DataFrame, body_chars: int = BODY_CHARS) -> DataFrame:
+def parse_documents(pages: DataFrame, body_chars: int = BODY_CHARS, all_short: bool | None = None) -> DataFrame:
     """One row per document: ``page_count``, ``char_count``, ``metadata_lines`` and ``pdf_body``.
 
-    The page numbers are checked first. If they prove every document short, its pages are simply
-    gathered; otherwise documents are merged in stretches, so that no task holds a very long one.
+    If every document is short, its pages are simply gathered; otherwise documents are merged in
+    stretches, so that no task holds a very long one. Pass ``all_short`` if that is already known.
     """
-    if pages.where(~_is_early("page_no")).count():
+    if all_short is None:
+        all_short = late_pages(pages).count() == 0
+    if not all_short:
         return _parse_in_stretches(pages, body_chars)
     return parse_page_lists(gather_pages(pages), body_chars).select(*VERSION, *PARSED_COLUMNS)
 
 
+def late_pages(pages: DataFrame) -> DataFrame:
+    """The pages whose number shows that their document may be long. Parquet statistics skip all others."""
+    return pages.where(~_is_early("page_no"))
+
+
 def gather_pages(pages: DataFrame) -> DataFrame:
     """One row per document with ``page_texts``, all its pages in order. They must fit in one row."""
     in_order = F.sort_array(F.collect_list(F.struct("page_no", "page_text")))
@@ -42,28 +49,27 @@ def gather_pages(pages: DataFrame) -> DataFrame:
 
 def parse_page_lists(documents: DataFrame, body_chars: int = BODY_CHARS) -> DataFrame:
     """Replace ``page_texts`` by the parsed columns, ``full_text``, ``line_count`` and ``body_cut``."""
-    filled_pages = F.array_join(F.array_remove("page_texts", ""), "\n")
-    parsed = {
-        "page_count": F.size("page_texts").cast("long"),
-        "char_count": F.length("full_text").cast("long"),
-        "line_count": F.size("lines").cast("long"),
-        "metadata_lines": F.slice("lines", 1, HEADER_LINES),
-        "pdf_body": F.substring("body", 1, body_chars),
-        "body_cut": F.length("body") > body_chars,
-    }
+    full_text = text.trim(F.expr(r"array_join(array_remove(page_texts, ''), '\n')"))
     return (
-        documents.withColumn("full_text", text.trim(filled_pages))
-        .withColumn("lines", text.lines(F.col("full_text")))
-        .withColumn("body", F.array_join(F.slice("lines", HEADER_LINES + 1, F.size("lines")), "\n"))
-        .withColumns(parsed)
-        .drop("page_texts", "lines", "body")
+        documents.withColumn("full_text", full_text)
+        .withColumn("lines", text.lines("full_text"))
+        .selectExpr("*", rf"array_join(slice(lines, {HEADER_LINES + 1}, size(lines)), '\n') as body")
+        .selectExpr(
+            "* except (page_texts, lines, body)",
+            "bigint(size(page_texts)) as page_count",
+            "bigint(length(full_text)) as char_count",
+            "bigint(size(lines)) as line_count",
+            f"slice(lines, 1, {HEADER_LINES}) as metadata_lines",
+            f"left(body, {body_chars}) as pdf_body",
+            f"length(body) > {body_chars} as body_cut",
+        )
     )
 
 
 def parse_result() -> Column:
     """The columns of :func:`parse_documents` as one nested value."""
-    meta = F.struct(F.col("page_count").alias("pages"), F.col("char_count").alias("chars"))
-    return F.struct(meta.alias("meta"), "metadata_lines", F.col("pdf_body").alias("body_text"))
+    meta = "struct(page_count as pages, char_count as chars)"
+    return F.expr(f"struct({meta} as meta, metadata_lines, pdf_body as body_text)")
 
 
 def read_result_paths(stored: DataFrame, column: str) -> DataFrame:
@@ -113,7 +119,7 @@ def reconcile_headers(documents: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def _is_early(page_number: str) -> Column:
-    return F.col(page_number).between(0, 2**_BITS_PER_MERGE - 1)
+    return F.expr(f"{page_number} between 0 and {2**_BITS_PER_MERGE - 1}")
 
 
 def _parse_in_stretches(pages: DataFrame, body_chars: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Turning the nested lists and trees of reports and repairs into rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,14 +53,14 @@ def repair_lines(repairs: DataFrame) -> DataFrame:
             "line.stock_no",
             "line.qty",
             "line.price.unit_cents",
-            line_cents(F.col("line")).alias("line_cents"),
+            line_cents(F.col("line.qty"), F.col("line.price.unit_cents")).alias("line_cents"),
         )
     )
 
 
-def sibling_lists(rows: DataFrame, key: str, **lists: Column) -> DataFrame:
-    """One row per element of each of the named ``lists``: their sizes add up instead of multiplying."""
-    named = F.array(*[F.struct(F.lit(name).alias("list_name"), values.alias("values")) for name, values in lists.items()])
+def sibling_lists(rows: DataFrame, key: str, lists: Mapping[str, str]) -> DataFrame:
+    """One row per element of each of the named list columns: their sizes add up instead of multiplying."""
+    named = F.array(*[F.struct(F.lit(name).alias("list_name"), F.col(lists[name]).alias("values")) for name in lists])
     return (
         rows.select(key, F.inline(named))
         .withColumn("list_size", F.size("values"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangarlake.operators.joins import lookup, union_all
-from hangarlake.sources.scratch import materialize, materialize_counting
+from hangarlake.sources.scratch import materialize_counting
 from hangarlake.sources.workers import ship_with_tasks
 
 _TILE_GROWTH_BITS = 4
@@ -20,7 +20,7 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
     Among unfinished nodes the one nearest to a root always finishes next, so a pass in which none
     finishes proves that only cycles are left.
     """
-    state = materialize(links.selectExpr("node", "node as reached", "parent as next", "0L as depth"))
+    state = links.selectExpr("node", "node as reached", "parent as next", "0L as depth")
     unfinished = F.isnotnull("next")
     finished, walking = [state.where(~unfinished)], state.where(unfinished)
     walking_before = None

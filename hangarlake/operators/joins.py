@@ -4,8 +4,6 @@ Neither join forces a broadcast of its inputs: Spark broadcasts a side whose siz
 threshold, and shuffles otherwise.
 """
 
-import math
-import operator
 from collections.abc import Sequence
 from functools import reduce
 
@@ -26,6 +24,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     dimension just aggregated by the key breaks the first condition. Joining on the key's hash as
     well as the key guarantees both, with no extra pass over the facts.
     """
+    _require_same_types(facts, dimension, on)
     route = F.xxhash64(*on)
     joined = facts.withColumn("_route", route).join(dimension.withColumn("_route", route), [*on, "_route"], how)
     return joined.drop("_route")
@@ -48,6 +47,7 @@ def salted_join(
     Leave out ``left_id`` if the left side has one row per key. The keys of a side with an id are
     counted first, so that side should be cheap to scan twice.
     """
+    _require_same_types(left, right, on)
     keys = _keys(right, on, is_left=False)
     if left_id is not None:
         keys = keys.union(_keys(left, on, is_left=True))
@@ -56,8 +56,7 @@ def salted_join(
     right_sliced = _deal(right, on, slices, right_id, "right", "left")
     joined = left_sliced.join(right_sliced, [*on, "_left_slice", "_right_slice"], how)
     # A row of a hot key has partners; a copy of it that met an empty slice is not an unmatched row.
-    left_copied, right_copied = F.col("_left_copied"), F.col("_right_copied")
-    stray = (left_copied & right_copied.isNull()) | (right_copied & left_copied.isNull())
+    stray = F.expr("_left_copied and _right_copied is null or _right_copied and _left_copied is null")
     return joined.where(~stray).drop("_left_slice", "_right_slice", "_left_copied", "_right_copied")
 
 
@@ -76,8 +75,14 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
+    """Equal values of different types hash differently, so their rows would silently miss each other."""
+    if mixed := [key for key in on if left.select(key).dtypes[0][1] != right.select(key).dtypes[0][1]]:
+        raise TypeError(f"join keys differ in type between the two sides: {mixed}")
+
+
 def _keys(rows: DataFrame, on: Sequence[str], is_left: bool) -> DataFrame:
-    return rows.dropna(subset=list(on)).select(F.xxhash64(*on).alias("_key"), F.lit(is_left).alias("is_left"))
+    return rows.dropna(subset=list(on)).select(F.xxhash64(*on).alias("_key"), F.expr(f"{is_left} as is_left"))
 
 
 def _hot_key_slices(keys: DataFrame) -> DataFrame:
@@ -89,35 +94,30 @@ def _hot_key_slices(keys: DataFrame) -> DataFrame:
     pairs_per_slice = int(conf.get(PAIRS_PER_SLICE_SETTING, str(_PAIRS_PER_SLICE)))
     most_slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
 
-    def slice_count(own_rows: str, other_rows: str) -> Column:
-        rows_per_slice = F.greatest(F.lit(math.sqrt(pairs_per_slice)), pairs_per_slice / F.col(other_rows))
-        return F.least(F.ceil(F.col(own_rows) / rows_per_slice), F.lit(most_slices))
+    def slice_count(own: str, other: str) -> str:
+        rows_per_slice = f"greatest(sqrt({pairs_per_slice}), {pairs_per_slice} / {other}_rows)"
+        return f"least(ceil({own}_rows / {rows_per_slice}), {most_slices}) as _{own}_slices"
 
     sizes = keys.groupBy("_key").agg(
-        F.greatest(F.count_if("is_left"), F.lit(1)).alias("left_rows"),
-        F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("right_rows"),
+        F.expr("greatest(count_if(is_left), 1) as left_rows"),
+        F.expr("greatest(count_if(not is_left), 1) as right_rows"),
     )
-    pairs = F.col("left_rows").cast("double") * F.col("right_rows")
+    pairs = F.expr("double(left_rows) * right_rows")
     heaviest = sizes.where(pairs > pairs_per_slice).orderBy(pairs.desc(), "_key").limit(_MOST_SALTED_KEYS)
-    return heaviest.select(
-        "_key",
-        slice_count("left_rows", "right_rows").alias("_left_slices"),
-        slice_count("right_rows", "left_rows").alias("_right_slices"),
-    )
+    return heaviest.selectExpr("_key", slice_count("left", "right"), slice_count("right", "left"))
 
 
 def _deal(
     rows: DataFrame, on: Sequence[str], slices: DataFrame, row_id: Column | str, side: str, other: str
 ) -> DataFrame:
     """Put each row into one slice of its own side and copy it to every slice of the other."""
-    own_slices, other_slices = (F.coalesce(f"_{name}_slices", F.lit(1)) for name in (side, other))
+    own_slices, other_slices = (f"coalesce(_{name}_slices, 1)" for name in (side, other))
     # Rows with a null key match nothing, so they can be scattered freely.
-    has_null_key = reduce(operator.or_, (F.isnull(key) for key in on))
-    own_slice = F.when(has_null_key, F.xxhash64(row_id)).otherwise(F.pmod(F.xxhash64(row_id), own_slices))
-    dealt = rows.withColumn("_key", F.xxhash64(*on)).join(slices, "_key", "left")
-    return dealt.select(
-        "*",
-        own_slice.alias(f"_{side}_slice"),
-        (other_slices > 1).alias(f"_{side}_copied"),
-        F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(f"_{other}_slice"),
-    ).drop(*slices.columns)
+    has_null_key = " or ".join(f"`{key}` is null" for key in on)
+    dealt = rows.withColumns({"_key": F.xxhash64(*on), "_row": F.xxhash64(row_id)}).join(slices, "_key", "left")
+    return dealt.selectExpr(
+        "* except (_key, _row, _left_slices, _right_slices)",
+        f"if({has_null_key}, _row, pmod(_row, {own_slices})) as _{side}_slice",
+        f"{other_slices} > 1 as _{side}_copied",
+        f"explode(sequence(0, {other_slices} - 1)) as _{other}_slice",
+    )

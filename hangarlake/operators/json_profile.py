@@ -1,7 +1,7 @@
 """Discovering the real schema of a JSON feed from its documents."""
 
 import json
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,6 +12,7 @@ from hangarlake.sources.workers import ship_with_tasks
 
 _TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 _PARTIAL = "json_path string, value_type string, value_count bigint, doc_count bigint, first bigint, last bigint"
+_DOCUMENTS_AT_ONCE = 200
 
 
 def path_profile(documents: DataFrame) -> DataFrame:
@@ -36,30 +37,33 @@ def path_profile(documents: DataFrame) -> DataFrame:
 
 def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values, documents, first, last = Counter(), Counter(), {}, {}
-        # In order of loading, a path's first sighting is its earliest and each later one its latest.
-        for payload, loaded in sorted(zip(*batch.to_pydict().values()), key=lambda row: row[1]):
-            found = _paths_and_types(json.loads(payload, parse_int=float))
-            distinct = dict.fromkeys(found, loaded)
-            values.update(found)
-            documents.update(distinct.keys())
-            last.update(distinct)
-            if len(first) < len(last):
-                first.update((key, loaded) for key in distinct if key not in first)
-        if values:
-            rows = [(path, _TYPE_NAMES[kind]) for path, kind in values]
-            columns = [*zip(*rows), *([totals[key] for key in values] for totals in (values, documents, first, last))]
-            yield pa.record_batch(columns, ["json_path", "value_type", "value_count", "doc_count", "first", "last"])
+        for start in range(0, len(batch), _DOCUMENTS_AT_ONCE):
+            payloads, loaded = batch.slice(start, _DOCUMENTS_AT_ONCE).to_pydict().values()
+            documents = json.loads(f"[{','.join(payloads)}]", parse_int=float)
+            yield pa.RecordBatch.from_pylist(list(_profile(documents, loaded)))
 
 
-def _paths_and_types(document: dict) -> list[tuple[str, type]]:
-    nodes = [("", document)]
-    for path, value in nodes:
-        if type(value) is dict:
-            nodes += [(f"{path}/{name.replace('~', '~0').replace('/', '~1')}", child) for name, child in value.items()]
-        elif type(value) is list:
-            nodes += [(f"{path}/*", child) for child in value]
-    return [(path, type(value)) for path, value in nodes[1:]]
+def _profile(documents: list[dict], loaded: list[int]) -> Iterator[dict]:
+    """Visit one path at a time, with its values from all documents and the document that owns each."""
+    pending = [("", documents, range(len(documents)))]
+    while pending:
+        path, values, owners = pending.pop()
+        owners_by_type, children, child_owners = defaultdict(list), defaultdict(list), defaultdict(list)
+        for value, owner in zip(values, owners):
+            owners_by_type[kind := type(value)].append(owner)
+            if kind is dict:
+                for name, child in value.items():
+                    children[name].append(child)
+                    child_owners[name].append(owner)
+            elif kind is list:
+                children["*"] += value
+                child_owners["*"] += [owner] * len(value)
+        for name in children:
+            pending.append((f"{path}/{name.replace('~', '~0').replace('/', '~1')}", children[name], child_owners[name]))
+        for kind, found_in in owners_by_type.items() if path else ():
+            times = [loaded[owner] for owner in set(found_in)]
+            counts = {"value_count": len(found_in), "doc_count": len(times), "first": min(times), "last": max(times)}
+            yield {"json_path": path, "value_type": _TYPE_NAMES[kind], **counts}
 
 
 ship_with_tasks(__name__)

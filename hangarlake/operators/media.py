@@ -19,6 +19,14 @@ def with_report_id(files: DataFrame, *stages: str) -> DataFrame:
     return selected.withColumn("report_id", path_report_id("relative_path"))
 
 
+def files_of_reports(files: DataFrame, reports: DataFrame, *stages: str) -> DataFrame:
+    """:func:`with_report_id` for the files named after one of ``reports``, which has one row per id.
+
+    Take these before gathering files per id: a camera's name prefix can be shared by more than fit in a list.
+    """
+    return lookup(with_report_id(files, *stages), reports.select("report_id"), ["report_id"], "left_semi")
+
+
 def media_catalog(files: DataFrame) -> DataFrame:
     """Every staged file with its ending, media class, report and address."""
     return files.withColumn("extension", extension("relative_path")).select(
@@ -51,7 +59,9 @@ def asset_lists(reports: DataFrame, files: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.when(_in_stage(stage), F.col("relative_path")))).alias(name)
         for stage, name in names.items()
     ]
-    assets = with_report_id(files, *ASSET_STAGES).groupBy("report_id").agg(*lists, F.sum("file_size").alias("bytes"))
+    reports = materialize(reports)
+    owned = files_of_reports(files, reports, *ASSET_STAGES)
+    assets = owned.groupBy("report_id").agg(*lists, F.sum("file_size").alias("bytes"))
     return reports.join(assets, "report_id", "left").select(
         *reports.columns,
         *[F.coalesce(name, F.array()).alias(name) for name in names.values()],
@@ -63,7 +73,7 @@ def asset_pages(files: DataFrame, paths_per_page: int) -> DataFrame:
     """The sorted paths of each report id and stage, cut into numbered rows of at most ``paths_per_page``."""
     group = ["report_id", "stage_name"]
     named = with_report_id(files, *ASSET_STAGES).where(F.col("report_id").isNotNull()).drop("last_modified")
-    numbered = with_position(named, [*group, "relative_path"], "position")
+    numbered = with_position(named.orderBy(*group, "relative_path"), "position")
     starts = numbered.groupBy(*group).agg(F.min("position").alias("start"))
     page_no = F.floor((F.col("position") - F.col("start")) / paths_per_page) + 1
     return (
@@ -75,8 +85,7 @@ def asset_pages(files: DataFrame, paths_per_page: int) -> DataFrame:
 
 def check_declared_media(reports: DataFrame, files: DataFrame) -> DataFrame:
     """Each file a report declares, ``present`` or ``missing``, and each ``undeclared`` one named after it."""
-    entries = reports.select("report_id", F.inline_outer(F.array_distinct("media")).alias(*FILE))
-    entries = materialize(entries)
+    entries = materialize(reports.select("report_id", F.inline_outer(F.array_distinct("media")).alias(*FILE)))
     declared = entries.dropna()
     found = lookup(declared, files.select(*FILE, "file_size"), FILE).withColumn(
         "media_status", F.when(F.col("file_size").isNull(), "missing").otherwise("present")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangarlake.sources.scratch import materialize
@@ -15,23 +15,23 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     """Per key, the row that is greatest by ``order`` (nulls lowest), which must have no ties.
 
     ``totals`` are further aggregates over all rows of the key. Every task reduces its own rows
-    before the shuffle, and columns that nobody uses afterwards are pruned down to the scan.
+    before the shuffle, so a key with very many rows costs no more than any other.
     """
     rank = F.struct(*order)
     winners = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in (*keys, *totals)]
     return rows.groupBy(*keys).agg(*winners, *[value.alias(name) for name, value in totals.items()])
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in ``order``.
+def with_position(rows: DataFrame, name: str) -> DataFrame:
+    """Number all rows from 1 in the order they come in, such as that of an ``orderBy``.
 
-    The rows are sorted across partitions and stored, which fixes their partitions for good. A row's
-    position is its index in its partition plus the sizes of the partitions before it; those
-    offsets, one row per partition, are all that is broadcast.
+    The rows are stored, which fixes their partitions for good. A row's position is its index in its
+    partition plus the sizes of the partitions before it; those offsets, one row per partition, are
+    all that is gathered and broadcast.
     """
-    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumn("_partition", F.shiftright("_place", _ROW_INDEX_BITS))
-    rows_before = F.sum("count").over(Window.orderBy("_partition")) - F.col("count")
-    offsets = placed.groupBy("_partition").count().select("_partition", rows_before.alias("_offset"))
-    position = F.col("_offset") + F.col("_place") - F.shiftleft("_partition", _ROW_INDEX_BITS) + 1
+    sizes = placed.groupBy("_partition").count()
+    offsets = sizes.selectExpr("_partition", "sum(count) over (order by _partition) - count as _offset")
+    position = F.expr(f"_offset + _place - shiftleft(_partition, {_ROW_INDEX_BITS}) + 1")
     return placed.join(F.broadcast(offsets), "_partition").select(position.alias(name), *rows.columns)

@@ -1,105 +1,111 @@
-"""Typed master and transaction records from the JSON feeds.
+"""Flat, typed master and transaction records from the JSON feeds.
 
 Revisions replace each other: the *current* record of an id is its valid document with the highest
-revision, then the highest ``doc_id``. The frames here offer every member, and Spark reads only
-those that a job goes on to use.
+revision, then the highest ``doc_id``. A job names the columns it needs, and only the members behind
+them are parsed and shuffled.
 """
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hangarlake.functions.json_members import cast_member, children, list_size, total
+from hangarlake.functions.json_members import total
+from hangarlake.operators.partitioning import spread
 from hangarlake.operators.ranking import latest_per_key
-from hangarlake.sources.json_feeds import PARSED, REPAIR_FEED, REPORT_FEED
+from hangarlake.sources.json_feeds import REPAIR_FEED, REPORT_FEED, JsonFeed
+from hangarlake.sources.scratch import materialize
 
 REVISION_ORDER = ("revision", "doc_id")
 
-# The flat columns of the stored master and transaction tables.
-MASTER_COLUMNS = (
-    "report_id",
-    "doc_id",
-    "revision",
-    "reported_at",
-    "cause",
-    "tail_num",
-    "carrier",
-    "airport_code",
-    "site_label",
-    "inspection_count",
-    "finding_count",
-    "lat",
-    "lon",
-)
-TRANSACTION_COLUMNS = (
-    "txn_id",
-    "doc_id",
-    "report_id",
-    "booked_at",
-    "status",
-    "workshop_name",
-    "cost_cents",
-    "paid_cents",
-)
 
-_REPORT_MEMBERS = (
-    "report_id",
-    "revision",
-    "reported_at",
-    "cause",
-    "aircraft.tail_num",
-    "aircraft.operator.carrier",
-    "location.airport_code",
-    "location.site.coordinates.lat",
-    "location.site.coordinates.lon",
-    "inspections",
-    "media",
-    "tags",
-    "components",
-    "extra",
-)
-_REPAIR_MEMBERS = ("txn_id", "report_id", "revision", "booked_at", "status", "jobs", "payments")
-_INSPECTION_OUTLINE = "array<struct<areas: array<struct<findings: array<struct<kind: string>>>>>>"
+class Derived(NamedTuple):
+    """A column that ``compute`` works out from the members at ``path``."""
+
+    compute: Callable[[str], Column]
+    path: str
+
+
+@dataclass(frozen=True)
+class Records:
+    """The columns on offer for a feed: its top-level members, and those named in ``columns``."""
 
+    feed: JsonFeed
+    columns: Mapping[str, str | Derived]
 
-def valid_reports(documents: DataFrame) -> DataFrame:
-    """One typed row per valid report document, replaced revisions included. Works on streams too."""
-    outline = cast_member(PARSED, "inspections", _INSPECTION_OUTLINE)
-    return REPORT_FEED.valid(documents).select(
-        "doc_id",
-        "loaded_at",
-        *map(REPORT_FEED.member, _REPORT_MEMBERS),
-        REPORT_FEED.member("location.site.label").alias("site_label"),
-        list_size(outline).cast("long").alias("inspection_count"),
-        list_size(all_findings(outline)).cast("long").alias("finding_count"),
-    )
+    def valid(self, documents: DataFrame, *columns: str) -> DataFrame:
+        """The id and ``columns`` of every valid document, replaced revisions included. Works on streams too."""
+        return self._typed(documents, columns).where(F.isnotnull(self.feed.id_member))
 
+    def current(self, documents: DataFrame, *columns: str) -> DataFrame:
+        """The id and ``columns`` of every current record."""
+        return self._latest(self.valid(documents, *REVISION_ORDER, *columns), columns)
 
-def valid_repairs(documents: DataFrame) -> DataFrame:
-    """One typed row per valid repair document, with its cost and the sum of its payments."""
-    repairs = REPAIR_FEED.valid(documents).select(
-        "doc_id", *map(REPAIR_FEED.member, _REPAIR_MEMBERS), REPAIR_FEED.member("workshop.name").alias("workshop_name")
-    )
-    return repairs.withColumns(
-        {
-            "cost_cents": total(F.transform(children(F.col("jobs"), "lines"), line_cents)),
-            "paid_cents": total(F.col("payments.amount_cents")),
-        }
-    )
+    def rejects(self, documents: DataFrame) -> DataFrame:
+        """The documents that are not valid, each with its payload and the first reason that applies."""
+        parsed = self.feed.parse(spread(documents, "doc_id"), self.feed.schema.names)
+        return self._rejected(parsed.select(self._rejection()))
 
+    def split(self, documents: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """Both :meth:`current` and :meth:`rejects` from a single pass over the payloads."""
+        typed = materialize(self._typed(documents, (*REVISION_ORDER, *columns), self._rejection()))
+        return self._latest(typed.where(F.isnotnull(self.feed.id_member)), columns), self._rejected(typed)
 
-def current_reports(documents: DataFrame) -> DataFrame:
-    return latest_per_key(valid_reports(documents), ["report_id"], REVISION_ORDER)
+    def _typed(self, documents: DataFrame, names: Sequence[str], *others: Column) -> DataFrame:
+        sources = {name: self._source(name) for name in names if name not in documents.columns}
+        parsed = self.feed.parse(spread(documents, "doc_id"), (source.path for source in sources.values()))
+        computed = {name: source.compute(source.path).alias(name) for name, source in sources.items()}
+        return parsed.select(self.feed.id_member, *[computed.get(name, name) for name in dict.fromkeys(names)], *others)
 
+    def _source(self, name: str) -> Derived:
+        source = self.columns.get(name, name)
+        return source if isinstance(source, Derived) else Derived(self.feed.member, source)
 
-def current_repairs(documents: DataFrame) -> DataFrame:
-    return latest_per_key(valid_repairs(documents), ["txn_id"], REVISION_ORDER)
+    def _latest(self, valid: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return latest_per_key(valid, [self.feed.id_member], REVISION_ORDER).select(self.feed.id_member, *columns)
 
+    def _rejection(self) -> Column:
+        details = F.struct("doc_id", "source_file", self.feed.reject_reason().alias("reason"), "payload")
+        return F.when(F.isnull(self.feed.id_member), details).alias("rejection")
 
-def all_findings(inspections: Column) -> Column:
-    """The findings of all areas of all inspections, as one list."""
-    return children(children(inspections, "areas"), "findings")
+    def _rejected(self, judged: DataFrame) -> DataFrame:
+        return judged.where(F.isnotnull("rejection")).select(F.lit(self.feed.table).alias("source_table"), "rejection.*")
 
 
-def line_cents(line: Column) -> Column:
-    """Quantity times unit price of a repair line; null if either is missing or the product overflows."""
-    return F.try_multiply(line.qty, line.price.unit_cents)
+def line_cents(qty: Column, unit_cents: Column) -> Column:
+    """The price of a repair line; null if a factor is missing or the product overflows."""
+    return F.try_multiply(qty, unit_cents)
+
+
+def _cost(lines: str) -> Column:
+    quantities, prices = (REPAIR_FEED.member(f"{lines}.{name}") for name in ("qty", "price.unit_cents"))
+    return total(F.zip_with(quantities, prices, line_cents))
+
+
+REPORTS = Records(
+    REPORT_FEED,
+    {
+        "tail_num": "aircraft.tail_num",
+        "carrier": "aircraft.operator.carrier",
+        "airport_code": "location.airport_code",
+        "site_label": "location.site.label",
+        "lat": "location.site.coordinates.lat",
+        "lon": "location.site.coordinates.lon",
+        "inspection_ids": "inspections.inspection_id",
+        "inspection_count": Derived(REPORT_FEED.count, "inspections.inspection_id"),
+        "finding_extents": "inspections.areas.findings.extent",
+        "finding_count": Derived(REPORT_FEED.count, "inspections.areas.findings.kind"),
+        "media_paths": "media.path",
+    },
+)
+
+REPAIRS = Records(
+    REPAIR_FEED,
+    {
+        "workshop_name": "workshop.name",
+        "cost_cents": Derived(_cost, "jobs.lines"),
+        "paid_cents": Derived(lambda amounts: total(REPAIR_FEED.member(amounts)), "payments.amount_cents"),
+    },
+)

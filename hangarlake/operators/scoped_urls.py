@@ -35,10 +35,9 @@ def resolve_urls(requests: DataFrame, secret: str, now: datetime) -> DataFrame:
     """Judge each ``scoped_url`` as ``granted``, ``expired`` or ``forged``; only the first yields its file."""
     grant, stage, path, expiry, signature = (F.regexp_extract("scoped_url", _URL, group) for group in range(1, 6))
     # Comparing digests of the two signatures keeps the comparison's duration from leaking the right one.
-    is_authentic = F.sha2(hmac_sha256(F.col("_key"), grant), 256).eqNullSafe(F.sha2(signature, 256))
-    access = (
-        F.when(~is_authentic, "forged").when(expiry.try_cast("long") <= now.timestamp(), "expired").otherwise("granted")
-    )
+    is_authentic = F.sha2(hmac_sha256(F.col("_key"), grant), 256) == F.sha2(signature, 256)
+    is_in_time = expiry.try_cast("long") > now.timestamp()
+    access = F.when(is_authentic, F.when(is_in_time, "granted").otherwise("expired")).otherwise("forged")
     is_granted = F.col("access") == "granted"
     return (
         requests.withColumn("_key", signing_key(requests.sparkSession, secret))

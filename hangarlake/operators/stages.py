@@ -18,7 +18,7 @@ def current_directory(changes: DataFrame) -> DataFrame:
 
 
 def directory_changes(registered: DataFrame, storage: DataFrame) -> DataFrame:
-    """The changes that turn ``registered`` into ``storage``. An overwrite is a deletion and an insertion."""
+    """The changes that turn ``registered`` into ``storage``. An overwrite is a deletion, then an insertion."""
 
     def as_change(files: DataFrame, action: str, name: str) -> DataFrame:
         change = F.struct(F.lit(action).alias("metadata_action"), "file_size", "last_modified")

@@ -7,7 +7,7 @@ from hangarlake.operators import curation
 from hangarlake.plans import sql_terms as sql
 from hangarlake.plans.feeds import load_masters, read_repairs, read_reports, repair_json_ingest
 from hangarlake.session import run_together
-from hangarlake.sources.scratch import output_path
+from hangarlake.sources.scratch import materialize, output_path
 from hangarlake.sources.stored import store
 from hangarlake.sources.tables import read_table
 
@@ -49,7 +49,10 @@ left join media video on video.report_id = r.report_id and video.stage_name = 'v
 
 def master_transaction_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link reports and repairs by their id, keeping and marking those that lack a partner."""
-    return curation.link_transactions(read_reports(spark, data_dir), read_repairs(spark, data_dir))
+    reports = read_reports(spark, data_dir, "cause", "reported_at")
+    repairs = read_repairs(spark, data_dir, "report_id", "status", "booked_at", "cost_cents")
+    # The join counts the repairs' keys first; storing them keeps that from parsing the feed a second time.
+    return curation.link_transactions(reports, materialize(repairs))
 
 
 MASTER_TRANSACTION_JOIN_SQL = f"""with {sql.REPORTS}, {sql.REPAIRS}
@@ -62,8 +65,9 @@ from reports full join repairs using (report_id)"""
 
 def damage_cost_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports, repairs, cost and media coverage per quarter and cause."""
-    files = read_table(spark, data_dir, "stage_files")
-    return curation.cost_dashboard(read_reports(spark, data_dir), read_repairs(spark, data_dir), files)
+    reports = read_reports(spark, data_dir, "cause", "reported_at")
+    repairs = read_repairs(spark, data_dir, "report_id", "cost_cents")
+    return curation.cost_dashboard(reports, repairs, read_table(spark, data_dir, "stage_files"))
 
 
 DAMAGE_COST_DASHBOARD_SQL = f"""with {sql.REPORTS}, {sql.REPAIRS}, {sql.FILES}
@@ -81,7 +85,8 @@ group by all"""
 
 def report_flight_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report with the flight statistics of its own airport and month."""
-    return curation.with_flight_context(read_reports(spark, data_dir), read_table(spark, data_dir, "flights"))
+    reports = read_reports(spark, data_dir, "airport_code", "reported_at")
+    return curation.with_flight_context(reports, read_table(spark, data_dir, "flights"))
 
 
 REPORT_FLIGHT_CONTEXT_SQL = f"""with {sql.REPORTS}
@@ -97,7 +102,7 @@ using (airport_code, report_month)"""
 def airport_damage_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage reports per thousand departures for every airport and year."""
     flights, airports = (read_table(spark, data_dir, name) for name in ("flights", "airports"))
-    return curation.damage_rates(read_reports(spark, data_dir), flights, airports)
+    return curation.damage_rates(read_reports(spark, data_dir, "airport_code", "reported_at"), flights, airports)
 
 
 AIRPORT_DAMAGE_RATE_SQL = f"""with {sql.REPORTS}, happenings as (

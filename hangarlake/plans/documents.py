@@ -9,6 +9,7 @@ from hangarlake.operators import documents
 from hangarlake.operators.custom_parser import HEADER_FIELD_TYPE, Parser, apply_parser, read_header_fields
 from hangarlake.operators.documents import VERSION
 from hangarlake.operators.joins import lookup
+from hangarlake.operators.partitioning import spread
 from hangarlake.plans import sql_terms as sql
 from hangarlake.plans.feeds import read_reports
 from hangarlake.sources.pdf import PageReader, decode_pages
@@ -24,7 +25,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pdf_bytes_decode(spark: SparkSession, data_dir: str, reader: PageReader | None = None) -> DataFrame:
     """Decode the uploaded PDFs from their bytes into one text per page."""
-    return decode_pages(read_table(spark, data_dir, "pdf_uploads").select("relative_path", "content"), reader)
+    uploads = spread(read_table(spark, data_dir, "pdf_uploads"), "relative_path")
+    return decode_pages(uploads.select("relative_path", "content"), reader)
 
 
 def pdf_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ from documents"""
 
 def pdf_header_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each PDF's header names the same report and aircraft as its file name implies."""
-    return documents.reconcile_headers(read_documents(spark, data_dir), read_reports(spark, data_dir))
+    return documents.reconcile_headers(read_documents(spark, data_dir), read_reports(spark, data_dir, "tail_num"))
 
 
 PDF_HEADER_RECONCILE_SQL = f"""with {_HEADER_FIELDS}, {sql.REPORTS}

@@ -1,25 +1,43 @@
 """Loading and checking the JSON feeds of damage reports and repair transactions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hangarlake.operators.json_profile import path_profile
-from hangarlake.operators.records import MASTER_COLUMNS, TRANSACTION_COLUMNS, current_repairs, current_reports
+from hangarlake.operators.records import REPAIRS, REPORTS, Records
 from hangarlake.plans import sql_terms as sql
 from hangarlake.session import run_together
-from hangarlake.sources.json_feeds import REPAIR_FEED, REPORT_FEED, JsonFeed
 from hangarlake.sources.scratch import output_path
 from hangarlake.sources.stored import store
 from hangarlake.sources.tables import read_table
 
+# The columns of the stored master and transaction tables, after their ids.
+MASTER_COLUMNS = (
+    "doc_id",
+    "revision",
+    "reported_at",
+    "cause",
+    "tail_num",
+    "carrier",
+    "airport_code",
+    "site_label",
+    "inspection_count",
+    "finding_count",
+    "lat",
+    "lon",
+)
+TRANSACTION_COLUMNS = ("doc_id", "report_id", "booked_at", "status", "workshop_name", "cost_cents", "paid_cents")
+
 
-def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current damage reports of a lake folder, with all their members."""
-    return current_reports(read_table(spark, data_dir, REPORT_FEED.table))
+def read_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``report_id`` and ``columns`` of the current damage reports of a lake folder."""
+    return REPORTS.current(read_table(spark, data_dir, "report_docs"), *columns)
 
 
-def read_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current repair transactions of a lake folder, with all their members."""
-    return current_repairs(read_table(spark, data_dir, REPAIR_FEED.table))
+def read_repairs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``txn_id`` and ``columns`` of the current repair transactions of a lake folder."""
+    return REPAIRS.current(read_table(spark, data_dir, "repair_docs"), *columns)
 
 
 def report_json_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,8 +52,7 @@ from reports"""
 
 def repair_json_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the repairs into the transaction table with their cost and payments, and set invalid documents aside."""
-    transactions = read_repairs(spark, data_dir).select(*TRANSACTION_COLUMNS)
-    return _load(transactions, "repair_transactions", REPAIR_FEED, data_dir, out_dir)
+    return _load(spark, data_dir, out_dir, "repair_transactions", REPAIRS, TRANSACTION_COLUMNS)
 
 
 REPAIR_JSON_INGEST_SQL = f"""with {sql.REPAIRS}
@@ -44,7 +61,7 @@ select txn_id, doc_id, report_id, booked_at, status, workshop_name, cost_cents,
 
 def json_load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine every document of either feed that cannot be loaded, with its payload and the reason."""
-    reports, repairs = (feed.rejects(read_table(spark, data_dir, feed.table)) for feed in (REPORT_FEED, REPAIR_FEED))
+    reports, repairs = (kind.rejects(read_table(spark, data_dir, kind.feed.table)) for kind in (REPORTS, REPAIRS))
     return store(reports.union(repairs).hint("rebalance"), output_path(spark, out_dir, "quarantine")).drop("payload")
 
 
@@ -64,7 +81,7 @@ where reason is not null"""
 
 def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the real schema of the report feed: each path with its types, frequency and lifetime."""
-    return path_profile(REPORT_FEED.valid(read_table(spark, data_dir, REPORT_FEED.table)))
+    return path_profile(REPORTS.valid(read_table(spark, data_dir, "report_docs"), "payload", "loaded_at"))
 
 
 JSON_PATH_PROFILE_SQL = f"""
@@ -81,16 +98,16 @@ from nodes where json_path <> '' group by all"""
 
 def load_masters(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     """Replace the master table and the rejected reports, and return the former with all its columns."""
-    masters = read_reports(spark, data_dir).select(*MASTER_COLUMNS)
-    return _load(masters, "report_masters", REPORT_FEED, data_dir, out_dir)
+    return _load(spark, data_dir, out_dir, "report_masters", REPORTS, MASTER_COLUMNS)
 
 
-def _load(records: DataFrame, name: str, feed: JsonFeed, data_dir: str, out_dir: str | None) -> DataFrame:
-    spark = records.sparkSession
-    rejects = feed.rejects(read_table(spark, data_dir, feed.table)).hint("rebalance")
+def _load(
+    spark: SparkSession, data_dir: str, out_dir: str | None, name: str, records: Records, columns: Sequence[str]
+) -> DataFrame:
+    current, rejects = records.split(read_table(spark, data_dir, records.feed.table), *columns)
     stored, _ = run_together(
         spark,
-        lambda: store(records, output_path(spark, out_dir, name)),
-        lambda: store(rejects, output_path(spark, out_dir, f"{feed.table}_rejects")),
+        lambda: store(current, output_path(spark, out_dir, name)),
+        lambda: store(rejects.hint("rebalance"), output_path(spark, out_dir, f"{records.feed.table}_rejects")),
     )
     return stored

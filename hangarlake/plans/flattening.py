@@ -1,7 +1,6 @@
 """The nested lists and trees of the current reports and repairs, as flat tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hangarlake.operators import flatten
 from hangarlake.plans import sql_terms as sql
@@ -29,8 +28,8 @@ levels as (
 
 def flatten_findings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one row per finding, with its own area, inspection and report."""
-    findings = flatten.findings(read_reports(spark, data_dir)).drop("inspection_pos", "area_pos", "finding_pos")
-    return store(findings, output_path(spark, out_dir, "findings"))
+    findings = flatten.findings(read_reports(spark, data_dir, "inspections"))
+    return store(findings.drop("inspection_pos", "area_pos", "finding_pos"), output_path(spark, out_dir, "findings"))
 
 
 FLATTEN_FINDINGS_SQL = f"""with {_FINDING_LEVELS}
@@ -39,7 +38,8 @@ select * exclude (inspection_pos, area_pos, finding_pos) from levels where findi
 
 def flatten_findings_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings with their positions, keeping reports, inspections and areas that have no children."""
-    return flatten.findings(read_reports(spark, data_dir), keep_childless=True).drop("inspector", "depth_mm")
+    reports = read_reports(spark, data_dir, "inspections")
+    return flatten.findings(reports, keep_childless=True).drop("inspector", "depth_mm")
 
 
 FLATTEN_FINDINGS_OUTER_SQL = f"with {_FINDING_LEVELS} select * exclude (inspector, depth_mm) from levels"
@@ -47,7 +47,8 @@ FLATTEN_FINDINGS_OUTER_SQL = f"with {_FINDING_LEVELS} select * exclude (inspecto
 
 def flatten_repair_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one priced row per line of each repair job."""
-    return store(flatten.repair_lines(read_repairs(spark, data_dir)), output_path(spark, out_dir, "repair_lines"))
+    repairs = read_repairs(spark, data_dir, "report_id", "jobs")
+    return store(flatten.repair_lines(repairs), output_path(spark, out_dir, "repair_lines"))
 
 
 FLATTEN_REPAIR_LINES_SQL = f"""with {sql.REPAIRS},
@@ -60,13 +61,8 @@ from (select *, {sql.elements("job", "lines", "line")} from jobs)"""
 
 def flatten_sibling_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per inspection, media entry and tag of each report, without multiplying the three lists."""
-    return flatten.sibling_lists(
-        read_reports(spark, data_dir),
-        "report_id",
-        inspections=F.col("inspections.inspection_id"),
-        media=F.col("media.path"),
-        tags=F.col("tags"),
-    )
+    lists = {"inspections": "inspection_ids", "media": "media_paths", "tags": "tags"}
+    return flatten.sibling_lists(read_reports(spark, data_dir, *lists.values()), "report_id", lists)
 
 
 FLATTEN_SIBLING_ARRAYS_SQL = f"""with {sql.REPORTS}, elements as (
@@ -81,7 +77,7 @@ from elements"""
 
 def flatten_open_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per leaf of the reports' free-form ``extra`` member, with its path and typed value."""
-    return flatten.json_leaves(read_reports(spark, data_dir), "report_id", "extra")
+    return flatten.json_leaves(read_reports(spark, data_dir, "extra"), "report_id", "extra")
 
 
 FLATTEN_OPEN_SCHEMA_SQL = f"""
@@ -100,7 +96,7 @@ from nodes where coalesce(json_array_length(node) + len(json_keys(node)), 0) = 0
 
 def component_tree_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per component at any depth, with quantities multiplied along each branch."""
-    return flatten.component_nodes(read_reports(spark, data_dir))
+    return flatten.component_nodes(read_reports(spark, data_dir, "components"))
 
 
 COMPONENT_TREE_FLATTEN_SQL = f"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hangarlake.functions.dates import quarter_range
 from hangarlake.operators import flights
 from hangarlake.operators.joins import union_all
+from hangarlake.operators.partitioning import spread
 from hangarlake.operators.views import DEFAULT_PERIOD, Period
 from hangarlake.plans import sql_terms as sql
 from hangarlake.session import run_together
@@ -90,7 +91,7 @@ from flights where fl_year = 2019 group by all"""
 
 def flight_external_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the delivered text files into a table partitioned like their folders, and set bad lines aside."""
-    good = good_lines(read_table(spark, data_dir, "flight_feed"))
+    good = _delivered_flights(spark, data_dir)
     stored, _ = run_together(
         spark,
         lambda: store_by_labels(good, output_path(spark, out_dir, "delivered_flights")),
@@ -121,7 +122,7 @@ def flight_summary_refresh(spark: SparkSession, data_dir: str, out_dir: str | No
     """Keep a stored monthly summary current, replacing only the months that new deliveries touch."""
     summary = MonthlySummary(spark, output_path(spark, out_dir, "monthly_flight_summary"))
     summary.build(read_table(spark, data_dir, "flights"))
-    summary.refresh(good_lines(read_table(spark, data_dir, "flight_feed")))
+    summary.refresh(_delivered_flights(spark, data_dir))
     return summary.read()
 
 
@@ -158,3 +159,7 @@ def delay_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_aircraft_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different aircraft that left each airport, per quarter and per year."""
     return flights.distinct_aircraft(read_table(spark, data_dir, "flights"))
+
+
+def _delivered_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return good_lines(spread(read_table(spark, data_dir, "flight_feed"), "file_path", "line_no"))

@@ -17,9 +17,8 @@ _DISTANCES = f"""{_POINTS}, distances as (
 
 def geo_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location and coordinates of each report, and whether its point can be used."""
-    return read_reports(spark, data_dir).select(
-        "report_id", "airport_code", "site_label", "lat", "lon", spatial.point_status().alias("point_status")
-    )
+    locations = read_reports(spark, data_dir, "airport_code", "site_label", "lat", "lon")
+    return locations.withColumn("point_status", spatial.point_status())
 
 
 GEO_EXTRACT_SQL = f"""with {sql.REPORTS}
@@ -31,7 +30,7 @@ from reports"""
 
 def geo_nearest_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport nearest to each report's point, and whether that is the airport it names."""
-    points = read_reports(spark, data_dir).select("report_id", "airport_code", "lat", "lon")
+    points = read_reports(spark, data_dir, "airport_code", "lat", "lon")
     return spatial.with_nearest_site(points, read_table(spark, data_dir, "airports"), ["airport_code", "city"]).select(
         "report_id",
         F.col("nearest.airport_code").alias("nearest_code"),
@@ -49,8 +48,8 @@ from reports left join (from distances where nearness = 1) nearest using (report
 
 def geo_radius_context(spark: SparkSession, data_dir: str, radius_km: float = 50.0) -> DataFrame:
     """All airports within ``radius_km`` of each report's point, nearest first."""
-    airports = read_table(spark, data_dir, "airports")
-    return spatial.sites_within(read_reports(spark, data_dir), "report_id", airports, "airport_code", radius_km)
+    points, airports = read_reports(spark, data_dir, "lat", "lon"), read_table(spark, data_dir, "airports")
+    return spatial.sites_within(points, "report_id", airports, "airport_code", radius_km)
 
 
 GEO_RADIUS_CONTEXT_SQL = f"with {_DISTANCES} select * exclude (city) from distances where distance_km <= 50"
@@ -58,7 +57,7 @@ GEO_RADIUS_CONTEXT_SQL = f"with {_DISTANCES} select * exclude (city) from distan
 
 def geo_zone_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report with every zone, such as an airfield or a wetland, that contains its point."""
-    points = read_reports(spark, data_dir).select("report_id", "lat", "lon")
+    points = read_reports(spark, data_dir, "lat", "lon")
     return spatial.with_containing_zones(points, read_table(spark, data_dir, "geo_zones")).drop("lat", "lon")
 
 
@@ -77,7 +76,7 @@ from reports left join inside using (report_id) left join geo_zones using (zone_
 
 def damage_hotspot_clusters(spark: SparkSession, data_dir: str, cells_per_degree: int = 64) -> DataFrame:
     """Group the reports' points into hot spots: sets of occupied grid cells that touch each other."""
-    clusters = spatial.grid_clusters(read_reports(spark, data_dir), "report_id", cells_per_degree)
+    clusters = spatial.grid_clusters(read_reports(spark, data_dir, "lat", "lon"), "report_id", cells_per_degree)
     return clusters.withColumnRenamed("cluster_points", "cluster_reports")
 
 

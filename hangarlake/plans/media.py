@@ -31,8 +31,7 @@ from files"""
 
 def asset_reference_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report with the complete lists of its staged images, videos and PDFs."""
-    reports = read_reports(spark, data_dir).select("report_id", "cause")
-    return media.asset_lists(reports, read_table(spark, data_dir, "stage_files"))
+    return media.asset_lists(read_reports(spark, data_dir, "cause"), read_table(spark, data_dir, "stage_files"))
 
 
 ASSET_REFERENCE_JOIN_SQL = f"""with {sql.REPORTS}, {sql.FILES}
@@ -60,7 +59,8 @@ group by all"""
 
 def declared_media_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the media that each report declares with the files really staged."""
-    return media.check_declared_media(read_reports(spark, data_dir), read_table(spark, data_dir, "stage_files"))
+    reports = read_reports(spark, data_dir, "media")
+    return media.check_declared_media(reports, read_table(spark, data_dir, "stage_files"))
 
 
 DECLARED_MEDIA_CHECK_SQL = f"""with {sql.REPORTS}, {sql.FILES}, declared as (

@@ -4,7 +4,7 @@ from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hangarlake.models.assessments import predict_approved_cost, predict_severity
+from hangarlake.models.assessments import REPORT_INPUTS, predict_approved_cost, predict_severity
 from hangarlake.models.causes import predict_cause
 from hangarlake.models.delays import fit_arrival_delay
 from hangarlake.plans.documents import read_documents
@@ -17,18 +17,20 @@ DEFAULT_CUTOFF = date(2019, 7, 1)
 
 def severity_classifier(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Learn the assessors' severity verdict from the reports, and predict it for newer cases."""
-    return predict_severity(read_table(spark, data_dir, "damage_cases"), read_reports(spark, data_dir), cutoff)
+    reports = read_reports(spark, data_dir, *REPORT_INPUTS)
+    return predict_severity(read_table(spark, data_dir, "damage_cases"), reports, cutoff)
 
 
 def approved_cost_model(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Learn from the reports what amount the assessors approve, and estimate it for newer cases."""
-    return predict_approved_cost(read_table(spark, data_dir, "damage_cases"), read_reports(spark, data_dir), cutoff)
+    reports = read_reports(spark, data_dir, *REPORT_INPUTS)
+    return predict_approved_cost(read_table(spark, data_dir, "damage_cases"), reports, cutoff)
 
 
 def pdf_cause_classifier(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Learn the cause of damage from PDF bodies, and suggest one for newer PDFs and those without a report."""
     midnight = datetime.combine(cutoff, time(), timezone.utc)
-    return predict_cause(read_documents(spark, data_dir), read_reports(spark, data_dir), midnight)
+    return predict_cause(read_documents(spark, data_dir), read_reports(spark, data_dir, "cause"), midnight)
 
 
 def arrival_delay_model(

@@ -108,6 +108,16 @@ select row_number() over (order by registered_at desc, change_id desc) as list_p
 from raw order by list_position"""
 
 
+def unparsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded files that gave no text, such as scans and broken PDFs, which the intake passes as empty rows."""
+    return catalog.unparsed_rows(read_raw_rows(spark, data_dir), read_table(spark, data_dir, "pdf_pages"))
+
+
+UNPARSED_DOCUMENTS_SQL = f"""with {sql.PROCESSED_CATALOG}
+select change_id, file_name, last_modified, page_count, if(page_count = 0, 'unreadable', 'no_text') as reason
+from processed where char_count = 0"""
+
+
 def pdf_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each loaded PDF's name links to the cases, and why some link to none."""
     return catalog.link_audit(read_raw_rows(spark, data_dir), read_table(spark, data_dir, "damage_cases"))

@@ -66,13 +66,19 @@ def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     copy(*_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration())
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a uniquely named folder in ``parent``; that new folder goes when the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``. It is removed when closed, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._file_system, location = _locate(spark, f"{parent}/hangarlake-{uuid.uuid4().hex}")
+        self._location = self._file_system.makeQualified(location)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+        self.path = self._location.toString()
+
+    def close(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:

@@ -3,9 +3,11 @@
 A line's year, quarter and month come from the folders of its file, as in any external table.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hangarlake.sources.filesystem import escape_glob, last_name
+
 # The comma-separated fields of a line, in order.
 FIELDS = {
     "fl_date": "date",
@@ -24,19 +26,22 @@ _LABELLED_PATH = r"^year=(\d{4})/quarter=(Q\d)/month=(\d\d)/[^/]+\z"
 
 
 def good_lines(feed: DataFrame) -> DataFrame:
-    """One typed, labelled flight per well-formed line. Works on batches and streams."""
-    split = feed.where(_is_good()).withColumn("fields", F.split("line_text", ","))
-    return split.select(
-        "file_path",
-        "line_no",
-        F.regexp_extract("file_path", _LABELLED_PATH, 1).try_cast("int").alias("fl_year"),
-        F.regexp_extract("file_path", _LABELLED_PATH, 2).alias("fl_quarter"),
-        F.regexp_extract("file_path", _LABELLED_PATH, 3).try_cast("int").alias("fl_month"),
-        *[
-            F.nullif(F.get("fields", index), F.lit("")).try_cast(kind).alias(name)
-            for index, (name, kind) in enumerate(FIELDS.items())
-        ],
-    )
+    """One typed, labelled flight per well-formed line of a table of lines. Works on batches and streams."""
+    year, quarter, month = (f"regexp_extract(file_path, r'{_LABELLED_PATH}', {group})" for group in (1, 2, 3))
+    return _typed(feed.where(_is_good()), "file_path", "line_no", *_labels(year, quarter, month))
+
+
+def external_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """The well-formed lines of the files in ``year=/quarter=/month=`` folders, queried where they lie.
+
+    A filter on the labels prunes whole folders. The first line of each file is its header.
+    """
+    months = "year=[0-9][0-9][0-9][0-9]/quarter=Q[0-9]/month=[0-9][0-9]"
+    reader = spark.read.schema("line_text string, year string, quarter string, month string").option("basePath", folder)
+    paths = [f"{escape_glob(folder)}/{months}"] if last_name(spark, folder, months) else []
+    # Lines are read whole, as a single field, so that they are judged exactly like those of a table of lines.
+    lines = reader.csv(paths, header=True, sep="\x1f\x1f\x1f", quote="")
+    return _typed(lines.where(_is_well_formed()), *_labels("year", "quarter", "month"))
 
 
 def bad_lines(feed: DataFrame) -> DataFrame:
@@ -52,11 +57,18 @@ def bad_lines(feed: DataFrame) -> DataFrame:
 
 
 def _is_good() -> Column:
-    line = F.col("line_text")
-    return (
-        (F.col("line_no") > 1)
-        & line.isNotNull()
-        & F.col("file_path").rlike(_LABELLED_PATH)
-        & line.rlike(_LINE)
-        & F.substring_index(line, ",", 1).try_cast("date").isNotNull()
-    )
+    return F.expr(f"line_no > 1 and file_path rlike r'{_LABELLED_PATH}'") & _is_well_formed()
+
+
+def _is_well_formed() -> Column:
+    is_real_date = "try_cast(substring_index(line_text, ',', 1) as date) is not null"
+    return F.expr(f"line_text is not null and line_text rlike r'{_LINE}' and {is_real_date}")
+
+
+def _labels(year: str, quarter: str, month: str) -> list[str]:
+    return [f"try_cast({year} as int) as fl_year", f"{quarter} as fl_quarter", f"try_cast({month} as int) as fl_month"]
+
+
+def _typed(lines: DataFrame, *leading: str) -> DataFrame:
+    fields = (f"try_cast(nullif(get(fields, {i}), '') as {FIELDS[name]}) as {name}" for i, name in enumerate(FIELDS))
+    return lines.withColumn("fields", F.split("line_text", ",")).selectExpr(*leading, *fields)

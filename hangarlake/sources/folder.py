@@ -4,7 +4,10 @@ Spark's ``binaryFile`` source skips empty files and names that start with ``_``
 which a catalog has to record, and it keeps the whole listing in the memory of one machine.
 """
 
+import re
+from collections import deque
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.fs
@@ -15,46 +18,49 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from hangarlake.sources.scratch import materialize_counting
 from hangarlake.sources.workers import ship_with_tasks
 
-_ENTRY = "relative_path string, file_size bigint, modified_micros bigint, is_folder boolean"
+# A folder that is still to be listed is an entry without a size.
+_ENTRY = "relative_path string, file_size bigint, modified_micros bigint"
 _BATCH_BYTES = 32 * 1024 * 1024
 
+# A task goes on into sub-folders until it has listed this many entries, each folder counting as a request's worth.
+_ENTRIES_PER_TASK = 20_000
+_ENTRIES_PER_REQUEST = 1_000
+
 
 def open_folder(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system of a mounted path or a URI, and the folder's path in it."""
-    file_system, path = pyarrow.fs.FileSystem.from_uri(root)
+    file_system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", re.sub("^file:/+", "/", root)))
     return file_system, path.rstrip("/")
 
 
 def list_folder(spark: SparkSession, root: str) -> DataFrame:
-    """``relative_path``, ``file_size`` and ``last_modified`` of every file below ``root``.
+    """``relative_path``, ``file_size`` and ``last_modified`` of every file below ``root``. No file is opened.
 
-    The tree is walked level by level, with each level's folders spread over the tasks. No file is opened.
+    A task that has done its share hands the sub-folders it has not reached to the next pass, which
+    spreads them over all tasks. The entries directly in one folder are listed by one task.
     """
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = open_folder(root)
-        for folder in (folder for batch in batches for folder in batch["relative_path"].to_pylist()):
-            entries = file_system.get_file_info(pyarrow.fs.FileSelector(f"{base}/{folder}".rstrip("/")))
-            yield pa.record_batch(
-                {
-                    "relative_path": pa.array((entry.path[len(base) + 1 :] for entry in entries), pa.string()),
-                    "file_size": pa.array((entry.size if entry.is_file else None for entry in entries), pa.int64()),
-                    "modified_micros": pa.array(((entry.mtime_ns or 0) // 1000 for entry in entries), pa.int64()),
-                    "is_folder": pa.array((entry.type == pyarrow.fs.FileType.Directory for entry in entries), pa.bool_()),
-                }
-            )
-
-    folders, folder_count = spark.range(0, 1, 1, 1).select(F.lit("").alias("relative_path")), 1
-    listing = None
+        pending = deque(folder for batch in batches for folder in batch["relative_path"].to_pylist())
+        assigned, effort = len(pending), 0
+        while pending and (assigned > 0 or effort < _ENTRIES_PER_TASK):
+            found = file_system.get_file_info(pyarrow.fs.FileSelector(f"{base}/{pending.popleft()}".rstrip("/")))
+            entries = {entry.path[len(base) + 1 :]: entry for entry in found}
+            pending.extend(path for path, entry in entries.items() if entry.type == pyarrow.fs.FileType.Directory)
+            yield _entry_batch([(path, e.size, e.mtime_ns // 1000) for path, e in entries.items() if e.is_file])
+            assigned, effort = assigned - 1, effort + _ENTRIES_PER_REQUEST + len(entries)
+        yield _entry_batch([(path, None, None) for path in pending])
+
+    is_folder = F.isnull("file_size")
+    folders, folder_count = spark.sql("select '' as relative_path"), 1
+    passes = []
     while folder_count:
-        tasks = min(folder_count, spark.sparkContext.defaultParallelism)
-        level = folders.repartition(tasks, "relative_path").mapInArrow(list_entries, _ENTRY)
-        level, folder_count = materialize_counting(level, F.col("is_folder"))
-        folders = level.where("is_folder").select("relative_path")
-        listing = listing.union(level) if listing else level
-    return listing.where(F.col("file_size").isNotNull()).select(
-        "relative_path", "file_size", F.timestamp_micros("modified_micros").alias("last_modified")
-    )
+        entries, folder_count = materialize_counting(folders.mapInArrow(list_entries, _ENTRY), is_folder)
+        passes.append(entries.where(~is_folder))
+        folders = entries.where(is_folder).repartition(spark.sparkContext.defaultParallelism, "relative_path")
+    listing = reduce(DataFrame.union, passes)
+    return listing.selectExpr("relative_path", "file_size", "timestamp_micros(modified_micros) as last_modified")
 
 
 def with_content(files: DataFrame, root: str) -> DataFrame:
@@ -74,6 +80,11 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
     return files.mapInArrow(read_contents, StructType([*files.schema, StructField("content", BinaryType())]))
 
 
+def _entry_batch(entries: list[tuple]) -> pa.RecordBatch:
+    entry = pa.struct({"relative_path": pa.string(), "file_size": pa.int64(), "modified_micros": pa.int64()})
+    return pa.RecordBatch.from_struct_array(pa.array(entries, entry))
+
+
 def _read_file(file_system: pyarrow.fs.FileSystem, path: str) -> bytes | None:
     try:
         with file_system.open_input_file(path) as file:

@@ -1,5 +1,6 @@
 """The two feeds of nested JSON documents: damage reports and repair transactions."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -7,14 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hangarlake.functions.json_members import is_well_formed, parse_boxed, typed_member
-
-PARSED = "parsed"
+from hangarlake.functions.json_members import is_one_value, parse_object, strict_object, typed_value, value_count
 
 
 @dataclass(frozen=True)
 class JsonFeed:
-    """A feed whose rows carry one JSON document in ``payload``, with the schema declared for it."""
+    """A feed whose rows carry one JSON document in ``payload``, with the schema declared for it.
+
+    A document is *valid* if it is one strict JSON object whose id is a non-empty string.
+    """
 
     table: str
     id_member: str
@@ -24,38 +26,33 @@ class JsonFeed:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
-    def member(self, path: str) -> Column:
-        """The member of a valid document at a dotted ``path``, typed as declared and named after it."""
-        declared = self.schema
-        for name in path.split("."):
-            declared = declared[name].dataType
-        return typed_member(PARSED, path, declared).alias(path.rpartition(".")[2])
+    def parse(self, documents: DataFrame, paths: Iterable[str]) -> DataFrame:
+        """Make the members at the dotted ``paths`` available, and add the id, which is null unless valid."""
+        members = dict.fromkeys([self.id_member, *(path.partition(".")[0] for path in paths)])
+        # Exploding a one-element array stops the optimizer from copying the parse into every filter.
+        parsed = documents.withColumn("_parsed", F.explode(F.array(parse_object("payload", members))))
+        checked = parsed.withColumn("_document", F.explode(F.array(strict_object("_parsed", "payload"))))
+        return checked.withColumn(self.id_member, F.nullif(self.member(self.id_member), F.lit("")))
 
-    def valid(self, documents: DataFrame) -> DataFrame:
-        """The documents that are one strict JSON object with an id, ready for :meth:`member`."""
-        return _parsed(documents).where(is_well_formed(PARSED, "payload") & self._has_id())
-
-    def rejects(self, documents: DataFrame) -> DataFrame:
-        """All other documents, each with its payload and the first reason that applies."""
-        reason = (
-            F.when(F.col("payload").isNull() | (F.col("payload") == ""), "empty")
-            .when(~is_well_formed(PARSED, "payload"), "malformed")
-            .when(self._has_id(), None)
-            .when(F.col("payload").rlike(r"^\s*\{"), "no_id")
-            .otherwise("not_object")
-        )
-        judged = _parsed(documents).select(
-            F.lit(self.table).alias("source_table"), "doc_id", "source_file", reason.alias("reason"), "payload"
+    def member(self, path: str) -> Column:
+        """The member of a parsed document at a dotted ``path``; through lists, all such members as one list."""
+        top, *below = path.split(".")
+        return typed_value(f"_document.{top}", self.schema[top].dataType, below)
+
+    def count(self, path: str) -> Column:
+        """How many elements :meth:`member` finds at ``path``."""
+        top, *below = path.split(".")
+        return value_count(f"_document.{top}", self.schema[top].dataType, below)
+
+    def reject_reason(self) -> Column:
+        """The first reason why a parsed document is not valid; null if it is."""
+        return (
+            F.when(F.isnotnull(self.id_member), None)
+            .when(F.isnull("payload") | (F.col("payload") == ""), "empty")
+            .when(F.isnotnull("_document"), "no_id")
+            .when(~F.col("payload").rlike(r"^\s*\{") & is_one_value("payload"), "not_object")
+            .otherwise("malformed")
         )
-        return judged.where(F.col("reason").isNotNull())
-
-    def _has_id(self) -> Column:
-        return self.member(self.id_member) != ""
-
-
-def _parsed(documents: DataFrame) -> DataFrame:
-    # Exploding a one-element array stops the optimizer from copying the parse into every filter.
-    return documents.withColumn(PARSED, F.explode(F.array(parse_boxed("payload"))))
 
 
 REPORT_FEED = JsonFeed(

@@ -1,9 +1,11 @@
 """Page text from the bytes of PDF files.
 
 The built-in reader covers simple PDFs: one cross-reference table, plain or Flate content streams,
-and Latin-1 strings shown with ``Tj``. For anything richer, pass a reader backed by a PDF library.
+and Latin-1 strings shown with ``Tj``. Anything richer needs a reader backed by a PDF library, such
+as :func:`read_with_pypdf`.
 """
 
+import io
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -54,6 +56,13 @@ def decode_pages(files: DataFrame, reader: PageReader | None = None) -> DataFram
     return pages.select(*files.drop("content").columns, page_no.alias("page_no"), "readable", "page_text")
 
 
+def read_with_pypdf(data: bytes) -> list[str]:
+    """A reader for arbitrary PDFs. It needs the optional ``pypdf`` package on the executors."""
+    from pypdf import PdfReader
+
+    return [page.extract_text() for page in PdfReader(io.BytesIO(data)).pages]
+
+
 def read_simple_pdf(data: bytes) -> list[str]:
     """The text of each page, in the order of the page tree. Raises if the file is damaged."""
     if not (data.startswith(b"%PDF-") and data.endswith((b"%%EOF\n", b"%%EOF\r\n"))):

@@ -1,21 +1,37 @@
 """Intermediate results on shared storage, where they survive the loss of any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hangarlake.sources import filesystem
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application or the current scope."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = tempfile.gettempdir()
-    return filesystem.make_temporary_folder(spark, shared, "hangarlake")
+    folder = filesystem.TemporaryFolder(spark, shared)
+    if scope := _scope.get():
+        scope.callback(folder.close)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back, when the block ends, the scratch folders that this thread made in it. For work that repeats."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:

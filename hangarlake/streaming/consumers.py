@@ -44,8 +44,10 @@ class Consumer(ABC):
     def peek(self, stream: DataFrame) -> DataFrame:
         """The rows that ``stream``, which reads the same source, would get next. The position does not move."""
         onlooker = BatchConsumer(stream, scratch_folder(self.spark), stream.schema, lambda batch: batch)
-        if filesystem.exists(self.spark, self.position_path):
-            filesystem.copy_folder(self.spark, self.position_path, onlooker.position_path)
+        # The query's id is not copied: Spark would stop a running consumer in favour of its twin.
+        for log in ("commits", "offsets", "sources"):
+            if filesystem.exists(self.spark, f"{self.position_path}/{log}"):
+                filesystem.copy_folder(self.spark, f"{self.position_path}/{log}", f"{onlooker.position_path}/{log}")
         return onlooker.refreshed()
 
     @abstractmethod

@@ -9,6 +9,7 @@ import time
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timedelta, timezone
 from enum import IntEnum
+from functools import cached_property
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +72,7 @@ class Intake:
         self.stage.create()
         self.stage.refresh()
         setup = _setup_name(int(filesystem.last_name(self.spark, self._setups, "[0-9]*") or 0) + 1)
-        nothing = self._raw_stream().where(F.lit(False))
+        nothing = self._raw_stream.where(F.lit(False))
         AppendConsumer(nothing, f"{self._setups}/{setup}/raw").catch_up()
         filesystem.touch(self.spark, f"{self._setups}/{setup}/{_SET_UP_MARKER}")
         self._setup = setup
@@ -144,6 +145,7 @@ class Intake:
                 publish(view, name)
         return SUCCEEDED, 0
 
+    @cached_property
     def _raw_stream(self) -> DataFrame:
         changes = self.stage.changes().observe(
             "arrivals", F.count("*").alias("changes"), F.count_if(F.col("metadata_action") == INSERT).alias("inserts")
@@ -151,7 +153,7 @@ class Intake:
         return _stamped(raw_rows(changes, self.stage.name))
 
     def _raw(self) -> AppendConsumer:
-        return AppendConsumer(self._raw_stream(), f"{self._setups}/{self._setup}/raw")
+        return AppendConsumer(self._raw_stream, f"{self._setups}/{self._setup}/raw")
 
     def _processed(self) -> BatchConsumer:
         def parse(raw: DataFrame) -> DataFrame:

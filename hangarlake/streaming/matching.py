@@ -8,7 +8,7 @@ report is spread over many tasks.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,7 +16,7 @@ from hangarlake.functions.dates import MICROS_PER_SECOND
 from hangarlake.functions.paths import path_report_id
 from hangarlake.operators.catalog import raw_rows
 from hangarlake.operators.joins import salted_join
-from hangarlake.operators.records import valid_reports
+from hangarlake.operators.records import REPORTS
 from hangarlake.sources.stored import StoredTable
 from hangarlake.streaming.consumers import Consumer
 
@@ -27,9 +27,10 @@ class PdfReportMatcher(Consumer):
     """Stores each PDF once with each delivery of its report that was loaded ``within`` of its registration."""
 
     def __init__(self, changes: DataFrame, documents: DataFrame, home: str, within: timedelta):
-        pdfs = _arrivals(raw_rows(changes), True, "change_id", path_report_id("file_name"), "file_name", "registered_at")
-        reports = _arrivals(valid_reports(documents), False, "doc_id", F.col("report_id"), "cause", "loaded_at")
-        super().__init__(pdfs.where(F.isnotnull("report_id")).union(reports), home)
+        pdfs = raw_rows(changes).withColumn("report_id", path_report_id("file_name")).where(F.isnotnull("report_id"))
+        reports = REPORTS.valid(documents, "doc_id", "cause", "loaded_at")
+        arrivals = _arrivals(pdfs, "change_id", "file_name", "registered_at", is_pdf=True)
+        super().__init__(arrivals.union(_arrivals(reports, "doc_id", "cause", "loaded_at", is_pdf=False)), home)
         self._reach = within // timedelta(microseconds=1)
         self._history = StoredTable(self.spark, f"{home}/arrivals", self.stream.schema)
         self._pairs = StoredTable(self.spark, self.rows_path, _PAIR)
@@ -81,11 +82,11 @@ def pair_arrivals(pdf_side: DataFrame, report_side: DataFrame, reach_micros: int
     )
 
 
-def _arrivals(rows: DataFrame, is_pdf: bool, row_id: str, report_id: Column, detail: str, time: str) -> DataFrame:
+def _arrivals(rows: DataFrame, row_id: str, detail: str, time: str, is_pdf: bool) -> DataFrame:
     return rows.select(
         F.lit(is_pdf).alias("is_pdf"),
         F.col(row_id).alias("arrival_id"),
-        report_id.alias("report_id"),
+        "report_id",
         F.col(detail).alias("detail"),
         F.unix_micros(time).alias("micros"),
     )

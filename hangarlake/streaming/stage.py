@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from hangarlake.operators.catalog import PDF_STAGE, FileParser, folder_parser, page_table_parser
 from hangarlake.operators.ranking import with_position
-from hangarlake.operators.stages import FILE, current_directory, directory_changes
+from hangarlake.operators.stages import current_directory, directory_changes
 from hangarlake.sources import filesystem
 from hangarlake.sources.folder import list_folder
 from hangarlake.sources.pdf import PageReader
-from hangarlake.sources.scratch import materialize_counting
+from hangarlake.sources.scratch import scratch_scope
 from hangarlake.sources.tables import SCHEMAS, read_table, stream_parquet, table_path
 
 _CHANGE = SCHEMAS["stage_changes"]
@@ -48,8 +48,9 @@ class FolderStage(Stage):
         filesystem.make_folder(self.spark, self.folder)
 
     def refresh(self) -> None:
-        storage = list_folder(self.spark, self.folder).withColumn("stage_name", F.lit(self.name))
-        register_changes(storage, self.changes_path)
+        with scratch_scope():
+            storage = list_folder(self.spark, self.folder).withColumn("stage_name", F.lit(self.name))
+            register_changes(storage, self.changes_path)
 
 
 def lake_stage(spark: SparkSession, data_dir: str, changes_path: str | None = None) -> Stage:
@@ -72,12 +73,9 @@ def register_changes(storage: DataFrame, changes_path: str, history: DataFrame |
     log = spark.read.schema(_CHANGE).parquet(changes_path)
     if history is not None:
         log = log.unionByName(history)
-    changes, count = materialize_counting(directory_changes(current_directory(log), storage), F.lit(True))
-    if count:
+    changes = with_position(directory_changes(current_directory(log), storage), "position")
+    if not changes.isEmpty():
         last_id = log.agg(F.zeroifnull(F.max("change_id"))).scalar()
-        # DELETE sorts before INSERT, so an overwritten file's new version gets the higher id.
-        numbered = with_position(changes, [*FILE, "metadata_action"], "position").withColumns(
-            {"change_id": last_id + F.col("position"), "registered_at": F.current_timestamp()}
-        )
-        numbered.select(*log.columns).write.mode("append").parquet(changes_path)
-    return changes
+        stamps = {"change_id": last_id + F.col("position"), "registered_at": F.current_timestamp()}
+        changes.withColumns(stamps).select(*log.columns).write.mode("append").parquet(changes_path)
+    return changes.drop("position")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hangarlake.operators.catalog import processed_rows, raw_rows
 from hangarlake.operators.ranking import latest_per_key
-from hangarlake.operators.records import REVISION_ORDER, valid_reports
+from hangarlake.operators.records import REPORTS, REVISION_ORDER
 from hangarlake.streaming.consumers import MergeConsumer
 from hangarlake.streaming.stage import Stage
 
@@ -37,10 +37,7 @@ def master_reports(documents: DataFrame, home: str) -> MergeConsumer:
     def current(reports: DataFrame, deliveries: Column) -> DataFrame:
         return latest_per_key(reports, ["report_id"], REVISION_ORDER, delivery_count=deliveries)
 
-    return MergeConsumer(
-        documents,
-        home,
-        _MASTER,
-        transform=lambda batch: current(valid_reports(batch), F.count("*")),
-        combine=lambda stored: current(stored, F.sum("delivery_count")),
-    )
+    def reduce_batch(batch: DataFrame) -> DataFrame:
+        return current(REPORTS.valid(batch, *REVISION_ORDER, "cause", "airport_code", "finding_count"), F.count("*"))
+
+    return MergeConsumer(documents, home, _MASTER, reduce_batch, lambda rows: current(rows, F.sum("delivery_count")))
