@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
-# Spark writes JSON timestamps to the millisecond unless told otherwise.
-EXACT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Spark writes JSON timestamps to the millisecond, and in the session's time zone, unless told otherwise.
+EXACT_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -43,12 +43,12 @@ def report_measures(reports: DataFrame) -> DataFrame:
 
 
 def _log_sizes(millimetres: Column) -> Column:
-    return F.transform(F.filter(millimetres, lambda size: (size >= 0) & (size < float("inf"))), lambda size: F.log1p(size))
+    return F.transform(F.filter(millimetres, lambda size: (size >= 0) & (size < float("inf"))), F.log1p)
 
 
 def _examples(cases: DataFrame, reports: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The distinct cases before and from ``cutoff``, with ``features`` drawn from their report alone."""
-    dated = cases.where(F.isnotnull("opened_on")).select("case_id", "report_id", "opened_on", "severity", "approved_cents")
+    dated = cases.select("case_id", "report_id", "opened_on", "severity", "approved_cents").dropna(subset="opened_on")
     # Stored, so that the JSON is parsed once however many passes the training takes.
     examples = materialize(lookup(dated.distinct(), report_measures(reports), ["report_id"], "inner"))
     is_past = F.col("opened_on") < cutoff

@@ -1,9 +1,10 @@
 """Suggesting the cause of damage from the body of a PDF."""
 
+import math
 from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,22 +14,45 @@ from hangarlake.operators.documents import VERSION
 from hangarlake.operators.joins import lookup
 from hangarlake.sources.scratch import materialize
 
-# Words are hashed into this many buckets, so the model's size does not grow with the vocabulary.
-_WORD_BUCKETS = 2**14
+# The model knows at most this many words, so its size does not grow with the vocabulary.
+_MOST_WORDS = 5_000
+# A word counts as telling if its chi-square lies this many standard deviations above chance.
+_LEAST_DEVIATIONS = 3
 
 
 def predict_cause(documents: DataFrame, reports: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the bodies modified before ``cutoff`` whose report names a cause, and predict for all others.
 
-    The model is naive Bayes over the words of the whole body, which trains in a single pass.
+    The model is naive Bayes over the telling words of the whole body.
     """
     bodies = documents.where(F.col("pdf_body") != "").select(
         *VERSION,
         path_report_id("relative_path").alias("report_id"),
-        F.array_distinct(F.split(F.lower("pdf_body"), r"\P{L}+")).alias("words"),
+        F.array_remove(F.split(F.lower("pdf_body"), r"\P{L}+"), "").alias("words"),
     )
-    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS).transform(bodies)
-    examples = materialize(lookup(hashed.drop("words"), reports.select("report_id", "cause"), ["report_id"]))
+    examples = materialize(lookup(bodies, reports.select("report_id", "cause"), ["report_id"]))
     is_known = F.isnotnull("cause") & (F.col("last_modified") < cutoff)
-    predicted = predict_label(examples.where(is_known), examples.where(~is_known), "cause", NaiveBayes(smoothing=0.05))
+    # Without any telling word, one that never occurs leaves the model with the commonest cause.
+    vocabulary = telling_words(examples.where(is_known)) or [""]
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(examples)
+    predicted = predict_label(counted.where(is_known), counted.where(~is_known), "cause", NaiveBayes())
     return predicted.select(*VERSION, "cause", "predicted_cause")
+
+
+def telling_words(training: DataFrame) -> list[str]:
+    """The ``words`` whose presence depends most on the ``cause``, by Pearson's chi-square test.
+
+    Most of a body is wording that all causes share, and with few examples its noise drowns the rest.
+    """
+    causes = training.groupBy("cause").agg(F.count("*").alias("cause_bodies"))
+    cause_count, bodies = causes.agg(F.count("*"), F.sum("cause_bodies")).first()
+    if cause_count < 2:
+        return []
+    presence = training.select("cause", F.explode(F.array_distinct("words")).alias("word")).groupBy("cause", "word")
+    share = F.sum("count") / bodies
+    dispersion = F.sum(F.pow("count", 2) / F.col("cause_bodies")) - bodies * share * share
+    chi_square = F.try_divide(dispersion, share * (1 - share)).alias("chi_square")
+    scores = lookup(presence.count(), causes, ["cause"], "inner").groupBy("word").agg(chi_square)
+    freedom = cause_count - 1
+    telling = scores.where(F.col("chi_square") > freedom + _LEAST_DEVIATIONS * math.sqrt(2 * freedom))
+    return sorted(row.word for row in telling.orderBy(F.desc("chi_square"), "word").limit(_MOST_WORDS).collect())

@@ -31,7 +31,8 @@ def predict_label(training: DataFrame, unseen: DataFrame, label: str, classifier
         return unseen.withColumn(name, F.lit(labels[0] if labels else None).cast("string"))
     class_index = F.pmod(F.array_position(F.lit(labels), F.col(label)) - 1, F.lit(len(labels)))
     known_classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
-    model = classifier.fit(training.select("features", class_index.cast("double").alias("label", metadata=known_classes)))
+    examples = training.select("features", class_index.cast("double").alias("label", metadata=known_classes))
+    model = classifier.fit(examples)
     predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
     return model.transform(unseen).select(*unseen.columns, predicted.alias(name))
 

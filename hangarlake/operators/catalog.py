@@ -62,7 +62,7 @@ def page_table_parser(pages: DataFrame) -> FileParser:
 
     def parse(files: DataFrame) -> DataFrame:
         batch = _profile(files, pages)
-        wanted = pages.where(f"last_modified between timestamp_micros({batch.first}) and timestamp_micros({batch.last})")
+        wanted = pages.where(f"last_modified between timestamp_micros({batch.start}) and timestamp_micros({batch.end})")
         if batch.files <= _MOST_BROADCAST_FILES:
             version_hash = F.xxhash64(*VERSION)
             hashes = F.broadcast(files.select(version_hash.alias("version_hash")))
@@ -175,7 +175,7 @@ def _profile(files: DataFrame, pages: DataFrame) -> Row:
     totals = files.groupBy(*VERSION).count().selectExpr(
         "coalesce(sum(count), 0) as files",
         "coalesce(max(count), 0) as most_copies",
-        "coalesce(unix_micros(min(last_modified)), 0) as first",
-        "coalesce(unix_micros(max(last_modified)), 0) as last",
+        "coalesce(unix_micros(min(last_modified)), 0) as start",
+        "coalesce(unix_micros(max(last_modified)), 0) as end",
     )
     return totals.withColumn("late_pages", documents.late_pages(pages).selectExpr("count(*)").scalar()).first()

@@ -41,20 +41,22 @@ def curated_damage(reports: DataFrame, repairs: DataFrame, files: DataFrame, air
 
 def report_context(curated: DataFrame) -> DataFrame:
     """The curated dataset rolled up to one row per report."""
+    described, media_counts = ("report_id", "cause", "airport_code", "city"), ("image_count", "video_count")
     return (
-        curated.groupBy("report_id", "cause", "airport_code", "city", "image_count", "video_count")
+        curated.groupBy(*described, *media_counts)
         .agg(F.count("txn_id").alias("repair_count"), F.zeroifnull(F.sum("cost_cents")).alias("cost_cents"))
-        .select("report_id", "cause", "airport_code", "city", "repair_count", "cost_cents", "image_count", "video_count")
+        .select(*described, "repair_count", "cost_cents", *media_counts)
     )
 
 
 def link_transactions(reports: DataFrame, repairs: DataFrame) -> DataFrame:
     """Pair reports with their repairs, marking each row ``linked``, ``no_repair`` or ``no_report``."""
-    masters = reports.select("report_id", "cause", "reported_at", F.lit(True).alias("has_report"))
-    transactions = repairs.select("report_id", "txn_id", "status", "booked_at", "cost_cents")
+    report_columns, repair_columns = ("cause", "reported_at"), ("status", "booked_at", "cost_cents")
+    masters = reports.select("report_id", *report_columns, F.lit(True).alias("has_report"))
+    transactions = repairs.select("report_id", "txn_id", *repair_columns)
     link_status = F.when(F.isnull("txn_id"), "no_repair").when(F.col("has_report"), "linked").otherwise("no_report")
     return salted_join(masters, transactions, ["report_id"], "full", right_id="txn_id").select(
-        "report_id", "txn_id", link_status.alias("link_status"), "cause", "reported_at", "status", "booked_at", "cost_cents"
+        "report_id", "txn_id", link_status.alias("link_status"), *report_columns, *repair_columns
     )
 
 
@@ -78,9 +80,10 @@ def cost_dashboard(reports: DataFrame, repairs: DataFrame, files: DataFrame) ->
 
 def with_flight_context(reports: DataFrame, flights: DataFrame) -> DataFrame:
     """Each report with the delay statistics of the flights that left its airport in its month."""
-    placed = reports.select("report_id", "airport_code", F.trunc(utc_date("reported_at"), "month").alias("report_month"))
-    monthly = delay_stats(flights, F.col("origin").alias("airport_code"), F.trunc("fl_date", "month").alias("report_month"))
-    return lookup(placed, monthly, ["airport_code", "report_month"]).select(*placed.columns, "flights_cnt", "avg_arr_delay")
+    keys = ["airport_code", "report_month"]
+    placed = reports.select("report_id", "airport_code", _month(utc_date("reported_at")))
+    monthly = delay_stats(flights, F.col("origin").alias("airport_code"), _month("fl_date"))
+    return lookup(placed, monthly, keys).select("report_id", *keys, "flights_cnt", "avg_arr_delay")
 
 
 def damage_rates(reports: DataFrame, flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -94,11 +97,11 @@ def damage_rates(reports: DataFrame, flights: DataFrame, airports: DataFrame) ->
         F.count("*").alias("report_count")
     )
     counts = departures.join(damage, ["airport_code", "stat_year"], "full").where(F.isnotnull("stat_year"))
-    rate = F.try_divide(1000.0 * F.col("report_count"), "departures")
     return (
         counts.fillna(0, ["departures", "report_count"])
         .join(airports, "airport_code")
-        .select("airport_code", "stat_year", "airport_name", "departures", "report_count", rate.alias("reports_per_1000"))
+        .select("airport_code", "stat_year", "airport_name", "departures", "report_count")
+        .withColumn("reports_per_1000", F.try_divide(1000.0 * F.col("report_count"), "departures"))
     )
 
 
@@ -122,3 +125,7 @@ def nest_cases_and_files(cases: DataFrame, files: DataFrame) -> DataFrame:
         .agg(sorted_list("stage_name", "files").alias("stages"))
     )
     return case_lists.join(stage_lists, "report_id", "left").withColumn("stages", F.coalesce("stages", F.array()))
+
+
+def _month(day: Column | str) -> Column:
+    return F.trunc(day, "month").alias("report_month")

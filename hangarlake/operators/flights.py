@@ -52,7 +52,8 @@ def delay_stats(flights: DataFrame, *keys: Column | str) -> DataFrame:
 
 def quarter_summary(flights: DataFrame, *keys: str) -> DataFrame:
     """:func:`delay_stats` per labelled quarter: without further ``keys``, one row per quarter folder."""
-    return delay_stats(flights, F.col("fl_year").alias("ontime_year"), F.col("fl_quarter").alias("ontime_quarter"), *keys)
+    quarter = F.col("fl_year").alias("ontime_year"), F.col("fl_quarter").alias("ontime_quarter")
+    return delay_stats(flights, *quarter, *keys)
 
 
 def partition_contents(flights: DataFrame) -> DataFrame:
@@ -119,6 +120,7 @@ def distinct_aircraft(flights: DataFrame, precision_bits: int = 14) -> DataFrame
     estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
     return (
         quarters.withColumn("whole_year", F.explode(F.lit([False, True])))
-        .groupBy("origin", "fl_year", F.when(~F.col("whole_year"), F.col("fl_quarter")).alias("fl_quarter"), "whole_year")
+        .withColumn("fl_quarter", F.when(~F.col("whole_year"), F.col("fl_quarter")))
+        .groupBy("origin", "fl_year", "fl_quarter", "whole_year")
         .agg(F.sum("rows").alias("row_count"), estimate.alias("aircraft_estimate"))
     )

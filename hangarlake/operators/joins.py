@@ -14,6 +14,7 @@ PAIRS_PER_SLICE_SETTING = "spark.hangarlake.join.pairsPerSlice"
 _PAIRS_PER_SLICE = 250_000
 _SLICES_PER_PARTITION = 4
 _MOST_SALTED_KEYS = 50_000
+_MOST_SUMMARY_ROWS = 100_000
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -63,10 +64,14 @@ def salted_join(
 def attach_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Repeat each row once per row of ``summary``, or keep it once with nulls if that is empty.
 
-    ``summary`` must be an aggregate of bounded size, such as one row per calendar quarter. It is
-    computed once, as a subquery, and unpacked beside each row, so ``rows`` is never shuffled.
+    ``summary`` is a small aggregate, such as one row per calendar quarter. It is computed once, as a
+    subquery, and unpacked beside each row, so ``rows`` is never shuffled. Its size is checked before
+    it is sent to the tasks: one so large that the result would explode stops the query with an error.
     """
-    packed = summary.agg(F.sort_array(F.collect_list(F.struct(*summary.columns)))).scalar()
+    gathered = F.sort_array(F.collect_list(F.struct(*summary.columns)))
+    too_large = F.raise_error(f"a summary of over {_MOST_SUMMARY_ROWS} rows cannot be attached to every row")
+    checked = F.when(F.count("*") <= _MOST_SUMMARY_ROWS, gathered).otherwise(too_large)
+    packed = summary.limit(_MOST_SUMMARY_ROWS + 1).agg(checked).scalar()
     return rows.withColumn("_summary", packed).select("*", F.inline_outer("_summary")).drop("_summary")
 
 

@@ -45,7 +45,8 @@ def media_per_report(files: DataFrame) -> DataFrame:
     aggregates = []
     for stage in MEDIA_STAGES:
         newest = F.max(F.when(_in_stage(stage), F.struct("last_modified", "relative_path")))
-        aggregates += [F.count_if(_in_stage(stage)).alias(f"{stage}_count"), newest.relative_path.alias(f"{stage}_path")]
+        aggregates.append(F.count_if(_in_stage(stage)).alias(f"{stage}_count"))
+        aggregates.append(newest.relative_path.alias(f"{stage}_path"))
     return with_report_id(files, *MEDIA_STAGES).groupBy("report_id").agg(*aggregates)
 
 

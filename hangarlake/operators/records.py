@@ -71,7 +71,8 @@ class Records:
         return F.when(F.isnull(self.feed.id_member), details).alias("rejection")
 
     def _rejected(self, judged: DataFrame) -> DataFrame:
-        return judged.where(F.isnotnull("rejection")).select(F.lit(self.feed.table).alias("source_table"), "rejection.*")
+        source_table = F.lit(self.feed.table).alias("source_table")
+        return judged.where(F.isnotnull("rejection")).select(source_table, "rejection.*")
 
 
 def line_cents(qty: Column, unit_cents: Column) -> Column:

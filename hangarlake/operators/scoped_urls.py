@@ -28,7 +28,8 @@ def issue_urls(files: DataFrame, secret: str, expires_at: datetime) -> DataFrame
     grant = F.concat(F.lit("scoped://"), url_path(*FILE), F.lit(f"?expires={expiry}"))
     granted = files.withColumns({"_grant": grant, "_key": signing_key(files.sparkSession, secret)})
     url = F.concat("_grant", F.lit("&signature="), hmac_sha256(F.col("_key"), F.col("_grant")))
-    return granted.select(*files.columns, url.alias("scoped_url"), F.timestamp_seconds(F.lit(expiry)).alias("expires_at"))
+    issued = granted.select(*files.columns, url.alias("scoped_url"))
+    return issued.withColumn("expires_at", F.timestamp_seconds(F.lit(expiry)))
 
 
 def resolve_urls(requests: DataFrame, secret: str, now: datetime) -> DataFrame:

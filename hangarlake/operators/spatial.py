@@ -26,7 +26,8 @@ _MARGIN_KM = 0.001
 
 def point_status() -> Column:
     """``missing``, ``out_of_range`` or ``valid``."""
-    return F.when(F.isnull("lat") | F.isnull("lon"), "missing").when(is_valid_point(), "valid").otherwise("out_of_range")
+    is_missing = F.isnull("lat") | F.isnull("lon")
+    return F.when(is_missing, "missing").when(is_valid_point(), "valid").otherwise("out_of_range")
 
 
 def sites_within(points: DataFrame, point_id: str, sites: DataFrame, site_id: str, radius_km: float) -> DataFrame:
@@ -72,7 +73,8 @@ def with_nearest_site(
     for parts in refinements:
         degrees /= parts
         candidates = _refine_candidates(candidates, parts, degrees)
-    per_cell = candidates.groupBy(*_CELL).agg(F.collect_list(F.struct(*site_columns, "site_lat", "site_lon")).alias("sites"))
+    candidate = F.struct(*site_columns, "site_lat", "site_lon")
+    per_cell = candidates.groupBy(*_CELL).agg(F.collect_list(candidate).alias("sites"))
 
     def measured(site: Column) -> Column:
         distance = distance_km(lat, lon, site.site_lat, site.site_lon)
@@ -103,7 +105,8 @@ def with_containing_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     in_cell = (F.col("cell_y") == F.col("zone_y")) & (F.col("cell_x") == F.col("zone_x"))
     in_box = lat.between(F.col("south"), F.col("north")) & lon.between(F.col("west"), F.col("east"))
     inside = in_cell & in_box & ring_contains(F.col("boundary"), lat, lon)
-    return _with_cell(points, degrees).join(boxes, inside, "left").select(*points.columns, *zones.drop("boundary").columns)
+    matched = _with_cell(points, degrees).join(boxes, inside, "left")
+    return matched.select(*points.columns, *zones.drop("boundary").columns)
 
 
 def grid_clusters(points: DataFrame, point_id: str, cells_per_degree: int) -> DataFrame:
@@ -111,7 +114,7 @@ def grid_clusters(points: DataFrame, point_id: str, cells_per_degree: int) -> Da
 
     Points are reduced to occupied cells first, so a crowded place costs no more than a quiet one.
     """
-    cell = [F.floor(F.col(axis) * cells_per_degree).cast("int").alias(name) for axis, name in zip(("lat", "lon"), _CELL)]
+    cell = [F.expr(f"int(floor({axis} * {cells_per_degree})) as {name}") for axis, name in zip(("lat", "lon"), _CELL)]
     placed = materialize(points.where(is_valid_point()).select(point_id, *cell))
     row, column = F.col("cell_y").cast("long") + 90 * cells_per_degree, F.col("cell_x") + 180 * cells_per_degree
     # One spare column keeps the last cell of a row from touching the first cell of the next.
@@ -130,10 +133,12 @@ def grid_clusters(points: DataFrame, point_id: str, cells_per_degree: int) -> Da
         )
         .join(cells.select(F.col("node").alias("b")), "b", "left_semi")
     )
-    labelled = cells.join(connected_components(edges), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    labelled = materialize(labelled.drop(*_CELL))
+    labelled = cells.drop(*_CELL).join(connected_components(edges), "node", "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     clusters = labelled.groupBy("component").agg(
-        F.min("first_id").alias("cluster_id"), F.sum("points").alias("cluster_points"), F.count("*").alias("cluster_cells")
+        F.min("first_id").alias("cluster_id"),
+        F.sum("points").alias("cluster_points"),
+        F.count("*").alias("cluster_cells"),
     )
     cluster_of_cell = lookup(labelled, clusters, ["component"], "inner")
     return lookup(placed, cluster_of_cell, ["node"], "inner").select(
@@ -142,7 +147,8 @@ def grid_clusters(points: DataFrame, point_id: str, cells_per_degree: int) -> Da
 
 
 def _valid_sites(sites: DataFrame, *columns: str) -> DataFrame:
-    return sites.where(is_valid_point()).select(*columns, F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon"))
+    located = sites.where(is_valid_point())
+    return located.select(*columns, F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon"))
 
 
 def _cell_index(coordinate: str, limit: int, degrees: float) -> Column:
@@ -162,7 +168,8 @@ def _refine_candidates(candidates: DataFrame, parts: int, degrees: float) -> Dat
     Seen from the centre, such a site is at most one cell diagonal further away than the closest.
     """
     for name in _CELL:
-        candidates = candidates.withColumn(name, F.explode(F.expr(f"sequence({name} * {parts}L, ({name} + 1) * {parts} - 1)")))
+        first_part = F.col(name).cast("long") * parts
+        candidates = candidates.withColumn(name, F.explode(F.sequence(first_part, first_part + parts - 1)))
     centre = (F.col("cell_y") + 0.5) * degrees - 90, (F.col("cell_x") + 0.5) * degrees - 180
     measured = candidates.withColumn("from_centre", distance_km(*centre, F.col("site_lat"), F.col("site_lon")))
     closest = measured.groupBy(*_CELL).agg(F.min("from_centre").alias("closest"))

@@ -17,15 +17,16 @@ def recent_runs(runs: DataFrame, name_pattern: str, within: timedelta, limit: in
 
     Time is counted back from the last scheduled run. Unfinished runs are listed first.
     """
-    now = runs.agg(F.max("scheduled_time")).scalar()
+    now = F.unix_micros(F.max("scheduled_time"))
+    since = runs.agg(F.timestamp_micros(now - within // timedelta(microseconds=1))).scalar()
     latest = (
-        runs.where(seconds_between("scheduled_time", now) <= within.total_seconds())
+        runs.where(F.col("scheduled_time") >= since)
         .orderBy(F.desc("scheduled_time"), F.desc("run_id"))
         .limit(limit)
     )
     position = F.row_number().over(Window.orderBy(F.desc_nulls_first("completed_time"), F.desc("run_id")))
     return latest.where(F.col("task_name").ilike(name_pattern)).select(
-        position.alias("list_position"), "run_id", "task_name", "run_state", "error_message", "scheduled_time", "completed_time"
+        position.alias("list_position"), *runs.drop("after_run_id").columns
     )
 
 
@@ -53,7 +54,9 @@ def lineage(runs: DataFrame) -> DataFrame:
     """Each run with the run that started its graph and the time elapsed since; nulls inside a cycle."""
     traced = trace_to_roots(runs.selectExpr("run_id as node", "after_run_id as parent"))
     traced = traced.selectExpr("node as run_id", "root as root_run_id", "int(depth) as depth")
-    roots = runs.selectExpr("run_id as root_run_id", "after_run_id is null as history_complete", "scheduled_time as started")
+    roots = runs.selectExpr(
+        "run_id as root_run_id", "after_run_id is null as history_complete", "scheduled_time as started"
+    )
     return lookup(runs.join(traced, "run_id", "left"), roots, ["root_run_id"]).select(
         "run_id",
         "task_name",

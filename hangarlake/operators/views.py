@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hangarlake.functions.dates import EXACT_TIMESTAMP_FORMAT, quarter_range
+from hangarlake.functions.dates import EXACT_JSON_TIMES, quarter_range
 from hangarlake.operators.flights import dated, labelled, quarter_summary
 from hangarlake.operators.joins import attach_summary, lookup, salted_join, union_all
 from hangarlake.operators.media import MEDIA_STAGES, with_report_id
@@ -89,8 +89,8 @@ def attach_periods(rows: DataFrame, flights: DataFrame, periods: Sequence[Period
     selected = F.lit(False)
     for period in periods:
         selected |= labelled(*period)
-    wanted = [F.struct(F.lit(year).alias("asked_year"), F.lit(quarter).alias("asked_quarter")) for year, quarter in periods]
-    asked = flights.sparkSession.tvf.inline(F.array(*wanted))
+    wanted = [F.struct(F.lit(year), F.lit(quarter)) for year, quarter in periods]
+    asked = flights.sparkSession.tvf.inline(F.array(*wanted)).toDF("asked_year", "asked_quarter")
     is_asked = (F.col("asked_year") == F.col("ontime_year")) & (F.col("asked_quarter") == F.col("ontime_quarter"))
     summaries = asked.join(quarter_summary(flights.where(selected)), is_asked, "left")
     return attach_summary(rows, summaries).select(*asked.columns, *rows.columns, *SUMMARY_COLUMNS)
@@ -136,7 +136,7 @@ def document_digests(catalog: DataFrame) -> DataFrame:
 
 def digest(value: Column) -> Column:
     """SHA-256 of a struct, sensitive to nulls and to microseconds."""
-    return F.unhex(F.sha2(F.to_json(value, {"timestampFormat": EXACT_TIMESTAMP_FORMAT}), 256))
+    return F.unhex(F.sha2(F.to_json(value, EXACT_JSON_TIMES), 256))
 
 
 def predict_fanout(documents: DataFrame, cases: DataFrame, files: DataFrame) -> DataFrame:
@@ -162,5 +162,5 @@ def predict_fanout(documents: DataFrame, cases: DataFrame, files: DataFrame) ->
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named table with its size, empty tables included."""
-    counts = [rows.agg(F.lit(name).alias("check_name"), F.count("*").alias("row_count")) for name, rows in tables.items()]
-    return union_all(counts)
+    row_count = F.count("*").alias("row_count")
+    return union_all([rows.agg(F.lit(name).alias("check_name"), row_count) for name, rows in tables.items()])

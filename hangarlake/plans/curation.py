@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hangarlake.functions.dates import EXACT_TIMESTAMP_FORMAT
+from hangarlake.functions.dates import EXACT_JSON_TIMES
 from hangarlake.operators import curation
 from hangarlake.plans import sql_terms as sql
 from hangarlake.plans.feeds import load_masters, read_repairs, read_reports, repair_json_ingest
@@ -122,10 +122,8 @@ def nested_json_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     cases, files = (read_table(spark, data_dir, name) for name in ("damage_cases", "stage_files"))
     path = output_path(spark, out_dir, "case_files")
-    curation.nest_cases_and_files(cases, files).write.json(
-        path, timestampFormat=EXACT_TIMESTAMP_FORMAT, ignoreNullFields=False
-    )
-    return spark.read.json(path, CASE_FILE_SCHEMA, timestampFormat=EXACT_TIMESTAMP_FORMAT, mode="FAILFAST")
+    curation.nest_cases_and_files(cases, files).write.options(**EXACT_JSON_TIMES).json(path, ignoreNullFields=False)
+    return spark.read.options(**EXACT_JSON_TIMES).json(path, CASE_FILE_SCHEMA, mode="FAILFAST")
 
 
 NESTED_JSON_EXPORT_SQL = f"""with {sql.FILES},

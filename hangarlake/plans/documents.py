@@ -71,7 +71,8 @@ PDF_CUSTOM_PARSER_SQL = f"with {_HEADER_FIELDS} from header_fields"
 def pdf_metadata_paths(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each parse result as one VARIANT, and read typed columns out of it by path."""
     result = F.to_variant_object(documents.parse_result()).alias("pdf_metadata")
-    stored = store(read_documents(spark, data_dir).select(*VERSION, result), output_path(spark, out_dir, "pdf_metadata"))
+    results = read_documents(spark, data_dir).select(*VERSION, result)
+    stored = store(results, output_path(spark, out_dir, "pdf_metadata"))
     return documents.read_result_paths(stored, "pdf_metadata")
 
 

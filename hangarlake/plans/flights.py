@@ -13,22 +13,25 @@ from hangarlake.operators.views import DEFAULT_PERIOD, Period
 from hangarlake.plans import sql_terms as sql
 from hangarlake.session import run_together
 from hangarlake.sources.flight_feed import bad_lines, good_lines
-from hangarlake.sources.flight_layout import measure_read, store_by_labels
+from hangarlake.sources.flight_layout import is_laid_out, measure_read, refresh_layout, store_by_labels
 from hangarlake.sources.scratch import output_path
 from hangarlake.sources.stored import store
-from hangarlake.sources.tables import read_table
+from hangarlake.sources.tables import read_table, table_path
 from hangarlake.streaming.monthly_summary import MonthlySummary
 
 
 def flights_by_label(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    """Store the flights in folders by the labels they were delivered under."""
-    return store_by_labels(read_table(spark, data_dir, "flights"), output_path(spark, out_dir, "flights_by_label"))
+    """The flights in folders by the labels they were delivered under; read in place if the input is like that."""
+    delivered = read_table(spark, data_dir, "flights")
+    if is_laid_out(spark, table_path(data_dir, "flights")):
+        return delivered
+    return _laid_out(delivered, data_dir, out_dir, "flights_by_label")
 
 
 def flights_by_date(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    """Store the flights in folders by the year, quarter and month they flew in."""
+    """The flights in folders by the year, quarter and month they flew in."""
     relabelled = flights.relabel_by_date(read_table(spark, data_dir, "flights"))
-    return store_by_labels(relabelled, output_path(spark, out_dir, "flights_by_date"))
+    return _laid_out(relabelled, data_dir, out_dir, "flights_by_date")
 
 
 def flight_partition_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -161,5 +164,11 @@ def distinct_aircraft_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.distinct_aircraft(read_table(spark, data_dir, "flights"))
 
 
+def _laid_out(rows: DataFrame, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
+    """Jobs with the same ``out_dir`` share a layout, which is written again only when the input changes."""
+    path = output_path(rows.sparkSession, out_dir, name)
+    return refresh_layout(rows, table_path(data_dir, "flights"), path) if out_dir else store_by_labels(rows, path)
+
+
 def _delivered_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return good_lines(spread(read_table(spark, data_dir, "flight_feed"), "file_path", "line_no"))

@@ -12,7 +12,7 @@ from hangarlake.plans.stages import read_stored_pdfs
 from hangarlake.session import run_together
 from hangarlake.sources.scratch import output_path
 from hangarlake.sources.tables import read_table
-from hangarlake.streaming.intake import Intake, Step
+from hangarlake.streaming.intake import CATALOG_STEPS, Intake, Step
 from hangarlake.streaming.stage import Stage, lake_stage
 from hangarlake.streaming.upserts import latest_file_catalog
 
@@ -66,7 +66,7 @@ RAW_CATALOG_LOAD_SQL = f"with {sql.RAW_CATALOG} select {_RAW_SELECTION} from raw
 def processed_catalog_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The second intake step: parse the PDF of each new raw row and append it to the processed catalog."""
     intake = document_intake(spark, data_dir, out_dir)
-    intake.catch_up([Step.LOAD_RAW, Step.PARSE])
+    intake.catch_up(CATALOG_STEPS)
     parsed = ("report_id", "pdf_metadata", "pdf_body", "page_count", "char_count")
     return intake.processed_catalog().select(*_RAW_COLUMNS, *parsed)
 
@@ -94,7 +94,7 @@ def lake_end_to_end(
         spark,
         lambda: curated_damage_build(spark, data_dir, out_dir),
         lambda: flights_by_label(spark, data_dir, out_dir),
-        lambda: intake.catch_up([Step.LOAD_RAW, Step.PARSE]),
+        lambda: intake.catch_up(CATALOG_STEPS),
     )
     view = views.documents_in_context(intake.processed_catalog(), report_context(curated), flights, period)
     return views.publish(view, LAKE_VIEW)

@@ -12,11 +12,12 @@ from hangarlake.operators.flights import relabel_by_date
 from hangarlake.operators.views import DATE_FILTER_VIEW, DEFAULT_PERIOD, PARTITIONED_VIEW, Period
 from hangarlake.plans import sql_terms as sql
 from hangarlake.plans.flights import flights_by_label
+from hangarlake.plans.intake import document_intake
 from hangarlake.plans.stages import read_raw_rows
 from hangarlake.session import run_together
-from hangarlake.sources.scratch import materialize, output_path
-from hangarlake.sources.stored import store
+from hangarlake.sources.scratch import materialize
 from hangarlake.sources.tables import read_table
+from hangarlake.streaming.intake import CATALOG_STEPS
 
 _WITH_FILE_URL = f"""select report_id, file_name, {sql.file_url("'pdf'", "file_name")} as file_url,
     * exclude (report_id, file_name)"""
@@ -122,5 +123,9 @@ def _processed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_catalog(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    """The processed catalog rebuilt in one batch; the intake keeps the same rows current incrementally."""
-    return with_pdf_metadata(store(_processed_rows(spark, data_dir), output_path(spark, out_dir, "processed_catalog")))
+    """The catalog that the intake keeps in ``out_dir``, brought up to date, or else one stored in a single batch."""
+    if out_dir is None:
+        return with_pdf_metadata(materialize(_processed_rows(spark, data_dir)))
+    intake = document_intake(spark, data_dir, out_dir)
+    intake.catch_up(CATALOG_STEPS)
+    return intake.processed_catalog()

@@ -3,11 +3,12 @@
 import time
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarlake.operators.flights import LABELS
-from hangarlake.sources.stored import store
+from hangarlake.sources import filesystem
+from hangarlake.sources.stored import StoredTable, store
 
 
 def store_by_labels(flights: DataFrame, path: str) -> DataFrame:
@@ -19,6 +20,27 @@ def store_by_labels(flights: DataFrame, path: str) -> DataFrame:
     return store(flights.hint("rebalance", *LABELS).sortWithinPartitions(*LABELS, "fl_date"), path, LABELS)
 
 
+def refresh_layout(flights: DataFrame, source_path: str, path: str) -> DataFrame:
+    """:func:`store_by_labels`, unless the files at ``source_path`` are still those that were last laid out."""
+    spark = flights.sparkSession
+    files = spark.read.format("binaryFile").load(source_path, recursiveFileLookup=True)
+    (fingerprint,) = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    table = StoredTable(spark, path, flights.schema)
+
+    def marker() -> str:
+        return f"{path}/_source-{table.last_number()}-{fingerprint}"
+
+    if not filesystem.exists(spark, marker()):
+        store_by_labels(flights, path)
+        filesystem.touch(spark, marker())
+    return table.read()
+
+
+def is_laid_out(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` already lies in folders by its labels."""
+    return filesystem.last_name(spark, path, "/".join(f"{label}=*" for label in LABELS)) is not None
+
+
 def measure_read(total: DataFrame) -> DataFrame:
     """Run a one-row aggregate and add the ``files_scanned``, ``bytes_scanned`` and ``seconds`` that it took."""
     started = time.perf_counter()

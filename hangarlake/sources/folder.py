@@ -4,61 +4,57 @@ Spark's ``binaryFile`` source skips empty files and names that start with ``_``
 which a catalog has to record, and it keeps the whole listing in the memory of one machine.
 """
 
+import os
 import re
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from hangarlake.sources.scratch import materialize_counting
 from hangarlake.sources.workers import ship_with_tasks
 
-# A folder that is still to be listed is an entry without a size.
-_ENTRY = "relative_path string, file_size bigint, modified_micros bigint"
+_ENTRY = pa.struct({"relative_path": pa.string(), "file_size": pa.int64(), "modified_micros": pa.int64()})
+_ENTRIES_PER_BATCH = 10_000
 _BATCH_BYTES = 32 * 1024 * 1024
 
-# A task goes on into sub-folders until it has listed this many entries, each folder counting as a request's worth.
+# How many entries a task looks at beyond those it was given; opening a folder counts as many entries.
 _ENTRIES_PER_TASK = 20_000
-_ENTRIES_PER_REQUEST = 1_000
+_ENTRIES_PER_FOLDER = 1_000
 
 
-def open_folder(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def open_folder(root: str) -> tuple[FileSystem, str]:
     """The file system of a mounted path or a URI, and the folder's path in it."""
-    file_system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", re.sub("^file:/+", "/", root)))
+    file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", re.sub("^file:/+", "/", root)))
     return file_system, path.rstrip("/")
 
 
 def list_folder(spark: SparkSession, root: str) -> DataFrame:
     """``relative_path``, ``file_size`` and ``last_modified`` of every file below ``root``. No file is opened.
 
-    A task that has done its share hands the sub-folders it has not reached to the next pass, which
-    spreads them over all tasks. The entries directly in one folder are listed by one task.
+    A task that has done its share hands on the bare names of the entries it has not looked at, and the
+    next pass spreads them over all tasks. So a small tree takes one pass, and a huge folder is shared out.
     """
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = open_folder(root)
-        pending = deque(folder for batch in batches for folder in batch["relative_path"].to_pylist())
-        assigned, effort = len(pending), 0
-        while pending and (assigned > 0 or effort < _ENTRIES_PER_TASK):
-            found = file_system.get_file_info(pyarrow.fs.FileSelector(f"{base}/{pending.popleft()}".rstrip("/")))
-            entries = {entry.path[len(base) + 1 :]: entry for entry in found}
-            pending.extend(path for path, entry in entries.items() if entry.type == pyarrow.fs.FileType.Directory)
-            yield _entry_batch([(path, e.size, e.mtime_ns // 1000) for path, e in entries.items() if e.is_file])
-            assigned, effort = assigned - 1, effort + _ENTRIES_PER_REQUEST + len(entries)
-        yield _entry_batch([(path, None, None) for path in pending])
-
-    is_folder = F.isnull("file_size")
-    folders, folder_count = spark.sql("select '' as relative_path"), 1
+        entries = _walk(root, (path for batch in batches for path in batch["relative_path"].to_pylist()))
+        while chunk := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, _ENTRY))
+
+    handed_on = F.isnull("file_size")
+    pending, pending_count = spark.sql("select '' as relative_path"), 1
     passes = []
-    while folder_count:
-        entries, folder_count = materialize_counting(folders.mapInArrow(list_entries, _ENTRY), is_folder)
-        passes.append(entries.where(~is_folder))
-        folders = entries.where(is_folder).repartition(spark.sparkContext.defaultParallelism, "relative_path")
+    while pending_count:
+        found = pending.mapInArrow(list_entries, from_arrow_type(_ENTRY))
+        found, pending_count = materialize_counting(found, handed_on)
+        passes.append(found.where(~handed_on))
+        pending = found.where(handed_on).repartition(spark.sparkContext.defaultParallelism, "relative_path")
     listing = reduce(DataFrame.union, passes)
     return listing.selectExpr("relative_path", "file_size", "timestamp_micros(modified_micros) as last_modified")
 
@@ -80,12 +76,40 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
     return files.mapInArrow(read_contents, StructType([*files.schema, StructField("content", BinaryType())]))
 
 
-def _entry_batch(entries: list[tuple]) -> pa.RecordBatch:
-    entry = pa.struct({"relative_path": pa.string(), "file_size": pa.int64(), "modified_micros": pa.int64()})
-    return pa.RecordBatch.from_struct_array(pa.array(entries, entry))
-
-
-def _read_file(file_system: pyarrow.fs.FileSystem, path: str) -> bytes | None:
+def _walk(root: str, relative_paths: Iterable[str]) -> Iterator[tuple[str, int | None, int | None]]:
+    """The files at or below the given paths; past the task's share, entries come without size and time."""
+    file_system, base = open_folder(root)
+    share = _ENTRIES_PER_TASK
+
+    def visit(entry: FileInfo) -> Iterator[tuple]:
+        nonlocal share
+        if entry.type == FileType.Unknown:
+            entry = file_system.get_file_info(entry.path)
+        if entry.is_file:
+            yield entry.path[len(base) + 1 :], entry.size, entry.mtime_ns // 1000
+        elif entry.type == FileType.Directory:
+            share -= _ENTRIES_PER_FOLDER
+            for child in _children(file_system, entry.path):
+                share -= 1
+                yield from visit(child) if share > 0 or child.is_file else [(child.path[len(base) + 1 :], None, None)]
+
+    # A stage that is not mounted must not look like one whose files have all been removed.
+    if file_system.get_file_info(base).type != FileType.Directory:
+        raise NotADirectoryError(root)
+    for path in relative_paths:
+        yield from visit(FileInfo(f"{base}/{path}".rstrip("/")))
+
+
+def _children(file_system: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """A mounted folder streams its names. An object store gives a folder's whole listing, sizes included."""
+    if isinstance(file_system, LocalFileSystem):
+        with os.scandir(folder) as names:
+            yield from (FileInfo(name.path) for name in names)
+    else:
+        yield from file_system.get_file_info(FileSelector(folder))
+
+
+def _read_file(file_system: FileSystem, path: str) -> bytes | None:
     try:
         with file_system.open_input_file(path) as file:
             return file.read()

@@ -46,14 +46,16 @@ def decode_files(files: DataFrame, reader: PageReader | None = None) -> DataFram
         return pa.array([pages_or_none(content.as_py()) for content in contents], pa.list_(pa.string()))
 
     decoded = files.withColumn("page_texts", decode("content")).drop("content")
-    return decoded.withColumns({"readable": F.isnotnull("page_texts"), "page_texts": F.coalesce("page_texts", F.array())})
+    judged = decoded.withColumn("readable", F.isnotnull("page_texts"))
+    return judged.withColumn("page_texts", F.coalesce("page_texts", F.array()))
 
 
 def decode_pages(files: DataFrame, reader: PageReader | None = None) -> DataFrame:
     """One row per page, numbered from 1; an unreadable file gives one row with page 0 and no text."""
     pages = decode_files(files, reader).select("*", F.posexplode_outer("page_texts").alias("index", "page_text"))
-    page_no = F.coalesce(F.col("index") + 1, F.lit(0))
-    return pages.select(*files.drop("content").columns, page_no.alias("page_no"), "readable", "page_text")
+    page_no = F.coalesce(F.col("index") + 1, F.when(~F.col("readable"), 0))
+    numbered = pages.select(*files.drop("content").columns, page_no.alias("page_no"), "readable", "page_text")
+    return numbered.where(F.isnotnull("page_no"))
 
 
 def read_with_pypdf(data: bytes) -> list[str]:

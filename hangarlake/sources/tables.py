@@ -48,13 +48,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file or folder as a stream, optionally working off a backlog a few files at a time."""
-    reader = spark.readStream.schema(schema)
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet file or folder as a stream."""
     # The source would otherwise ignore files stamped over a week earlier than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if filesystem.is_file(spark, path):
         # The file source takes folders and patterns, so a single file is named by a pattern.
         path = f"{filesystem.escape_glob(path[:-1])}[{path[-1]}]"

@@ -49,6 +49,9 @@ class Step(IntEnum):
         return f"INTAKE_T{self.value}_{self.name}"
 
 
+CATALOG_STEPS = (Step.LOAD_RAW, Step.PARSE)
+
+
 class Intake:
     """The catalogs, stream positions and run log of one stage, all kept under ``home``.
 

@@ -78,7 +78,8 @@ def pair_arrivals(pdf_side: DataFrame, report_side: DataFrame, reach_micros: int
     return (
         salted_join(pdfs, reports, ["report_id", "span"], "inner", left_id="change_id", right_id="doc_id")
         .where(F.abs(gap) <= reach_micros)
-        .select("change_id", "doc_id", "report_id", "file_name", "cause", (gap / MICROS_PER_SECOND).alias("gap_seconds"))
+        .withColumn("gap_seconds", gap / MICROS_PER_SECOND)
+        .select("change_id", "doc_id", "report_id", "file_name", "cause", "gap_seconds")
     )
 
 

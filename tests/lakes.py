@@ -27,7 +27,8 @@ def at(instant: str) -> datetime:
 def arrow_table(rows: Iterable[tuple | dict], ddl: str) -> pa.Table:
     """Rows as tuples or dicts; columns that a row leaves out are null."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple | dict], ddl: str) -> DataFrame:

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 def show(*lines: str) -> bytes:
     """A content stream that shows each line as one string."""
-    escaped = (line.replace("\\", "\\\\").replace("(", "\\(").replace(")", "\\)").replace("\r", "\\r") for line in lines)
+    escapes = str.maketrans({"\\": r"\\", "(": r"\(", ")": r"\)", "\r": r"\r"})
+    escaped = (line.translate(escapes) for line in lines)
     return ("BT\n" + "".join(f"({line}) Tj T*\n" for line in escaped) + "ET").encode("latin-1")
 
 
@@ -27,4 +28,5 @@ def build_pdf(contents: Sequence[bytes], compress: bool = False) -> bytes:
     for number in sorted(objects):
         table += b"%010d 00000 n \n" % len(data)
         data += b"%d 0 obj\n%b\nendobj\n" % (number, objects[number])
-    return data + table + b"trailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (len(objects) + 1, len(data))
+    trailer = b"trailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (len(objects) + 1, len(data))
+    return data + table + trailer

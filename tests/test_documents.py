@@ -70,7 +70,8 @@ def test_large_batch_with_a_much_repeated_version_parses_the_same(spark, monkeyp
 
 def test_own_parser_gets_every_page_in_order(spark):
     rows = [("a", MODIFIED, 9, "last"), ("b", MODIFIED, 1, "only"), ("a", MODIFIED, 2, None), ("a", MODIFIED, 1, "")]
-    parsed = apply_parser(frame(spark, rows, SCHEMAS["pdf_pages"]), lambda texts: [(list(texts),)], "seen array<string>")
+    pages = frame(spark, rows, SCHEMAS["pdf_pages"])
+    parsed = apply_parser(pages, lambda texts: [(list(texts),)], "seen array<string>")
     assert rows_of(parsed) == [("a", MODIFIED, ["", None, "last"]), ("b", MODIFIED, ["only"])]
 
 

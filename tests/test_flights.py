@@ -1,16 +1,19 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from hangarlake.operators import flights as operators
 from hangarlake.plans import flights
+from hangarlake.plans.sql_terms import IS_DATED_QUARTER
 from hangarlake.sources.flight_layout import measure_read
 from hangarlake.sources.stored import StoredTable
 from hangarlake.sources.tables import read_table
-from tests.comparison import run_sql
-from tests.lakes import rows_of
+from tests import odd_rows
+from tests.comparison import assert_matches_sql, run_sql
+from tests.lakes import add_rows, rows_of
 
 LAKES = ["sample_lake", "odd_lake", "empty_lake"]
 
@@ -18,7 +21,7 @@ LAKES = ["sample_lake", "odd_lake", "empty_lake"]
 @pytest.mark.parametrize("lake", LAKES)
 def test_both_access_paths_give_the_quarter_of_the_dates(spark, request, lake):
     data_dir = request.getfixturevalue(lake)
-    statement = "select count(arr_delay), avg(arr_delay) from flights where fl_date between '2019-01-01' and '2019-03-31'"
+    statement = f"select count(arr_delay), avg(arr_delay) from flights where {IS_DATED_QUARTER}"
     expected = tuple(run_sql(statement, data_dir).to_pylist()[0].values())
     by_date, by_partition = rows_of(flights.partition_pruning_comparison(spark, data_dir))
     assert (by_date[0], by_partition[0]) == ("by_date", "by_partition")
@@ -47,6 +50,23 @@ def test_date_range_reads_only_the_months_it_touches(spark, sample_lake):
         assert pruned.flights_cnt == operators.delay_stats(delivered.where(operators.dated(*dates))).first().flights_cnt
 
 
+def test_layout_is_reused_until_the_input_changes(spark, empty_lake, out_dir):
+    add_rows(empty_lake, "flights", odd_rows.FLIGHTS)
+    first, second = (flights.flights_by_date(spark, empty_lake, out_dir) for _ in range(2))
+    assert set(second.inputFiles()) == set(first.inputFiles())
+
+    add_rows(empty_lake, "flights", odd_rows.FLIGHTS[:1])
+    assert flights.flights_by_date(spark, empty_lake, out_dir).count() == len(odd_rows.FLIGHTS) + 1
+
+
+def test_input_that_is_already_partitioned_is_read_in_place(spark, sample_lake, tmp_path, out_dir):
+    delivered = read_table(spark, sample_lake, "flights")
+    delivered.write.partitionBy(*operators.LABELS).parquet(f"{tmp_path}/flights.parquet")
+    monthly = flights.carrier_ontime_monthly(spark, str(tmp_path), out_dir)
+    assert_matches_sql(monthly, flights.CARRIER_ONTIME_MONTHLY_SQL, sample_lake)
+    assert not Path(out_dir).exists()
+
+
 @pytest.mark.parametrize("lake", LAKES)
 def test_percentiles_are_within_one_percent_in_rank(spark, request, lake):
     data_dir = request.getfixturevalue(lake)

@@ -36,6 +36,17 @@ def test_listing_finds_hidden_empty_and_oddly_named_files_in_a_wide_tree(spark,
     assert rows_of(list_folder(spark, str(folder))) == expected
 
 
+def test_listing_shares_out_a_flat_folder_too_large_for_one_task(spark, tmp_path):
+    for number in range(25_000):
+        (tmp_path / str(number)).touch()
+    assert rows_of(list_folder(spark, str(tmp_path)).selectExpr("int(relative_path)")) == [(n,) for n in range(25_000)]
+
+
+def test_missing_folder_is_an_error_rather_than_an_empty_stage(spark, tmp_path):
+    with pytest.raises(Exception, match="NotADirectoryError"):
+        list_folder(spark, str(tmp_path / "not mounted"))
+
+
 def test_folder_intake_handles_each_version_once_across_restarts(spark, tmp_path, out_dir):
     folder = tmp_path / "stage"
     for path, _, content in odd_rows.PDF_UPLOADS:

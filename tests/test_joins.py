@@ -65,6 +65,11 @@ def test_summary_multiplies_rows_and_an_empty_one_keeps_them(spark):
     assert rows_of(attach_summary(rows, summary.where("label = 'z'"))) == [(0, None), (1, None)]
 
 
+def test_summary_that_would_explode_the_rows_is_an_error(spark):
+    with pytest.raises(Exception, match="cannot be attached"):
+        attach_summary(spark.range(2), spark.range(10**6).toDF("label")).collect()
+
+
 def test_positions_follow_the_order_across_partitions(spark, configure):
     configure(NO_COALESCING)
     numbered = with_position(spark.range(5000).orderBy(F.desc("id")), "position")

@@ -47,7 +47,7 @@ def test_unreadable_files_give_one_row_each_and_do_not_stop_the_job(spark):
         "hollow": b"%PDF-1.4\n%%EOF\n",
         "image": b"\x89PNG\r\n",
     }
-    pages = decode_pages(frame(spark, [*broken.items(), ("whole", whole)], FILES))
+    pages = decode_pages(frame(spark, [*broken.items(), ("whole", whole), ("no pages", build_pdf([]))], FILES))
     readable = [("whole", 1, True, "one"), ("whole", 2, True, "two")]
     assert rows_of(pages) == [(name, 0, False, None) for name in broken] + readable
 

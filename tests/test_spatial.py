@@ -23,7 +23,8 @@ def scattered_lake(spark, tmp_path_factory) -> str:
 
     def report(number: int) -> tuple:
         site = {"coordinates": dict(zip(("lat", "lon"), place()))}
-        return number, "feed.json", at("2019-01-01"), json.dumps({"report_id": f"R{number}", "location": {"site": site}})
+        payload = json.dumps({"report_id": f"R{number}", "location": {"site": site}})
+        return number, "feed.json", at("2019-01-01"), payload
 
     def star() -> list[dict]:
         (lat, lon), size = place(), chance.choice([0.5, 5, 60])

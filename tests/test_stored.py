@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -44,7 +45,8 @@ def test_unwritten_table_without_a_schema_cannot_be_read(spark, out_dir):
 
 
 def test_small_merge_does_not_rewrite_a_large_table(spark, out_dir):
-    table = MergedTable(spark, out_dir, "id bigint, version int", lambda rows: latest_per_key(rows, ["id"], ["version"]))
+    newest = partial(latest_per_key, keys=["id"], order=["version"])
+    table = MergedTable(spark, out_dir, "id bigint, version int", newest)
     table.merge(spark.range(100_000).withColumn("version", F.lit(1)))
     table.merge(spark.range(99_999, 100_001).withColumn("version", F.lit(2)))
     assert table.superseded_folders() == []

@@ -29,5 +29,6 @@ def test_long_chain_is_traced_to_its_root(spark):
 
 def test_run_limit_applies_before_the_name_filter(spark, tmp_path):
     names = ["A_INTAKE_T1", "A_INTAKE_T2", "OTHER"]
-    lake = write_lake(tmp_path, task_runs=[(n, name, "SKIPPED", None, at("2019-01-01")) for n, name in enumerate(names)])
+    runs = [(run_id, name, "SKIPPED", None, at("2019-01-01")) for run_id, name in enumerate(names)]
+    lake = write_lake(tmp_path, task_runs=runs)
     assert rows_of(tasks.task_history_recent(spark, lake, limit=2), "task_name") == [("A_INTAKE_T2",)]

@@ -4,6 +4,8 @@ import pytest
 
 from hangarlake.operators.views import compare_views, pair_with_cases
 from hangarlake.plans import curation, documents, geo, stages, views
+from hangarlake.plans.intake import document_intake
+from tests.comparison import assert_matches_sql
 from tests.lakes import frame, rows_of
 from tests.plan_shapes import NO_BROADCASTS, final_plan
 
@@ -13,7 +15,8 @@ DOCUMENTS = "change_id bigint, report_id string, file_name string"
 def test_view_takes_over_whichever_columns_the_cases_have(spark):
     cases = frame(spark, [("R1", "x", [1])], "report_id string, `odd.name` string, scores array<int>")
     pairs = pair_with_cases(frame(spark, [(1, "R1", "a")], DOCUMENTS), cases)
-    assert pairs.first().asDict() == {"report_id": "R1", "change_id": 1, "file_name": "a", "odd.name": "x", "scores": [1]}
+    assert pairs.columns == ["report_id", "change_id", "file_name", "odd.name", "scores"]
+    assert rows_of(pairs) == [("R1", 1, "a", "x", [1])]
 
 
 def test_case_column_that_clashes_with_the_view_is_refused(spark):
@@ -28,6 +31,16 @@ def test_views_are_compared_as_multisets_with_a_tolerance(spark):
     assert rows_of(compare_views(first, second)) == [(5, 4, 2, 1)]
 
 
+def test_both_views_share_the_catalog_of_the_intake(spark, odd_lake, out_dir):
+    for _ in range(2):
+        partitioned = views.final_view_partitioned(spark, odd_lake, out_dir)
+    assert_matches_sql(partitioned, views.FINAL_VIEW_PARTITIONED_SQL, odd_lake)
+    by_date = views.final_view_date_filter(spark, odd_lake, out_dir)
+    assert_matches_sql(by_date, views.FINAL_VIEW_DATE_FILTER_SQL, odd_lake)
+    parses = document_intake(spark, odd_lake, out_dir).log.read().where("step_no = 2")
+    assert rows_of(parses, "cycle_no", "run_state") == [(1, "SUCCEEDED"), (2, "SKIPPED"), (3, "SKIPPED")]
+
+
 def test_partitioned_view_prunes_flight_folders_and_columns(spark, sample_lake, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(views.final_view_partitioned(spark, sample_lake).select("case_id", "avg_arr_delay"))
