@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hangarlake.functions import text
 from hangarlake.functions.paths import path_report_id
 from hangarlake.operators.joins import lookup
+from hangarlake.operators.partitioning import spread
 
 VERSION = ("relative_path", "last_modified")
 PARSED_COLUMNS = ("page_count", "char_count", "metadata_lines", "pdf_body")
@@ -44,7 +45,7 @@ def late_pages(pages: DataFrame) -> DataFrame:
 def gather_pages(pages: DataFrame) -> DataFrame:
     """One row per document with ``page_texts``, all its pages in order. They must fit in one row."""
     in_order = F.sort_array(F.collect_list(F.struct("page_no", "page_text")))
-    return pages.groupBy(*VERSION).agg(in_order.getField("page_text").alias("page_texts"))
+    return spread(pages, *VERSION).groupBy(*VERSION).agg(in_order.getField("page_text").alias("page_texts"))
 
 
 def parse_page_lists(documents: DataFrame, body_chars: int = BODY_CHARS) -> DataFrame:

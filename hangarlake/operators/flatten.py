@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType
 from hangarlake.functions.json_members import json_type, pointer_step, typed_value
 from hangarlake.operators.joins import union_all
 from hangarlake.operators.records import line_cents
-from hangarlake.sources.scratch import materialize_counting
+from hangarlake.sources.scratch import checkpoint, materialize_counting
 
 _COMPONENT_LIST = "array<struct<stock_no: string, qty: bigint, components: variant>>"
 _LEVELS_PER_PASS = 6
@@ -161,7 +161,7 @@ def _descend(rows: DataFrame, open_level: Callable[[DataFrame], DataFrame]) -> D
     while open_count:
         for _ in range(_LEVELS_PER_PASS):
             rows = open_level(rows)
-        rows, open_count = materialize_counting(rows, F.col("is_open"))
+        rows, open_count = materialize_counting(rows, F.col("is_open"), keep=checkpoint)
         finished.append(rows.where(~F.col("is_open")))
         rows = rows.where("is_open")
     return union_all(finished)

@@ -8,8 +8,8 @@ _LEAST_BYTES = 512 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
-def spread(rows: DataFrame, *row_id: str) -> DataFrame:
-    """Repartition a table that has too few files and bytes for its scan to occupy every core.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repartition by ``keys`` a table that has too few files and bytes for its scan to occupy every core.
 
     Sizes come from the file listing, so no job runs. Large tables and streams are returned as they are.
     """
@@ -18,5 +18,5 @@ def spread(rows: DataFrame, *row_id: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
     if _LEAST_BYTES < size < cores * _ROW_GROUP_BYTES and len(rows._jdf.inputFiles()) < cores:
-        return rows.repartition(cores, *row_id)
+        return rows.repartition(cores, *keys)
     return rows

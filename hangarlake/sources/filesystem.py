@@ -7,11 +7,6 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
-
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly ``path``."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -48,16 +43,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def last_name(spark: SparkSession, parent: str, pattern: str) -> str | None:
-    """The greatest name in ``parent`` that matches a glob pattern."""
-    file_system, location = _locate(spark, f"{escape_glob(parent)}/{pattern}")
-    matches = file_system.globStatus(location)
+    """The name of the last path below ``parent`` that matches a glob pattern."""
+    matches = _glob(spark, parent, pattern)
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """Sorted names of the folders in ``parent`` that hold a file called ``marker``."""
-    file_system, pattern = _locate(spark, f"{escape_glob(parent)}/*/{marker}")
-    return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ())
+    """The names of the folders in ``parent`` that hold a file called ``marker``."""
+    return [status.getPath().getParent().getName() for status in _glob(spark, parent, f"*/{marker}")]
 
 
 def copy_folder(spark: SparkSession, source: str, target: str) -> None:
@@ -84,3 +77,13 @@ class TemporaryFolder:
 def folder_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
+
+
+def _locate(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _glob(spark: SparkSession, parent: str, pattern: str):
+    file_system, location = _locate(spark, f"{escape_glob(parent)}/{pattern}")
+    return file_system.globStatus(location) or ()

@@ -1,7 +1,7 @@
 """Intermediate results on shared storage, where they survive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -15,12 +15,7 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application or the current scope."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        shared = tempfile.gettempdir()
-    folder = filesystem.TemporaryFolder(spark, shared)
+    folder = filesystem.TemporaryFolder(spark, _shared_folder(spark))
     if scope := _scope.get():
         scope.callback(folder.close)
     return folder.path
@@ -46,8 +41,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """:func:`materialize`, counting the rows that meet ``condition`` in the same pass."""
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, in Spark's own row format. Parquet would retype the numbers inside a VARIANT."""
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(filesystem.TemporaryFolder(spark, _shared_folder(spark)).path)
+    return rows.checkpoint()
+
+
+def materialize_counting(
+    rows: DataFrame, condition: Column, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, int]:
+    """Store ``rows`` with ``keep``, counting those that meet ``condition`` in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("matches")))
+    stored = keep(rows.observe(observation, F.count_if(condition).alias("matches")))
     return stored, observation.get.get("matches", 0)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return shared or tempfile.gettempdir()

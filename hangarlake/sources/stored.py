@@ -13,15 +13,16 @@ from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hangarlake.sources import filesystem
 
 
 class _Write(NamedTuple):
-    number: int
-    replaces_earlier: bool
+    """A finished folder. It stands for the writes numbered ``first`` to ``last``, replacing any earlier ones."""
+
+    first: int
+    last: int
     folder: str
 
 
@@ -39,21 +40,24 @@ class StoredTable:
 
     def last_number(self) -> int:
         """The number of the last finished write, -1 for a new table."""
-        return max((write.number for write in self._writes()), default=-1)
+        return max((write.last for write in self._writes()), default=-1)
 
-    def replace(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._write_once(rows, number, "whole", partition_by)
+        return self._scan([self._write(rows, 0, self.last_number() + 1, partition_by)])
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. Repeating a ``number`` writes nothing."""
-        return self._write_once(rows, number, "added")
+        if number is None:
+            number = self.last_number() + 1
+        finished = next((write for write in self._writes() if write.last == number), None)
+        return self._scan([finished or self._write(rows, number, number)])
 
-    def compact(self) -> None:
-        """Rewrite a table of many small appends as one folder of well-sized files."""
-        writes = self._live_writes()
-        if len(writes) > 1:
-            self._write(self.read().hint("rebalance"), writes[-1].number, "whole")
+    def compact(self, below_bytes: float = 2**30) -> None:
+        """Rewrite the latest appends, as far back as each is ``below_bytes``, as one folder of well-sized files."""
+        small = list(takewhile(lambda write: self._bytes(write) < below_bytes, reversed(self._live_writes())))
+        if len(small) > 1:
+            self._write(self._scan(small).hint("rebalance"), small[-1].first, small[0].last)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer use; the storage's retention policy may expire them."""
@@ -62,43 +66,36 @@ class StoredTable:
 
     def _writes(self) -> list[_Write]:
         names = filesystem.marked_folders(self.spark, self.path, "_SUCCESS")
-        return [_Write(int(name.partition("-")[0]), "-whole-" in name, f"{self.path}/{name}") for name in names]
+        writes = (_Write(*map(int, name.split("-")[:2]), f"{self.path}/{name}") for name in names)
+        return sorted(writes, key=lambda write: (write.last, -write.first))
 
     def _live_writes(self, before: float = math.inf) -> list[_Write]:
-        live: dict[int, _Write] = {}
-        for write in takewhile(lambda write: write.number < before, self._writes()):
-            if write.replaces_earlier:
-                live.clear()
-            live[write.number] = write
-        return list(live.values())
-
-    def _write_once(
-        self, rows: DataFrame, number: int | None, kind: str, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        self.schema = self.schema or rows.schema
-        if rows.columns != self.schema.names:
-            rows = rows.select(*self.schema.names)
-        earlier = self._writes()
-        if number is None:
-            number = earlier[-1].number + 1 if earlier else 0
-        finished = next((write for write in earlier if write.number == number), None)
-        return self._scan([finished or self._write(rows, number, kind, partition_by)])
+        live = []
+        for write in takewhile(lambda write: write.last < before, self._writes()):
+            while live and live[-1].last >= write.first:
+                live.pop()
+            live.append(write)
+        return live
+
+    def _bytes(self, write: _Write) -> int:
+        return filesystem.folder_bytes(self.spark, write.folder)
 
-    def _write(self, rows: DataFrame, number: int, kind: str, partition_by: Sequence[str] = ()) -> _Write:
-        folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    def _write(self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()) -> _Write:
+        self.schema = self.schema or rows.schema
+        folder = f"{self.path}/{first:010d}-{last:010d}-{uuid.uuid4().hex[:12]}"
+        writer = self._arranged(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(folder)
-        return _Write(number, kind == "whole", folder)
+        return _Write(first, last, folder)
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         folders = [write.folder for write in writes]
-        if self.schema is None:
-            if not folders:
-                raise FileNotFoundError(f"no table has been written to {self.path}")
-            return self.spark.read.parquet(*folders)
+        if self.schema:
+            return self._arranged(self.spark.read.schema(self.schema).parquet(*folders))
         if not folders:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return self.spark.read.parquet(*folders)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
 
 
@@ -112,6 +109,7 @@ class MergedTable(StoredTable):
     """
 
     REWRITE_AT_FRACTION = 0.25
+    MOST_WAITING_BATCHES = 32
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, combine: Callable[[DataFrame], DataFrame]
@@ -119,18 +117,20 @@ class MergedTable(StoredTable):
         super().__init__(spark, path, schema)
         self._combine = combine
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        writes = self._live_writes(before)
-        return self._combine(self._scan(writes)) if len(writes) > 1 else self._scan(writes)
-
     def merge(self, rows: DataFrame, number: int | None = None) -> None:
         """Merge a batch that has one row per key. Repeating a ``number`` changes nothing."""
         self.append(rows, number)
-        base, *batches = (filesystem.folder_bytes(self.spark, write.folder) for write in self._live_writes())
+        base, *batches = map(self._bytes, self._live_writes())
         if sum(batches) >= self.REWRITE_AT_FRACTION * base:
-            self.compact()
+            self.compact(below_bytes=math.inf)
+        elif len(batches) > self.MOST_WAITING_BATCHES:
+            self.compact(below_bytes=base)
+
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        rows = super()._scan(writes)
+        return self._combine(rows) if len(writes) > 1 else rows
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as stored."""
-    return StoredTable(rows.sparkSession, path).replace(rows, partition_by=partition_by)
+    return StoredTable(rows.sparkSession, path).replace(rows, partition_by)

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timedelta, timezone
 from enum import IntEnum
 from functools import cached_property
+from itertools import count, takewhile
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ PROCESSED_SCHEMA = (
 )
 
 _SET_UP_MARKER = "_SET_UP"
+_CYCLES_PER_COMPACTION = 60
 
 
 class Step(IntEnum):
@@ -58,7 +60,7 @@ class Intake:
     A new intake starts from the stage's first change; one created on a used ``home`` carries on.
     """
 
-    def __init__(self, stage: Stage, home: str, views: ViewBuilder | None = None):
+    def __init__(self, stage: Stage, home: str, views: ViewBuilder = lambda catalog: {}):
         self.spark = stage.spark
         self.stage = stage
         self.log = RunLog(self.spark, f"{home}/run_log")
@@ -97,11 +99,13 @@ class Intake:
         """Run a cycle per ``interval`` until ``suspend`` is set. A failed cycle is made up for by the next."""
         suspend = suspend or Event()
         cycle = self.catch_up
-        while not suspend.is_set():
+        for cycle_no in takewhile(lambda _: not suspend.is_set(), count(1)):
             due = time.monotonic() + interval.total_seconds()
             try:
                 cycle()
                 cycle = self.run_once
+                if cycle_no % _CYCLES_PER_COMPACTION == 0:
+                    self.compact()
             except Exception:
                 logger.exception("the intake cycle failed and will be tried again")
                 cycle = self.catch_up
@@ -117,8 +121,13 @@ class Intake:
         """The stage's changes that the first step has not taken yet. Looking does not consume them."""
         return self._raw().peek(self.stage.changes())
 
+    def publish_views(self) -> None:
+        """Publish the views over the catalog as it is. This only reads, so any session may do it at any time."""
+        for name, view in self._views(self.processed_catalog()).items():
+            publish(view, name)
+
     def compact(self) -> None:
-        """Rewrite the processed catalog's many small batches as well-sized files. Run it between cycles."""
+        """Rewrite the processed catalog's latest small batches as well-sized files. Run it between cycles."""
         self._processed().table.compact()
 
     def _run_step(self, step: Step) -> str:
@@ -143,9 +152,7 @@ class Intake:
         return SUCCEEDED if consumer.rows_consumed else SKIPPED, consumer.rows_consumed
 
     def _publish(self) -> tuple[str, int]:
-        if self._views:
-            for name, view in self._views(self.processed_catalog()).items():
-                publish(view, name)
+        self.publish_views()
         return SUCCEEDED, 0
 
     @cached_property

@@ -14,19 +14,22 @@ _RUN_IDS_PER_CYCLE = 10
 
 
 class RunLog:
-    """One small JSON file per step run, written without a Spark job so that a cluster's failure is logged too."""
+    """One small JSON file per step run, in a folder per day, which can be expired as a whole.
+
+    Entries are written without a Spark job, so that a failure of the cluster is logged too.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        filesystem.make_folder(spark, path)
-        last_entry = filesystem.last_name(spark, path, "*.json")
-        self._cycle_no = int(last_entry.removesuffix(".json")) // _RUN_IDS_PER_CYCLE if last_entry else 0
+        self._cycle_no = 0
         self._previous_run_id = None
 
     def begin_cycle(self) -> None:
-        """Start a new chain of step runs."""
-        self._cycle_no += 1
+        """Start a new chain of step runs, numbered after the last one logged."""
+        last_day = filesystem.last_name(self.spark, self.path, "[0-9]*")
+        last_entry = filesystem.last_name(self.spark, f"{self.path}/{last_day}", "*.json") or "0"
+        self._cycle_no = int(last_entry.removesuffix(".json")) // _RUN_IDS_PER_CYCLE + 1
         self._previous_run_id = None
 
     def record(
@@ -46,9 +49,11 @@ class RunLog:
             "step_no": step_no,
             "rows_written": rows_written,
         }
-        filesystem.write_text(self.spark, f"{self.path}/{run_id:012d}.json", json.dumps(entry) + "\n")
+        file = f"{self.path}/{scheduled.date()}/{run_id:012d}.json"
+        filesystem.write_text(self.spark, file, json.dumps(entry) + "\n")
         self._previous_run_id = run_id
 
     def read(self) -> DataFrame:
         """Every logged step run. An entry that a crash cut short is left out."""
-        return self.spark.read.schema(SCHEMA).json(self.path, mode="DROPMALFORMED")
+        filesystem.make_folder(self.spark, self.path)
+        return self.spark.read.schema(SCHEMA).json(self.path, mode="DROPMALFORMED", recursiveFileLookup=True)

@@ -92,6 +92,18 @@ def test_component_tree_is_followed_far_beyond_the_usual_depth(spark):
     assert rows_of(nodes, "depth", "total_qty", "descendant_count") == expected
 
 
+def test_deep_quantities_keep_their_json_type(spark):
+    def report(report_id: str, qty: float) -> str:
+        components = [{"qty": qty}]
+        for _ in range(8):
+            components = [{"qty": 1, "components": components}]
+        return json.dumps({"report_id": report_id, "components": components})
+
+    feed = documents(spark, report("fraction", 2.0), report("integer", 2))
+    deepest = flatten.component_nodes(REPORTS.current(feed, "components")).where("depth = 9")
+    assert rows_of(deepest, "report_id", "qty") == [("fraction", None), ("integer", 2)]
+
+
 def test_second_curated_build_replaces_the_first(spark, odd_lake, out_dir):
     for _ in range(2):
         curation.curated_damage_build(spark, odd_lake, out_dir)

@@ -39,6 +39,17 @@ def test_repeated_number_is_written_once_even_after_compaction(spark, out_dir):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
+def test_compaction_leaves_large_batches_where_they_are(spark, out_dir):
+    table = StoredTable(spark, out_dir)
+    large = table.append(spark.range(100_000))
+    for start in (100_000, 100_001):
+        table.append(spark.range(start, start + 1))
+    table.compact(below_bytes=100_000)
+    assert set(large.inputFiles()) < set(table.read().inputFiles())
+    assert len(table.superseded_folders()) == 2
+    assert table.read().count() == table.read().distinct().count() == 100_002
+
+
 def test_unwritten_table_without_a_schema_cannot_be_read(spark, out_dir):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, out_dir).read()
@@ -57,6 +68,20 @@ def test_small_merge_does_not_rewrite_a_large_table(spark, out_dir):
     assert rows_of(table.read().groupBy("version").count()) == [(1, 49_999), (2, 2), (3, 50_000)]
 
 
+def test_many_small_merges_are_folded_together_without_the_table(spark, out_dir):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("seen").alias("seen"))
+
+    table = MergedTable(spark, out_dir, "id bigint, seen bigint", add_up)
+    table.MOST_WAITING_BATCHES = 2
+    table.merge(spark.range(100_000).selectExpr("id", "1L as seen"))
+    base = set(table.read().inputFiles())
+    for _ in range(3):
+        table.merge(spark.range(1).selectExpr("id", "1L as seen"))
+    assert len(table.superseded_folders()) == 3 and base < set(table.read().inputFiles())
+    assert rows_of(table.read().where("seen > 1")) == [(0, 4)]
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_gives_back_only_its_own(spark):
     lasting = Path(open_folder(scratch_folder(spark))[1])
     with scratch_scope():
