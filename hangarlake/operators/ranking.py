@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ def with_position(rows: DataFrame, name: str) -> DataFrame:
     """
     placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumn("_partition", F.shiftright("_place", _ROW_INDEX_BITS))
-    sizes = placed.groupBy("_partition").count()
-    offsets = sizes.selectExpr("_partition", "sum(count) over (order by _partition) - count as _offset")
+    sizes = placed.groupBy("_partition").count().toArrow().sort_by("_partition")
+    rows_before = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
+    offsets = rows.sparkSession.createDataFrame(sizes.select(["_partition"]).append_column("_offset", rows_before))
     position = F.expr(f"_offset + _place - shiftleft(_partition, {_ROW_INDEX_BITS}) + 1")
     return placed.join(F.broadcast(offsets), "_partition").select(position.alias(name), *rows.columns)

@@ -172,10 +172,10 @@ def _refine_candidates(candidates: DataFrame, parts: int, degrees: float) -> Dat
         candidates = candidates.withColumn(name, F.explode(F.sequence(first_part, first_part + parts - 1)))
     centre = (F.col("cell_y") + 0.5) * degrees - 90, (F.col("cell_x") + 0.5) * degrees - 180
     measured = candidates.withColumn("from_centre", distance_km(*centre, F.col("site_lat"), F.col("site_lon")))
-    closest = measured.groupBy(*_CELL).agg(F.min("from_centre").alias("closest"))
+    measured = measured.withColumn("closest", F.min("from_centre").over(Window.partitionBy(*_CELL)))
     diagonal_km = EARTH_RADIUS_KM * math.radians(degrees) * math.sqrt(2) + _MARGIN_KM
     in_reach = F.col("from_centre") <= F.col("closest") + diagonal_km
-    return measured.join(closest, list(_CELL)).where(in_reach).drop("from_centre", "closest")
+    return measured.where(in_reach).drop("from_centre", "closest")
 
 
 def _box_cells(degrees: float) -> list[tuple[Column, Column]]:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangarlake.functions.dates import EXACT_JSON_TIMES, quarter_range
+from hangarlake.operators.catalog import with_pdf_metadata
 from hangarlake.operators.flights import dated, labelled, quarter_summary
 from hangarlake.operators.joins import attach_summary, lookup, salted_join, union_all
 from hangarlake.operators.media import MEDIA_STAGES, with_report_id
@@ -37,7 +38,10 @@ SUMMARY_COLUMNS = ("ontime_year", "ontime_quarter", "flights_cnt", "avg_arr_dela
 
 def document_cases(catalog: DataFrame, cases: DataFrame) -> DataFrame:
     """What both views are made of: the documents of a processed catalog, each with every case of its report."""
-    return pair_with_cases(catalog.select(*DOCUMENT_COLUMNS, "change_id"), cases).drop("change_id")
+    # The nested parse result repeats the body, so it is built after the join rather than shuffled.
+    documents = catalog.select(*DOCUMENT_COLUMNS, "metadata_lines", "change_id").drop("pdf_metadata")
+    case_columns = [f"`{name}`" for name in cases.drop("report_id").columns]
+    return with_pdf_metadata(pair_with_cases(documents, cases)).select(*DOCUMENT_COLUMNS, *case_columns)
 
 
 def partitioned_view(pairs: DataFrame, flights: DataFrame, period: Period) -> DataFrame:
@@ -74,7 +78,7 @@ def publish(view: DataFrame, name: str) -> DataFrame:
 
 def pair_with_cases(documents: DataFrame, cases: DataFrame) -> DataFrame:
     """Each document that has a report id with each of that report's cases, or once if there is none."""
-    taken = {name.lower() for name in (*documents.columns, *SUMMARY_COLUMNS)} - {"report_id"}
+    taken = {name.lower() for name in (*documents.columns, *DOCUMENT_COLUMNS, *SUMMARY_COLUMNS)} - {"report_id"}
     if clashes := [name for name in cases.columns if name.lower() in taken]:
         raise ValueError(f"case columns clash with columns of the view: {clashes}")
     # Exact copies of a case row differ only in where they are read, which is the same on every retry.

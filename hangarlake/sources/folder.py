@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from hangarlake.sources.filesystem import qualify
 from hangarlake.sources.scratch import materialize_counting
 from hangarlake.sources.workers import ship_with_tasks
 
@@ -30,7 +31,7 @@ _ENTRIES_PER_FOLDER = 1_000
 
 
 def open_folder(root: str) -> tuple[FileSystem, str]:
-    """The file system of a mounted path or a URI, and the folder's path in it."""
+    """The file system of a qualified path, and the folder's path in it."""
     file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", re.sub("^file:/+", "/", root)))
     return file_system, path.rstrip("/")
 
@@ -41,6 +42,7 @@ def list_folder(spark: SparkSession, root: str) -> DataFrame:
     A task that has done its share hands on the bare names of the entries it has not looked at, and the
     next pass spreads them over all tasks. So a small tree takes one pass, and a huge folder is shared out.
     """
+    root = qualify(spark, root)
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = _walk(root, (path for batch in batches for path in batch["relative_path"].to_pylist()))
@@ -61,6 +63,7 @@ def list_folder(spark: SparkSession, root: str) -> DataFrame:
 
 def with_content(files: DataFrame, root: str) -> DataFrame:
     """Add ``content``, the bytes now at each ``relative_path``; null if the file has been removed."""
+    root = qualify(files.sparkSession, root)
 
     def read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = open_folder(root)

@@ -66,7 +66,7 @@ def register_changes(storage: DataFrame, changes_path: str, history: DataFrame |
     """Append to a change log whatever makes it agree with ``storage``, and return those changes.
 
     ``history`` holds earlier changes that are kept elsewhere. The log is the only record of what is
-    registered, so after an interrupted refresh the next one emits exactly the remainder.
+    registered, so after an interrupted refresh the next one emits what is still missing.
     """
     spark = storage.sparkSession
     filesystem.make_folder(spark, changes_path)
@@ -77,5 +77,7 @@ def register_changes(storage: DataFrame, changes_path: str, history: DataFrame |
     if not changes.isEmpty():
         last_id = log.agg(F.zeroifnull(F.max("change_id"))).scalar()
         stamps = {"change_id": last_id + F.col("position"), "registered_at": F.current_timestamp()}
-        changes.withColumns(stamps).select(*log.columns).write.mode("append").parquet(changes_path)
+        writer = changes.withColumns(stamps).select(*log.columns).write.mode("append")
+        # Each task's file joins the log at once. By default it would wait unseen, to be adopted by the next append.
+        writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(changes_path)
     return changes.drop("position")

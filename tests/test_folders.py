@@ -11,10 +11,10 @@ from hangarlake.sources.flight_feed import external_flights
 from hangarlake.sources.folder import list_folder
 from hangarlake.sources.json_stage import read_json_stage
 from hangarlake.sources.stored import StoredTable
-from hangarlake.sources.tables import read_table
+from hangarlake.sources.tables import SCHEMAS, read_table
 from hangarlake.streaming.intake import Step, folder_intake
 from tests import odd_rows
-from tests.lakes import at, rows_of
+from tests.lakes import at, change, frame, rows_of
 from tests.pdf_files import build_pdf, show
 from tests.plan_shapes import final_plan
 
@@ -33,7 +33,7 @@ def test_listing_finds_hidden_empty_and_oddly_named_files_in_a_wide_tree(spark,
         place(folder, path, content)
     (folder / "no files").mkdir()
     expected = sorted((path, len(content), at("2019-01-01")) for path, content in files.items())
-    assert rows_of(list_folder(spark, str(folder))) == expected
+    assert rows_of(list_folder(spark, os.path.relpath(folder))) == expected
 
 
 def test_listing_shares_out_a_flat_folder_too_large_for_one_task(spark, tmp_path):
@@ -86,6 +86,14 @@ def test_refresh_makes_the_directory_equal_storage_and_then_emits_nothing(spark,
     assert rows_of(StoredTable(spark, f"{out_dir}/stage_directory").read()) == rows_of(storage)
 
 
+def test_refresh_does_not_adopt_the_leftovers_of_a_killed_one(spark, odd_lake, out_dir):
+    log = f"{out_dir}/new_stage_changes"
+    leftover = frame(spark, [change(19, "R7_new.pdf.tmp")], SCHEMAS["stage_changes"])
+    leftover.write.parquet(f"{log}/_temporary/0/task_201901010000_0001_m_000000")
+    emitted = stage_directory_refresh(spark, odd_lake, out_dir)
+    assert spark.read.parquet(log).count() == emitted.count()
+
+
 def test_external_flights_take_labels_from_folders_and_prune_them(spark, tmp_path):
     # The cut-off line is made up for the test.
     lines = b'2019-01-01,HEAD,1,T,A,B,1,1\n2018-12-31, "C" ,1,T,A,B,,-4\n\n2019-01-01,cut\n'
