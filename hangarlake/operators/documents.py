@@ -39,7 +39,7 @@ def parse_documents(pages: DataFrame, body_chars: int = BODY_CHARS, all_short: b
 
 def late_pages(pages: DataFrame) -> DataFrame:
     """The pages whose number shows that their document may be long. Parquet statistics skip all others."""
-    return pages.where(~_is_early("page_no"))
+    return pages.where(~_is_early())
 
 
 def gather_pages(pages: DataFrame) -> DataFrame:
@@ -119,8 +119,8 @@ def reconcile_headers(documents: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def _is_early(page_number: str) -> Column:
-    return F.expr(f"{page_number} between 0 and {2**_BITS_PER_MERGE - 1}")
+def _is_early() -> Column:
+    return F.expr(f"page_no between 0 and {2**_BITS_PER_MERGE - 1}")
 
 
 def _parse_in_stretches(pages: DataFrame, body_chars: int) -> DataFrame:
@@ -130,11 +130,13 @@ def _parse_in_stretches(pages: DataFrame, body_chars: int) -> DataFrame:
     as could still reach the header or body. Neighbouring stretches merge into a stretch again.
     Early pages take one shuffle; later ones first merge 256 at a time, level by level.
     """
-    stretches = _page_stretches(pages, body_chars)
-    later = stretches.where(~_is_early("position"))
+    early, later = (
+        _page_stretches(spread(chosen, *VERSION, "page_no"), body_chars)
+        for chosen in (pages.where(_is_early()), late_pages(pages))
+    )
     for bits in range(_BITS_PER_MERGE, _PAGE_NUMBER_BITS, _BITS_PER_MERGE):
         later = _merge_stretches(later, body_chars, F.shiftright("position", bits).alias("block"))
-    whole = _merge_stretches(stretches.where(_is_early("position")).unionByName(later), body_chars)
+    whole = _merge_stretches(early.unionByName(later), body_chars)
     return whole.withColumn("pieces", F.split("text", "\n", HEADER_LINES + 1)).selectExpr(
         *VERSION,
         "pages as page_count",
@@ -185,4 +187,5 @@ def _merge_stretches(stretches: DataFrame, body_chars: int, *block: Column) -> D
 def _header_and_body(body_chars: int) -> Column:
     """A stretch's ``text`` without what would lie beyond the body's end even if the document began with it."""
     header_length = F.length(F.substring_index("text", "\n", HEADER_LINES))
-    return F.substring("text", 1, header_length + 1 + body_chars)
+    cut = F.substring("text", 1, header_length + 1 + body_chars)
+    return F.when(F.octet_length("text") > body_chars, cut).otherwise(F.col("text"))

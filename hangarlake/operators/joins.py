@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAIRS_PER_SLICE_SETTING = "spark.hangarlake.join.pairsPerSlice"
-_PAIRS_PER_SLICE = 250_000
+_PAIRS_PER_SLICE = 10_000
 _SLICES_PER_PARTITION = 4
 _MOST_SALTED_KEYS = 50_000
 _MOST_SUMMARY_ROWS = 100_000

@@ -3,25 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hangarlake.operators.joins import lookup
 from hangarlake.operators.ranking import with_position
+from hangarlake.sources.scratch import materialize
 
 # How the documents of a file are told apart: one per line, one per file, or by record separators (RFC 7464).
 FILE_FORMATS = {"lines": {}, "whole_file": {"wholetext": True}, "sequence": {"lineSep": "\x1e"}}
 
+_BLOCK = ("loaded_at", "source_file", "block_start")
+
 
 def read_json_stage(spark: SparkSession, folder: str, file_format: str = "lines", after_doc_id: int = 0) -> DataFrame:
     """``doc_id``, ``source_file``, ``loaded_at`` and ``payload`` of every document in the files below ``folder``.
 
-    Payloads stay text, so that a broken one can be quarantined as it came. Ids follow ``after_doc_id``
-    in the order of the files' times and names, and of the documents within a file.
+    Payloads stay text, so that a broken one can be quarantined as it came. Ids rise from ``after_doc_id``,
+    with gaps, in the order of the files' times and names and of the documents within a file. Only the
+    blocks that the files were read in are sorted for this, not the payloads.
     """
     texts = spark.read.text(folder, recursiveFileLookup=True, **FILE_FORMATS[file_format])
-    documents = texts.where(F.col("value") != "").selectExpr(
-        "_metadata.file_path as source_file",
-        "_metadata.file_modification_time as loaded_at",
-        "_metadata.file_block_start as block",
-        "monotonically_increasing_id() as place",
-        "value as payload",
+    documents = materialize(
+        texts.where(F.col("value") != "").selectExpr(
+            "_metadata.file_modification_time as loaded_at",
+            "_metadata.file_path as source_file",
+            "_metadata.file_block_start as block_start",
+            "monotonically_increasing_id() as place",
+            "value as payload",
+        )
     )
-    numbered = with_position(documents.orderBy("loaded_at", "source_file", "block", "place"), "position")
-    return numbered.select((F.col("position") + after_doc_id).alias("doc_id"), "source_file", "loaded_at", "payload")
+    blocks = documents.groupBy(*_BLOCK).agg(F.min("place").alias("first_place"), F.count("*").alias("documents"))
+    blocks = with_position(blocks.orderBy(*_BLOCK), "block_no")
+    ids_before = after_doc_id + (F.col("block_no") - 1) * blocks.agg(F.max("documents")).scalar()
+    doc_id = ids_before + F.col("place") - F.col("first_place") + 1
+    return lookup(documents, blocks, _BLOCK).select(doc_id.alias("doc_id"), "source_file", "loaded_at", "payload")

@@ -114,7 +114,9 @@ def test_json_stage_numbers_documents_in_load_order(spark, tmp_path, configure,
     place(tmp_path, "z/first.json", separator.join(payloads[:60]).encode(), "2019-01-01")
     place(tmp_path, "a_later.json", separator.join(payloads[60:]).encode(), "2019-01-02")
     documents = read_json_stage(spark, str(tmp_path), file_format, after_doc_id=10)
-    assert rows_of(documents.select("doc_id", F.btrim("payload", F.lit("\n")))) == list(enumerate(payloads, start=11))
+    ids, loaded = zip(*rows_of(documents.select("doc_id", F.btrim("payload", F.lit("\n")))))
+    assert list(loaded) == payloads
+    assert ids[0] == 11 and len(set(ids)) == len(ids)
     assert rows_of(REPORTS.current(documents, "cause")) == [("R1", "99")]
 
 
