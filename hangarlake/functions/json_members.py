@@ -79,6 +79,11 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(by_spark_type, spark_type), F.when(value.isNotNull(), "number"))
 
 
+def detached(value: Column | str) -> Column:
+    """A VARIANT encoded afresh. One cut out of a larger value otherwise carries all member names of the whole."""
+    return F.when(F.isnotnull(value), F.variant_get(F.to_variant_object(F.array(value)), "$[0]", "variant"))
+
+
 def pointer_step(name: Column) -> Column:
     """A member name escaped for use in a JSON Pointer (RFC 6901)."""
     return F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))

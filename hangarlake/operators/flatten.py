@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from hangarlake.functions.json_members import json_type, pointer_step, typed_value
+from hangarlake.functions.json_members import detached, json_type, pointer_step, typed_value
 from hangarlake.operators.joins import union_all
 from hangarlake.operators.records import line_cents
 from hangarlake.sources.scratch import checkpoint, materialize_counting
@@ -86,8 +86,8 @@ def json_leaves(rows: DataFrame, key: str, member: str) -> DataFrame:
         return F.when(F.col("value_type") == kind, node.try_cast(spark_type)).alias(f"{kind}_value")
 
     roots = rows.select(F.col(key).alias("owner"), F.lit("").alias("json_path"), F.col(member).alias("node"))
-    leaves = _descend(roots.where(node.isNotNull()), open_containers).withColumn("value_type", json_type(node))
-    return leaves.select(
+    leaves = _descend(roots.where(node.isNotNull()), "node", open_containers)
+    return leaves.withColumn("value_type", json_type(node)).select(
         F.col("owner").alias(key),
         "json_path",
         "value_type",
@@ -126,7 +126,7 @@ def component_nodes(reports: DataFrame) -> DataFrame:
         "1L as total_qty",
         "components as below",
     )
-    nodes = _descend(roots, open_lists).where(F.size("positions") > 0)
+    nodes = _descend(roots, "below", open_lists).where(F.size("positions") > 0)
     return _with_descendant_counts(nodes)
 
 
@@ -151,8 +151,8 @@ def _with_descendant_counts(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _descend(rows: DataFrame, open_level: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``open_level`` until it leaves no row with ``is_open``, however deep the data.
+def _descend(rows: DataFrame, variant: str, open_level: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``open_level`` until it leaves no row with ``is_open``, however deep the ``variant`` column is.
 
     Several levels run as one narrow stage; only the rows still open go on to the next pass.
     """
@@ -161,6 +161,7 @@ def _descend(rows: DataFrame, open_level: Callable[[DataFrame], DataFrame]) -> D
     while open_count:
         for _ in range(_LEVELS_PER_PASS):
             rows = open_level(rows)
+        rows = rows.withColumn(variant, detached(variant))
         rows, open_count = materialize_counting(rows, F.col("is_open"), keep=checkpoint)
         finished.append(rows.where(~F.col("is_open")))
         rows = rows.where("is_open")

@@ -86,7 +86,7 @@ def asset_pages(files: DataFrame, paths_per_page: int) -> DataFrame:
 
 def check_declared_media(reports: DataFrame, files: DataFrame) -> DataFrame:
     """Each file a report declares, ``present`` or ``missing``, and each ``undeclared`` one named after it."""
-    entries = materialize(reports.select("report_id", F.inline_outer(F.array_distinct("media")).alias(*FILE)))
+    entries = materialize(reports.select("report_id", F.inline_outer("media").alias(*FILE)).distinct())
     declared = entries.dropna()
     found = lookup(declared, files.select(*FILE, "file_size"), FILE).withColumn(
         "media_status", F.when(F.col("file_size").isNull(), "missing").otherwise("present")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hangarlake.operators import views
+from hangarlake.operators.catalog import newest_first
 from hangarlake.operators.curation import report_context
 from hangarlake.operators.views import DEFAULT_PERIOD, Period
 from hangarlake.plans import sql_terms as sql
@@ -75,6 +76,20 @@ PROCESSED_CATALOG_LOAD_SQL = f"""with {sql.PROCESSED_CATALOG}
 select {_RAW_SELECTION}, report_id, pdf_metadata, pdf_body, page_count, char_count from processed"""
 
 
+def processed_catalog_listing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the processed catalog up to date and list it without its bodies, the last file parsed first."""
+    intake = document_intake(spark, data_dir, out_dir)
+    intake.catch_up(CATALOG_STEPS)
+    listed = ("change_id", "file_name", "report_id", "readable", "page_count", "char_count")
+    return newest_first(intake.processed_catalog().select(*listed, "insert_ts")).drop("insert_ts")
+
+
+PROCESSED_CATALOG_LISTING_SQL = f"""with {sql.PROCESSED_CATALOG}
+select row_number() over (order by change_id desc) as list_position,
+    change_id, file_name, report_id, page_count > 0 as readable, page_count, char_count
+from processed"""
+
+
 def processed_catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a processed catalog at one row per file by merging each newly registered version into it."""
     return latest_file_catalog(lake_stage(spark, data_dir), output_path(spark, out_dir, "latest_files")).refreshed()

@@ -102,6 +102,8 @@ class SummaryConsumer(Consumer):
 class BatchConsumer(Consumer):
     """Appends ``transform`` of each batch, for work that needs more than streams allow, such as any join."""
 
+    BATCHES_PER_COMPACTION = 60
+
     def __init__(self, stream: DataFrame, home: str, schema: StructType | str, transform: Transform):
         super().__init__(stream, home)
         self.table = StoredTable(self.spark, self.rows_path, schema)
@@ -118,6 +120,8 @@ class BatchConsumer(Consumer):
         if rows := batch.count():
             self.table.append(self._transform(batch), batch_id)
             self.rows_consumed += rows
+        if (batch_id + 1) % self.BATCHES_PER_COMPACTION == 0:
+            self.table.compact()
 
 
 class MergeConsumer(Consumer):

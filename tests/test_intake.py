@@ -12,6 +12,7 @@ from hangarlake.operators.views import DATE_FILTER_VIEW, PARTITIONED_VIEW
 from hangarlake.plans import intake as jobs
 from hangarlake.plans.views import FINAL_VIEW_DATE_FILTER_SQL, FINAL_VIEW_PARTITIONED_SQL
 from hangarlake.sources.stored import StoredTable
+from hangarlake.streaming.consumers import BatchConsumer
 from hangarlake.streaming.intake import Step
 from tests import odd_rows
 from tests.comparison import assert_matches_sql
@@ -147,14 +148,15 @@ def test_counting_waiting_changes_does_not_consume_them(lake, start_intake):
     assert intake.waiting_changes().isEmpty()
 
 
-def test_load_times_order_the_catalog_and_survive_compaction(lake, start_intake):
+def test_load_times_order_the_catalog_and_survive_compaction(lake, start_intake, monkeypatch):
+    monkeypatch.setattr(BatchConsumer, "BATCHES_PER_COMPACTION", 2)
     intake = start_intake()
     for change_id in (2, 1):
         add_rows(lake, "stage_changes", [change(change_id, "R1_a.pdf")])
         intake.run_once()
-    intake.compact()
 
     processed = intake.processed_catalog()
+    assert len(processed.inputFiles()) == 1
     assert rows_of(processed, "change_id", "raw_insert_ts") == rows_of(intake.raw_catalog(), "change_id", "insert_ts")
     assert processed.where("insert_ts > raw_insert_ts").count() == 2
     assert [row.change_id for row in newest_first(processed).collect()] == [1, 2]

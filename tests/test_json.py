@@ -104,6 +104,13 @@ def test_deep_quantities_keep_their_json_type(spark):
     assert rows_of(deepest, "report_id", "qty") == [("fraction", None), ("integer", 2)]
 
 
+def test_object_with_very_many_names_flattens_in_little_memory(spark):
+    extra = {f"sensor {n}": [n] for n in range(40_000)}
+    feed = documents(spark, json.dumps({"report_id": "R", "extra": extra}))
+    leaves = flatten.json_leaves(REPORTS.current(feed, "extra"), "report_id", "extra")
+    assert rows_of(leaves, "number_value", "json_path") == [(n, f"/sensor {n}/0") for n in range(40_000)]
+
+
 def test_second_curated_build_replaces_the_first(spark, odd_lake, out_dir):
     for _ in range(2):
         curation.curated_damage_build(spark, odd_lake, out_dir)
