@@ -34,9 +34,9 @@ class StoredTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The last replacement and everything appended since, optionally as it was ``before`` a numbered write."""
-        return self._scan(self._live_writes(before))
+    def read(self) -> DataFrame:
+        """The last replacement and everything appended since."""
+        return self._scan(self._live_writes())
 
     def last_number(self) -> int:
         """The number of the last finished write, -1 for a new table."""
@@ -47,7 +47,7 @@ class StoredTable:
         return self._scan([self._write(rows, 0, self.last_number() + 1, partition_by)])
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Add ``rows`` and return them as stored. Repeating a ``number`` writes nothing."""
+        """Add ``rows`` and return the folder that holds them. Repeating a ``number`` writes nothing."""
         if number is None:
             number = self.last_number() + 1
         finished = next((write for write in self._writes() if write.last == number), None)
@@ -69,9 +69,9 @@ class StoredTable:
         writes = (_Write(*map(int, name.split("-")[:2]), f"{self.path}/{name}") for name in names)
         return sorted(writes, key=lambda write: (write.last, -write.first))
 
-    def _live_writes(self, before: float = math.inf) -> list[_Write]:
+    def _live_writes(self) -> list[_Write]:
         live = []
-        for write in takewhile(lambda write: write.last < before, self._writes()):
+        for write in self._writes():
             while live and live[-1].last >= write.first:
                 live.pop()
             live.append(write)

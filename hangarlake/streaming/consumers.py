@@ -20,6 +20,10 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 class Consumer(ABC):
+    """A stream, its position and the table that it feeds. Subclasses say how a batch is stored."""
+
+    BATCHES_PER_COMPACTION = 60
+
     def __init__(self, stream: DataFrame, home: str):
         self.spark = stream.sparkSession
         self.stream = stream
@@ -60,6 +64,11 @@ class Consumer(ABC):
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         return self._writer().option("checkpointLocation", self.position_path).trigger(**trigger).start()
 
+    def _compact_when_due(self, batch_id: int, *tables: StoredTable) -> None:
+        if (batch_id + 1) % self.BATCHES_PER_COMPACTION == 0:
+            for table in tables:
+                table.compact()
+
 
 class AppendConsumer(Consumer):
     """Stores every row of the stream exactly once, and can be followed as a stream in turn."""
@@ -102,8 +111,6 @@ class SummaryConsumer(Consumer):
 class BatchConsumer(Consumer):
     """Appends ``transform`` of each batch, for work that needs more than streams allow, such as any join."""
 
-    BATCHES_PER_COMPACTION = 60
-
     def __init__(self, stream: DataFrame, home: str, schema: StructType | str, transform: Transform):
         super().__init__(stream, home)
         self.table = StoredTable(self.spark, self.rows_path, schema)
@@ -120,8 +127,7 @@ class BatchConsumer(Consumer):
         if rows := batch.count():
             self.table.append(self._transform(batch), batch_id)
             self.rows_consumed += rows
-        if (batch_id + 1) % self.BATCHES_PER_COMPACTION == 0:
-            self.table.compact()
+        self._compact_when_due(batch_id, self.table)
 
 
 class MergeConsumer(Consumer):

@@ -20,6 +20,7 @@ from hangarlake.operators.records import REPORTS
 from hangarlake.sources.stored import StoredTable
 from hangarlake.streaming.consumers import Consumer
 
+_ARRIVAL = "is_pdf boolean, arrival_id bigint, report_id string, detail string, micros bigint, batch_id bigint"
 _PAIR = "change_id bigint, doc_id bigint, report_id string, file_name string, cause string, gap_seconds double"
 
 
@@ -32,7 +33,7 @@ class PdfReportMatcher(Consumer):
         arrivals = _arrivals(pdfs, "change_id", "file_name", "registered_at", is_pdf=True)
         super().__init__(arrivals.union(_arrivals(reports, "doc_id", "cause", "loaded_at", is_pdf=False)), home)
         self._reach = within // timedelta(microseconds=1)
-        self._history = StoredTable(self.spark, f"{home}/arrivals", self.stream.schema)
+        self._history = StoredTable(self.spark, f"{home}/arrivals", _ARRIVAL)
         self._pairs = StoredTable(self.spark, self.rows_path, _PAIR)
 
     def read(self) -> DataFrame:
@@ -43,15 +44,17 @@ class PdfReportMatcher(Consumer):
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         """A pair belongs to the batch that brings the later of its two sides."""
-        new = self._history.append(batch, batch_id)
+        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        new = self._history.append(stamped, batch_id).where(F.col("batch_id") == batch_id)
         if batch_id == 0:
             pairs = pair_arrivals(new, new, self._reach)
         else:
             first, last = new.agg(F.zeroifnull(F.min("micros")), F.zeroifnull(F.max("micros"))).first()
             nearby = F.col("micros").between(first - self._reach, last + self._reach)
-            earlier = self._history.read(before=batch_id).where(nearby)
+            earlier = self._history.read().where(nearby & (F.col("batch_id") < batch_id))
             pairs = pair_arrivals(new, new.union(earlier), self._reach).union(pair_arrivals(earlier, new, self._reach))
         self._pairs.append(pairs, batch_id)
+        self._compact_when_due(batch_id, self._history, self._pairs)
 
 
 def pair_arrivals(pdf_side: DataFrame, report_side: DataFrame, reach_micros: int) -> DataFrame:

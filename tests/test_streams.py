@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from hangarlake.plans import flights, intake, streams
 from hangarlake.sources.stored import StoredTable
 from hangarlake.sources.tables import stream_table
+from hangarlake.streaming.consumers import Consumer
 from tests import odd_rows
 from tests.comparison import assert_matches_sql
 from tests.lakes import add_rows, change, rows_of, write_lake
@@ -35,6 +36,7 @@ def crash_after_next_write(patch: pytest.MonkeyPatch) -> None:
 
 @pytest.mark.parametrize("job", STREAMING_JOBS)
 def test_arrival_order_restarts_and_a_replayed_batch_do_not_matter(spark, tmp_path, out_dir, monkeypatch, job):
+    monkeypatch.setattr(Consumer, "BATCHES_PER_COMPACTION", 2)
     lake = write_lake(tmp_path / "lake", pdf_pages=odd_rows.PDF_PAGES)
     shuffled = {name: random.Random(7).sample(rows := odd_rows.TABLES[name], len(rows)) for name in STREAMED_TABLES}
     for drop in range(3):
