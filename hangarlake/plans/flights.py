@@ -20,11 +20,16 @@ from hangarlake.sources.tables import read_table, table_path
 from hangarlake.streaming.monthly_summary import MonthlySummary
 
 
-def flights_by_label(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    """The flights in folders by the labels they were delivered under; read in place if the input is like that."""
+def flights_by_label(spark: SparkSession, data_dir: str, out_dir: str | None, *needed: str) -> DataFrame:
+    """The flights in folders by the labels they were delivered under; read in place if the input is like that.
+
+    A layout in scratch serves only the calling job, so it can be narrowed to the ``needed`` columns.
+    """
     delivered = read_table(spark, data_dir, "flights")
     if is_laid_out(spark, table_path(data_dir, "flights")):
         return delivered
+    if needed and not out_dir:
+        delivered = delivered.select(*flights.LABELS, "fl_date", *needed)
     return _laid_out(delivered, data_dir, out_dir, "flights_by_label")
 
 
@@ -82,7 +87,8 @@ def carrier_ontime_monthly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = 2019
 ) -> DataFrame:
     """Each carrier's monthly on-time performance, read from one year's partitions."""
-    return flights.carrier_performance(flights_by_label(spark, data_dir, out_dir).where(F.col("fl_year") == year))
+    stored = flights_by_label(spark, data_dir, out_dir, "carrier", "cancelled", "arr_delay")
+    return flights.carrier_performance(stored.where(F.col("fl_year") == year))
 
 
 CARRIER_ONTIME_MONTHLY_SQL = """

@@ -28,7 +28,9 @@ def final_view_partitioned(
 ) -> DataFrame:
     """Publish the parsed documents with their cases and the summary of one quarter's flight partitions."""
     catalog, flights = run_together(
-        spark, lambda: _stored_catalog(spark, data_dir, out_dir), lambda: flights_by_label(spark, data_dir, out_dir)
+        spark,
+        lambda: _stored_catalog(spark, data_dir, out_dir),
+        lambda: flights_by_label(spark, data_dir, out_dir, "arr_delay"),
     )
     pairs = views.document_cases(catalog, read_table(spark, data_dir, "damage_cases"))
     return views.publish(views.partitioned_view(pairs, flights, period), PARTITIONED_VIEW)

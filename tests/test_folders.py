@@ -2,13 +2,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from hangarlake.operators.records import REPORTS
 from hangarlake.operators.stages import current_directory
 from hangarlake.plans.stages import stage_directory_refresh
 from hangarlake.sources.flight_feed import external_flights
-from hangarlake.sources.folder import list_folder
+from hangarlake.sources.folder import _walk, list_folder
 from hangarlake.sources.json_stage import read_json_stage
 from hangarlake.sources.stored import StoredTable
 from hangarlake.sources.tables import SCHEMAS, read_table
@@ -42,6 +43,13 @@ def test_listing_shares_out_a_flat_folder_too_large_for_one_task(spark, tmp_path
     assert rows_of(list_folder(spark, str(tmp_path)).selectExpr("int(relative_path)")) == [(n,) for n in range(25_000)]
 
 
+def test_store_that_lists_sizes_with_names_is_walked_too(tmp_path, monkeypatch):
+    place(tmp_path, "bucket/a/b.pdf", b"abc")
+    remote = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    monkeypatch.setattr("hangarlake.sources.folder.open_folder", lambda root: (remote, root))
+    assert list(_walk("bucket", [""])) == [("a/b.pdf", 3, at("2019-01-01").timestamp() * 10**6)]
+
+
 def test_missing_folder_is_an_error_rather_than_an_empty_stage(spark, tmp_path):
     with pytest.raises(Exception, match="NotADirectoryError"):
         list_folder(spark, str(tmp_path / "not mounted"))
