@@ -3,17 +3,19 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangarlake.functions.json_members import list_size
-from hangarlake.models.learning import categories, one_hot, predict_amount, predict_label
+from hangarlake.models.learning import one_hot, predict_amount, predict_label
 from hangarlake.operators.joins import lookup
 from hangarlake.sources.scratch import materialize
 
 # The report columns that the models learn from.
 REPORT_INPUTS = ("cause", "finding_extents")
+_MEASURES = 7
 
 
 def predict_severity(cases: DataFrame, reports: DataFrame, cutoff: date) -> DataFrame:
@@ -52,6 +54,8 @@ def _examples(cases: DataFrame, reports: DataFrame, cutoff: date) -> tuple[DataF
     # Stored, so that the JSON is parsed once however many passes the training takes.
     examples = materialize(lookup(dated.distinct(), report_measures(reports), ["report_id"], "inner"))
     is_past = F.col("opened_on") < cutoff
-    causes = one_hot("cause", categories(examples.where(is_past), "cause"))
-    examples = examples.withColumn("features", array_to_vector(F.concat("measures", F.array(*causes))))
+    examples = one_hot(examples, examples.where(is_past), "cause", "causes")
+    examples = examples.withColumn("measures", array_to_vector(F.col("measures")))
+    examples = VectorSizeHint(inputCol="measures", size=_MEASURES).transform(examples)
+    examples = VectorAssembler(inputCols=["measures", "causes"], outputCol="features").transform(examples)
     return examples.where(is_past), examples.where(~is_past)

@@ -1,21 +1,15 @@
 """Suggesting the cause of damage from the body of a PDF."""
 
-import math
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hangarlake.functions.paths import path_report_id
-from hangarlake.models.learning import predict_label
 from hangarlake.operators.documents import VERSION
 from hangarlake.operators.joins import lookup
 from hangarlake.sources.scratch import materialize
 
-# The model knows at most this many words, so its size does not grow with the vocabulary.
-_MOST_WORDS = 5_000
 # A word counts as telling if its chi-square lies this many standard deviations above chance.
 _LEAST_DEVIATIONS = 3
 
@@ -23,7 +17,9 @@ _LEAST_DEVIATIONS = 3
 def predict_cause(documents: DataFrame, reports: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the bodies modified before ``cutoff`` whose report names a cause, and predict for all others.
 
-    The model is naive Bayes over the telling words of the whole body.
+    The model is naive Bayes over the telling words of the whole body, among the causes seen with one
+    of those words. It is a table of counts that is joined, so any number of words and causes fits.
+    A body without a telling word gets the commonest cause.
     """
     bodies = documents.where(F.col("pdf_body") != "").select(
         *VERSION,
@@ -32,27 +28,46 @@ def predict_cause(documents: DataFrame, reports: DataFrame, cutoff: datetime) ->
     )
     examples = materialize(lookup(bodies, reports.select("report_id", "cause"), ["report_id"]))
     is_known = F.isnotnull("cause") & (F.col("last_modified") < cutoff)
-    # Without any telling word, one that never occurs leaves the model with the commonest cause.
-    vocabulary = telling_words(examples.where(is_known)) or [""]
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(examples)
-    predicted = predict_label(counted.where(is_known), counted.where(~is_known), "cause", NaiveBayes())
-    return predicted.select(*VERSION, "cause", "predicted_cause")
+    uses = examples.withColumn("word", F.explode("words")).groupBy(*VERSION, "cause", "word").count()
 
+    causes = examples.where(is_known).groupBy("cause").agg(F.count("*").alias("cause_bodies"))
+    totals = F.count("*").alias("bodies"), F.sum("count").alias("uses")
+    counts = uses.where(is_known).groupBy("cause", "word").agg(*totals)
+    counts = materialize(lookup(counts, causes, ["cause"], "inner"))
+    model = materialize(lookup(counts, _telling_words(counts, causes), ["word"], "left_semi"))
 
-def telling_words(training: DataFrame) -> list[str]:
-    """The ``words`` whose presence depends most on the ``cause``, by Pearson's chi-square test.
+    likeliest = _likeliest_causes(uses.where(~is_known).drop("cause"), model)
+    commonest = causes.agg(F.max_by("cause", F.struct("cause_bodies", "cause"))).scalar()
+    predicted = examples.where(~is_known).join(likeliest, list(VERSION), "left")
+    return predicted.select(*VERSION, "cause", F.coalesce("likeliest", commonest).alias("predicted_cause"))
+
+
+def _telling_words(counts: DataFrame, causes: DataFrame) -> DataFrame:
+    """Every word whose presence depends on the cause, by Pearson's chi-square test.
 
     Most of a body is wording that all causes share, and with few examples its noise drowns the rest.
+    A word that settles the cause outright always counts, however few the examples.
     """
-    causes = training.groupBy("cause").agg(F.count("*").alias("cause_bodies"))
-    cause_count, bodies = causes.agg(F.count("*"), F.sum("cause_bodies")).first()
-    if cause_count < 2:
-        return []
-    presence = training.select("cause", F.explode(F.array_distinct("words")).alias("word")).groupBy("cause", "word")
-    share = F.sum("count") / bodies
-    dispersion = F.sum(F.pow("count", 2) / F.col("cause_bodies")) - bodies * share * share
-    chi_square = F.try_divide(dispersion, share * (1 - share)).alias("chi_square")
-    scores = lookup(presence.count(), causes, ["cause"], "inner").groupBy("word").agg(chi_square)
-    freedom = cause_count - 1
-    telling = scores.where(F.col("chi_square") > freedom + _LEAST_DEVIATIONS * math.sqrt(2 * freedom))
-    return sorted(row.word for row in telling.orderBy(F.desc("chi_square"), "word").limit(_MOST_WORDS).collect())
+    cause_count, bodies = causes.agg(F.count("*"), F.coalesce(F.sum("cause_bodies"), F.lit(1))).first()
+    share = F.sum("bodies") / bodies
+    dispersion = F.sum(F.pow("bodies", 2) / F.col("cause_bodies")) - bodies * share * share
+    scores = counts.groupBy("word").agg(F.try_divide(dispersion, share * (1 - share)).alias("chi_square"))
+    freedom = max(cause_count - 1, 1)
+    least = min(freedom + _LEAST_DEVIATIONS * (2 * freedom) ** 0.5, 0.999 * bodies)
+    return scores.where(F.col("chi_square") > least).select("word")
+
+
+def _likeliest_causes(uses: DataFrame, model: DataFrame) -> DataFrame:
+    """The log-likelihood with add-one smoothing is a sum over a cause's own words, less a cost per telling word."""
+    vocabulary = model.select("word").distinct()
+    per_cause = model.groupBy("cause").agg(
+        F.ln(F.max("cause_bodies")).alias("prior"), F.ln(F.sum("uses") + vocabulary.count()).alias("word_cost")
+    )
+    telling = materialize(lookup(uses, vocabulary, ["word"], "left_semi"))
+    lengths = telling.groupBy(*VERSION).agg(F.sum("count").alias("length"))
+    # Decimals add up alike in any order, so equal bodies get equal predictions.
+    weight = (F.col("count") * F.log1p("uses")).cast("decimal(18, 6)")
+    evidence = lookup(telling, model, ["word"], "inner").groupBy(*VERSION, "cause").agg(F.sum(weight).alias("evidence"))
+    scored = lookup(evidence, per_cause, ["cause"], "inner").join(lengths, list(VERSION))
+    score = F.col("prior") + F.col("evidence") - F.col("length") * F.col("word_cost")
+    return scored.groupBy(*VERSION).agg(F.max_by("cause", F.struct(score, "cause")).alias("likeliest"))

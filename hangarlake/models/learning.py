@@ -1,44 +1,36 @@
 """Fitting MLlib estimators to open-ended labels and amounts."""
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A model has at most this many classes or categories, which bounds its size however dirty the data.
-MOST_CATEGORIES = 64
 
-
-def categories(rows: DataFrame, column: str) -> list[str]:
-    """The commonest non-null values of a column, commonest first."""
-    counts = rows.where(F.isnotnull(column)).groupBy(column).count()
-    return [row[column] for row in counts.orderBy(F.desc("count"), column).limit(MOST_CATEGORIES).collect()]
-
-
-def one_hot(column: str, values: list[str]) -> list[Column]:
-    return [F.col(column).eqNullSafe(value).cast("double") for value in values]
+def one_hot(rows: DataFrame, training: DataFrame, column: str, name: str) -> DataFrame:
+    """Add a sparse vector with a place for every value that ``column`` has in training, and one for all others."""
+    indexer = StringIndexer(inputCol=column, outputCol="_index", handleInvalid="keep")
+    encoder = OneHotEncoder(inputCol="_index", outputCol=name, handleInvalid="keep", dropLast=False)
+    return Pipeline(stages=[indexer, encoder]).fit(training).transform(rows).drop("_index")
 
 
 def predict_label(training: DataFrame, unseen: DataFrame, label: str, classifier: Estimator) -> DataFrame:
     """Add ``predicted_<label>`` to ``unseen``, from the ``features`` vectors of both frames.
 
-    The prediction is a label seen in training, or null without training rows. If there are more
-    labels than a model has classes, the rarest share the last class.
+    Every label seen in training is a class. The prediction is null without training rows.
     """
     name = f"predicted_{label}"
-    labels = categories(training, label)
+    classes = StringIndexer(inputCol=label, outputCol="label").fit(training)
+    labels = classes.labels
     if len(labels) < 2:
         return unseen.withColumn(name, F.lit(labels[0] if labels else None).cast("string"))
-    class_index = F.pmod(F.array_position(F.lit(labels), F.col(label)) - 1, F.lit(len(labels)))
-    known_classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
-    examples = training.select("features", class_index.cast("double").alias("label", metadata=known_classes))
-    model = classifier.fit(examples)
-    predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-    return model.transform(unseen).select(*unseen.columns, predicted.alias(name))
+    model = classifier.fit(classes.transform(training.select("features", label)))
+    named = IndexToString(inputCol="prediction", outputCol=name, labels=labels).transform(model.transform(unseen))
+    return named.select(*unseen.columns, name)
 
 
 def predict_amount(training: DataFrame, unseen: DataFrame, amount: str, name: str) -> DataFrame:
-    """Add an estimate of a positive ``amount``: a ridge regression of its logarithm, solved in one pass.
+    """Add an estimate of a positive ``amount``: a ridge regression of its logarithm.
 
     Estimates stay within the range of the training amounts, and are null without training rows.
     """
@@ -46,6 +38,6 @@ def predict_amount(training: DataFrame, unseen: DataFrame, amount: str, name: st
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return unseen.withColumn(name, F.exp(F.lit(lowest).cast("double")))
-    model = LinearRegression(solver="normal", regParam=0.01).fit(examples)
+    model = LinearRegression(regParam=0.01).fit(examples)
     estimate = F.exp(F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
     return model.transform(unseen).select(*unseen.columns, estimate.alias(name))

@@ -4,18 +4,16 @@ from datetime import date
 from statistics import fmean
 
 import pytest
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from hangarlake.models.assessments import REPORT_INPUTS, predict_approved_cost, predict_severity
-from hangarlake.models.learning import MOST_CATEGORIES, predict_label
+from hangarlake.models.causes import predict_cause
 from hangarlake.plans import predictions
 from hangarlake.plans import sql_terms as sql
 from hangarlake.plans.feeds import read_reports
 from hangarlake.sources.tables import read_table
 from tests.comparison import assert_matches_sql, run_sql
-from tests.lakes import rows_of
+from tests.lakes import at, frame, rows_of
 
 CASES = f"with {sql.REPORTS}, cases as (select distinct * from damage_cases semi join reports using (report_id))"
 BODIES = f"""with {sql.REPORTS}, {sql.DOCUMENTS}, bodies as (
@@ -84,11 +82,41 @@ def test_models_cope_with_next_to_no_training_rows(spark, odd_lake, empty_lake,
     assert query(spark, empty_lake).isEmpty()
 
 
-def test_more_labels_than_classes_still_predicts_the_common_ones(spark):
-    rare_from = 1000 - 3 * MOST_CATEGORIES
-    rows = spark.range(1000).select(
-        F.expr(f"if(id < {rare_from}, 'common', 'rare ' || id) as kind"),
-        array_to_vector(F.expr(f"if(id < {rare_from}, array(9d, 0d), array(0d, 9d))")).alias("features"),
+def spelled(number: int) -> str:
+    return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def predicted_causes(spark, past: list[tuple], later: list[tuple]) -> list[tuple]:
+    """The true and the predicted cause of the ``later`` pairs of cause and body."""
+    dated = [(*pair, at("2018-01-01")) for pair in past] + [(*pair, at("2020-01-01")) for pair in later]
+    rows = [(f"R{n}", f"R{n}_a.pdf", *row) for n, row in enumerate(dated)]
+    ddl = "report_id string, relative_path string, cause string, pdf_body string, last_modified timestamp"
+    both = frame(spark, rows, ddl)
+    return rows_of(predict_cause(both, both, at("2019-01-01")), "cause", "predicted_cause")
+
+
+def test_a_hundred_causes_are_all_told_apart(spark):
+    examples = [(f"c{n:03d}", f"damage seen {spelled(n)}") for n in range(100)]
+    assert predicted_causes(spark, examples, examples) == [(cause, cause) for cause, _ in examples]
+
+
+def test_each_of_six_thousand_telling_words_counts(spark):
+    single_words = [("even" if n % 2 == 0 else "odd", spelled(n)) for n in range(6000)]
+    past = [(cause, " ".join(word for its, word in single_words if its == cause)) for cause in ("even", "odd")] * 5
+    assert predicted_causes(spark, past, single_words) == sorted((cause, cause) for cause, _ in single_words)
+
+
+def test_a_hundred_verdicts_and_amounts_are_learnt_from_a_hundred_causes(spark):
+    rows = spark.range(600).selectExpr(
+        "id as case_id",
+        "'R' || id as report_id",
+        "if(id < 500, date '2018-01-01', date '2020-01-01') as opened_on",
+        "'verdict ' || id % 100 as severity",
+        "1000 + 100 * (id % 100) as approved_cents",
+        "'cause ' || id % 100 as cause",
+        "array(named_struct('length_mm', 1d, 'depth_mm', 1d)) as finding_extents",
     )
-    pairs = rows_of(predict_label(rows, rows, "kind", NaiveBayes()), "kind", "predicted_kind")
-    assert all(kind.split()[0] == predicted.split()[0] for kind, predicted in pairs)
+    cutoff = date(2019, 1, 1)
+    verdicts, amounts = (rows_of(fit(rows, rows, cutoff)) for fit in (predict_severity, predict_approved_cost))
+    assert [row[-1] for row in verdicts] == [f"verdict {n}" for n in range(100)]
+    assert [row[-1] for row in amounts] == pytest.approx([1000 + 100 * n for n in range(100)], rel=0.05)
