@@ -14,7 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
+_STRICT = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647',
+    'columnNameOfCorruptRecord', 'broken')"""
 
 _INTEGER = r"^-?\d+\z"
 _NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
@@ -50,12 +52,6 @@ def strict_object(parsed: str, text: str) -> Column:
     return F.expr(f"if({parsed}.broken is null and {guards}, get({parsed}.values, 1), null)")
 
 
-def is_one_value(text: str) -> Column:
-    """Whether a text column holds exactly one strict JSON value of any type."""
-    boxed = f"try_parse_json(concat('[', {text}, ',', {_checksum(text)}, ']'))"
-    return F.expr(f"try_variant_get({boxed}, '$[1]', 'string') <=> {_checksum(text)}")
-
-
 def typed_value(variant: str, declared: T.DataType, path: Sequence[str] = ()) -> Column:
     """A VARIANT column, or the part of it at ``path``, as its declared type.
 

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from hangarlake.functions.json_fallback import sealed_text
 from hangarlake.functions.json_members import detached, json_type, pointer_step, typed_value
+from hangarlake.operators import oversized_json
 from hangarlake.operators.joins import union_all
 from hangarlake.operators.records import line_cents
 from hangarlake.sources.scratch import checkpoint, materialize_counting
@@ -85,9 +87,10 @@ def json_leaves(rows: DataFrame, key: str, member: str) -> DataFrame:
     def value_if(kind: str, spark_type: str) -> Column:
         return F.when(F.col("value_type") == kind, node.try_cast(spark_type)).alias(f"{kind}_value")
 
+    rows = checkpoint(rows.select(key, member).where(F.isnotnull(member)))
     roots = rows.select(F.col(key).alias("owner"), F.lit("").alias("json_path"), F.col(member).alias("node"))
-    leaves = _descend(roots.where(node.isNotNull()), "node", open_containers)
-    return leaves.withColumn("value_type", json_type(node)).select(
+    leaves = _descend(roots.where(sealed_text(node).isNull()), "node", open_containers)
+    typed = leaves.withColumn("value_type", json_type(node)).select(
         F.col("owner").alias(key),
         "json_path",
         "value_type",
@@ -95,6 +98,7 @@ def json_leaves(rows: DataFrame, key: str, member: str) -> DataFrame:
         value_if("number", "double"),
         value_if("boolean", "boolean"),
     )
+    return typed.union(oversized_json.walk_texts(rows, sealed_text(member), oversized_json.leaves, typed))
 
 
 def component_nodes(reports: DataFrame) -> DataFrame:
@@ -117,7 +121,8 @@ def component_nodes(reports: DataFrame) -> DataFrame:
         opened = level.withColumn("children", child_list).selectExpr("report_id", node_and_children)
         return opened.withColumn("is_open", F.isnotnull("below"))
 
-    roots = reports.where(F.isnotnull("components")).selectExpr(
+    trees = checkpoint(reports.select("report_id", "components").where(F.isnotnull("components")))
+    roots = trees.where(sealed_text("components").isNull()).selectExpr(
         "report_id",
         "cast(array() as array<int>) as positions",
         "string(null) as stock_no",
@@ -126,8 +131,8 @@ def component_nodes(reports: DataFrame) -> DataFrame:
         "1L as total_qty",
         "components as below",
     )
-    nodes = _descend(roots, "below", open_lists).where(F.size("positions") > 0)
-    return _with_descendant_counts(nodes)
+    nodes = _with_descendant_counts(_descend(roots, "below", open_lists).where(F.size("positions") > 0))
+    return nodes.union(oversized_json.walk_texts(trees, sealed_text("components"), oversized_json.components, nodes))
 
 
 def _with_descendant_counts(nodes: DataFrame) -> DataFrame:

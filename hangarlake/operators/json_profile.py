@@ -1,69 +1,57 @@
 """Discovering the real schema of a JSON feed from its documents."""
 
-import json
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hangarlake.sources.workers import ship_with_tasks
+from hangarlake.functions.json_members import detached, json_type, pointer_step
+from hangarlake.operators.joins import union_all
+from hangarlake.operators.oversized_json import values_by_shape, walk_texts
+from hangarlake.sources.scratch import checkpoint, materialize_counting
 
-_TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-_PARTIAL = "json_path string, value_type string, value_count bigint, doc_count bigint, first bigint, last bigint"
-_DOCUMENTS_AT_ONCE = 200
+_LEVELS_PER_PASS = 10
+_DOCUMENT = ("doc_id", "loaded_at")
 
 
 def path_profile(documents: DataFrame) -> DataFrame:
     """Every path and JSON type in the valid ``documents``: how often it occurs and when it was seen.
 
-    List positions are folded into ``*``. Each batch of documents is walked once, to any depth, and
-    reduced to one row per path before it leaves its task. Exploding level by level would instead
-    have to store a row for every value in the feed between passes.
+    List positions are folded into ``*``. A pass opens several levels in one narrow stage, whose values
+    are counted per document and path before they leave their task. Only what lies deeper still is
+    stored for the next pass.
     """
-    payloads = documents.select("payload", F.unix_micros("loaded_at"))
+    parsed = documents.select(*_DOCUMENT, "payload", F.try_parse_json("payload").alias("node"))
+    parsed = checkpoint(parsed.withColumn("payload", F.when(F.isnull("node"), F.col("payload"))))
+    nodes, open_count = parsed.where(F.isnotnull("node")).selectExpr(*_DOCUMENT, "'' as json_path", "node"), 1
+    passes = []
+    while open_count:
+        nodes = nodes.withColumn("visited", F.array().cast("array<struct<json_path: string, value_type: string>>"))
+        for _ in range(_LEVELS_PER_PASS):
+            nodes = _open_level(nodes)
+        passes.append(nodes.select(*_DOCUMENT, F.inline("visited")).where("json_path != ''"))
+        deeper = nodes.where(F.isnotnull("node")).select(*_DOCUMENT, "json_path", detached("node").alias("node"))
+        nodes, open_count = materialize_counting(deeper, F.lit(True), keep=checkpoint)
+    values = union_all([*passes, walk_texts(parsed, F.col("payload"), values_by_shape, passes[0])])
     return (
-        payloads.mapInArrow(_profile_batches, _PARTIAL)
+        values.groupBy(*_DOCUMENT, "json_path", "value_type")
+        .count()
         .groupBy("json_path", "value_type")
         .agg(
-            F.sum("value_count").alias("value_count"),
-            F.sum("doc_count").alias("doc_count"),
-            F.timestamp_micros(F.min("first")).alias("first_loaded"),
-            F.timestamp_micros(F.max("last")).alias("last_loaded"),
+            F.sum("count").alias("value_count"),
+            F.count("*").alias("doc_count"),
+            F.min("loaded_at").alias("first_loaded"),
+            F.max("loaded_at").alias("last_loaded"),
         )
     )
 
 
-def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _DOCUMENTS_AT_ONCE):
-            payloads, loaded = batch.slice(start, _DOCUMENTS_AT_ONCE).to_pydict().values()
-            documents = json.loads(f"[{','.join(payloads)}]", parse_int=float)
-            yield pa.RecordBatch.from_pylist(list(_profile(documents, loaded)))
-
-
-def _profile(documents: list[dict], loaded: list[int]) -> Iterator[dict]:
-    """Visit one path at a time, with its values from all documents and the document that owns each."""
-    pending = [("", documents, range(len(documents)))]
-    while pending:
-        path, values, owners = pending.pop()
-        owners_by_type, children, child_owners = defaultdict(list), defaultdict(list), defaultdict(list)
-        for value, owner in zip(values, owners):
-            owners_by_type[kind := type(value)].append(owner)
-            if kind is dict:
-                for name, child in value.items():
-                    children[name].append(child)
-                    child_owners[name].append(owner)
-            elif kind is list:
-                children["*"] += value
-                child_owners["*"] += [owner] * len(value)
-        for name in children:
-            pending.append((f"{path}/{name.replace('~', '~0').replace('/', '~1')}", children[name], child_owners[name]))
-        for kind, found_in in owners_by_type.items() if path else ():
-            times = [loaded[owner] for owner in set(found_in)]
-            counts = {"value_count": len(found_in), "doc_count": len(times), "first": min(times), "last": max(times)}
-            yield {"json_path": path, "value_type": _TYPE_NAMES[kind], **counts}
-
-
-ship_with_tasks(__name__)
+def _open_level(nodes: DataFrame) -> DataFrame:
+    """Replace each node by its children, or by null. The first of these rows takes over the list of visited values."""
+    node, name, position = F.col("node"), F.col("child.key"), F.col("child.pos")
+    kind = F.when(name.isNotNull(), "object").when(position.isNotNull(), "array").otherwise(json_type(node))
+    with_node = F.array_append("visited", F.struct("json_path", kind.alias("value_type")))
+    return nodes.lateralJoin(nodes.sparkSession.tvf.variant_explode_outer(node.outer()).alias("child")).select(
+        *_DOCUMENT,
+        F.when(position >= 0, F.concat_ws("/", "json_path", F.nvl(pointer_step(name), F.lit("*")))).alias("json_path"),
+        F.col("child.value").alias("node"),
+        F.when(node.isNull(), F.col("visited")).when(position > 0, F.array()).otherwise(with_node).alias("visited"),
+    )

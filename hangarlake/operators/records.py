@@ -45,9 +45,15 @@ class Records:
 
     def rejects(self, documents: DataFrame) -> DataFrame:
         """The documents that are not valid, each with its payload and the first reason that applies."""
-        parsed = self.feed.parse(spread(documents, "doc_id"), self.feed.schema.names)
+        parsed = self.feed.parse(spread(documents, "doc_id"), ())
         return self._rejected(parsed.select(self._rejection()))
 
+    def verdicts_per_file(self, documents: DataFrame) -> DataFrame:
+        """How many documents of each ``source_file`` are ``valid``, and how many are rejected for each reason."""
+        verdict = F.coalesce(self.feed.reject_reason(), F.lit("valid")).alias("verdict")
+        judged = self.feed.parse(spread(documents, "doc_id"), ()).groupBy("source_file", verdict)
+        return judged.agg(F.count("*").alias("document_count"))
+
     def split(self, documents: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
         """Both :meth:`current` and :meth:`rejects` from a single pass over the payloads."""
         typed = materialize(self._typed(documents, (*REVISION_ORDER, *columns), self._rejection()))

@@ -81,7 +81,7 @@ where reason is not null"""
 
 def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the real schema of the report feed: each path with its types, frequency and lifetime."""
-    return path_profile(REPORTS.valid(read_table(spark, data_dir, "report_docs"), "payload", "loaded_at"))
+    return path_profile(REPORTS.valid(read_table(spark, data_dir, "report_docs"), "doc_id", "loaded_at", "payload"))
 
 
 JSON_PATH_PROFILE_SQL = f"""

@@ -6,16 +6,19 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, VariantType
 
-from hangarlake.functions.json_members import is_one_value, parse_object, strict_object, typed_value, value_count
+from hangarlake.functions.json_fallback import respelled
+from hangarlake.functions.json_members import parse_object, strict_object, typed_value, value_count
 
 
 @dataclass(frozen=True)
 class JsonFeed:
     """A feed whose rows carry one JSON document in ``payload``, with the schema declared for it.
 
-    A document is *valid* if it is one strict JSON object whose id is a non-empty string.
+    A document is *valid* if it is one strict JSON object whose id is a non-empty string. That does
+    not depend on which members a job reads: Spark's parser accepts only strict JSON, and whatever it
+    refuses, for any reason, is judged again as a whole. Of a repeated name the last one counts.
     """
 
     table: str
@@ -29,10 +32,19 @@ class JsonFeed:
     def parse(self, documents: DataFrame, paths: Iterable[str]) -> DataFrame:
         """Make the members at the dotted ``paths`` available, and add the id, which is null unless valid."""
         members = dict.fromkeys([self.id_member, *(path.partition(".")[0] for path in paths)])
-        # Exploding a one-element array stops the optimizer from copying the parse into every filter.
-        parsed = documents.withColumn("_parsed", F.explode(F.array(parse_object("payload", members))))
-        checked = parsed.withColumn("_document", F.explode(F.array(strict_object("_parsed", "payload"))))
-        return checked.withColumn(self.id_member, F.nullif(self.member(self.id_member), F.lit("")))
+        open_members = [field.name for field in self.schema if isinstance(field.dataType, VariantType)]
+        refused = F.when(F.isnull("_accepted"), F.col("payload"))
+        steps = {
+            "_parsed": parse_object("payload", members),
+            "_accepted": strict_object("_parsed", "payload"),
+            "_respelled": respelled(refused, list(members), open_members),
+            "_parsed_again": parse_object("_respelled", members),
+            "_document": F.coalesce("_accepted", strict_object("_parsed_again", "_respelled")),
+        }
+        for name, value in steps.items():
+            # Exploding a one-element array stops the optimizer from copying the step into every filter.
+            documents = documents.withColumn(name, F.explode(F.array(value)))
+        return documents.withColumn(self.id_member, F.nullif(self.member(self.id_member), F.lit("")))
 
     def member(self, path: str) -> Column:
         """The member of a parsed document at a dotted ``path``; through lists, all such members as one list."""
@@ -50,7 +62,7 @@ class JsonFeed:
             F.when(F.isnotnull(self.id_member), None)
             .when(F.isnull("payload") | (F.col("payload") == ""), "empty")
             .when(F.isnotnull("_document"), "no_id")
-            .when(~F.col("payload").rlike(r"^\s*\{") & is_one_value("payload"), "not_object")
+            .when(F.col("_respelled") == "null", "not_object")
             .otherwise("malformed")
         )
 
