@@ -13,6 +13,7 @@ from hangarlake.functions.paths import file_url
 from hangarlake.operators.flights import delay_stats
 from hangarlake.operators.joins import lookup, salted_join
 from hangarlake.operators.media import MEDIA_STAGES, files_of_reports, media_per_report
+from hangarlake.operators.ranking import with_page_no
 
 
 def curated_damage(reports: DataFrame, repairs: DataFrame, files: DataFrame, airports: DataFrame) -> DataFrame:
@@ -105,26 +106,33 @@ def damage_rates(reports: DataFrame, flights: DataFrame, airports: DataFrame) ->
     )
 
 
-def nest_cases_and_files(cases: DataFrame, files: DataFrame) -> DataFrame:
+def nest_cases_and_files(cases: DataFrame, files: DataFrame, entries_per_page: int | None = None) -> DataFrame:
     """One nested document per report that has cases: its cases, and its files grouped by stage.
 
-    A document is one row, so the cases and file entries of a single report have to fit in one.
+    A document is one row, so the cases and file entries of a single report have to fit in one. With
+    ``entries_per_page``, a report has instead as many numbered documents as it needs to put at most
+    that many cases and that many files in each.
     """
 
     def sorted_list(*fields: Column | str) -> Column:
         return F.sort_array(F.collect_list(F.struct(*fields)))
 
-    case_fields = ["case_id", "severity", "approved_cents"]
-    distinct_cases = cases.where(F.isnotnull("report_id")).select("report_id", *case_fields).distinct()
-    case_lists = distinct_cases.groupBy("report_id").agg(sorted_list(*case_fields).alias("cases"))
+    key, case_fields = ["report_id"], ["case_id", "severity", "approved_cents"]
+    cases = cases.where(F.isnotnull("report_id")).select("report_id", *case_fields).distinct()
+    files = files_of_reports(files, cases.select("report_id").distinct())
+    if entries_per_page:
+        cases = with_page_no(cases, key, ["case_id"], entries_per_page)
+        files = with_page_no(files, key, ["stage_name", "relative_path"], entries_per_page)
+        key = ["report_id", "page_no"]
+    case_lists = cases.groupBy(*key).agg(sorted_list(*case_fields).alias("cases"))
     stage_lists = (
-        files_of_reports(files, case_lists)
-        .groupBy("report_id", "stage_name")
+        files.groupBy(*key, "stage_name")
         .agg(sorted_list("relative_path", F.struct("file_size", "last_modified").alias("meta")).alias("files"))
-        .groupBy("report_id")
+        .groupBy(*key)
         .agg(sorted_list("stage_name", "files").alias("stages"))
     )
-    return case_lists.join(stage_lists, "report_id", "left").withColumn("stages", F.coalesce("stages", F.array()))
+    documents = case_lists.join(stage_lists, key, "full")
+    return documents.withColumns({name: F.coalesce(name, F.array()) for name in ("cases", "stages")})
 
 
 def _month(day: Column | str) -> Column:

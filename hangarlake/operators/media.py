@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hangarlake.functions.paths import extension, file_url, media_class, path_report_id
 from hangarlake.operators.joins import lookup
-from hangarlake.operators.ranking import with_position
+from hangarlake.operators.ranking import with_page_no
 from hangarlake.operators.stages import FILE
 from hangarlake.sources.scratch import materialize
 
@@ -74,12 +74,9 @@ def asset_pages(files: DataFrame, paths_per_page: int) -> DataFrame:
     """The sorted paths of each report id and stage, cut into numbered rows of at most ``paths_per_page``."""
     group = ["report_id", "stage_name"]
     named = with_report_id(files, *ASSET_STAGES).where(F.col("report_id").isNotNull()).drop("last_modified")
-    numbered = with_position(named.orderBy(*group, "relative_path"), "position")
-    starts = numbered.groupBy(*group).agg(F.min("position").alias("start"))
-    page_no = F.floor((F.col("position") - F.col("start")) / paths_per_page) + 1
     return (
-        lookup(numbered, starts, group, "inner")
-        .groupBy(*group, page_no.alias("page_no"))
+        with_page_no(named, group, ["relative_path"], paths_per_page)
+        .groupBy(*group, "page_no")
         .agg(F.sort_array(F.collect_list("relative_path")).alias("paths"), F.sum("file_size").alias("total_bytes"))
     )
 

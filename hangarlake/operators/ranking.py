@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hangarlake.operators.joins import lookup
 from hangarlake.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the row's index within its partition in this many low bits.
@@ -37,3 +38,11 @@ def with_position(rows: DataFrame, name: str) -> DataFrame:
     offsets = rows.sparkSession.createDataFrame(sizes.select(["_partition"]).append_column("_offset", rows_before))
     position = F.expr(f"_offset + _place - shiftleft(_partition, {_ROW_INDEX_BITS}) + 1")
     return placed.join(F.broadcast(offsets), "_partition").select(position.alias(name), *rows.columns)
+
+
+def with_page_no(rows: DataFrame, group: Sequence[str], order: Sequence[str], rows_per_page: int) -> DataFrame:
+    """Cut each group, sorted by ``order``, into pages numbered from 1. A large group is sorted by many tasks."""
+    numbered = with_position(rows.orderBy(*group, *order), "_position")
+    starts = numbered.groupBy(*group).agg(F.min("_position").alias("_start"))
+    page_no = F.expr(f"(_position - _start) div {rows_per_page} + 1")
+    return lookup(numbered, starts, group, "inner").select(*rows.columns, page_no.alias("page_no"))

@@ -7,6 +7,7 @@ from hangarlake.operators import curation
 from hangarlake.plans import sql_terms as sql
 from hangarlake.plans.feeds import load_masters, read_repairs, read_reports, repair_json_ingest
 from hangarlake.session import run_together
+from hangarlake.sources.filesystem import last_name
 from hangarlake.sources.scratch import materialize, output_path
 from hangarlake.sources.stored import store
 from hangarlake.sources.tables import read_table
@@ -118,25 +119,53 @@ where day is not null group by 1, 2, 3"""
 def nested_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export one deep JSON document of cases and files per report, and return them as read back.
 
-    An export is a delivery to someone else, so it refuses to overwrite an earlier one in ``out_dir``.
+    An export is a delivery to someone else, so each one gets a new numbered folder in ``out_dir``.
     """
     cases, files = (read_table(spark, data_dir, name) for name in ("damage_cases", "stage_files"))
-    path = output_path(spark, out_dir, "case_files")
-    curation.nest_cases_and_files(cases, files).write.options(**EXACT_JSON_TIMES).json(path, ignoreNullFields=False)
-    return spark.read.options(**EXACT_JSON_TIMES).json(path, CASE_FILE_SCHEMA, mode="FAILFAST")
+    return _export(curation.nest_cases_and_files(cases, files), out_dir, "case_files", CASE_FILE_SCHEMA)
 
 
-NESTED_JSON_EXPORT_SQL = f"""with {sql.FILES},
+def _case_files_sql(entries_per_page: int) -> str:
+    def page_no(order: str) -> str:
+        return f"(row_number() over (partition by report_id order by {order}) - 1) // {entries_per_page} + 1 as page_no"
+
+    return f"""with {sql.FILES},
 case_lists as (
-    select report_id,
+    select report_id, page_no,
         list({{case_id: case_id, severity: severity, approved_cents: approved_cents}} order by case_id) as cases
-    from (select distinct * from damage_cases where report_id is not null) group by all),
+    from (select *, {page_no("case_id")} from (select distinct * from damage_cases where report_id is not null))
+    group by all),
 file_lists as (
-    select report_id, stage_name,
+    select report_id, page_no, stage_name,
         list({{relative_path: relative_path, meta: {{file_size: file_size, last_modified: last_modified}}}}
             order by relative_path) as entries
-    from files group by all),
+    from (select *, {page_no("stage_name, relative_path")} from files semi join damage_cases using (report_id))
+    group by all),
 stage_lists as (
-    select report_id, list({{stage_name: stage_name, files: entries}} order by stage_name) as stages
+    select report_id, page_no, list({{stage_name: stage_name, files: entries}} order by stage_name) as stages
     from file_lists group by all)
-select report_id, cases, coalesce(stages, []) as stages from case_lists left join stage_lists using (report_id)"""
+select report_id, page_no, coalesce(cases, []) as cases, coalesce(stages, []) as stages
+from case_lists full join stage_lists using (report_id, page_no)"""
+
+
+NESTED_JSON_EXPORT_SQL = f"select * exclude (page_no) from ({_case_files_sql(2**62)})"
+
+
+def nested_json_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, entries_per_page: int = 20
+) -> DataFrame:
+    """The same export in numbered pages, for reports with too many cases or files for one document."""
+    cases, files = (read_table(spark, data_dir, name) for name in ("damage_cases", "stage_files"))
+    pages = curation.nest_cases_and_files(cases, files, entries_per_page)
+    return _export(pages, out_dir, "case_file_pages", f"page_no bigint, {CASE_FILE_SCHEMA}")
+
+
+NESTED_JSON_PAGES_SQL = _case_files_sql(20)
+
+
+def _export(documents: DataFrame, out_dir: str | None, name: str, schema: str) -> DataFrame:
+    spark = documents.sparkSession
+    exports = output_path(spark, out_dir, name)
+    path = f"{exports}/{int(last_name(spark, exports, '[0-9]' * 6) or 0) + 1:06d}"
+    documents.write.options(**EXACT_JSON_TIMES).json(path, ignoreNullFields=False)
+    return spark.read.options(**EXACT_JSON_TIMES).json(path, schema, mode="FAILFAST").select(documents.columns)

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from hangarlake.operators import flatten
+from hangarlake.operators.json_profile import path_profile
 from hangarlake.operators.records import REPORTS
 from hangarlake.plans import curation, feeds
 from hangarlake.sources.stored import StoredTable
@@ -92,6 +93,75 @@ def test_component_tree_is_followed_far_beyond_the_usual_depth(spark):
     assert rows_of(nodes, "depth", "total_qty", "descendant_count") == expected
 
 
+def chain_of_components(depth: int) -> str:
+    return '[{"qty": 1, "components": ' * depth + "[]" + "}]" * depth
+
+
+BEYOND_THE_JVM_PARSER = {
+    "deep": f'"components": {chain_of_components(510)}',
+    "bottomless": '"tags": ' + "[" * 50_000 + "]" * 50_000,
+    "long number": f'"unread": {"9" * 5000}, "extra": [{"9" * 1100}, -1e999]',
+    "long name": f'"extra": {{"{"n" * 60_000}": true}}',
+    "repeated name": '"extra": {"a": 1, "a": 2}',
+    "lone surrogate": '"extra": {"\\ud83d": "\\ud83d"}',
+}
+
+
+def test_valid_documents_beyond_the_jvm_parser_are_current_for_every_job(spark):
+    older = [f'{{"report_id": "{name}", "revision": 1, "extra": "replaced"}}' for name in BEYOND_THE_JVM_PARSER]
+    newer = [f'{{"report_id": "{name}", "revision": 2, {member}}}' for name, member in BEYOND_THE_JVM_PARSER.items()]
+    feed = documents(spark, *older, *newer)
+    assert REPORTS.rejects(feed).isEmpty()
+    for members in ([], ["extra", "components", "tags"]):
+        assert rows_of(REPORTS.current(feed, "revision", *members), "revision") == [(2,)] * len(newer)
+
+    assert rows_of(flatten.json_leaves(REPORTS.current(feed, "extra"), "report_id", "extra")) == [
+        ("lone surrogate", "/?", "string", "?", None, None),
+        ("long name", "/" + "n" * 60_000, "boolean", None, None, True),
+        ("long number", "/0", "number", None, float("inf"), None),
+        ("long number", "/1", "number", None, float("-inf"), None),
+        ("repeated name", "/a", "number", None, 2, None),
+    ]
+    nodes = flatten.component_nodes(REPORTS.current(feed, "components"))
+    assert rows_of(nodes, "depth", "total_qty", "descendant_count") == [(n, 1, 510 - n) for n in range(1, 511)]
+
+    valid = REPORTS.valid(feed, "doc_id", "loaded_at", "payload").where("report_id != 'bottomless'")
+    paths = dict(rows_of(path_profile(valid).where("value_type != 'object'"), "json_path", "doc_count"))
+    assert (paths["/revision"], paths["/extra/?"], paths["/components/*" * 510 + "/qty"]) == (10, 1, 1)
+
+
+def test_broken_documents_beyond_the_jvm_parser_are_rejected_with_their_reason(spark):
+    deep = chain_of_components(510)
+    feed = documents(spark, f'{{"report_id": "R", "x": {deep}', f'{{"report_id": "R", "x": {deep}, "y": NaN}}', deep)
+    feed = feed.union(documents(spark, f'{{"x": {deep}}}'))
+    assert REPORTS.valid(feed).isEmpty()
+    assert rows_of(REPORTS.rejects(feed), "reason") == [("malformed",), ("malformed",), ("no_id",), ("not_object",)]
+
+
+def test_oversized_members_flatten_to_the_same_rows_as_ordinary_ones(spark, odd_lake):
+    report = json.loads(rows_of(read_table(spark, odd_lake, "report_docs"), "doc_id", "payload")[0][1])
+
+    def flattened(name: str) -> list[list[tuple]]:
+        members = {"extra": report["extra"] | {name: 0}, "components": [*report["components"], {name: 0}]}
+        feed = documents(spark, json.dumps(report | members))
+        leaves = flatten.json_leaves(REPORTS.current(feed, "extra"), "report_id", "extra")
+        with_paths = (rows.where("json_path not like '%/zz%'") for rows in (leaves, path_profile(feed)))
+        return [*map(rows_of, (*with_paths, flatten.component_nodes(REPORTS.current(feed, "components"))))]
+
+    assert flattened("z" * 60_000) == flattened("zz")
+
+
+def test_export_can_run_again_and_its_pages_hold_the_same_entries(spark, odd_lake, out_dir):
+    for _ in range(2):
+        whole = curation.nested_json_export(spark, odd_lake, out_dir)
+    assert_matches_sql(whole, curation.NESTED_JSON_EXPORT_SQL, odd_lake)
+    pages = curation.nested_json_pages(spark, odd_lake, out_dir, entries_per_page=1)
+    for entries in ("cases", "flatten(stages.files)"):
+        assert pages.where(f"size({entries}) > 1").isEmpty()
+        paged, unpaged = (rows_of(export.selectExpr("report_id", f"inline({entries})")) for export in (pages, whole))
+        assert paged == unpaged
+
+
 def test_deep_quantities_keep_their_json_type(spark):
     def report(report_id: str, qty: float) -> str:
         components = [{"qty": qty}]
