@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -48,10 +49,29 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         file.write(text.encode())
 
 
-def last_name(spark: SparkSession, parent: str, pattern: str) -> str | None:
-    """The name of the last path below ``parent`` that matches a glob pattern."""
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like :func:`write_text`, but readers never see the file half written."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def names_from_last(spark: SparkSession, parent: str, pattern: str) -> Iterator[str]:
+    """The names of the paths below ``parent`` that match a glob pattern, in falling order."""
     matches = _glob(spark, parent, pattern)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+    return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
+
+
+def last_name(spark: SparkSession, parent: str, pattern: str) -> str | None:
+    return next(names_from_last(spark, parent, pattern), None)
 
 
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
@@ -86,7 +106,7 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
 
 
 def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 

@@ -1,21 +1,22 @@
 """Parquet tables whose writes become visible whole or not at all.
 
-Every write goes to a new numbered folder and counts once Spark has put its ``_SUCCESS`` marker
-there. Nothing is renamed, overwritten or deleted, so readers keep a consistent table during a
-write, a failed write leaves no partial rows, and a replayed micro-batch is recognised by its
-number. A table has one writer at a time.
+Every write goes to a new numbered folder and counts once a new manifest names it. A manifest lists
+only the folders in use, so the cost of reading or writing does not depend on the table's history.
+Nothing is overwritten or deleted: readers keep a consistent table during a write, a failed write
+leaves no partial rows, and a replayed micro-batch is recognised by its number. A table has one writer
+at a time.
 """
 
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hangarlake.sources import filesystem
+from hangarlake.sources import filesystem, manifests
 
 
 class _Write(NamedTuple):
@@ -23,77 +24,121 @@ class _Write(NamedTuple):
 
     first: int
     last: int
-    folder: str
+    name: str
+
+    @classmethod
+    def named(cls, name: str) -> "_Write":
+        return cls(*map(int, name.split("-")[:2]), name)
+
+
+class _State(NamedTuple):
+    writes: Sequence[_Write]
+    partition_by: Sequence[str]
+    notes: Mapping
+
+    @property
+    def last(self) -> int:
+        return self.writes[-1].last if self.writes else -1
+
+    def after(self, write: _Write) -> "_State":
+        return self._replace(writes=[*(earlier for earlier in self.writes if earlier.last < write.first), write])
 
 
 class StoredTable:
-    """A table at ``path`` that can be replaced, appended to and read."""
+    """A table at ``path`` that can be replaced, appended to and read.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    ``partition_by`` applies when the table is created or replaced; later writes keep to its folders.
+    A write can carry ``notes``, a small JSON record that is committed together with the rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, partition_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._empty = _State([], partition_by, {})
 
     def read(self) -> DataFrame:
         """The last replacement and everything appended since."""
-        return self._scan(self._live_writes())
+        return self._scan(self._state().writes)
 
     def last_number(self) -> int:
         """The number of the last finished write, -1 for a new table."""
-        return max((write.last for write in self._writes()), default=-1)
+        return self._state().last
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def notes(self) -> Mapping:
+        """The latest notes since the table was last replaced."""
+        return self._state().notes
+
+    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._scan([self._write(rows, 0, self.last_number() + 1, partition_by)])
+        return self._scan([self._write(self._empty, rows, 0, self.last_number() + 1, notes)])
 
-    def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Add ``rows`` and return the folder that holds them. Repeating a ``number`` writes nothing."""
-        if number is None:
-            number = self.last_number() + 1
-        finished = next((write for write in self._writes() if write.last == number), None)
-        return self._scan([finished or self._write(rows, number, number)])
+    def append(self, rows: DataFrame, number: int | None = None, notes: Mapping | None = None) -> DataFrame:
+        """Add ``rows`` and return the folder that holds them. Numbers must rise; an earlier one writes nothing."""
+        state = self._state()
+        number = state.last + 1 if number is None else number
+        if number <= state.last:
+            return self._scan([write for write in state.writes if write.first <= number <= write.last])
+        return self._scan([self._write(state, rows, number, number, notes)])
 
     def compact(self, below_bytes: float = 2**30) -> None:
         """Rewrite the latest appends, as far back as each is ``below_bytes``, as one folder of well-sized files."""
-        small = list(takewhile(lambda write: self._bytes(write) < below_bytes, reversed(self._live_writes())))
+        state = self._state()
+        small = list(takewhile(lambda write: self._bytes(write) < below_bytes, reversed(state.writes)))
         if len(small) > 1:
-            self._write(self._scan(small).hint("rebalance"), small[-1].first, small[0].last)
+            self._write(state, self._scan(small).hint("rebalance", *state.partition_by), small[-1].first, small[0].last)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer use; the storage's retention policy may expire them."""
-        live = set(self._live_writes())
-        return [write.folder for write in self._writes() if write not in live]
-
-    def _writes(self) -> list[_Write]:
+        """Folders that new readers no longer use; the storage's retention policy may expire them.
+
+        Ask between writes. This is the one call that lists the table's whole history.
+        """
+        finished, live = self._finished_writes(), set(self._state().writes)
+        return [self._folder(write) for write in finished if write not in live]
+
+    def _state(self) -> _State:
+        if manifest := manifests.read_latest(self.spark, f"{self.path}/_manifests"):
+            return _State([*map(_Write.named, manifest["folders"])], manifest["partition_by"], manifest["notes"])
+        # A table that has no manifest yet consists of its finished folders.
+        state = self._empty
+        for write in self._finished_writes():
+            state = state.after(write)
+        return state
+
+    def _finished_writes(self) -> list[_Write]:
         names = filesystem.marked_folders(self.spark, self.path, "_SUCCESS")
-        writes = (_Write(*map(int, name.split("-")[:2]), f"{self.path}/{name}") for name in names)
-        return sorted(writes, key=lambda write: (write.last, -write.first))
+        return sorted(map(_Write.named, names), key=lambda write: (write.last, -write.first))
 
-    def _live_writes(self) -> list[_Write]:
-        live = []
-        for write in self._writes():
-            while live and live[-1].last >= write.first:
-                live.pop()
-            live.append(write)
-        return live
+    def _folder(self, write: _Write) -> str:
+        return f"{self.path}/{write.name}"
 
     def _bytes(self, write: _Write) -> int:
-        return filesystem.folder_bytes(self.spark, write.folder)
+        return filesystem.folder_bytes(self.spark, self._folder(write))
 
-    def _write(self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()) -> _Write:
+    def _write(self, state: _State, rows: DataFrame, first: int, last: int, notes: Mapping | None = None) -> _Write:
         self.schema = self.schema or rows.schema
-        folder = f"{self.path}/{first:010d}-{last:010d}-{uuid.uuid4().hex[:12]}"
+        write = _Write.named(f"{first:010d}-{last:010d}-{uuid.uuid4().hex[:12]}")
         writer = self._arranged(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(folder)
-        return _Write(first, last, folder)
+        writer.partitionBy(*state.partition_by).parquet(self._folder(write))
+        manifest = {
+            "folders": [live.name for live in state.after(write).writes],
+            "partition_by": state.partition_by,
+            "notes": state.notes if notes is None else notes,
+        }
+        manifests.write_next(self.spark, f"{self.path}/_manifests", manifest)
+        return write
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        folders = [write.folder for write in writes]
+        folders = [*map(self._folder, writes)]
+        # Without this option, Spark refuses partition folders that lie below more than one root.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
         if self.schema:
-            return self._arranged(self.spark.read.schema(self.schema).parquet(*folders))
+            return self._arranged(reader.schema(self.schema).parquet(*folders))
         if not folders:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self.spark.read.parquet(*folders)
+        return reader.parquet(*folders)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
@@ -120,7 +165,7 @@ class MergedTable(StoredTable):
     def merge(self, rows: DataFrame, number: int | None = None) -> None:
         """Merge a batch that has one row per key. Repeating a ``number`` changes nothing."""
         self.append(rows, number)
-        base, *batches = map(self._bytes, self._live_writes())
+        base, *batches = map(self._bytes, self._state().writes)
         if sum(batches) >= self.REWRITE_AT_FRACTION * base:
             self.compact(below_bytes=math.inf)
         elif len(batches) > self.MOST_WAITING_BATCHES:
@@ -133,4 +178,4 @@ class MergedTable(StoredTable):
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as stored."""
-    return StoredTable(rows.sparkSession, path).replace(rows, partition_by)
+    return StoredTable(rows.sparkSession, path, partition_by=partition_by).replace(rows)

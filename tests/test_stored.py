@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hangarlake.operators.ranking import latest_per_key
+from hangarlake.sources import filesystem
 from hangarlake.sources.folder import open_folder
 from hangarlake.sources.scratch import scratch_folder, scratch_scope
 from hangarlake.sources.stored import MergedTable, StoredTable
@@ -50,6 +51,61 @@ def test_compaction_leaves_large_batches_where_they_are(spark, out_dir):
     assert table.read().count() == table.read().distinct().count() == 100_002
 
 
+def test_a_long_history_costs_no_more_file_system_calls(spark, tmp_path, monkeypatch):
+    locate, calls = filesystem._locate, []
+    monkeypatch.setattr(filesystem, "_locate", lambda *arguments: calls.append(arguments) or locate(*arguments))
+
+    def calls_with(retired: int) -> int:
+        home = tmp_path / str(retired)
+        table = StoredTable(spark, str(home), "id bigint")
+        table.replace(spark.range(1))
+        manifest = (home / "_manifests/000/000/001").read_text()
+        for number in range(2, retired + 2):
+            (home / f"0-0-{number}").mkdir()
+            (home / f"0-0-{number}/_SUCCESS").touch()
+            (home / f"_manifests/000/{number // 1000:03d}").mkdir(exist_ok=True)
+            (home / f"_manifests/000/{number // 1000:03d}/{number % 1000:03d}").write_text(manifest)
+        calls.clear()
+        table.append(spark.range(1, 2))
+        assert rows_of(table.read()) == [(0,), (1,)]
+        assert not any("_SUCCESS" in path for _, path in calls)
+        return len(calls)
+
+    assert calls_with(5000) == calls_with(10)
+
+
+def test_crash_before_the_manifest_leaves_the_table_as_it_was(spark, out_dir, monkeypatch):
+    def crash(*_):
+        Path(out_dir, "_manifests/000/001").mkdir()
+        raise OSError("connection lost")
+
+    table = StoredTable(spark, out_dir)
+    table.append(spark.range(1), 0, {"seen": 0})
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(filesystem, "publish_text", crash)
+        table.append(spark.range(1, 2), 1, {"seen": 1})
+    assert (rows_of(table.read()), table.notes()) == ([(0,)], {"seen": 0})
+    table.append(spark.range(1, 2), 1)
+    assert (rows_of(table.read()), table.notes()) == ([(0,), (1,)], {"seen": 0})
+
+
+def test_folders_written_without_a_manifest_are_taken_over(spark, out_dir):
+    for name, value in (("0-0-a", 1), ("0-1-b", 2), ("2-2-c", 3)):
+        spark.range(value, value + 1).write.parquet(f"{out_dir}/{name}")
+    StoredTable(spark, out_dir).append(spark.range(4, 5))
+    assert rows_of(StoredTable(spark, out_dir).read()) == [(2,), (3,), (4,)]
+
+
+def test_appends_and_compaction_keep_to_the_partition_folders(spark, out_dir):
+    rows = spark.range(4).selectExpr("id", "int(id % 2) as part")
+    StoredTable(spark, out_dir, partition_by=["part"]).replace(rows)
+    table = StoredTable(spark, out_dir)
+    for change in (lambda: table.append(rows), table.compact):
+        change()
+        assert rows_of(table.read()) == rows_of(rows.union(rows))
+        assert all("/part=" in file for file in table.read().inputFiles())
+
+
 def test_unwritten_table_without_a_schema_cannot_be_read(spark, out_dir):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, out_dir).read()
