@@ -3,10 +3,14 @@
 A line's year, quarter and month come from the folders of its file, as in any external table.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarlake.sources.filesystem import escape_glob, last_name
+from hangarlake.sources.filesystem import escape_glob, last_name, qualify
+from hangarlake.sources.folder import list_folder, open_folder
+from hangarlake.sources.text_files import file_records, read_records
+from hangarlake.sources.workers import ship_with_tasks
 
 # The comma-separated fields of a line, in order.
 FIELDS = {
@@ -23,24 +27,36 @@ FIELDS = {
 _SPELLING = {"date": r"(?!0000)\d{4}-\d\d-\d\d", "int": r"(?:-?\d{1,9})?", "string": "[^,]*+"}
 _LINE = "^" + ",".join(_SPELLING[kind] for kind in FIELDS.values()) + r"\z"
 _LABELLED_PATH = r"^year=(\d{4})/quarter=(Q\d)/month=(\d\d)/[^/]+\z"
+# The names that Spark's file sources take for hidden, and the characters of lines that its CSV reader skips.
+_HIDDEN_FILE = r"/(_[^/=]*|\.[^/]*)\z"
+_BLANKS = bytes(range(ord(" ") + 1)).decode()
 
 
 def good_lines(feed: DataFrame) -> DataFrame:
     """One typed, labelled flight per well-formed line of a table of lines. Works on batches and streams."""
-    year, quarter, month = (f"regexp_extract(file_path, r'{_LABELLED_PATH}', {group})" for group in (1, 2, 3))
-    return _typed(feed.where(_is_good()), "file_path", "line_no", *_labels(year, quarter, month))
+    return _typed(feed.where(_is_good()), "file_path", "line_no", *_labels(*_folder_values("file_path")))
 
 
 def external_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed lines of the files in ``year=/quarter=/month=`` folders, queried where they lie.
 
     A filter on the labels prunes whole folders. The first line of each file is its header.
+
+    Spark's reader does the bulk of the work, but it overlooks two things, which are added: files with
+    hidden names, and the line that it takes for the header of a file whose first line is blank.
     """
     months = "year=[0-9][0-9][0-9][0-9]/quarter=Q[0-9]/month=[0-9][0-9]"
     reader = spark.read.schema("line_text string, year string, quarter string, month string").option("basePath", folder)
     paths = [f"{escape_glob(folder)}/{months}"] if last_name(spark, folder, months) else []
     # Lines are read whole, as a single field, so that they are judged exactly like those of a table of lines.
     lines = reader.csv(paths, header=True, sep="\x1f\x1f\x1f", quote="")
+
+    files = list_folder(spark, folder).where(F.col("relative_path").rlike(_LABELLED_PATH))
+    is_hidden, folder_values = F.col("relative_path").rlike(_HIDDEN_FILE), _folder_values("relative_path")
+    hidden = read_records(files.where(is_hidden), folder, F.lit(b"\n")).where("range_start > 0 or record_no > 0")
+    mistaken = files.where(~is_hidden).withColumn("text", _mistaken_header(qualify(spark, folder)))
+    for overlooked in (hidden, mistaken):
+        lines = lines.union(overlooked.selectExpr(r"explode(split(text, '\r'))", *folder_values))
     return _typed(lines.where(_is_well_formed()), *_labels("year", "quarter", "month"))
 
 
@@ -56,6 +72,25 @@ def bad_lines(feed: DataFrame) -> DataFrame:
     return feed.where((F.col("line_no") != 1) & ~_is_good()).withColumn("reason", reason)
 
 
+def _mistaken_header(root: str) -> Column:
+    """The first line with text of a file that begins with a blank one. A scalar function, so pruning reaches it."""
+
+    @F.arrow_udf("string")
+    def first_after_blank(relative_paths: pa.Array) -> pa.Array:
+        (file_system, base), found = open_folder(root), []
+        for path in relative_paths.to_pylist():
+            lines = enumerate(file_records(file_system, f"{base}/{path}", b"\n"))
+            with_text = (line if number else None for number, line in lines if line is None or line.strip(_BLANKS))
+            found.append(next(with_text, None))
+        return pa.array(found, pa.string())
+
+    return first_after_blank("relative_path")
+
+
+def _folder_values(path: str) -> list[str]:
+    return [f"regexp_extract({path}, r'{_LABELLED_PATH}', {group})" for group in (1, 2, 3)]
+
+
 def _is_good() -> Column:
     return F.expr(f"line_no > 1 and file_path rlike r'{_LABELLED_PATH}'") & _is_well_formed()
 
@@ -72,3 +107,6 @@ def _labels(year: str, quarter: str, month: str) -> list[str]:
 def _typed(lines: DataFrame, *leading: str) -> DataFrame:
     fields = (f"try_cast(nullif(get(fields, {i}), '') as {FIELDS[name]}) as {name}" for i, name in enumerate(FIELDS))
     return lines.withColumn("fields", F.split("line_text", ",")).selectExpr(*leading, *fields)
+
+
+ship_with_tasks(__name__)

@@ -62,7 +62,7 @@ def list_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_content(files: DataFrame, root: str) -> DataFrame:
-    """Add ``content``, the bytes now at each ``relative_path``; null if the file has been removed."""
+    """Add ``content``, the bytes now at each ``relative_path``; null without a path or if the file has been removed."""
     root = qualify(files.sparkSession, root)
 
     def read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +70,7 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
         for batch in batches:
             contents, held_bytes = [], 0
             for done, path in enumerate(batch["relative_path"].to_pylist(), start=1):
-                contents.append(_read_file(file_system, f"{base}/{path}"))
+                contents.append(None if path is None else _read_file(file_system, f"{base}/{path}"))
                 held_bytes += len(contents[-1] or b"")
                 if held_bytes >= _BATCH_BYTES or done == len(batch):
                     yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))

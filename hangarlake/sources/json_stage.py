@@ -1,37 +1,83 @@
 """Loading a folder of JSON files as a feed of documents."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hangarlake.functions.json_fallback import BLANKS, read_strict, read_value
 from hangarlake.operators.joins import lookup
 from hangarlake.operators.ranking import with_position
+from hangarlake.sources.folder import list_folder
 from hangarlake.sources.scratch import materialize
+from hangarlake.sources.text_files import read_records
+from hangarlake.sources.workers import ship_with_tasks
 
-# How the documents of a file are told apart: one per line, one per file, or by record separators (RFC 7464).
-FILE_FORMATS = {"lines": {}, "whole_file": {"wholetext": True}, "sequence": {"lineSep": "\x1e"}}
+# What separates the documents of a file: a line feed, nothing, or a record separator (RFC 7464).
+SEPARATORS = {"lines": b"\n", "whole_file": None, "sequence": b"\x1e"}
 
-_BLOCK = ("loaded_at", "source_file", "block_start")
+_LINES_FILE = r"(?i)\.(jsonl|ndjson)(\.gz)?\z"
+_BETWEEN_ELEMENTS = re.compile(f"[,{BLANKS}]*")
+_BLOCK = ("last_modified", "relative_path", "range_start")
 
 
-def read_json_stage(spark: SparkSession, folder: str, file_format: str = "lines", after_doc_id: int = 0) -> DataFrame:
+def read_json_stage(
+    spark: SparkSession, folder: str, file_format: str | None = None, after_doc_id: int = 0
+) -> DataFrame:
     """``doc_id``, ``source_file``, ``loaded_at`` and ``payload`` of every document in the files below ``folder``.
 
-    Payloads stay text, so that a broken one can be quarantined as it came. Ids rise from ``after_doc_id``,
-    with gaps, in the order of the files' times and names and of the documents within a file. Only the
-    blocks that the files were read in are sorted for this, not the payloads.
+    Without a ``file_format``, files named ``.jsonl`` or ``.ndjson`` hold one document per line, a file
+    that is one JSON array holds its elements, and any other is one document. ``.gz`` files are unpacked.
+
+    Payloads stay text, so that a broken one can be quarantined as it came. No file goes unnoticed: one
+    without documents gives an empty payload, and one that cannot be unpacked or is not UTF-8 throughout
+    gives only the malformed payload U+FFFD.
+
+    Ids rise from ``after_doc_id``, with gaps, in the order of the files' times and names and of the
+    documents within a file. Only the blocks that the files were read in are sorted for this.
     """
-    texts = spark.read.text(folder, recursiveFileLookup=True, **FILE_FORMATS[file_format])
-    documents = materialize(
-        texts.where(F.col("value") != "").selectExpr(
-            "_metadata.file_modification_time as loaded_at",
-            "_metadata.file_path as source_file",
-            "_metadata.file_block_start as block_start",
-            "monotonically_increasing_id() as place",
-            "value as payload",
-        )
+    by_name = F.when(F.col("relative_path").rlike(_LINES_FILE), F.lit(SEPARATORS["lines"]))
+    separator = F.lit(SEPARATORS[file_format]).cast("binary") if file_format else by_name
+    files = list_folder(spark, folder)
+    records = materialize(read_records(files, folder, separator, None if file_format else _elements_or_whole))
+
+    is_document = F.col("text").rlike(f"[^{BLANKS}]")
+    whole_file = Window.partitionBy("relative_path")
+    blocks = records.groupBy(*_BLOCK).agg(
+        F.count("*").alias("records"),
+        F.max(F.bool_or(F.isnull("text"))).over(whole_file).alias("undecodable"),
+        F.max(F.bool_or(is_document)).over(whole_file).alias("has_documents"),
     )
-    blocks = documents.groupBy(*_BLOCK).agg(F.min("place").alias("first_place"), F.count("*").alias("documents"))
     blocks = with_position(blocks.orderBy(*_BLOCK), "block_no")
-    ids_before = after_doc_id + (F.col("block_no") - 1) * blocks.agg(F.max("documents")).scalar()
-    doc_id = ids_before + F.col("place") - F.col("first_place") + 1
-    return lookup(documents, blocks, _BLOCK).select(doc_id.alias("doc_id"), "source_file", "loaded_at", "payload")
+    ids_before = after_doc_id + (F.col("block_no") - 1) * blocks.agg(F.max("records")).scalar()
+    stand_in = F.when(F.col("undecodable"), "�").when(~F.col("has_documents"), "")
+    is_first = (F.col("range_start") == 0) & (F.col("record_no") == 0)
+    return (
+        lookup(records, blocks, _BLOCK)
+        .where(F.when(stand_in.isNull(), is_document).otherwise(is_first))
+        .select(
+            (ids_before + F.col("record_no") + 1).alias("doc_id"),
+            F.col("relative_path").alias("source_file"),
+            F.col("last_modified").alias("loaded_at"),
+            F.coalesce(stand_in, "text").alias("payload"),
+        )
+    )
+
+
+def _elements_or_whole(text: str) -> list[str]:
+    """The elements, as written, of a text that is one strict JSON array; any other text as it is."""
+    try:
+        count = len(read_strict(text)) if text.lstrip(BLANKS).startswith("[") else None
+    except ValueError:
+        count = None
+    if count is None:
+        return [text]
+    elements, end = [], text.index("[") + 1
+    for _ in range(count):
+        start = _BETWEEN_ELEMENTS.match(text, end).end()
+        _, end = read_value(text, start)
+        elements.append(text[start:end])
+    return elements or [""]
+
+
+ship_with_tasks(__name__)
