@@ -5,38 +5,55 @@ import importlib
 import inspect
 import pkgutil
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hangarlake import plans
+from hangarlake.operators.scoped_urls import SECRET_SETTING
 from hangarlake.operators.views import Period
 from hangarlake.plans.intake import document_intake
 from hangarlake.session import build_session
 from hangarlake.sources.pdf import read_with_pypdf
-from hangarlake.streaming.stage import FolderStage
+from hangarlake.streaming.stage import FolderStage, ScopedFolderStage
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
+    parser = argparse.ArgumentParser(prog="hangarlake")
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    _add_intake(commands)
+    add_jobs(commands, jobs())
+    run_command(parser, argv, spark)
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None, spark: SparkSession | None) -> None:
+    options = vars(parser.parse_args(argv))
     options.pop("run")(spark or build_session(), **options)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The queries of :mod:`hangarlake.plans` that need nothing but a session and a lake folder."""
+    """The jobs of all modules of :mod:`hangarlake.plans`."""
     found = {}
     for listed in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            required = [key for key, parameter in signature.parameters.items() if parameter.default is parameter.empty]
-            is_query = required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
-            if is_query and not name.startswith(("_", "read_")):
-                found[name] = function
+        found |= jobs_of(importlib.import_module(listed.name))
     return dict(sorted(found.items()))
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The queries of a module that need nothing but a session and a lake folder."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        required = [key for key, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+        is_query = required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+        if is_query and not name.startswith(("_", "read_")):
+            found[name] = function
+    return found
+
+
 def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
@@ -59,26 +76,10 @@ _OPTION_TYPES = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hangarlake")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-
-    def add_command(name: str, described: Callable, run: Callable) -> argparse.ArgumentParser:
-        summary = inspect.getdoc(described).splitlines()[0].replace("``", "")
-        command = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
-        command.add_argument("--data-dir", required=True, help="the folder that holds the input tables")
-        command.set_defaults(run=run)
-        return command
-
-    intake = add_command("intake", _run_intake, _run_intake)
-    intake.add_argument("--out-dir", required=True, help="where the catalogs, positions and run log are kept")
-    intake.add_argument("--folder", help="watch this folder of PDF files instead of the lake's change table")
-    intake.add_argument("--pypdf", action="store_true", help="read the folder's files with the pypdf package")
-    intake.add_argument("--set-up", action="store_true", help="first empty the catalogs and skip all earlier changes")
-    intake.add_argument("--every", type=seconds, metavar="SECONDS", help="keep running at this interval")
-
-    for name, job in jobs().items():
-        command = add_command(name, job, partial(_run_job, job))
+def add_jobs(commands: argparse._SubParsersAction, offered: Mapping[str, Callable[..., DataFrame]]) -> None:
+    """Add one command per job, with an option for each parameter that can be written on a command line."""
+    for name, job in offered.items():
+        command = _add_command(commands, name, job, partial(_run_job, job))
         command.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
         for key, parameter in list(inspect.signature(job).parameters.items())[2:]:
             if key == "out_dir":
@@ -87,7 +88,31 @@ def _parser() -> argparse.ArgumentParser:
                 read, shape = _OPTION_TYPES[parameter.annotation]
                 default = f"default: {parameter.default}".replace("%", "%%")
                 command.add_argument(f"--{key.replace('_', '-')}", type=read, metavar=shape, help=default)
-    return parser
+
+
+def _add_intake(commands: argparse._SubParsersAction) -> None:
+    intake = _add_command(commands, "intake", _run_intake, _run_intake)
+    intake.add_argument("--out-dir", required=True, help="where the catalogs, positions and run log are kept")
+    intake.add_argument("--folder", help="watch this folder of PDF files instead of the lake's change table")
+    intake.add_argument("--pypdf", action="store_true", help="read the folder's files with the pypdf package")
+    intake.add_argument(
+        "--url-lifetime",
+        type=seconds,
+        metavar="SECONDS",
+        help=f"reach the folder's files through URLs that are signed with {SECRET_SETTING} and last this long",
+    )
+    intake.add_argument("--set-up", action="store_true", help="first empty the catalogs and skip all earlier changes")
+    intake.add_argument("--every", type=seconds, metavar="SECONDS", help="keep running at this interval")
+
+
+def _add_command(
+    commands: argparse._SubParsersAction, name: str, described: Callable, run: Callable
+) -> argparse.ArgumentParser:
+    summary = inspect.getdoc(described).splitlines()[0].replace("``", "")
+    command = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
+    command.add_argument("--data-dir", required=True, help="the folder that holds the input tables")
+    command.set_defaults(run=run)
+    return command
 
 
 def _run_job(job: Callable[..., DataFrame], spark: SparkSession, result: str | None = None, **parameters) -> None:
@@ -104,12 +129,16 @@ def _run_intake(
     out_dir: str,
     folder: str | None = None,
     pypdf: bool = False,
+    url_lifetime: timedelta | None = None,
     set_up: bool = False,
     every: timedelta | None = None,
 ) -> None:
     """Take in new PDFs, once or at an interval, and show the latest entries of the run log."""
-    reader = read_with_pypdf if pypdf else None
-    stage = FolderStage(spark, folder, f"{out_dir}/stage_changes", reader) if folder else None
+    reader, changes_path, stage = read_with_pypdf if pypdf else None, f"{out_dir}/stage_changes", None
+    if folder and url_lifetime:
+        stage = ScopedFolderStage(spark, folder, changes_path, spark.conf.get(SECRET_SETTING), url_lifetime, reader)
+    elif folder:
+        stage = FolderStage(spark, folder, changes_path, reader)
     intake = document_intake(spark, data_dir, out_dir, stage)
     if set_up:
         intake.set_up()

@@ -5,16 +5,18 @@ parsed from the file. Both keep the ``change_id`` they came from, which identifi
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from hangarlake.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY
 from hangarlake.functions.paths import file_url, path_report_id
-from hangarlake.functions.text import trim
 from hangarlake.operators import documents
 from hangarlake.operators.documents import PARSED_COLUMNS, VERSION
 from hangarlake.operators.joins import lookup
 from hangarlake.operators.ranking import with_position
+from hangarlake.operators.scoped_urls import expiry, renew_urls, resolve_urls
 from hangarlake.operators.stages import INSERT
 from hangarlake.sources.folder import with_content
 from hangarlake.sources.pdf import PageReader, decode_files
@@ -28,6 +30,9 @@ FileParser = Callable[[DataFrame], DataFrame]
 # Up to this many files, one 8-byte hash of each is broadcast to pick out their pages.
 _MOST_BROADCAST_FILES = 1_000_000
 _MOST_COPIES_PER_TASK = 10_000
+# A batch's days are covered by at most so many spans of time, which keeps the pushed-down filter short.
+_MOST_SPANS = 16
+_MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 
 def raw_rows(changes: DataFrame, stage: str = PDF_STAGE) -> DataFrame:
@@ -56,19 +61,19 @@ def with_pdf_metadata(processed: DataFrame) -> DataFrame:
 def page_table_parser(pages: DataFrame) -> FileParser:
     """Parse files from a table of their page texts. A file without pages is unreadable and empty.
 
-    The files are profiled first, so that a small batch reads only the row groups of its time span
-    and shuffles only its own pages.
+    The files are profiled first, so that a small batch reads only the row groups of its own days,
+    and only its own pages are shuffled or decide whether long documents need merging in stretches.
     """
 
     def parse(files: DataFrame) -> DataFrame:
-        batch = _profile(files, pages)
-        wanted = pages.where(f"last_modified between timestamp_micros({batch.start}) and timestamp_micros({batch.end})")
+        batch = _profile(files)
+        wanted = pages.where(_modified_on(batch.days))
         if batch.files <= _MOST_BROADCAST_FILES:
             version_hash = F.xxhash64(*VERSION)
             hashes = F.broadcast(files.select(version_hash.alias("version_hash")))
             wanted = wanted.join(hashes, version_hash == hashes.version_hash, "left_semi")
         # Text can be far larger than its compressed size suggests, so it must never be broadcast.
-        parsed = documents.parse_documents(wanted, all_short=batch.late_pages == 0).hint("merge")
+        parsed = documents.parse_documents(wanted).hint("merge")
         # A plain join leaves the parsed text in its partitions; only a much-repeated version needs spreading.
         join = lookup if batch.most_copies > _MOST_COPIES_PER_TASK else DataFrame.join
         return join(files, parsed, list(VERSION), "left").selectExpr(
@@ -95,6 +100,25 @@ def folder_parser(root: str, reader: PageReader | None = None) -> FileParser:
     return parse
 
 
+def scoped_url_parser(
+    root: str, secret: str, now: Column, lifetime: timedelta, reader: PageReader | None = None
+) -> FileParser:
+    """Parse files through their signed ``file_url`` alone: its path is used only if it is authentic and in time.
+
+    An expired URL is replaced by one issued ``now``, and the row is marked ``renewed``. A row with
+    any other address counts as unreadable, and no file is opened for it.
+    """
+
+    def parse(files: DataFrame) -> DataFrame:
+        requests = files.withColumnsRenamed({"relative_path": "listed_path", "file_url": "scoped_url"})
+        resolved = resolve_urls(renew_urls(requests, secret, now, expiry(now, lifetime)), secret, now)
+        granted = resolved.withColumn("relative_path", F.when(F.col("stage_name") == PDF_STAGE, F.col("relative_path")))
+        parsed = folder_parser(root, reader)(granted).drop("relative_path")
+        return parsed.withColumnsRenamed({"listed_path": "relative_path", "scoped_url": "file_url"})
+
+    return parse
+
+
 def newest_first(catalog: DataFrame) -> DataFrame:
     """A whole catalog, numbered and ordered from the last row loaded to the first."""
     in_order = catalog.orderBy(F.desc("insert_ts"), F.desc("change_id"))
@@ -156,26 +180,29 @@ def sample_pdf(stored: DataFrame, pages: DataFrame) -> DataFrame:
     return page_table_parser(pages)(pick).select(*VERSION, "page_count", "candidate_count")
 
 
-def unparsed_rows(raw: DataFrame, pages: DataFrame) -> DataFrame:
-    """The raw rows that yield no text: ``unreadable`` files have no pages, ``no_text`` ones only blank pages."""
-    has_text = F.coalesce(trim(F.col("page_text")) != "", F.lit(False))
-    versions = pages.groupBy(*VERSION).agg(F.count("*").alias("page_count"), F.bool_or(has_text).alias("has_text"))
-    judged = lookup(raw, versions.withColumnRenamed("relative_path", "file_name"), ["file_name", "last_modified"])
-    return judged.where("has_text is not true").selectExpr(
-        "change_id",
-        "file_name",
-        "last_modified",
-        "coalesce(page_count, 0) as page_count",
-        "if(page_count is null, 'unreadable', 'no_text') as reason",
+def unparsed_rows(processed: DataFrame) -> DataFrame:
+    """The rows of a processed catalog without text: ``unreadable`` files had no pages, ``no_text`` ones blank pages."""
+    return processed.where("char_count = 0").selectExpr(
+        "change_id", "file_name", "last_modified", "page_count", "if(readable, 'no_text', 'unreadable') as reason"
     )
 
 
-def _profile(files: DataFrame, pages: DataFrame) -> Row:
-    """A batch's size and time span, the copies of its commonest version, and whether any document is long."""
+def _profile(files: DataFrame) -> Row:
+    """A batch's size, the copies of its commonest version, and its days, of which the calendar has only so many."""
+    micros = "unix_micros(last_modified)"
     totals = files.groupBy(*VERSION).count().selectExpr(
         "coalesce(sum(count), 0) as files",
         "coalesce(max(count), 0) as most_copies",
-        "coalesce(unix_micros(min(last_modified)), 0) as start",
-        "coalesce(unix_micros(max(last_modified)), 0) as end",
+        f"sort_array(collect_set({micros} - pmod({micros}, {_MICROS_PER_DAY}))) as days",
     )
-    return totals.withColumn("late_pages", documents.late_pages(pages).selectExpr("count(*)").scalar()).first()
+    return totals.first()
+
+
+def _modified_on(days: list[int]) -> Column:
+    """Holds at least on the days that begin at the given microseconds; the widest gaps between them are left out."""
+    gaps = sorted((days[after] - days[after - 1], after) for after in range(1, len(days)))
+    cuts = sorted(after for width, after in gaps[1 - _MOST_SPANS :] if width > _MICROS_PER_DAY)
+    spans = zip([0, *cuts], [*cuts, len(days)]) if days else ()
+    bounds = ((days[first], days[stop - 1] + _MICROS_PER_DAY - 1) for first, stop in spans)
+    within = (f"last_modified between timestamp_micros({start}) and timestamp_micros({end})" for start, end in bounds)
+    return F.expr(" or ".join(within) or "false")

@@ -24,15 +24,13 @@ _PAGE_NUMBER_BITS = 32
 _BITS_PER_MERGE = 8
 
 
-def parse_documents(pages: DataFrame, body_chars: int = BODY_CHARS, all_short: bool | None = None) -> DataFrame:
+def parse_documents(pages: DataFrame, body_chars: int = BODY_CHARS) -> DataFrame:
     """One row per document: ``page_count``, ``char_count``, ``metadata_lines`` and ``pdf_body``.
 
     If every document is short, its pages are simply gathered; otherwise documents are merged in
-    stretches, so that no task holds a very long one. Pass ``all_short`` if that is already known.
+    stretches, so that no task holds a very long one.
     """
-    if all_short is None:
-        all_short = late_pages(pages).count() == 0
-    if not all_short:
+    if late_pages(pages).count():
         return _parse_in_stretches(pages, body_chars)
     return parse_page_lists(gather_pages(pages), body_chars).select(*VERSION, *PARSED_COLUMNS)
 

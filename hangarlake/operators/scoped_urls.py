@@ -1,9 +1,9 @@
 """Signed, time-limited URLs that give access to one staged file and nothing else."""
 
 import secrets
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarlake.functions.paths import url_path
@@ -22,28 +22,60 @@ def session_secret(spark: SparkSession) -> str:
     return spark.conf.get(SECRET_SETTING)
 
 
-def issue_urls(files: DataFrame, secret: str, expires_at: datetime) -> DataFrame:
-    """Add ``scoped_url`` and ``expires_at`` to rows that have a stage and a path."""
-    expiry = int(expires_at.timestamp())
-    grant = F.concat(F.lit("scoped://"), url_path(*FILE), F.lit(f"?expires={expiry}"))
-    granted = files.withColumns({"_grant": grant, "_key": signing_key(files.sparkSession, secret)})
-    url = F.concat("_grant", F.lit("&signature="), hmac_sha256(F.col("_key"), F.col("_grant")))
-    issued = granted.select(*files.columns, url.alias("scoped_url"))
-    return issued.withColumn("expires_at", F.timestamp_seconds(F.lit(expiry)))
+def expiry(issued_at: Column, lifetime: timedelta) -> Column:
+    """Counted in seconds, so that a change of the session's clocks does not alter the lifetime."""
+    return F.timestamp_seconds(F.unix_seconds(issued_at) + int(lifetime.total_seconds()))
 
 
-def resolve_urls(requests: DataFrame, secret: str, now: datetime) -> DataFrame:
+def issue_urls(files: DataFrame, secret: str, expires_at: datetime | Column) -> DataFrame:
+    """Add ``scoped_url`` and ``expires_at`` to rows that have a stage and a path. Works on streams too."""
+    seconds = F.unix_seconds(F.lit(expires_at))
+    return files.withColumn("_key", signing_key(files.sparkSession, secret)).select(
+        *files.columns,
+        _signed(url_path(*FILE), seconds).alias("scoped_url"),
+        F.timestamp_seconds(seconds).alias("expires_at"),
+    )
+
+
+def resolve_urls(requests: DataFrame, secret: str, now: datetime | Column) -> DataFrame:
     """Judge each ``scoped_url`` as ``granted``, ``expired`` or ``forged``; only the first yields its file."""
-    grant, stage, path, expiry, signature = (F.regexp_extract("scoped_url", _URL, group) for group in range(1, 6))
-    # Comparing digests of the two signatures keeps the comparison's duration from leaking the right one.
-    is_authentic = F.sha2(hmac_sha256(F.col("_key"), grant), 256) == F.sha2(signature, 256)
-    is_in_time = expiry.try_cast("long") > now.timestamp()
-    access = F.when(is_authentic, F.when(is_in_time, "granted").otherwise("expired")).otherwise("forged")
+    _, stage, path, _, _ = _url_parts()
     is_granted = F.col("access") == "granted"
     return (
         requests.withColumn("_key", signing_key(requests.sparkSession, secret))
-        .withColumn("access", access)
+        .withColumn("access", _access(now))
         .withColumn("stage_name", F.when(is_granted, F.try_url_decode(stage)))
         .withColumn("relative_path", F.when(is_granted, F.try_url_decode(path)))
         .drop("_key")
     )
+
+
+def renew_urls(requests: DataFrame, secret: str, now: datetime | Column, expires_at: datetime | Column) -> DataFrame:
+    """Replace each authentic but expired ``scoped_url`` and its ``expires_at``, and say so in ``renewed``."""
+    _, stage, path, _, _ = _url_parts()
+    seconds, renewed = F.unix_seconds(F.lit(expires_at)), F.col("renewed")
+    fresh = {"scoped_url": _signed(F.concat_ws("/", stage, path), seconds), "expires_at": F.timestamp_seconds(seconds)}
+    return (
+        requests.withColumn("_key", signing_key(requests.sparkSession, secret))
+        .withColumn("renewed", _access(now) == "expired")
+        .withColumns({name: F.when(renewed, value).otherwise(F.col(name)) for name, value in fresh.items()})
+        .drop("_key")
+    )
+
+
+def _signed(encoded_file: Column, expiry_seconds: Column) -> Column:
+    grant = F.concat(F.lit("scoped://"), encoded_file, F.lit("?expires="), expiry_seconds.cast("string"))
+    return F.concat(grant, F.lit("&signature="), hmac_sha256(F.col("_key"), grant))
+
+
+def _url_parts() -> list[Column]:
+    """The signed part of a URL, its stage, path and expiry, and its signature."""
+    return [F.regexp_extract("scoped_url", _URL, group) for group in range(1, 6)]
+
+
+def _access(now: datetime | Column) -> Column:
+    grant, _, _, expiry_seconds, signature = _url_parts()
+    # Comparing digests of the two signatures keeps the comparison's duration from leaking the right one.
+    is_authentic = F.sha2(hmac_sha256(F.col("_key"), grant), 256) == F.sha2(signature, 256)
+    is_in_time = expiry_seconds.try_cast("long") > F.unix_seconds(F.lit(now))
+    return F.when(is_authentic, F.when(is_in_time, "granted").otherwise("expired")).otherwise("forged")

@@ -164,6 +164,15 @@ def predict_fanout(documents: DataFrame, cases: DataFrame, files: DataFrame) ->
     )
 
 
+def rows_per_report(view: DataFrame) -> DataFrame:
+    """What a final view shows for each report and quarter: its rows, those with a case, and the flight summary."""
+    return view.groupBy("report_id", "ontime_year", "ontime_quarter").agg(
+        F.count("*").alias("view_rows"),
+        F.count("case_id").alias("case_rows"),
+        *(F.max(name).alias(name) for name in ("flights_cnt", "avg_arr_delay")),
+    )
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named table with its size, empty tables included."""
     row_count = F.count("*").alias("row_count")

@@ -16,27 +16,26 @@ from hangarlake.sources.flight_feed import bad_lines, good_lines
 from hangarlake.sources.flight_layout import is_laid_out, measure_read, refresh_layout, store_by_labels
 from hangarlake.sources.scratch import output_path
 from hangarlake.sources.stored import store
-from hangarlake.sources.tables import read_table, table_path
+from hangarlake.sources.tables import read_table, stream_table, table_path
+from hangarlake.streaming.deliveries import DeliveredFlights
 from hangarlake.streaming.monthly_summary import MonthlySummary
 
 
-def flights_by_label(spark: SparkSession, data_dir: str, out_dir: str | None, *needed: str) -> DataFrame:
+def flights_by_label(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     """The flights in folders by the labels they were delivered under; read in place if the input is like that.
 
-    A layout in scratch serves only the calling job, so it can be narrowed to the ``needed`` columns.
+    Jobs with the same ``out_dir`` share the layout, and each adds only the input files that are new.
     """
-    delivered = read_table(spark, data_dir, "flights")
-    if is_laid_out(spark, table_path(data_dir, "flights")):
-        return delivered
-    if needed and not out_dir:
-        delivered = delivered.select(*flights.LABELS, "fl_date", *needed)
-    return _laid_out(delivered, data_dir, out_dir, "flights_by_label")
+    source = table_path(data_dir, "flights")
+    if is_laid_out(spark, source):
+        return read_table(spark, data_dir, "flights")
+    return refresh_layout(spark, source, output_path(spark, out_dir, "flights_by_label"))
 
 
 def flights_by_date(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    """The flights in folders by the year, quarter and month they flew in."""
-    relabelled = flights.relabel_by_date(read_table(spark, data_dir, "flights"))
-    return _laid_out(relabelled, data_dir, out_dir, "flights_by_date")
+    """The flights in folders by the year, quarter and month they flew in, kept up to date in the same way."""
+    path = output_path(spark, out_dir, "flights_by_date")
+    return refresh_layout(spark, table_path(data_dir, "flights"), path, flights.relabel_by_date)
 
 
 def flight_partition_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,7 +86,7 @@ def carrier_ontime_monthly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = 2019
 ) -> DataFrame:
     """Each carrier's monthly on-time performance, read from one year's partitions."""
-    stored = flights_by_label(spark, data_dir, out_dir, "carrier", "cancelled", "arr_delay")
+    stored = flights_by_label(spark, data_dir, out_dir)
     return flights.carrier_performance(stored.where(F.col("fl_year") == year))
 
 
@@ -100,7 +99,7 @@ from flights where fl_year = 2019 group by all"""
 
 def flight_external_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the delivered text files into a table partitioned like their folders, and set bad lines aside."""
-    good = _delivered_flights(spark, data_dir)
+    good = good_lines(spread(read_table(spark, data_dir, "flight_feed"), "file_path", "line_no"))
     stored, _ = run_together(
         spark,
         lambda: store_by_labels(good, output_path(spark, out_dir, "delivered_flights")),
@@ -127,12 +126,26 @@ select file_path, line_no, line_text,
 from flight_feed anti join good_lines using (file_path, line_no) where line_no <> 1"""
 
 
+def flights_with_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: DataFrame | None = None
+) -> DataFrame:
+    """Add each newly delivered good line once to the stored, partitioned flight table, and return that table.
+
+    ``feed`` is a stream of delivered lines, by default that of the lake.
+    """
+    feed = stream_table(spark, data_dir, "flight_feed") if feed is None else feed
+    table = DeliveredFlights(feed, output_path(spark, out_dir, "flights_with_deliveries"))
+    table.take_flights(table_path(data_dir, "flights"))
+    return table.refreshed()
+
+
+FLIGHTS_WITH_DELIVERIES_SQL = f"with {sql.GOOD_LINES} from flights union all by name from good_lines"
+
+
 def flight_summary_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a stored monthly summary current, replacing only the months that new deliveries touch."""
-    summary = MonthlySummary(spark, output_path(spark, out_dir, "monthly_flight_summary"))
-    summary.build(read_table(spark, data_dir, "flights"))
-    summary.refresh(_delivered_flights(spark, data_dir))
-    return summary.read()
+    """Keep a stored monthly summary current, replacing only the months that new flights and deliveries touch."""
+    streams = (stream_table(spark, data_dir, name) for name in ("flights", "flight_feed"))
+    return MonthlySummary(*streams, output_path(spark, out_dir, "monthly_flight_summary")).refreshed()
 
 
 FLIGHT_SUMMARY_REFRESH_SQL = f"""with {sql.GOOD_LINES}
@@ -168,13 +181,3 @@ def delay_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_aircraft_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different aircraft that left each airport, per quarter and per year."""
     return flights.distinct_aircraft(read_table(spark, data_dir, "flights"))
-
-
-def _laid_out(rows: DataFrame, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
-    """Jobs with the same ``out_dir`` share a layout, which is written again only when the input changes."""
-    path = output_path(rows.sparkSession, out_dir, name)
-    return refresh_layout(rows, table_path(data_dir, "flights"), path) if out_dir else store_by_labels(rows, path)
-
-
-def _delivered_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return good_lines(spread(read_table(spark, data_dir, "flight_feed"), "file_path", "line_no"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hangarlake.operators import views
-from hangarlake.operators.catalog import newest_first
+from hangarlake.operators.catalog import newest_first, unparsed_rows
 from hangarlake.operators.curation import report_context
 from hangarlake.operators.views import DEFAULT_PERIOD, Period
 from hangarlake.plans import sql_terms as sql
@@ -11,7 +11,7 @@ from hangarlake.plans.curation import curated_damage_build
 from hangarlake.plans.flights import flights_by_label
 from hangarlake.plans.stages import read_stored_pdfs
 from hangarlake.session import run_together
-from hangarlake.sources.scratch import output_path
+from hangarlake.sources.scratch import output_path, scratch_folder
 from hangarlake.sources.tables import read_table
 from hangarlake.streaming.intake import CATALOG_STEPS, Intake, Step
 from hangarlake.streaming.stage import Stage, lake_stage
@@ -30,13 +30,17 @@ def document_intake(
     stage: Stage | None = None,
     period: Period = DEFAULT_PERIOD,
 ) -> Intake:
-    """The intake of the lake's PDF stage, or of another ``stage``, that publishes both final views."""
+    """The intake of the lake's PDF stage, or of another ``stage``, that publishes both final views.
+
+    Publishing first lays out any new flight files, so the partitioned view reads only its quarter.
+    """
+    out_dir = out_dir or scratch_folder(spark)
 
     def final_views(catalog: DataFrame) -> dict[str, DataFrame]:
-        cases, flights = (read_table(spark, data_dir, name) for name in ("damage_cases", "flights"))
-        return views.final_views(views.document_cases(catalog, cases), flights, period)
+        pairs = views.document_cases(catalog, read_table(spark, data_dir, "damage_cases"))
+        return views.final_views(pairs, flights_by_label(spark, data_dir, out_dir), period)
 
-    return Intake(stage or lake_stage(spark, data_dir), output_path(spark, out_dir, "intake"), final_views)
+    return Intake(stage or lake_stage(spark, data_dir), f"{out_dir}/intake", final_views)
 
 
 def intake_counts(intake: Intake, data_dir: str) -> DataFrame:
@@ -90,6 +94,18 @@ select row_number() over (order by change_id desc) as list_position,
 from processed"""
 
 
+def unparsed_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The files that the processed catalog holds without text: scans, broken PDFs, or pages that came too late."""
+    intake = document_intake(spark, data_dir, out_dir)
+    intake.catch_up(CATALOG_STEPS)
+    return unparsed_rows(intake.processed_catalog())
+
+
+UNPARSED_DOCUMENTS_SQL = f"""with {sql.PROCESSED_CATALOG}
+select change_id, file_name, last_modified, page_count, if(page_count = 0, 'unreadable', 'no_text') as reason
+from processed where char_count = 0"""
+
+
 def processed_catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a processed catalog at one row per file by merging each newly registered version into it."""
     return latest_file_catalog(lake_stage(spark, data_dir), output_path(spark, out_dir, "latest_files")).refreshed()

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from hangarlake.operators import catalog
 from hangarlake.operators.stages import current_directory
 from hangarlake.plans import sql_terms as sql
-from hangarlake.session import run_together
 from hangarlake.sources.scratch import output_path
-from hangarlake.sources.stored import store
-from hangarlake.sources.tables import read_table
+from hangarlake.sources.tables import read_table, table_path
 from hangarlake.streaming.stage import register_changes
 
 _DIRECTORY = """directory as (
@@ -41,13 +39,9 @@ STAGE_DIRECTORY_CURRENT_SQL = f"with {_DIRECTORY} from directory"
 
 def stage_directory_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare storage with what is registered, store the refreshed directory, and log and return the changes."""
-    storage, history = (read_table(spark, data_dir, name) for name in ("stage_files", "stage_changes"))
-    changes, _ = run_together(
-        spark,
-        lambda: register_changes(storage, output_path(spark, out_dir, "new_stage_changes"), history),
-        lambda: store(storage, output_path(spark, out_dir, "stage_directory")),
-    )
-    return changes
+    log, directory = (output_path(spark, out_dir, name) for name in ("new_stage_changes", "stage_directory"))
+    storage = read_table(spark, data_dir, "stage_files")
+    return register_changes(storage, log, directory, table_path(data_dir, "stage_changes"))
 
 
 STAGE_DIRECTORY_REFRESH_SQL = f"""with {_DIRECTORY},
@@ -108,16 +102,6 @@ select row_number() over (order by registered_at desc, change_id desc) as list_p
 from raw order by list_position"""
 
 
-def unparsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded files that gave no text, such as scans and broken PDFs, which the intake passes as empty rows."""
-    return catalog.unparsed_rows(read_raw_rows(spark, data_dir), read_table(spark, data_dir, "pdf_pages"))
-
-
-UNPARSED_DOCUMENTS_SQL = f"""with {sql.PROCESSED_CATALOG}
-select change_id, file_name, last_modified, page_count, if(page_count = 0, 'unreadable', 'no_text') as reason
-from processed where char_count = 0"""
-
-
 def pdf_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each loaded PDF's name links to the cases, and why some link to none."""
     return catalog.link_audit(read_raw_rows(spark, data_dir), read_table(spark, data_dir, "damage_cases"))

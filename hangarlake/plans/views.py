@@ -15,7 +15,7 @@ from hangarlake.plans.flights import flights_by_label
 from hangarlake.plans.intake import document_intake
 from hangarlake.plans.stages import read_raw_rows
 from hangarlake.session import run_together
-from hangarlake.sources.scratch import materialize
+from hangarlake.sources.scratch import materialize, scratch_folder
 from hangarlake.sources.tables import read_table
 from hangarlake.streaming.intake import CATALOG_STEPS
 
@@ -27,13 +27,7 @@ def final_view_partitioned(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Publish the parsed documents with their cases and the summary of one quarter's flight partitions."""
-    catalog, flights = run_together(
-        spark,
-        lambda: _stored_catalog(spark, data_dir, out_dir),
-        lambda: flights_by_label(spark, data_dir, out_dir, "arr_delay"),
-    )
-    pairs = views.document_cases(catalog, read_table(spark, data_dir, "damage_cases"))
-    return views.publish(views.partitioned_view(pairs, flights, period), PARTITIONED_VIEW)
+    return _published_view(spark, data_dir, out_dir, period, PARTITIONED_VIEW)
 
 
 FINAL_VIEW_PARTITIONED_SQL = f"""with {sql.PROCESSED_CATALOG}
@@ -44,9 +38,7 @@ def final_view_date_filter(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Publish the same view with the quarter's flights chosen by their date instead of their partition."""
-    cases, flights = (read_table(spark, data_dir, name) for name in ("damage_cases", "flights"))
-    pairs = views.document_cases(_stored_catalog(spark, data_dir, out_dir), cases)
-    return views.publish(views.date_filter_view(pairs, flights, period), DATE_FILTER_VIEW)
+    return _published_view(spark, data_dir, out_dir, period, DATE_FILTER_VIEW)
 
 
 FINAL_VIEW_DATE_FILTER_SQL = f"""with {sql.PROCESSED_CATALOG}
@@ -124,10 +116,10 @@ def _processed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return processed_rows(read_raw_rows(spark, data_dir), page_table_parser(read_table(spark, data_dir, "pdf_pages")))
 
 
-def _stored_catalog(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    """The catalog that the intake keeps in ``out_dir``, brought up to date, or else one stored in a single batch."""
-    if out_dir is None:
-        return with_pdf_metadata(materialize(_processed_rows(spark, data_dir)))
-    intake = document_intake(spark, data_dir, out_dir)
-    intake.catch_up(CATALOG_STEPS)
-    return intake.processed_catalog()
+def _published_view(spark: SparkSession, data_dir: str, out_dir: str | None, period: Period, name: str) -> DataFrame:
+    """Bring the intake's catalogs and the flight layout up to date side by side, and let the intake publish."""
+    out_dir = out_dir or scratch_folder(spark)
+    intake = document_intake(spark, data_dir, out_dir, period=period)
+    run_together(spark, lambda: intake.catch_up(CATALOG_STEPS), lambda: flights_by_label(spark, data_dir, out_dir))
+    intake.publish_views()
+    return spark.table(name)

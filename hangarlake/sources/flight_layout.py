@@ -1,38 +1,53 @@
 """The flight table on storage: folders by year, quarter and month, and what a read of them costs."""
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarlake.operators.flights import LABELS
 from hangarlake.sources import filesystem
+from hangarlake.sources.source_files import follow_files
 from hangarlake.sources.stored import StoredTable, store
+from hangarlake.sources.tables import SCHEMAS
 
 
-def store_by_labels(flights: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``flights`` in folders by their labels, and return it as stored.
+class FlightLayout(StoredTable):
+    """A stored table of flights in folders by their labels."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str = SCHEMAS["flights"]):
+        super().__init__(spark, path, schema, LABELS)
+
+    def read(self) -> DataFrame:
+        """A folder's name cannot tell an empty quarter from null. Labels are null only all together."""
+        quarter = F.expr("if(fl_quarter is null and fl_year is not null, '', fl_quarter)")
+        return super().read().withColumn("fl_quarter", quarter)
+
+
+def in_month_order(flights: DataFrame) -> DataFrame:
+    """``flights``, ready to be written to folders by their labels.
 
     Rebalancing splits a large month over many tasks and packs small months together, so files come
     out evenly sized. Sorting by date lets a date filter skip row groups within them.
     """
-    return store(flights.hint("rebalance", *LABELS).sortWithinPartitions(*LABELS, "fl_date"), path, LABELS)
+    return flights.hint("rebalance", *LABELS).sortWithinPartitions(*LABELS, "fl_date")
+
 
+def store_by_labels(flights: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``flights`` in folders by their labels, and return it as stored."""
+    return store(in_month_order(flights), path, LABELS)
 
-def refresh_layout(flights: DataFrame, source_path: str, path: str) -> DataFrame:
-    """:func:`store_by_labels`, unless the files at ``source_path`` are still those that were last laid out."""
-    spark = flights.sparkSession
-    files = spark.read.format("binaryFile").load(source_path, recursiveFileLookup=True)
-    (fingerprint,) = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
-    table = StoredTable(spark, path, flights.schema)
 
-    def marker() -> str:
-        return f"{path}/_source-{table.last_number()}-{fingerprint}"
+def refresh_layout(
+    spark: SparkSession, source_path: str, path: str, relabel: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The flights at ``source_path``, stored at ``path`` in folders by their labels.
 
-    if not filesystem.exists(spark, marker()):
-        store_by_labels(flights, path)
-        filesystem.touch(spark, marker())
+    Only source files that are not laid out yet are read, and they only add files to their own months.
+    """
+    table = FlightLayout(spark, path)
+    follow_files(table, source_path, SCHEMAS["flights"], lambda flights: in_month_order(relabel(flights)))
     return table.read()
 
 

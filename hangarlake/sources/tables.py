@@ -1,9 +1,14 @@
 """The input tables of a lake folder. Each is ``<name>.parquet``: one file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hangarlake.sources import filesystem
 
+BATCH_BYTES_SETTING = "spark.hangarlake.stream.bytesPerBatch"
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
+_UPLOADS = "relative_path string, last_modified timestamp, content binary"
 _JSON_DOCUMENTS = "doc_id bigint, source_file string, loaded_at timestamp, payload string"
 
 # damage_cases has no declared schema: the views take over whichever columns the assessors keep.
@@ -17,8 +22,9 @@ SCHEMAS = {
         " arr_delay int, cancelled boolean"
     ),
     "geo_zones": "zone_id bigint, zone_name string, zone_kind string, boundary array<struct<lat:double,lon:double>>",
+    "json_uploads": _UPLOADS,
     "pdf_pages": "relative_path string, last_modified timestamp, page_no int, page_text string",
-    "pdf_uploads": "relative_path string, last_modified timestamp, content binary",
+    "pdf_uploads": _UPLOADS,
     "repair_docs": _JSON_DOCUMENTS,
     "report_docs": _JSON_DOCUMENTS,
     "stage_changes": (
@@ -48,10 +54,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet file or folder as a stream."""
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet file or folder as a stream. A backlog comes in batches of bounded size, each committed on its own."""
+    usual_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(usual_bytes))
     # The source would otherwise ignore files stamped over a week earlier than the newest it has seen.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
     if filesystem.is_file(spark, path):
         # The file source takes folders and patterns, so a single file is named by a pattern.
         path = f"{filesystem.escape_glob(path[:-1])}[{path[-1]}]"

@@ -8,16 +8,19 @@ never take rows from each other.
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hangarlake.sources import filesystem
 from hangarlake.sources.scratch import scratch_folder
 from hangarlake.sources.stored import MergedTable, StoredTable
+from hangarlake.sources.tables import stream_parquet
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_PROGRESS_POLL_SECONDS = 1
+
 
 class Consumer(ABC):
     """A stream, its position and the table that it feeds. Subclasses say how a batch is stored."""
@@ -36,6 +39,17 @@ class Consumer(ABC):
         query.awaitTermination()
         return query
 
+    def catch_up_observing(self) -> list[Row]:
+        """Like :meth:`catch_up`, but return what the stream's ``observe`` calls saw in all its batches.
+
+        A query remembers only its last hundred batches, so they are noted while it runs.
+        """
+        query, observed, finished = self._start(availableNow=True), {}, False
+        while not finished:
+            finished = query.awaitTermination(_PROGRESS_POLL_SECONDS)
+            observed |= {batch.batchId: batch.observedMetrics for batch in query.recentProgress}
+        return [seen for metrics in observed.values() for seen in metrics.values()]
+
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep looking for new rows in the background; stopping the returned query suspends the consumer."""
         return self._start(processingTime=every)
@@ -81,7 +95,7 @@ class AppendConsumer(Consumer):
         """The stored rows as a stream. It sees finished batches only."""
         # Readers go by the sink's log of finished batches, provided that it exists when they start.
         filesystem.make_folder(self.spark, f"{self.rows_path}/_spark_metadata")
-        return self.spark.readStream.schema(self.stream.schema).parquet(self.rows_path)
+        return stream_parquet(self.spark, self.rows_path, self.stream.schema)
 
     def _writer(self) -> DataStreamWriter:
         return self.stream.writeStream.format("parquet").option("path", self.rows_path)

@@ -14,9 +14,10 @@ from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hangarlake.operators.catalog import processed_rows, raw_rows, with_pdf_metadata
-from hangarlake.operators.stages import INSERT
+from hangarlake.operators.catalog import processed_rows, with_pdf_metadata
+from hangarlake.operators.stages import INSERT, count_changes
 from hangarlake.operators.task_history import FAILED, SKIPPED, SUCCEEDED
 from hangarlake.operators.views import publish
 from hangarlake.sources import filesystem
@@ -30,10 +31,10 @@ logger = logging.getLogger(__name__)
 # Takes the processed catalog and returns the views to publish, by name.
 ViewBuilder = Callable[[DataFrame], Mapping[str, DataFrame]]
 
-PROCESSED_SCHEMA = (
-    "change_id bigint, file_name string, file_url string, file_size bigint, last_modified timestamp,"
-    " registered_at timestamp, raw_insert_ts timestamp, report_id string, readable boolean, page_count bigint,"
-    " char_count bigint, metadata_lines array<string>, pdf_body string, insert_ts timestamp"
+# What the processed catalog has besides the columns of the raw one.
+_PARSED_SCHEMA = (
+    "report_id string, readable boolean, page_count bigint, char_count bigint, metadata_lines array<string>,"
+    " pdf_body string, insert_ts timestamp"
 )
 
 _SET_UP_MARKER = "_SET_UP"
@@ -81,11 +82,15 @@ class Intake:
         self._setup = setup
 
     def run_once(self, steps: Iterable[Step] = Step) -> None:
-        """Run one cycle. A step starts only if the one before succeeded; a failure is logged and raised."""
+        """Run one cycle. A step starts only if the one before succeeded; a failure is logged and raised.
+
+        Cases and flights arrive without any new file, so a cycle with nothing to parse still renews
+        the views. That is no step, and is not logged.
+        """
+        steps = list(steps)
         self.log.begin_cycle()
-        for step in steps:
-            if self._run_step(step) != SUCCEEDED:
-                break
+        if any(self._run_step(step) == SKIPPED for step in steps) and Step.PUBLISH in steps:
+            self.publish_views()
 
     def catch_up(self, steps: Iterable[Step] = Step) -> None:
         """Run a cycle that also goes on after a step with nothing to do: the way to resume after a stop."""
@@ -117,8 +122,12 @@ class Intake:
         """The stage's changes that the first step has not taken yet. Looking does not consume them."""
         return self._raw().peek(self.stage.changes())
 
+    def waiting_counts(self) -> DataFrame:
+        """How many changes of each action wait for the first step. Counting does not consume them."""
+        return count_changes(self.waiting_changes()).drop("stage_name")
+
     def publish_views(self) -> None:
-        """Publish the views over the catalog as it is. This only reads, so any session may do it at any time."""
+        """Publish the views over the catalog and their other tables as they are now. No catalog changes."""
         for name, view in self._views(self.processed_catalog()).items():
             publish(view, name)
 
@@ -135,7 +144,7 @@ class Intake:
 
     def _load_raw(self) -> tuple[str, int]:
         self.stage.refresh()
-        batches = [seen for batch in self._raw().catch_up().recentProgress for seen in batch.observedMetrics.values()]
+        batches = self._raw().catch_up_observing()
         return SUCCEEDED if any(seen.changes for seen in batches) else SKIPPED, sum(seen.inserts for seen in batches)
 
     def _parse(self) -> tuple[str, int]:
@@ -152,16 +161,18 @@ class Intake:
         changes = self.stage.changes().observe(
             "arrivals", F.count("*").alias("changes"), F.count_if(F.col("metadata_action") == INSERT).alias("inserts")
         )
-        return _stamped(raw_rows(changes, self.stage.name))
+        return _stamped(self.stage.raw_rows(changes))
 
     def _raw(self) -> AppendConsumer:
         return AppendConsumer(self._raw_stream, f"{self._setups}/{self._setup}/raw")
 
     def _processed(self) -> BatchConsumer:
-        def parse(raw: DataFrame) -> DataFrame:
-            return _stamped(processed_rows(raw.withColumnRenamed("insert_ts", "raw_insert_ts"), self.stage.parser))
+        def parse(batch: DataFrame) -> DataFrame:
+            return _stamped(processed_rows(batch, self.stage.parser))
 
-        return BatchConsumer(self._raw().follow(), f"{self._setups}/{self._setup}/processed", PROCESSED_SCHEMA, parse)
+        raw = self._raw().follow().withColumnRenamed("insert_ts", "raw_insert_ts")
+        schema = StructType([*raw.schema, *StructType.fromDDL(_PARSED_SCHEMA)])
+        return BatchConsumer(raw, f"{self._setups}/{self._setup}/processed", schema, parse)
 
 
 def folder_intake(spark: SparkSession, folder: str, home: str, reader: PageReader | None = None) -> Intake:

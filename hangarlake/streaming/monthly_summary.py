@@ -1,65 +1,57 @@
-"""A stored monthly flight summary that takes in deliveries without reading the flight table again."""
+"""A stored monthly flight summary that equals a rebuild while it reads only what is new."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from hangarlake.operators.flights import LABELS
-from hangarlake.operators.ranking import latest_per_key
+from hangarlake.sources.flight_feed import good_lines
+from hangarlake.sources.scratch import materialize, scratch_scope
 from hangarlake.sources.stored import MergedTable, StoredTable
+from hangarlake.streaming.consumers import Consumer
+from hangarlake.streaming.deliveries import LINE, unseen_lines
 
 _MONTH = "fl_year int, fl_quarter string, fl_month int"
-_LEDGER = f"{_MONTH}, file_path string, flights_cnt bigint, delay_sum bigint, entry_no bigint"
-_SUMMARY = f"{_MONTH}, flights_cnt bigint, avg_arr_delay double, added_cnt bigint, entry_no bigint"
+_LEDGER = f"{_MONTH}, file_path string, line_no int, flights_cnt bigint, delay_sum bigint, batch_id bigint"
+_TOTALS = ("flights_cnt", "delay_sum", "added_cnt")
+_SUMMARY = f"{_MONTH}, flights_cnt bigint, delay_sum bigint, added_cnt bigint"
 
 
-class MonthlySummary:
-    """Count and mean arrival delay per labelled month.
+class MonthlySummary(Consumer):
+    """Count and mean arrival delay per labelled month, over a stream of flights and one of feed lines.
 
-    A ledger holds the subtotals of the flight table and of every delivered file. A file enters the
-    ledger once, and the summary's months are worked out from the ledger, so repeating a refresh or
-    interrupting it at any point counts nothing twice.
+    Each batch goes into a ledger: flights as one subtotal per month, and delivered lines one by one,
+    unless they are there already. Only the months of those entries are then merged into the summary.
+    So a file may be split over drops or sent again, and a refresh may be interrupted at any point.
     """
 
-    def __init__(self, spark: SparkSession, home: str):
-        self._ledger = StoredTable(spark, f"{home}/ledger", _LEDGER)
-        self._months = MergedTable(
-            spark, f"{home}/months", _SUMMARY, combine=lambda rows: latest_per_key(rows, LABELS, ["entry_no"])
-        )
-
-    def build(self, flights: DataFrame) -> None:
-        """Summarise the flight table, unless that has been done."""
-        self._ledger.append(_subtotals(flights.withColumn("file_path", F.lit(None).cast("string")), 0), 0)
-        self._update_months()
-
-    def refresh(self, delivered: DataFrame) -> None:
-        """Add the flights of each ``file_path`` not counted yet, replacing only the months they fall in."""
-        entry_no = self._ledger.last_number() + 1
-        if entry_no == 0:
-            raise RuntimeError("build the summary before refreshing it")
-        counted = self._ledger.read().select("file_path")
-        self._ledger.append(_subtotals(delivered, entry_no).join(counted, "file_path", "left_anti"), entry_no)
-        self._update_months()
+    def __init__(self, flights: DataFrame, feed: DataFrame, home: str):
+        arrivals = flights.unionByName(good_lines(feed), allowMissingColumns=True)
+        super().__init__(arrivals.where(F.isnotnull("arr_delay")).select(*LABELS, *LINE, "arr_delay"), home)
+        self._ledger = StoredTable(self.spark, f"{home}/counted", _LEDGER)
+        self._months = MergedTable(self.spark, self.rows_path, _SUMMARY, _add_up)
 
     def read(self) -> DataFrame:
-        return self._months.read().drop("entry_no")
+        mean = (F.col("delay_sum") / F.col("flights_cnt")).alias("avg_arr_delay")
+        return self._months.read().select(*LABELS, "flights_cnt", mean, "added_cnt")
+
+    def _writer(self) -> DataStreamWriter:
+        return self.stream.writeStream.foreachBatch(self._count)
 
-    def _update_months(self) -> None:
-        applied, last_entry = self._months.last_number(), self._ledger.last_number()
-        if applied == last_entry:
-            return
-        months = self._ledger.read().groupBy(*LABELS).agg(
-            F.sum("flights_cnt").alias("flights_cnt"),
-            (F.sum("delay_sum") / F.sum("flights_cnt")).alias("avg_arr_delay"),
-            F.sum(F.when(F.isnotnull("file_path"), F.col("flights_cnt")).otherwise(0)).alias("added_cnt"),
-            F.max("entry_no").alias("entry_no"),
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
+        entries = batch.groupBy(*LABELS, *LINE).agg(
+            F.expr("if(file_path is null, count(*), 1) as flights_cnt"),
+            F.expr("if(file_path is null, sum(arr_delay), min(arr_delay)) as delay_sum"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        self._months.merge(months.where(F.col("entry_no") > applied), last_entry)
+        with scratch_scope():
+            new = self._ledger.append(unseen_lines(materialize(entries), self._ledger.read()), batch_id)
+        new = new.where(F.col("batch_id") == batch_id).withColumn("added_cnt", F.isnotnull("file_path").cast("bigint"))
+        for is_added in (0, 1):
+            if not (part := new.where(F.col("added_cnt") == is_added)).isEmpty():
+                self._months.merge(_add_up(part), 2 * batch_id + is_added)
+        self._compact_when_due(batch_id, self._ledger)
 
 
-def _subtotals(flights: DataFrame, entry_no: int) -> DataFrame:
-    return (
-        flights.where(F.isnotnull("arr_delay"))
-        .groupBy(*LABELS, "file_path")
-        .agg(F.count("*").alias("flights_cnt"), F.sum("arr_delay").alias("delay_sum"))
-        .withColumn("entry_no", F.lit(entry_no).cast("long"))
-    )
+def _add_up(subtotals: DataFrame) -> DataFrame:
+    return subtotals.groupBy(*LABELS).agg(*(F.sum(name).alias(name) for name in _TOTALS))

@@ -1,15 +1,29 @@
 """Stages as the intake sees them: an append-only log of file changes, and a way to parse the files."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from hangarlake.operators.catalog import PDF_STAGE, FileParser, folder_parser, page_table_parser
+from pyspark.sql.types import StructType
+
+from hangarlake.operators.catalog import (
+    PDF_STAGE,
+    FileParser,
+    folder_parser,
+    page_table_parser,
+    raw_rows,
+    scoped_url_parser,
+)
+from hangarlake.operators.joins import union_all
 from hangarlake.operators.ranking import with_position
-from hangarlake.operators.stages import current_directory, directory_changes
+from hangarlake.operators.scoped_urls import expiry, issue_urls
+from hangarlake.operators.stages import INSERT, current_directory, directory_changes
 from hangarlake.sources import filesystem
 from hangarlake.sources.folder import list_folder
 from hangarlake.sources.pdf import PageReader
 from hangarlake.sources.scratch import scratch_scope
+from hangarlake.sources.source_files import SourceFiles
+from hangarlake.sources.stored import StoredTable
 from hangarlake.sources.tables import SCHEMAS, read_table, stream_parquet, table_path
 
 _CHANGE = SCHEMAS["stage_changes"]
@@ -35,6 +49,10 @@ class Stage:
         """This stage's changes as a stream."""
         return stream_parquet(self.spark, self.changes_path, _CHANGE).where(F.col("stage_name") == self.name)
 
+    def raw_rows(self, changes: DataFrame) -> DataFrame:
+        """The raw catalog's rows for ``changes``. The processed catalog takes over all their columns."""
+        return raw_rows(changes, self.name)
+
 
 class FolderStage(Stage):
     """A folder of real files. Each refresh lists it and logs the files added, overwritten and removed."""
@@ -50,7 +68,35 @@ class FolderStage(Stage):
     def refresh(self) -> None:
         with scratch_scope():
             storage = list_folder(self.spark, self.folder).withColumn("stage_name", F.lit(self.name))
-            register_changes(storage, self.changes_path)
+            register_changes(storage, self.changes_path, f"{self.changes_path}_directory")
+
+
+class ScopedFolderStage(FolderStage):
+    """A folder whose files are cataloged under signed, time-limited URLs, and opened only through those.
+
+    Both catalogs also get ``expires_at`` and ``renewed``. ``now`` fixes the clock, for a replay.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        changes_path: str,
+        secret: str,
+        lifetime: timedelta = timedelta(hours=24),
+        reader: PageReader | None = None,
+        now: datetime | None = None,
+    ):
+        super().__init__(spark, folder, changes_path, reader)
+        clock = F.lit(now) if now else F.current_timestamp()
+        self.parser = scoped_url_parser(folder, secret, clock, lifetime, reader)
+        self._secret, self._expires_at = secret, expiry(clock, lifetime)
+
+    def raw_rows(self, changes: DataFrame) -> DataFrame:
+        plain = super().raw_rows(changes)
+        files = plain.withColumns({"stage_name": F.lit(self.name), "relative_path": F.col("file_name")})
+        signed = issue_urls(files, self._secret, self._expires_at).withColumn("file_url", F.col("scoped_url"))
+        return signed.select(*plain.columns, "expires_at", F.lit(False).alias("renewed"))
 
 
 def lake_stage(spark: SparkSession, data_dir: str, changes_path: str | None = None) -> Stage:
@@ -62,22 +108,40 @@ def lake_stage(spark: SparkSession, data_dir: str, changes_path: str | None = No
     return Stage(spark, changes_path or table_path(data_dir, "stage_changes"), parse)
 
 
-def register_changes(storage: DataFrame, changes_path: str, history: DataFrame | None = None) -> DataFrame:
+def register_changes(
+    storage: DataFrame, changes_path: str, directory_path: str, history_path: str | None = None
+) -> DataFrame:
     """Append to a change log whatever makes it agree with ``storage``, and return those changes.
 
-    ``history`` holds earlier changes that are kept elsewhere. The log is the only record of what is
-    registered, so after an interrupted refresh the next one emits what is still missing.
+    ``history_path`` holds changes that someone else logs. The refreshed directory is stored together
+    with a note of the log files that it covers. The next refresh starts from it and reads only later
+    log files, so after an interruption it emits what is still missing. An idle refresh writes nothing.
     """
     spark = storage.sparkSession
     filesystem.make_folder(spark, changes_path)
-    log = spark.read.schema(_CHANGE).parquet(changes_path)
-    if history is not None:
-        log = log.unionByName(history)
-    changes = with_position(directory_changes(current_directory(log), storage), "position")
-    if not changes.isEmpty():
-        last_id = log.agg(F.zeroifnull(F.max("change_id"))).scalar()
-        stamps = {"change_id": last_id + F.col("position"), "registered_at": F.current_timestamp()}
-        writer = changes.withColumns(stamps).select(*log.columns).write.mode("append")
-        # Each task's file joins the log at once. By default it would wait unseen, to be adopted by the next append.
-        writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(changes_path)
+    directory = StoredTable(spark, directory_path, SCHEMAS["stage_files"])
+    paths = {"log": changes_path} | ({"history": history_path} if history_path else {})
+    logs = {name: SourceFiles(spark, path, _CHANGE, directory_path) for name, path in paths.items()}
+    notes, known = directory.notes(), directory.read().withColumn("metadata_action", F.lit(INSERT))
+    added = {name: log.added_since(notes.get(name)) for name, log in logs.items()}
+    if None in added.values():
+        added, notes, known = dict.fromkeys(logs), {}, known.limit(0)
+    since = union_all([log.read(added[name]) for name, log in logs.items()])
+
+    # The stored files have no change id, so any later change to one of them wins.
+    registered = current_directory(since.unionByName(known, allowMissingColumns=True))
+    changes = with_position(directory_changes(registered, storage), "position")
+    count = changes.count()
+    if count or any(files != [] for files in added.values()):
+        last_id = max(notes.get("last_id", 0), since.agg(F.zeroifnull(F.max("change_id"))).first()[0])
+        if count:
+            _append_to_log(changes.withColumn("change_id", last_id + F.col("position")), changes_path)
+            logs["log"] = SourceFiles(spark, changes_path, _CHANGE, directory_path)
+        directory.replace(storage, {name: log.remember() for name, log in logs.items()} | {"last_id": last_id + count})
     return changes.drop("position")
+
+
+def _append_to_log(changes: DataFrame, changes_path: str) -> None:
+    entries = changes.withColumn("registered_at", F.current_timestamp()).select(StructType.fromDDL(_CHANGE).names)
+    # Each task's file joins the log at once. By default it would wait unseen, to be adopted by the next append.
+    entries.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(changes_path)

@@ -13,7 +13,7 @@ from hangarlake.sources.stored import StoredTable
 from hangarlake.sources.tables import read_table
 from tests import odd_rows
 from tests.comparison import assert_matches_sql, run_sql
-from tests.lakes import add_rows, rows_of
+from tests.lakes import add_rows, rows_of, write_lake
 
 LAKES = ["sample_lake", "odd_lake", "empty_lake"]
 
@@ -59,6 +59,20 @@ def test_layout_is_reused_until_the_input_changes(spark, empty_lake, out_dir):
     assert flights.flights_by_date(spark, empty_lake, out_dir).count() == len(odd_rows.FLIGHTS) + 1
 
 
+def test_new_input_file_adds_to_its_own_month_and_a_removed_one_rebuilds(spark, tmp_path, out_dir):
+    lake = write_lake(tmp_path / "my lake 100%", flights=odd_rows.FLIGHTS)
+    (first_input,) = Path(lake, "flights.parquet").iterdir()
+    before = set(flights.flights_by_label(spark, lake, out_dir).inputFiles())
+    add_rows(lake, "flights", [(date(2019, 2, 1), 2019, "Q1", 2)])
+    stored = flights.flights_by_label(spark, lake, out_dir)
+    (added,) = set(stored.inputFiles()) ^ before
+    assert "/fl_year=2019/fl_quarter=Q1/fl_month=2/" in added
+    assert rows_of(stored) == rows_of(read_table(spark, lake, "flights"))
+
+    first_input.unlink()
+    assert flights.flights_by_label(spark, lake, out_dir).count() == 1
+
+
 def test_input_that_is_already_partitioned_is_read_in_place(spark, sample_lake, tmp_path, out_dir):
     delivered = read_table(spark, sample_lake, "flights")
     delivered.write.partitionBy(*operators.LABELS).parquet(f"{tmp_path}/flights.parquet")

@@ -1,3 +1,4 @@
+import gzip
 import os
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from hangarlake.sources.stored import StoredTable
 from hangarlake.sources.tables import SCHEMAS, read_table
 from hangarlake.streaming.intake import Step, folder_intake
 from tests import odd_rows
-from tests.lakes import at, change, frame, rows_of
+from tests.lakes import add_rows, at, change, frame, rows_of, write_lake
 from tests.pdf_files import build_pdf, show
 from tests.plan_shapes import final_plan
 
@@ -94,6 +95,34 @@ def test_refresh_makes_the_directory_equal_storage_and_then_emits_nothing(spark,
     assert rows_of(StoredTable(spark, f"{out_dir}/stage_directory").read()) == rows_of(storage)
 
 
+def test_refresh_starts_from_the_stored_directory_and_reads_only_later_changes(spark, tmp_path, out_dir):
+    files = [(name, "pdf", 101, at("2019-01-01")) for name in ("a.pdf", "b.pdf")]
+    lake = write_lake(tmp_path / "lake", stage_files=files, stage_changes=[change(1, "a.pdf")])
+    assert rows_of(stage_directory_refresh(spark, lake, out_dir), "relative_path") == [("b.pdf",)]
+    written = set(Path(out_dir).rglob("*"))
+    assert stage_directory_refresh(spark, lake, out_dir).isEmpty() and set(Path(out_dir).rglob("*")) == written
+
+    # The covered log file is made unreadable without changing its size or time.
+    (covered,) = Path(lake, "stage_changes.parquet").iterdir()
+    status = covered.stat()
+    covered.write_bytes(bytes(status.st_size))
+    os.utime(covered, ns=(status.st_atime_ns, status.st_mtime_ns))
+    add_rows(lake, "stage_changes", [change(7, "a.pdf", action="DELETE")])
+    assert rows_of(stage_directory_refresh(spark, lake, out_dir), "relative_path") == [("a.pdf",)]
+    assert rows_of(spark.read.parquet(f"{out_dir}/new_stage_changes"), "change_id") == [(2,), (8,)]
+
+
+def test_refresh_that_dies_before_storing_the_directory_repeats_no_change(spark, odd_lake, out_dir, monkeypatch):
+    def crash(*_):
+        raise OSError("connection lost")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(StoredTable, "replace", crash)
+        stage_directory_refresh(spark, odd_lake, out_dir)
+    assert stage_directory_refresh(spark, odd_lake, out_dir).isEmpty()
+    assert StoredTable(spark, f"{out_dir}/stage_directory").read().count() == len(odd_rows.STAGE_FILES)
+
+
 def test_refresh_does_not_adopt_the_leftovers_of_a_killed_one(spark, odd_lake, out_dir):
     log = f"{out_dir}/new_stage_changes"
     leftover = frame(spark, [change(19, "R7_new.pdf.tmp")], SCHEMAS["stage_changes"])
@@ -115,6 +144,56 @@ def test_external_flights_take_labels_from_folders_and_prune_them(spark, tmp_pat
     assert "= 2019" in final_plan(flights.where("fl_year = 2019")).partition("PartitionFilters: [")[2].partition("]")[0]
 
 
+def test_external_flights_lose_no_line_of_hidden_files_or_behind_a_blank_header(spark, tmp_path, configure):
+    def lines(*numbers: int | None) -> bytes:
+        return b"".join(b"2019-01-01,C,%d,T,A,B,1,1\r\n" % number if number else b" \r\n" for number in numbers)
+
+    files = {
+        "a.csv": lines(-1, 1),
+        "_b.csv": lines(-1, *range(2, 20)),
+        ".c.csv": lines(None, 20),
+        "d.csv": lines(None, 21, 22),
+        "e.csv": lines(None, None, 23),
+        "f.csv.gz": gzip.compress(lines(None, 24, 25)),
+        "_g=1.csv": lines(-1, 26),
+        "empty.csv": b"",
+    }
+    for name, content in files.items():
+        place(tmp_path, f"year=2019/quarter=Q1/month=01/{name}", content)
+    configure({"spark.sql.files.maxPartitionBytes": str(4 * len(lines(10)))})
+    assert rows_of(external_flights(spark, str(tmp_path)), "flight_num") == [(number,) for number in range(1, 27)]
+
+
+def test_external_flights_open_no_file_of_a_pruned_month(spark, tmp_path):
+    for year in (2019, 2020):
+        place(tmp_path, f"year={year}/quarter=Q1/month=01/a.csv", b"\n2019-01-01,C,1,T,A,B,1,1")
+    flights = external_flights(spark, str(tmp_path))
+    (tmp_path / "year=2020/quarter=Q1/month=01/a.csv").unlink()
+    assert flights.where("fl_year = 2019").count() == 1
+
+
+def test_json_stage_accounts_for_every_file_whatever_its_name_and_format(spark, tmp_path):
+    # The damaged files are made up for the test.
+    files = {
+        "_b.json": (b'\xef\xbb\xbf{"report_id": "B"}', ['{"report_id": "B"}']),
+        "array.json": (b' [ {"a": "],"} ,2e1,[] ]\n', ['{"a": "],"}', "2e1", "[]"]),
+        "blank.ndjson": (b"\n \r\n", [""]),
+        "cut.json": (b"[1, 2", ["[1, 2"]),
+        "cut.jsonl.gz": (gzip.compress(b"1\n2")[:-3], ["\ufffd"]),
+        "empty.json": (b"", [""]),
+        "latin.jsonl": (b'1\n"\xe9"', ["\ufffd"]),
+        "none.json": (b"[]", [""]),
+        "sub/lines.JSONL.GZ": (gzip.compress('1\r\n\n"\u2028"'.encode()), ["1\r", '"\u2028"']),
+    }
+    for name, (content, _) in files.items():
+        place(tmp_path, name, content)
+    documents = read_json_stage(spark, str(tmp_path))
+    loaded = [(name, payload) for _, name, _, payload in rows_of(documents)]
+    assert loaded == [(name, payload) for name, (_, payloads) in files.items() for payload in payloads]
+    verdicts = rows_of(REPORTS.verdicts_per_file(documents))
+    assert {("_b.json", "valid", 1), ("empty.json", "empty", 1), ("latin.jsonl", "malformed", 1)} <= set(verdicts)
+
+
 @pytest.mark.parametrize("file_format, separator", [("lines", "\n"), ("sequence", "\n\x1e")])
 def test_json_stage_numbers_documents_in_load_order(spark, tmp_path, configure, file_format, separator):
     configure({"spark.sql.files.maxPartitionBytes": "500"})

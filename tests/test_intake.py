@@ -1,5 +1,6 @@
+import re
 import threading
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -7,16 +8,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hangarlake.operators import task_history
-from hangarlake.operators.catalog import newest_first
+from hangarlake.operators.catalog import newest_first, page_table_parser
 from hangarlake.operators.views import DATE_FILTER_VIEW, PARTITIONED_VIEW
 from hangarlake.plans import intake as jobs
 from hangarlake.plans.views import FINAL_VIEW_DATE_FILTER_SQL, FINAL_VIEW_PARTITIONED_SQL
 from hangarlake.sources.stored import StoredTable
+from hangarlake.sources.tables import BATCH_BYTES_SETTING, read_table
 from hangarlake.streaming.consumers import BatchConsumer
 from hangarlake.streaming.intake import Step
 from tests import odd_rows
 from tests.comparison import assert_matches_sql
-from tests.lakes import add_rows, change, rows_of, write_lake
+from tests.lakes import add_rows, at, change, frame, rows_of, write_lake
+from tests.plan_shapes import final_plan
 
 
 @pytest.fixture
@@ -70,6 +73,55 @@ def test_idle_cycle_writes_nothing_and_deletions_skip_the_parse(lake, out_dir, s
     ]
 
 
+def test_idle_cycle_shows_new_cases_and_flights_in_a_view_that_prunes(spark, lake, start_intake, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    intake = start_intake()
+    add_rows(lake, "stage_changes", [change(1, "R77_a.pdf")])
+    intake.run_once()
+    add_rows(lake, "damage_cases", [(77, "R77")])
+    add_rows(lake, "flights", [dict(fl_date=date(2019, 2, 1), fl_year=2019, fl_quarter="Q1", fl_month=2, arr_delay=9)])
+    intake.run_once()
+
+    assert rows_of(spark.table(PARTITIONED_VIEW), "case_id") == [(77,)]
+    assert_matches_sql(spark.table(PARTITIONED_VIEW), FINAL_VIEW_PARTITIONED_SQL, lake)
+    assert_matches_sql(spark.table(DATE_FILTER_VIEW), FINAL_VIEW_DATE_FILTER_SQL, lake)
+    assert re.search(r"PartitionFilters: \[[^]]*= 2019[^]]*= Q1", final_plan(spark.table(PARTITIONED_VIEW)))
+    assert logged(intake)[3:] == [(2, 1, "SKIPPED", 0)]
+
+
+def test_backlog_of_over_a_hundred_batches_is_loaded_and_counted_in_full(lake, out_dir, start_intake, configure):
+    intake = start_intake()
+    for number in range(105):
+        add_rows(lake, "stage_changes", [change(number, f"R{number}_a.pdf")])
+    configure({BATCH_BYTES_SETTING: "1"})
+    intake.run_once([Step.LOAD_RAW])
+    configure({BATCH_BYTES_SETTING: "100000"})
+    intake.run_once([Step.PARSE])
+
+    raw, parsed = (len([*Path(out_dir).rglob(f"{name}/position/commits/[0-9]*")]) for name in ("raw", "processed"))
+    assert raw >= 100 and parsed > 1
+    assert logged(intake) == [(1, 1, "SUCCEEDED", 105), (2, 2, "SUCCEEDED", 105)]
+    assert rows_of(intake.processed_catalog(), "change_id") == [(number,) for number in range(105)]
+
+
+def test_batch_reads_only_its_own_days_and_ignores_long_documents_of_others(spark, empty_lake):
+    days = [at("1960-01-01T23:59:59"), *(at("2019-01-01") + timedelta(days=3 * n) for n in range(30))]
+    add_rows(empty_lake, "pdf_pages", [("long.pdf", days[1], 9000, "x"), *(("a.pdf", day, 1, "text") for day in days)])
+    files = frame(spark, [("a.pdf", day) for day in days], "relative_path string, last_modified timestamp")
+    parsed = page_table_parser(read_table(spark, empty_lake, "pdf_pages"))(files)
+    assert rows_of(parsed, "char_count") == [(4,)] * len(days)
+    assert "shiftright" not in final_plan(parsed)
+    assert re.search(r"PushedFilters: \[[^]]*Or\(", final_plan(parsed))
+
+
+def test_file_whose_pages_came_after_its_change_is_listed_as_unparsed(spark, lake, out_dir, start_intake):
+    add_rows(lake, "stage_changes", [change(1, "R1_late.pdf")])
+    start_intake().run_once()
+    add_rows(lake, "pdf_pages", [("R1_late.pdf", at("2019-01-01"), 1, "here at last")])
+    unparsed = jobs.unparsed_documents(spark, lake, out_dir)
+    assert rows_of(unparsed, "file_name", "reason") == [("R1_late.pdf", "unreadable")]
+
+
 def test_parse_that_fails_in_one_task_stores_nothing_and_is_picked_up_later(lake, start_intake):
     add_rows(lake, "stage_changes", [change(n, f"R{n}_a.pdf") for n in range(20)])
     broken = start_intake()
@@ -135,6 +187,7 @@ def test_counting_waiting_changes_does_not_consume_them(lake, start_intake):
     intake.run_once()
     add_rows(lake, "stage_changes", [change(3, "R2_a.pdf"), change(4, "R1_a.pdf", action="DELETE")])
 
+    assert rows_of(intake.waiting_counts(), "metadata_action", "file_count") == [("DELETE", 1), ("INSERT", 1)]
     assert dict(rows_of(jobs.intake_counts(intake, lake))) == {
         "stage_files": 5,
         "waiting_changes": 2,

@@ -1,14 +1,19 @@
 import hmac
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from hangarlake.functions.signing import hmac_sha256, signing_key
-from hangarlake.operators.scoped_urls import resolve_urls, session_secret
+from hangarlake.operators.catalog import scoped_url_parser
+from hangarlake.operators.scoped_urls import issue_urls, resolve_urls, session_secret
 from hangarlake.plans.media import scoped_url_issue
+from hangarlake.streaming.intake import Intake, Step
+from hangarlake.streaming.stage import ScopedFolderStage
 from tests import odd_rows
 from tests.lakes import at, frame, rows_of
+from tests.pdf_files import build_pdf, show
 from tests.plan_shapes import final_plan
 
 # This secret is made up for the test.
@@ -50,3 +55,36 @@ def test_session_secret_signs_by_default_and_stays_out_of_the_plan(spark, odd_la
     padded_key = bytes(byte ^ 0x36 for byte in secret.encode()).hex()
     plan = final_plan(issued).lower()
     assert secret not in plan and padded_key[:16] not in plan
+
+
+def test_intake_catalogs_signed_urls_and_renews_those_that_expired(spark, tmp_path, out_dir):
+    def intake_at(time: str) -> Intake:
+        stage = ScopedFolderStage(spark, str(tmp_path / "stage"), f"{out_dir}/changes", SECRET, now=at(time))
+        return Intake(stage, out_dir)
+
+    (tmp_path / "stage").mkdir()
+    for name, day in (("R1_old é.pdf", "2020-01-01"), ("R2_new.pdf", "2020-01-02")):
+        (tmp_path / "stage" / name).write_bytes(build_pdf([show("text")]))
+        intake_at(day).run_once([Step.LOAD_RAW])
+    intake = intake_at("2020-01-02T12:00")
+    intake.run_once([Step.PARSE])
+
+    assert rows_of(intake.processed_catalog(), "report_id", "expires_at", "renewed", "metadata_lines") == [
+        ("R1", at("2020-01-03T12:00"), True, ["text"]),
+        ("R2", at("2020-01-03"), False, ["text"]),
+    ]
+    for catalog, first in ((intake.raw_catalog(), "expired"), (intake.processed_catalog(), "granted")):
+        judged = resolve_urls(catalog.withColumnRenamed("file_url", "scoped_url"), SECRET, at("2020-01-02T12:00"))
+        assert rows_of(judged, "file_name", "access") == [("R1_old é.pdf", first), ("R2_new.pdf", "granted")]
+        assert SECRET not in str(rows_of(catalog))
+
+
+def test_parser_opens_no_file_for_a_plain_altered_or_foreign_address(spark, tmp_path):
+    (tmp_path / "a.pdf").write_bytes(build_pdf([show("text")]))
+    files = frame(spark, [("image", "a.pdf"), ("pdf", "a.pdf")], "stage_name string, relative_path string")
+    (other_stage,), (url,) = rows_of(issue_urls(files, SECRET, EXPIRY), "scoped_url")
+    addresses = [url, "a.pdf", "stage://pdf/a.pdf", url.replace("expires=1", "expires=0"), other_stage, None]
+    ddl = "relative_path string, file_url string, expires_at timestamp"
+    requests = frame(spark, [("a.pdf", address) for address in addresses], ddl)
+    parsed = scoped_url_parser(str(tmp_path), SECRET, F.lit(IN_TIME), timedelta(hours=1))(requests)
+    assert dict(rows_of(parsed, "file_url", "readable")) == {address: address == url for address in addresses}

@@ -13,7 +13,7 @@ from tests import odd_rows
 from tests.comparison import assert_matches_sql
 from tests.lakes import add_rows, change, rows_of, write_lake
 
-STREAMED_TABLES = ("stage_changes", "report_docs", "flight_feed")
+STREAMED_TABLES = ("stage_changes", "report_docs", "flight_feed", "flights")
 STREAMING_JOBS = {
     streams.stream_change_counts: streams.STREAM_CHANGE_COUNTS_SQL,
     streams.stream_upload_lag: streams.STREAM_UPLOAD_LAG_SQL,
@@ -21,6 +21,7 @@ STREAMING_JOBS = {
     streams.stream_report_upsert: streams.STREAM_REPORT_UPSERT_SQL,
     streams.stream_pdf_report_match: streams.STREAM_PDF_REPORT_MATCH_SQL,
     intake.processed_catalog_upsert: intake.PROCESSED_CATALOG_UPSERT_SQL,
+    flights.flight_summary_refresh: flights.FLIGHT_SUMMARY_REFRESH_SQL,
 }
 
 
@@ -92,9 +93,41 @@ def test_monthly_summary_counts_no_file_twice(spark, tmp_path, out_dir, monkeypa
     def crash(*_):
         raise OSError("connection lost")
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="connection lost"):
         patch.setattr("hangarlake.sources.stored.MergedTable.merge", crash)
         flights.flight_summary_refresh(spark, lake, out_dir)
     for _ in range(2):
         summary = flights.flight_summary_refresh(spark, lake, out_dir)
         assert_matches_sql(summary, flights.FLIGHT_SUMMARY_REFRESH_SQL, lake)
+
+
+DELIVERY_JOBS = {
+    flights.flight_summary_refresh: flights.FLIGHT_SUMMARY_REFRESH_SQL,
+    flights.flights_with_deliveries: flights.FLIGHTS_WITH_DELIVERIES_SQL,
+}
+
+
+@pytest.mark.parametrize("job", DELIVERY_JOBS)
+def test_lines_sent_again_count_once_and_an_idle_run_writes_nothing(spark, tmp_path, out_dir, monkeypatch, job):
+    lake = write_lake(tmp_path / "lake", flights=odd_rows.FLIGHTS, flight_feed=odd_rows.FLIGHT_FEED[::2])
+    job(spark, lake, out_dir)
+    add_rows(lake, "flight_feed", odd_rows.FLIGHT_FEED * 2)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        crash_after_next_write(patch)
+        job(spark, lake, out_dir)
+    sent_once = write_lake(tmp_path / "once", flights=odd_rows.FLIGHTS, flight_feed=odd_rows.FLIGHT_FEED)
+    assert_matches_sql(job(spark, lake, out_dir), DELIVERY_JOBS[job], sent_once)
+
+    written = set(Path(out_dir).rglob("*"))
+    result_files = job(spark, lake, out_dir).inputFiles()
+    assert set(Path(out_dir).rglob("*")) == written
+    add_rows(lake, "flight_feed", odd_rows.FLIGHT_FEED)
+    assert set(job(spark, lake, out_dir).inputFiles()) == set(result_files)
+
+
+def test_delivered_lines_outlast_a_correction_of_the_flight_table(spark, tmp_path, out_dir):
+    lake = write_lake(tmp_path / "lake", flights=odd_rows.FLIGHTS, flight_feed=odd_rows.FLIGHT_FEED)
+    flights.flights_with_deliveries(spark, lake, out_dir)
+    next(Path(lake, "flights.parquet").iterdir()).unlink()
+    add_rows(lake, "flights", odd_rows.FLIGHTS[:2])
+    assert_matches_sql(flights.flights_with_deliveries(spark, lake, out_dir), flights.FLIGHTS_WITH_DELIVERIES_SQL, lake)

@@ -5,11 +5,14 @@ import pytest
 from hangarlake.operators.views import compare_views, pair_with_cases
 from hangarlake.plans import curation, documents, geo, stages, views
 from hangarlake.plans.intake import document_intake
+from hangarlake.sources.stored import StoredTable
 from tests.comparison import assert_matches_sql
 from tests.lakes import frame, rows_of
 from tests.plan_shapes import NO_BROADCASTS, final_plan
 
 DOCUMENTS = "change_id bigint, report_id string, file_name string"
+# The one Python step of the JSON queries, which gets a payload only if the JVM's parser has refused it.
+SECOND_READING = r"ArrowEvalPython \[read_refused\(CASE WHEN isnull\(_accepted#\d+\) THEN payload#\d+ END\)"
 
 
 def test_view_takes_over_whichever_columns_the_cases_have(spark):
@@ -41,6 +44,14 @@ def test_both_views_share_the_catalog_of_the_intake(spark, odd_lake, out_dir):
     assert rows_of(parses, "cycle_no", "run_state") == [(1, "SUCCEEDED"), (2, "SKIPPED"), (3, "SKIPPED")]
 
 
+@pytest.mark.parametrize("query", [views.final_view_partitioned, views.final_view_date_filter])
+def test_view_without_an_out_dir_also_reads_the_intake_and_a_complete_layout(spark, odd_lake, configure, query):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = final_plan(query(spark, odd_lake))
+    assert "/intake/catalogs/000000/processed/rows/" in plan
+    assert len(StoredTable(spark, re.search(r"file:[^\],]*/flights_by_label", plan)[0]).read().columns) == 14
+
+
 def test_partitioned_view_prunes_flight_folders_and_columns(spark, sample_lake, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(views.final_view_partitioned(spark, sample_lake).select("case_id", "avg_arr_delay"))
@@ -64,12 +75,14 @@ def test_partitioned_view_prunes_flight_folders_and_columns(spark, sample_lake,
 )
 def test_query_runs_on_equi_joins_in_the_jvm_when_nothing_is_small(spark, sample_lake, configure, query):
     configure(NO_BROADCASTS)
-    assert not re.search("Cartesian|NestedLoop|Python|Arrow", final_plan(query(spark, sample_lake)))
+    plan = final_plan(query(spark, sample_lake))
+    assert not re.search("Cartesian|NestedLoop|Python|Arrow", re.sub(SECOND_READING, "", plan))
 
 
 def test_each_payload_is_parsed_once_and_only_for_the_members_needed(spark, sample_lake):
     plan = final_plan(geo.geo_extract(spark, sample_lake)).partition("== Initial Plan ==")[0]
-    assert plan.count("from_json") == 1
+    inputs = re.findall(r"from_json\(.*?xxhash64\((\w+)", plan)
+    assert sorted(inputs) == ["_respelled", "payload"] and len(re.findall(SECOND_READING, plan)) == 1
     assert "inspections" not in plan
 
 
