@@ -5,11 +5,14 @@ DuckDB's dialect. The library never runs these statements; the tests compare eac
 """
 
 import hashlib
+import json
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hangarlake.llm.chat import format_conversations
 from hangarlake.llm.decontamination import find_leaks, flag_contaminated
 from hangarlake.llm.encoding import decode, encode_documents
 from hangarlake.llm.language_model import score_documents
@@ -41,7 +44,8 @@ with recursive
         from split where len(words) > 0),
     sizes as (select doc_id, count(shingle) as n from documents left join shingles using (doc_id) group by doc_id),
     shared as (
-        select x.doc_id as a, y.doc_id as b, count(*) as n from shingles x join shingles y using (shingle) group by all),
+        select x.doc_id as a, y.doc_id as b, count(*) as n
+        from shingles x join shingles y using (shingle) group by all),
     links as (
         select a, b from shared join sizes x on x.doc_id = a join sizes y on y.doc_id = b
         where 100 * shared.n >= 75 * (x.n + y.n - shared.n)),
@@ -156,3 +160,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes the benchmark, and which items."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return flag_contaminated(docs, find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark")))
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str, tools_file: str = "") -> DataFrame:
+    """Each conversation as canonical JSON, checked against a JSON file of argument schemas by tool name."""
+    tools = json.loads(Path(tools_file).read_bytes()) if tools_file else {}
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"), tools)

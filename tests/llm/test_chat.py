@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from hangarlake.llm import jobs
 from hangarlake.llm.chat import CALLS_TYPE, format_conversations
 from hangarlake.llm.tool_arguments import canonical_json, read_json, require_supported, violations
 from tests.lakes import rows_of
@@ -54,8 +55,9 @@ def test_calls_and_results_are_put_in_dependency_order(spark, configure):
 
 
 def test_each_fault_is_named_and_no_message_is_lost(spark):
+    uses_a = call("b", {"$result": "a"})
     cases = {
-        (): [calling(0, 0, call("a")), result(0, 1, "a"), calling(0, 2, call("b", {"$result": "a"})), result(0, 3, "b")],
+        (): [calling(0, 0, call("a")), result(0, 1, "a"), calling(0, 2, uses_a), result(0, 3, "b")],
         ("unknown_role: null",): [(0, 0, None, None)],
         ("unknown_tool: a",): [calling(0, 0, call("a", name="subtract")), result(0, 1, "a")],
         ("malformed_arguments: a",): [calling(0, 0, ("a", "add", "[" * 100_000)), result(0, 1, "a")],
@@ -95,7 +97,7 @@ def test_odd_texts_ties_and_unplaced_messages(spark):
 
 
 def test_sample_conversations_survive_the_round_trip(spark, sample_lake):
-    transcripts = format_conversations(spark.read.parquet(f"{sample_lake}/conversations.parquet"))
+    transcripts = jobs.chat_transcripts(spark, sample_lake)
     assert [
         (key, turn, message["role"], message["content"])
         for key, text in rows_of(transcripts, "conv_id", "transcript")

@@ -15,8 +15,8 @@ from tests.plan_shapes import NO_BROADCASTS, final_plan
 def test_stages_drop_junk_then_copies_then_leaks_and_encode_the_rest(spark, tmp_path):
     folder = write_corpus(tmp_path, labels=([*HALF_LABELLED, (8, 1)], LABELS), benchmark=([(1, QUESTION)], ITEMS))
     original, repeated = prose(1, 200), (7, prose(3, 100))
-    rows = [(1, None), (2, ""), (3, original), (4, original), (5, altered(original, 2, 0))]
-    rows += [(6, f"{prose(2, 150)} {QUESTION}."), repeated, repeated, (8, prose(4, 60_000)), (None, prose(5, 90)), *MIXED]
+    rows = [(1, None), (2, ""), (3, original), (4, original), (5, altered(original, 2, 0)), *MIXED]
+    rows += [(6, f"{prose(2, 150)} {QUESTION}."), repeated, repeated, (8, prose(4, 60_000)), (None, prose(5, 90))]
     dropped_by_stage = [[1, 2, *range(1000, 1400, 4)], [4, 5, 7], [6]]
 
     docs, remaining = table(spark, rows), [key for key, _ in rows]

@@ -24,13 +24,16 @@ LAYOUTS = {
     "semantic": f"""<header><h1><a href=/>The Hangar</a></h1><nav>{LINKS}</nav></header>
         <div class="cookie-banner">We use cookies. By reading on you accept them. <button>OK</button></div>
         <main><article>{ARTICLE}</article>
-        <section id="comments"><h3>2 comments</h3><div><p>{OPINION}</p></div><div><p>{OPINION}</p></div></section></main>
+        <section id="comments"><h3>2 comments</h3>
+        <div><p>{OPINION}</p></div><div><p>{OPINION}</p></div></section></main>
         <aside><h3>About</h3><p>{OPINION}</p></aside><form><label>Your mail</label><input></form><footer>Imprint""",
     "furniture inside the article": f"""<nav>{LINKS}</nav><article>{ARTICLE}<div class="ad">Buy rivets today.</div>
-        <aside>{OPINION}</aside><div class="comments"><p>{OPINION}</p></div><footer>Filed under hail</footer></article>""",
+        <aside>{OPINION}</aside><div class="comments"><p>{OPINION}</p></div>
+        <footer>Filed under hail</footer></article>""",
     "class names": f"""<div id="page"><div id="topBar">{LINKS}</div><div class="layout with-sidebar">
         <div class="post-body">{ARTICLE}</div><div class="sidebar"><p>{OPINION}</p></div></div>
-        <div class="commentList"><div class="comment">{OPINION}</div></div><div id="footer">All rights reserved.</div>""",
+        <div class="commentList"><div class="comment">{OPINION}</div></div>
+        <div id="footer">All rights reserved.</div>""",
     "bare": f"<div>{LINKS}</div><div><div>{ARTICLE}</div><ul><li>{LINKS}<li>{LINKS}</ul></div><div>Imprint 2019</div>",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td colspan=2>Imprint 2019</table>",
     "article only": ARTICLE,
@@ -98,7 +101,7 @@ def test_empty_deep_and_very_long_pages(spark, model):
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark, model):
-    rows = table(spark, [(1, "u", ARTICLE), (1, "u", ARTICLE), (None, None, ARTICLE)], PAGES).withColumnRenamed("a", "text")
+    rows = table(spark, [(1, "u", ARTICLE)] * 2 + [(None, None, ARTICLE)], PAGES).withColumnRenamed("a", "text")
     assert rows_of(extract_main_text(rows, model)) == [(1, "u", ARTICLE_TEXT)] * 2 + [(None, None, ARTICLE_TEXT)]
     assert extract_main_text(table(spark, [], PAGES), model).count() == 0
 

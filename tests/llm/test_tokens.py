@@ -61,7 +61,8 @@ def test_vocabularies_of_other_kinds_are_refused():
 @pytest.mark.parametrize("sizes", [{}, {"block_bytes": 1, "words_per_shard": 50}])
 def test_odd_documents_encode_like_the_library_and_decode_to_themselves(spark, sizes):
     encoded = encode_documents(table(spark, odd_docs()), vocabulary(), **sizes)
-    expected = [(key, library_encoding().encode_ordinary(text or ""), (text or "").encode()) for key, text in odd_docs()]
+    texts = [(key, text or "") for key, text in odd_docs()]
+    expected = [(key, library_encoding().encode_ordinary(text), text.encode()) for key, text in texts]
     assert ordered(rows_of(encoded.withColumn("decoded", decode("token_ids", vocabulary())))) == ordered(expected)
 
 
