@@ -10,6 +10,7 @@ from hangarlake.llm.corpus import map_text_blocks, valid_text
 from hangarlake.llm.dom import Page, parse_page
 from hangarlake.llm.dom_features import Forest
 from hangarlake.llm.page_layouts import labelled_layouts
+from hangarlake.llm.sampling import draw_sample
 from hangarlake.operators.partitioning import spread
 
 
@@ -24,8 +25,8 @@ def fit_extractor(
     which cover the comments, sidebars and class-less markup that the sample may lack; they also
     suffice for a table without any usable page.
     """
-    small = pages.select(valid_text("html")).where(F.octet_length("html").between(1, sample_page_bytes))
-    sample = [row.html for row in small.orderBy(F.xxhash64("html")).limit(sample_pages).collect()]
+    small = pages.select("page_id", valid_text("html")).where(F.octet_length("html").between(1, sample_page_bytes))
+    sample = [row.html for row in draw_sample(small, sample_pages, pages.count()).collect()]
     forest = Forest([parse_page(html) for html in (*sample, *labelled_layouts(layouts))])
     labels, reliable = forest.labels()
     return fit_boosted_trees(forest.features()[:, reliable], labels[reliable])
