@@ -34,6 +34,8 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(_HEADINGS, _HEADINGS),
 }
 _NAMING_ATTRIBUTES = frozenset(("class", "id", "role", "itemprop", "aria-label"))
+# Adverts often come as inline elements that are styled as blocks.
+_ADVERT_NAME = re.compile(r"\b(ads?|adsbygoogle|advert\w*)\b", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits; eight are beyond Unicode already.
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
@@ -91,11 +93,13 @@ class _PageBuilder(HTMLParser):
             self._close_implied(tag)
         around = self._stack[-1]
         node, node_depth = around.node, around.node_depth
-        if tag in _BLOCKS:
+        # The id of a heading is made from its words, and says nothing about its role.
+        naming = _NAMING_ATTRIBUTES - {"id"} if tag in _HEADINGS else _NAMING_ATTRIBUTES
+        name = " ".join(value for key, value in attrs if value and key in naming)
+        if tag in _BLOCKS or _ADVERT_NAME.search(name):
             node_depth = len(self._stack)
             if not around.unseen:
                 self._end_text()
-                name = " ".join(value for key, value in attrs if value and key in _NAMING_ATTRIBUTES)
                 node = self._add_node(tag, around.node, name, any(key == LABEL_ATTRIBUTE for key, _ in attrs))
         elif tag in _UNSEEN:
             node_depth = len(self._stack)
@@ -107,7 +111,7 @@ class _PageBuilder(HTMLParser):
         if depths := self._depths[tag]:
             depth = depths[-1]
             # The end of a misnested <b> or <span> must not end the blocks that were opened inside it.
-            if tag in _BLOCKS or tag in _UNSEEN or tag == "a" or depth > self._stack[-1].node_depth:
+            if tag in _BLOCKS or tag in _UNSEEN or tag == "a" or depth >= self._stack[-1].node_depth:
                 while len(self._stack) > depth:
                     self._close_last()
         elif tag == "p" and not self._stack[-1].unseen:

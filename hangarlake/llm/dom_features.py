@@ -14,10 +14,10 @@ _TAG_CUES = {"landmark": "article main", "furniture": "aside dialog footer form
 _TOKEN_CUES = {
     "content": "article body content entry main post story text",
     "furniture": (
-        "ad ads adsbygoogle advert advertisement advertising alert author banner breadcrumb breadcrumbs byline"
-        " complementary consent contentinfo cookie cookies copyright disclaimer footer gdpr legal login masthead menu"
-        " meta modal nav navbar navigation newsletter notice pagination popup promo recommended related search share"
-        " sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget"
+        "ad ads adsbygoogle advert advertisement advertising alert alertdialog author banner breadcrumb breadcrumbs"
+        " byline complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr legal login"
+        " masthead menu meta modal nav navbar navigation newsletter notice pagination popup promo recommended related"
+        " search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget"
     ),
     "comments": "comment comments discussion disqus replies reply respond responses",
     "head": "header",
@@ -85,11 +85,12 @@ class Forest:
             _ratio(chars * children[holder], chars[holder]),
             alike[holder],
         ]
-        for cued in self._cues.values():
-            # A wrapper around nearly the whole page says little, whatever it is called.
-            telling = cued & ((share < 0.5) | (self._below(headline | self._cues["landmark"]) == 0))
-            features += [cued, self._above(cued), self._above(telling), self._below(cued) > 0]
-            features.append(self._below(cued)[root] > 0)
+        # What holds the headline or article and much of the page's prose is no furniture, whatever it is called.
+        is_wrapper = (self._below(headline) > 0) & ((share > 0.3) | self._cues["landmark"] & (paragraphs > 0))
+        for cue, cued in self._cues.items():
+            telling = cued if cue in ("landmark", "content") else cued & ~is_wrapper
+            features += [telling, self._above(telling), self._above(cued & is_wrapper)]
+            features += [self._below(cued) > 0, self._below(cued)[root] > 0]
         return np.array(features, np.float32)
 
     def labels(self) -> tuple[np.ndarray, np.ndarray]:

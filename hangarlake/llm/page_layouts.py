@@ -67,6 +67,8 @@ class _Layout:
             inserts = self._some(0.12, self._advert, self._related, self._form, self._sidebar, self._notice)
             blocks.insert(self._chance.randint(0, len(blocks)), inserts)
             blocks.append(self._some(0.12, self._comments, self._footer))
+        if self._style != "bare" and headline and self._maybe(0.08):
+            return headline + "".join(blocks)
         if self._maybe(0.15):
             return f"<div>{opening}{self._part('article', ''.join(blocks))}</div>"
         return self._part("article", opening + self._wrapped("".join(blocks)))
@@ -84,6 +86,8 @@ class _Layout:
             return self._main_text("table", "".join(f"<tr><td>{self._words(1, 4)}<td>1" for _ in several))
         if kind == "lines":
             return self._main_text(paragraph_tag, "<br>".join(self._phrase(1, 80) for _ in several))
+        if self._maybe(0.05):
+            return self._main_text("p", f"<a>{self._phrase(2, 12)}</a>")
         link = f" <a>{self._words(1, 5)}</a> {self._prose(2, 30)}" * self._maybe(0.2)
         return self._main_text(paragraph_tag, (self._prose if self._maybe(0.8) else self._words)(1, 300) + link)
 

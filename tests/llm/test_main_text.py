@@ -34,6 +34,8 @@ LAYOUTS = {
         <div class="post-body">{ARTICLE}</div><div class="sidebar"><p>{OPINION}</p></div></div>
         <div class="commentList"><div class="comment">{OPINION}</div></div>
         <div id="footer">All rights reserved.</div>""",
+    "misleading names": f"""<div role="dialog">Allow us to track you?</div><article class="author-kim comments-open">
+        {ARTICLE.replace("<h2>", "<h2 id=related-search>")}<ins class="adsbygoogle">Buy rivets.</ins></article>""",
     "bare": f"<div>{LINKS}</div><div><div>{ARTICLE}</div><ul><li>{LINKS}<li>{LINKS}</ul></div><div>Imprint 2019</div>",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td colspan=2>Imprint 2019</table>",
     "article only": ARTICLE,
