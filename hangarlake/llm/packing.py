@@ -18,7 +18,7 @@ SEQUENCE_SCHEMA = (
     "shard bigint, sequence bigint, n_tokens int, dtype string, input_ids binary, position_ids binary,"
     " cu_seqlens array<int>, doc_ids array<bigint>, doc_offsets array<bigint>"
 )
-_ENCODED_AT_ONCE = 4 * MEGABYTE
+_ENCODED_AT_ONCE = 8 * MEGABYTE
 _TOKENS_PER_BATCH = 1 << 20
 
 
