@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hangarlake.llm.corpus import map_text_blocks, texts
 from hangarlake.llm.quality_features import N_FEATURES, character_table, text_features
+from hangarlake.llm.sampling import draw_sample
 from hangarlake.operators.joins import lookup
 from hangarlake.sources.scratch import materialize
 
@@ -45,12 +46,12 @@ def classify_quality(
     features = materialize(document_features(docs))
     verdicts = labels.where("quality in (0, 1)").groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
     verdicts = verdicts.agg(F.min("quality").alias("quality"))
-    usable = verdicts.join(features.where("features is not null"), "doc_id", "semi")
+    usable = materialize(verdicts.join(features.where("features is not null"), "doc_id", "semi"))
     weights = fit_bradley_terry(features, preference_pairs(usable, sample_pairs), sample_pairs)
     strength = F.expr(" + ".join(f"{weight!r}d * features[{i}]" for i, weight in enumerate(weights.tolist())))
     ranked = features.select("doc_id", strength.alias("strength"))
 
-    distribution = _StrengthDistribution(lookup(ranked, verdicts, ["doc_id"]))
+    distribution = _StrengthDistribution(lookup(ranked, usable, ["doc_id"]))
     threshold = distribution.quantile(distribution.best_reject_share() if reject_share is None else reject_share)
     logit = F.col("strength") - threshold + math.log(pass_score / (1 - pass_score))
     scored = ranked.withColumn("score", F.coalesce(1 / (1 + F.exp(-logit)), F.lit(0.0)))
@@ -71,10 +72,11 @@ def document_features(docs: DataFrame) -> DataFrame:
 
 def preference_pairs(labels: DataFrame, sample_pairs: int) -> DataFrame:
     """Up to ``sample_pairs`` rows of a ``better`` and a ``worse`` id, drawn alike on every run."""
+    totals = dict(labels.groupBy("quality").count().collect())
 
     def draw(quality: int) -> np.ndarray:
-        shuffled = labels.where(F.col("quality") == quality).select("doc_id").orderBy(F.xxhash64("doc_id"))
-        ids = shuffled.limit(sample_pairs).toArrow()["doc_id"].to_numpy()
+        of_kind = labels.where(F.col("quality") == quality).select("doc_id")
+        ids = draw_sample(of_kind, sample_pairs, totals.get(quality, 0)).toArrow()["doc_id"].to_numpy()
         return np.random.RandomState(quality).permutation(np.resize(ids, sample_pairs if len(ids) else 0))
 
     better, worse = draw(1), draw(0)
@@ -87,7 +89,7 @@ def fit_bradley_terry(features: DataFrame, preferences: DataFrame, sample_pairs:
 
     ``preferences`` may also be judgements that people made. At most ``sample_pairs`` of them are used.
     """
-    sample = preferences.select("better", "worse").orderBy(F.xxhash64("better", "worse")).limit(sample_pairs).toArrow()
+    sample = draw_sample(preferences.select("better", "worse"), sample_pairs, preferences.count()).toArrow()
     wanted = features.sparkSession.createDataFrame(sample).selectExpr("explode(array(better, worse)) as doc_id")
     described = features.where("features is not null").join(F.broadcast(wanted), "doc_id", "semi")
     known = described.groupBy("doc_id").agg(F.min("features").alias("features")).toArrow()
