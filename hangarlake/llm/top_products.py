@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hangarlake.llm.sampling import draw_sample
 from hangarlake.sources.scratch import materialize
 
 _SCORES_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
@@ -54,7 +55,8 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int, tile_rows:
         raise ValueError("k must be positive")
     level = F.floor(F.log(F.greatest("length", F.lit(0.5))) / math.log(_LEVEL_RATIO))
     items = materialize(_with_length(items).withColumn("level", level))
-    seeds = items.orderBy(F.desc("length"), "vec_id").limit(max(_SEED_VECTORS, k + 1)).toArrow()
+    levels = materialize(items.groupBy("level").agg(F.max("length").alias("longest"), F.count("*").alias("size")))
+    seeds = _long_items(items, levels, max(_SEED_VECTORS, k + 1))
     if not len(seeds):
         return _best(items.sparkSession.createDataFrame([], _SCORES_SCHEMA), k)
     floors_schema = "vec_id bigint, vector array<bigint>, length double, least_length double"
@@ -63,8 +65,7 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int, tile_rows:
     n_queries, least_length = queries.agg(F.count("*"), F.min("least_length")).first()
     items = items.where(F.col("length") >= F.lit(least_length))
     blocks = max(1, math.ceil(n_queries / tile_rows))
-    slices = F.ceil(F.count("*") / tile_rows).alias("slices")
-    levels = items.groupBy("level").agg(F.max("length").alias("longest"), slices)
+    levels = levels.withColumn("slices", F.ceil(F.col("size") / tile_rows))
     item_tiles = items.join(F.broadcast(levels), "level").select(
         "level",
         _hash_of_row(F.col("slices")).alias("slice"),
@@ -98,6 +99,16 @@ def _with_length(rows: DataFrame) -> DataFrame:
     return whole.withColumn("length", F.expr("sqrt(aggregate(vector, 0d, (total, x) -> total + double(x) * x))"))
 
 
+def _long_items(items: DataFrame, levels: DataFrame, count: int) -> pa.Table:
+    """Up to ``count`` items: all of the highest levels, and a sample of the first level that is too large."""
+    for level, size in sorted(levels.select("level", "size").collect(), reverse=True):
+        if size > count:
+            sample = draw_sample(items.where(F.col("level") == level), count, size)
+            return items.where(F.col("level") > level).union(sample).toArrow()
+        count -= size
+    return items.toArrow()
+
+
 def _hash_of_row(modulus: Column) -> Column:
     return F.pmod(F.xxhash64("vec_id", "vector"), modulus)
 
@@ -119,7 +130,10 @@ def _add_least_length(seeds: pa.Table, k: int, batches: Iterator[pa.RecordBatch]
             reach[:, : len(seeds)] = directions[:, :shared] @ seed_vectors[:, :shared].T
             reach[:, : len(seeds)] -= _SLACK * seeds["length"].to_numpy()
             reach[np.nonzero(queries["vec_id"].to_numpy()[:, None] == seed_ids)] = 0
-            yield queries.append_column("least_length", pa.array(np.partition(reach, -k, axis=1)[:, -k]))
+            # Items long enough to reach the end of the 64-bit range may tie there with any longer one.
+            saturating = (1 - _SLACK) * 2**63 / np.maximum(queries["length"].to_numpy(), 1)
+            least_length = np.minimum(np.partition(reach, -k, axis=1)[:, -k], saturating)
+            yield queries.append_column("least_length", pa.array(least_length))
 
 
 class _Bucket:
