@@ -4,12 +4,21 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from hangarlake.llm.ragged import Ragged
 
 # The split pattern of byte-level BPE vocabularies in the GPT-2 family.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that are newer than Unicode 16. To tiktoken and tokenizers they are still signs.
+_RECENT_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
@@ -29,8 +38,9 @@ def pretokenize(texts: pa.Array, special_strings: Sequence[str] = ()) -> tuple[p
     cuts = np.flatnonzero(is_cut)
     pieces = Ragged(data.values, cuts).to_binary().dictionary_encode()
 
-    split, found, ends = _splitter(special_strings), [], [0]
-    for piece in pieces.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False):
+    distinct = pieces.dictionary.cast(pa.string())
+    split, found, ends = _splitter(_pattern_for(distinct), special_strings), [], [0]
+    for piece in distinct.to_numpy(zero_copy_only=False):
         found += split(piece)
         ends.append(len(found))
     pretokens = pa.array(found, pa.string()).cast(pa.binary()).dictionary_encode()
@@ -38,8 +48,16 @@ def pretokenize(texts: pa.Array, special_strings: Sequence[str] = ()) -> tuple[p
     return pretokens.dictionary, pieces_of_texts.substitute(Ragged(pretokens.indices.to_numpy(), np.array(ends)))
 
 
-def _splitter(special_strings: Sequence[str]) -> Callable[[str], list[str]]:
-    split_plain = regex.compile(PATTERN).findall
+def _pattern_for(pieces: pa.Array) -> str:
+    """:data:`PATTERN` as of Unicode 16. The exceptions slow it down, so they are spelled out only where they occur."""
+    recent = "[" + regex.sub(r"\s*(\w+)\s*", lambda digits: chr(int(digits[1], 16)), _RECENT_CHARACTERS) + "]"
+    if not pc.any(pc.match_substring_regex(pieces, recent)).as_py():
+        return PATTERN
+    return "(?V1)" + regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{recent}]", PATTERN)
+
+
+def _splitter(pattern: str, special_strings: Sequence[str]) -> Callable[[str], list[str]]:
+    split_plain = regex.compile(pattern).findall
     if not special_strings:
         return split_plain
     special = regex.compile(f"({'|'.join(map(regex.escape, sorted(special_strings, key=len, reverse=True)))})")

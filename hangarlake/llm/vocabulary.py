@@ -42,7 +42,7 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
 
     Only the submitting machine needs the file. One that is not plain byte-level BPE raises ``ValueError``.
     """
-    path = Path(folder or os.environ["TOKENIZER_DIR"], name)
+    path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
     if path.suffix == ".json":
         return _from_json(json.loads(path.read_bytes()))
     if path.suffix == ".tiktoken":

@@ -43,6 +43,13 @@ def test_splitting_and_merging_match_both_libraries(tokenizer, texts):
     assert encode_here(texts, vocabulary(JSON_VOCABULARY)) == [tokenizer.encode(text).ids for text in texts]
 
 
+def test_characters_of_every_script_and_age_split_as_in_both_libraries(tokenizer):
+    points = [*range(0x3400), *range(0xA000, 0xAC00), *range(0x10000, 0x40000, 11)]
+    texts = [f"a{sign}'s {sign}1 .{sign}  {sign}" for sign in map(chr, points)]
+    assert encode_here(texts, vocabulary()) == [library_encoding().encode_ordinary(text) for text in texts]
+    assert encode_here(texts, vocabulary(JSON_VOCABULARY)) == [tokenizer.encode(text).ids for text in texts]
+
+
 def test_a_token_that_no_merge_makes_still_matches_a_whole_word():
     ranks = BYTES | {b"ab": 256, b"xyz": 257}
     library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
