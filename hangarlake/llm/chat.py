@@ -3,6 +3,7 @@
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,18 +47,23 @@ def format_conversations(
     tools = dict(tools or {})
     for schema in tools.values():
         require_supported(schema)
-    prepared = materialize(_prepare(messages, tools))
-    calls = prepared.selectExpr("conv_id", "turn", "message", "posexplode(calls) as (step, id)").selectExpr(
-        "conv_id", "id", "struct(turn, message, step) as place"
+    given, uses_tools = _typed(messages), F.expr("tool_calls is not null or tool_call_id is not null")
+    # Other messages need no link, so their texts are shuffled only once, into their transcript.
+    plain = _prepare(given.where(~uses_tools), tools)
+    linking = materialize(_prepare(given.where(uses_tools).distinct(), tools))
+    calls = linking.selectExpr("conv_id", "turn", "message", "posexplode(calls) as (step, id)").selectExpr(
+        "'call' as kind", "conv_id", "id", "struct(turn, message, step) as place"
     )
     first_calls = calls.groupBy("conv_id", "id").agg(F.min("place").alias("call"))
 
     here = "named_struct('turn', turn, 'message', message, 'step', -1) as place"
-    needs = prepared.selectExpr("'need' as kind", "conv_id", "explode(needs) as id", here)
-    whole = prepared.selectExpr("'message' as kind", "conv_id", "answers as id", here, "json", "problems", "calls")
-    mentions = whole.unionByName(needs, True).unionByName(calls.withColumn("kind", F.lit("call")), True)
-    linked = lookup(mentions.where("id is not null"), first_calls.hint("shuffle_hash"), ["conv_id", "id"])
-    linked = linked.unionByName(whole.where("id is null"), allowMissingColumns=True)
+    as_message = "'message' as kind", "conv_id", "answers as id", here, "json", "problems", "calls"
+    needs = linking.selectExpr("'need' as kind", "conv_id", "explode(needs) as id", here)
+    mentions = _stacked(linking.selectExpr(*as_message), needs, calls).where("id is not null")
+    linked = _stacked(
+        lookup(mentions, first_calls.hint("shuffle_hash"), ["conv_id", "id"]),
+        plain.union(linking.where("answers is null")).selectExpr(*as_message),
+    )
 
     link_problem = """case
         when kind = 'message' and call is null then 'orphan_result: ' || id
@@ -75,18 +81,25 @@ def format_conversations(
     return _assemble(placed, turns_per_part)
 
 
-def _prepare(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """All that can be said about a message on its own. ``message`` is a hash of its content."""
+def _stacked(*frames: DataFrame) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def _typed(messages: DataFrame) -> DataFrame:
     given = {name.lower() for name in messages.columns}
     calls = "transform(tool_calls, c -> struct(c.id, c.name, c.arguments))" if "tool_calls" in given else "null"
-    distinct = messages.selectExpr(
+    return messages.selectExpr(
         "bigint(conv_id) as conv_id",
         "bigint(turn) as turn",
         "string(role) as role",
         "coalesce(make_valid_utf8(text), '') as text",
-        f"cast({calls} as {CALLS_TYPE}) as tool_calls",
+        f"nullif(cast({calls} as {CALLS_TYPE}), array()) as tool_calls",
         f"string({'tool_call_id' if 'tool_call_id' in given else 'null'}) as tool_call_id",
-    ).distinct()
+    )
+
+
+def _prepare(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """All that can be said about a message on its own. ``message`` is a hash of its content."""
     schema = to_arrow_schema(StructType.fromDDL(_PREPARED_SCHEMA))
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +109,7 @@ def _prepare(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([row | _describe(row, tools) for row in rows], schema)
 
     content = F.xxhash64(F.to_json(F.struct("role", "text", "tool_calls", "tool_call_id")))
-    return distinct.withColumn("message", content).mapInArrow(prepare, _PREPARED_SCHEMA)
+    return messages.withColumn("message", content).mapInArrow(prepare, _PREPARED_SCHEMA)
 
 
 def _describe(row: dict, tools: Mapping[str, Mapping]) -> dict:
@@ -118,7 +131,7 @@ def _describe(row: dict, tools: Mapping[str, Mapping]) -> dict:
     return {
         "json": canonical_json(written),
         "problems": problems,
-        "calls": [ids[call] for call in order + stuck],
+        "calls": [ids[call] for call in order + stuck] or None,
         "needs": sorted(set().union(*needs) - set(ids)),
         "answers": row["tool_call_id"],
     }
@@ -164,8 +177,8 @@ def _assemble(placed: DataFrame, turns_per_part: int) -> DataFrame:
         -1 - shiftrightunsigned(xxhash64(place.turn, place.message), 1),
         greatest(place.turn, 0) div {turns_per_part})"""
     gathered = placed.groupBy("conv_id", F.expr(part).alias("part")).agg(
-        F.expr("sort_array(collect_list(if(json is null, null, struct(place, logged_at, json)))).json as messages"),
-        F.expr("flatten(collect_list(problems)) as problems"),
+        F.expr("sort_array(collect_set(if(json is null, null, struct(place, logged_at, json)))).json as messages"),
+        F.expr("flatten(collect_set(problems)) as problems"),
         F.expr("flatten(collect_list(calls)) as calls"),
         F.expr("sort_array(collect_list(answered)) as answered"),
     )
