@@ -17,10 +17,17 @@ MEGABYTE = 1 << 20
 # What a row counts for besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 64
 _MOST_BROADCAST_IDS = 1_000_000
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def texts(docs: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id``, ``text`` and ``more``, shared out over the cores. A null text becomes the empty one."""
+    """``doc_id``, ``text`` and ``more``, shared out over the cores. A null text becomes the empty one.
+
+    Unless the session sets its own limit, batches sent to Python are from now on held to the size of a
+    block: with Spark's default of 64 MB, they would take more memory than the work on them.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_ARROW_BATCH_SETTING, settings.get(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES))
     return spread(docs.select(F.col("doc_id").cast("bigint"), valid_text("text"), *more), "doc_id")
 
 

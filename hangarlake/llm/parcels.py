@@ -22,8 +22,6 @@ from hangarlake.sources.scratch import scratch_folder
 KEYS_PER_SHARD = 500_000
 POSITIONS_SCHEMA = "doc_ids array<bigint>, doc_sizes binary, slots binary"
 
-_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
-
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -64,9 +62,6 @@ def store_blocks(
 
     The table is bucketed by block, so replies come to it and it is never shuffled. It lies in the
     shared folder, so blocks keep their numbers and contents when an executor is lost.
-
-    Unless the session sets its own limit, batches sent to Python are from now on held to the size of a
-    block: with Spark's default of 64 MB, they would take more memory than the work on them.
     """
 
     def number(batches: Batches) -> Batches:
@@ -77,7 +72,6 @@ def store_blocks(
             pool.release_unused()
 
     spark, name = rows.sparkSession, f"hangarlake_blocks_{uuid.uuid4().hex}"
-    spark.conf.set(_ARROW_BATCH_SETTING, spark.conf.get(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES))
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
     writer = rows.mapInArrow(number, f"block bigint, {schema}").write
     writer = writer.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), "block")
