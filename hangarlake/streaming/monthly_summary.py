@@ -13,6 +13,7 @@ from hangarlake.streaming.deliveries import LINE, unseen_lines
 
 _MONTH = "fl_year int, fl_quarter string, fl_month int"
 _LEDGER = f"{_MONTH}, file_path string, line_no int, flights_cnt bigint, delay_sum bigint, batch_id bigint"
+_LEDGER_FOLDERS = ("fl_year", "fl_month")
 _TOTALS = ("flights_cnt", "delay_sum", "added_cnt")
 _SUMMARY = f"{_MONTH}, flights_cnt bigint, delay_sum bigint, added_cnt bigint"
 
@@ -28,7 +29,7 @@ class MonthlySummary(Consumer):
     def __init__(self, flights: DataFrame, feed: DataFrame, home: str):
         arrivals = flights.unionByName(good_lines(feed), allowMissingColumns=True)
         super().__init__(arrivals.where(F.isnotnull("arr_delay")).select(*LABELS, *LINE, "arr_delay"), home)
-        self._ledger = StoredTable(self.spark, f"{home}/counted", _LEDGER)
+        self._ledger = StoredTable(self.spark, f"{home}/counted", _LEDGER, _LEDGER_FOLDERS)
         self._months = MergedTable(self.spark, self.rows_path, _SUMMARY, _add_up)
 
     def read(self) -> DataFrame:
@@ -45,7 +46,8 @@ class MonthlySummary(Consumer):
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
         with scratch_scope():
-            new = self._ledger.append(unseen_lines(materialize(entries), self._ledger.read()), batch_id)
+            unseen = unseen_lines(materialize(entries), self._ledger.read())
+            new = self._ledger.append(unseen.hint("rebalance", *_LEDGER_FOLDERS), batch_id)
         new = new.where(F.col("batch_id") == batch_id).withColumn("added_cnt", F.isnotnull("file_path").cast("bigint"))
         for is_added in (0, 1):
             if not (part := new.where(F.col("added_cnt") == is_added)).isEmpty():

@@ -27,6 +27,8 @@ from hangarlake.sources.stored import StoredTable
 from hangarlake.sources.tables import SCHEMAS, read_table, stream_parquet, table_path
 
 _CHANGE = SCHEMAS["stage_changes"]
+# A folder that is refreshed every minute stores its whole directory about once an hour.
+_LOG_FILES_PER_DIRECTORY = 60
 
 
 class Stage:
@@ -68,7 +70,8 @@ class FolderStage(Stage):
     def refresh(self) -> None:
         with scratch_scope():
             storage = list_folder(self.spark, self.folder).withColumn("stage_name", F.lit(self.name))
-            register_changes(storage, self.changes_path, f"{self.changes_path}_directory")
+            directory_path = f"{self.changes_path}_directory"
+            register_changes(storage, self.changes_path, directory_path, most_uncovered_files=_LOG_FILES_PER_DIRECTORY)
 
 
 class ScopedFolderStage(FolderStage):
@@ -109,13 +112,18 @@ def lake_stage(spark: SparkSession, data_dir: str, changes_path: str | None = No
 
 
 def register_changes(
-    storage: DataFrame, changes_path: str, directory_path: str, history_path: str | None = None
+    storage: DataFrame,
+    changes_path: str,
+    directory_path: str,
+    history_path: str | None = None,
+    most_uncovered_files: int = 0,
 ) -> DataFrame:
     """Append to a change log whatever makes it agree with ``storage``, and return those changes.
 
-    ``history_path`` holds changes that someone else logs. The refreshed directory is stored together
-    with a note of the log files that it covers. The next refresh starts from it and reads only later
-    log files, so after an interruption it emits what is still missing. An idle refresh writes nothing.
+    ``history_path`` holds changes that someone else logs. A refresh starts from the stored directory
+    and reads only the log files that this does not cover, so after an interruption it emits what is
+    still missing. Once they are more than ``most_uncovered_files``, the directory is stored anew.
+    An idle refresh writes nothing.
     """
     spark = storage.sparkSession
     filesystem.make_folder(spark, changes_path)
@@ -132,11 +140,12 @@ def register_changes(
     registered = current_directory(since.unionByName(known, allowMissingColumns=True))
     changes = with_position(directory_changes(registered, storage), "position")
     count = changes.count()
-    if count or any(files != [] for files in added.values()):
-        last_id = max(notes.get("last_id", 0), since.agg(F.zeroifnull(F.max("change_id"))).first()[0])
-        if count:
-            _append_to_log(changes.withColumn("change_id", last_id + F.col("position")), changes_path)
-            logs["log"] = SourceFiles(spark, changes_path, _CHANGE, directory_path)
+    is_outdated = not notes or sum(map(len, added.values())) + bool(count) > most_uncovered_files
+    last_id = max(notes.get("last_id", 0), since.agg(F.zeroifnull(F.max("change_id"))).first()[0])
+    if count:
+        _append_to_log(changes.withColumn("change_id", last_id + F.col("position")), changes_path)
+        logs["log"] = SourceFiles(spark, changes_path, _CHANGE, directory_path)
+    if is_outdated:
         directory.replace(storage, {name: log.remember() for name, log in logs.items()} | {"last_id": last_id + count})
     return changes.drop("position")
 
