@@ -73,7 +73,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _label_tile(tile: tuple[pa.Scalar, ...], edges: pa.Table) -> pa.Table:
+def smallest_linked(edges: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the edges ``a`` to ``b`` that one task holds, and the smallest node that each is linked to."""
     nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
     a, b = np.split(ends, 2)
     label = np.arange(len(nodes))
@@ -81,8 +82,13 @@ def _label_tile(tile: tuple[pa.Scalar, ...], edges: pa.Table) -> pa.Table:
         np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
         while (label != label[label]).any():
             label = label[label]
+    return nodes, nodes[label]
+
+
+def _label_tile(tile: tuple[pa.Scalar, ...], edges: pa.Table) -> pa.Table:
+    nodes, labels = smallest_linked(edges)
     tile_y, tile_x = (np.full(len(nodes), axis.as_py()) for axis in tile)
-    return pa.table({"node": nodes, "label": nodes[label], "tile_y": tile_y, "tile_x": tile_x})
+    return pa.table({"node": nodes, "label": labels, "tile_y": tile_y, "tile_x": tile_x})
 
 
 ship_with_tasks(__name__)
