@@ -11,8 +11,8 @@ from hangarlake.llm.ragged import Ragged
 from hangarlake.llm.vocabulary import Vocabulary
 
 _BLOCK_BYTES = 4 * MEGABYTE
-# The arrays of so many pre-tokens stay in the processor's cache.
-_PRETOKENS_AT_ONCE = 16_384
+# The arrays of so many sequences stay in the processor's cache.
+_SEQUENCES_AT_ONCE = 16_384
 _NO_MERGE = np.iinfo(np.uint32).max
 
 
@@ -38,16 +38,23 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def merge_pretokens(pretokens: pa.Array, vocabulary: Vocabulary) -> Ragged:
-    """The token ids of each pre-token. None may be empty."""
+    """The token ids of each pre-token.
+
+    No merge spans two bytes that are neighbours in no token. Pre-tokens are cut into separate sequences
+    there, so that a very long one does not take a step for each of thousands of different merges.
+    """
     whole = pc.index_in(pretokens, pa.array(list(vocabulary.whole_words), pa.binary())).fill_null(-1).to_numpy()
-    is_whole = whole >= 0
-    whole_ids = np.array(list(vocabulary.whole_words.values()), np.int32)[whole[is_whole]]
-    finished = [(np.flatnonzero(is_whole), np.ones(len(whole_ids), np.int64), whole_ids)]
+    spelled, is_whole = Ragged.of_bytes(pretokens), whole >= 0
+    apart = ~vocabulary.joinable[np.roll(spelled.values, 1), spelled.values]
+    sequences, first_of_pretoken = spelled.cut_before(apart & np.repeat(~is_whole, spelled.sizes))
 
-    spelled, others = Ragged.of_bytes(pretokens), np.flatnonzero(~is_whole)
-    for start in range(0, len(others), _PRETOKENS_AT_ONCE):
-        numbers = others[start : start + _PRETOKENS_AT_ONCE]
-        batch = spelled.take(numbers)
+    whole_numbers = first_of_pretoken[:-1][is_whole]
+    whole_ids = np.array(list(vocabulary.whole_words.values()), np.int32)[whole[is_whole]]
+    finished = [(whole_numbers, np.ones_like(whole_numbers), whole_ids)]
+    others = np.delete(np.arange(len(sequences)), whole_numbers)
+    for start in range(0, len(others), _SEQUENCES_AT_ONCE):
+        numbers = others[start : start + _SEQUENCES_AT_ONCE]
+        batch = sequences.take(numbers)
         symbols, sizes = vocabulary.byte_ids[batch.values], batch.sizes
         while len(numbers):
             symbols, new_sizes = _merge_lowest_pairs(symbols, sizes, vocabulary)
@@ -57,7 +64,7 @@ def merge_pretokens(pretokens: pa.Array, vocabulary: Vocabulary) -> Ragged:
             numbers, sizes, symbols = numbers[~done], new_sizes[~done], symbols[~symbol_done]
 
     numbers, sizes, symbols = map(np.concatenate, zip(*finished))
-    return Ragged.of_sizes(symbols, sizes).take(np.argsort(numbers))
+    return Ragged.of_sizes(symbols, sizes).take(np.argsort(numbers)).join_rows(first_of_pretoken)
 
 
 def _merge_lowest_pairs(symbols: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:

@@ -30,13 +30,8 @@ def pretokenize(texts: pa.Array, special_strings: Sequence[str] = ()) -> tuple[p
     the pattern, which is slow, runs once per distinct piece.
     """
     data = Ragged.of_bytes(texts)
-    visible = np.ones(256, bool)
-    visible[[*_SPACE_LEADS, *(string.encode()[0] for string in special_strings)]] = False
-    is_cut = np.zeros(len(data.values) + 1, bool)
-    is_cut[:-2] = (data.values[:-1] == ord(" ")) & visible[data.values[1:]]
-    is_cut[data.offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    pieces = Ragged(data.values, cuts).to_binary().dictionary_encode()
+    cut, first_of_text = data.cut_before(_spaces_before_words(data, special_strings))
+    pieces = cut.to_binary().dictionary_encode()
 
     distinct = pieces.dictionary.cast(pa.string())
     split, found, ends = _splitter(_pattern_for(distinct), special_strings), [], [0]
@@ -44,10 +39,18 @@ def pretokenize(texts: pa.Array, special_strings: Sequence[str] = ()) -> tuple[p
         found += split(piece)
         ends.append(len(found))
     pretokens = pa.array(found, pa.string()).cast(pa.binary()).dictionary_encode()
-    pieces_of_texts = Ragged(pieces.indices.to_numpy(), np.searchsorted(cuts, data.offsets))
+    pieces_of_texts = Ragged(pieces.indices.to_numpy(), first_of_text)
     return pretokens.dictionary, pieces_of_texts.substitute(Ragged(pretokens.indices.to_numpy(), np.array(ends)))
 
 
+def _spaces_before_words(texts: Ragged, special_strings: Sequence[str]) -> np.ndarray:
+    visible = np.ones(256, bool)
+    visible[[*_SPACE_LEADS, *(string.encode()[0] for string in special_strings)]] = False
+    continues_visibly = np.append(visible[texts.values], False)
+    continues_visibly[texts.offsets] = False
+    return (texts.values == ord(" ")) & continues_visibly[1:]
+
+
 def _pattern_for(pieces: pa.Array) -> str:
     """:data:`PATTERN` as of Unicode 16. The exceptions slow it down, so they are spelled out only where they occur."""
     recent = "[" + regex.sub(r"\s*(\w+)\s*", lambda digits: chr(int(digits[1], 16)), _RECENT_CHARACTERS) + "]"

@@ -58,6 +58,13 @@ class Ragged:
         sizes = self.sizes[rows]
         return Ragged.of_sizes(self.values[ranges(self.offsets[rows], sizes)], sizes)
 
+    def cut_before(self, flags: np.ndarray) -> tuple["Ragged", np.ndarray]:
+        """The non-empty pieces left by cutting the rows before each flagged value, and the offsets that rejoin them."""
+        is_cut = np.append(flags, True)
+        is_cut[self.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return Ragged(self.values, cuts), np.searchsorted(cuts, self.offsets)
+
     def join_rows(self, offsets: np.ndarray) -> "Ragged":
         """Make one row of the rows between each two ``offsets``."""
         return Ragged(self.values, self.offsets[offsets])

@@ -21,14 +21,16 @@ class Vocabulary:
     """A few megabytes, fixed by the file it was read from, so it travels with the tasks.
 
     ``pairs`` holds ``left id * size + right id`` of each merge in the order of their ranks, and
-    ``merged_ids`` what each gives. ``whole_words`` are single tokens although no merge leads to them.
-    ``special_strings`` are those of them that are recognised anywhere in a text.
+    ``merged_ids`` what each gives. ``joinable`` says of two bytes whether they are neighbours in any token.
+    ``whole_words`` are single tokens although no merge leads to them, and ``special_strings`` are those
+    of them that are recognised anywhere in a text.
     """
 
     token_bytes: list[bytes]
     byte_ids: np.ndarray
     pairs: pd.Index
     merged_ids: np.ndarray
+    joinable: np.ndarray
     whole_words: dict[bytes, int]
     special_strings: tuple[str, ...] = ()
 
@@ -109,4 +111,6 @@ def _build(
         raise ValueError("a merge is ranked before one of its own parts")
     byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
     pairs = pd.Index(left * len(token_bytes) + right)
-    return Vocabulary(token_bytes, byte_ids, pairs, merged.astype(np.int32), whole_words, special_strings)
+    joinable = np.zeros((256, 256), bool)
+    joinable[[a[-1] for a, _ in merges], [b[0] for _, b in merges]] = True
+    return Vocabulary(token_bytes, byte_ids, pairs, merged.astype(np.int32), joinable, whole_words, special_strings)

@@ -2,6 +2,8 @@
 
 import hashlib
 import os
+import random
+import string
 import struct
 
 import pyarrow as pa
@@ -50,6 +52,17 @@ def test_characters_of_every_script_and_age_split_as_in_both_libraries(tokenizer
     assert encode_here(texts, vocabulary(JSON_VOCABULARY)) == [tokenizer.encode(text).ids for text in texts]
 
 
+def test_spaces_that_end_a_text_do_not_depend_on_the_next_text():
+    pretokens, slots = pretokenize(pa.array(["a   ", "b", "", " "]))
+    assert [pretokens.take(row).to_pylist() for row in slots] == [[b"a", b"   "], [b"b"], [], [b" "]]
+
+
+@pytest.mark.parametrize("letters", [string.ascii_letters, [*map(chr, range(0x4E00, 0x5E00))]], ids=["latin", "han"])
+def test_one_word_of_very_many_letters(letters):
+    word = "".join(random.Random(0).choices(letters, k=100_000))
+    assert encode_here([word], vocabulary()) == [library_encoding().encode_ordinary(word)]
+
+
 def test_a_token_that_no_merge_makes_still_matches_a_whole_word():
     ranks = BYTES | {b"ab": 256, b"xyz": 257}
     library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
