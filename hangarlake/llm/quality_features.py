@@ -1,12 +1,13 @@
 """Measures of a text's form that tell prose from junk in any language."""
 
 import sys
-from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
 import regex
 
+from hangarlake.llm.corpus import chain_hashes
+
 FEATURE_NAMES = (
     "capital_letters",
     "digits",
@@ -58,10 +59,8 @@ def text_features(text: str, characters: np.ndarray) -> np.ndarray | None:
     def words_with(kind: np.ndarray) -> np.ndarray:
         return np.add.reduceat(kind, ends - lengths)
 
-    def repeated(items: list) -> float:
-        return 1 - len(set(items)) / len(items) if items else 0
-
-    counts, pairs = Counter(words), list(zip(words, words[1:]))
+    hashes = _hashes(words)
+    pairs, counts = chain_hashes(hashes[:-1], hashes[1:]), np.unique(hashes, return_counts=True)[1]
     lines = [line for line in map(str.strip, text.splitlines()) if line]
     shares = np.array(
         [
@@ -78,14 +77,24 @@ def text_features(text: str, characters: np.ndarray) -> np.ndarray | None:
                 ],
                 axis=1,
             ),
-            sum(map(str.__eq__, words, words[1:])) / len(words),
+            np.count_nonzero(hashes[1:] == hashes[:-1]) / len(words),
             1 - len(counts) / len(words),
-            repeated(pairs),
-            repeated(list(zip(pairs, pairs[2:], words[4:]))),
-            (max(counts.values()) - 1) / len(words),
-            repeated(lines),
+            _repeated(pairs),
+            _repeated(chain_hashes(chain_hashes(pairs[:-3], pairs[2:-1]), hashes[4:])),
+            (counts.max() - 1) / len(words),
+            _repeated(_hashes(lines)),
             sum(line[-1].isalnum() for line in lines) / len(lines),
             1 / len(words),
         ]
     )
     return np.concatenate([shares, np.sqrt(shares)]).astype(np.float32)
+
+
+def _hashes(pieces: list[str]) -> np.ndarray:
+    """They differ between processes, but only their equality is used."""
+    return np.fromiter(map(hash, pieces), np.int64).view(np.uint64)
+
+
+def _repeated(hashes: np.ndarray) -> float:
+    in_order = np.sort(hashes)
+    return np.count_nonzero(in_order[1:] == in_order[:-1]) / max(len(hashes), 1)
