@@ -1,21 +1,31 @@
 """Connected components of a graph of any shape, by alternating large-star and small-star steps."""
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hangarlake.operators.graphs import smallest_linked
 from hangarlake.operators.joins import lookup
-from hangarlake.sources.scratch import materialize_counting
+from hangarlake.sources.scratch import materialize, materialize_counting
+
+_LINKS_PER_TASK = 500_000
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node reachable from it, for the links ``a`` to ``b``.
+    """``node`` and ``root``, the smallest node reachable from it, for a stored table of links ``a`` to ``b``.
 
-    Nodes that are their own root are left out. Each pass hangs links further down without adding any,
-    until only stars around the roots remain (Kiveris et al., 2014); a path of n nodes takes about
+    Nodes that are their own root are left out. The links are dealt evenly to tasks of bounded size, each
+    of which turns its own into stars. Passes over all of them then hang links further down without adding
+    any, until only stars around the roots remain (Kiveris et al., 2014); a path of n nodes takes about
     log n passes. Neighbours are reduced to their minimum before each shuffle, so no task gathers a hub.
     """
-    edges = links.where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as root")
-    while True:
+    tasks = max(1, math.ceil(links.count() / _LINKS_PER_TASK))
+    edges = materialize(links.repartition(tasks).mapInArrow(_stars, "node bigint, root bigint").where("node != root"))
+    moved = tasks > 1
+    while moved:
         large_star = lookup(edges, _lowest(edges).withColumnRenamed("node", "root"), ["root"]).selectExpr(
             "node", "coalesce(lowest, root) as root", "lowest is not null as moved"
         )
@@ -25,8 +35,18 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         distinct = small_star.groupBy("node", "root").agg(F.max("moved").alias("moved"))
         edges, moved = materialize_counting(distinct, F.col("moved"))
         edges = edges.drop("moved")
-        if not moved:
-            return edges
+    return edges
+
+
+def with_root(docs: DataFrame, roots: DataFrame, name: str) -> DataFrame:
+    """Add the root of each ``doc_id`` in a result of :func:`smallest_reachable`."""
+    placed = lookup(docs, roots.withColumnRenamed("node", "doc_id"), ["doc_id"])
+    return placed.withColumn(name, F.coalesce("root", "doc_id")).drop("root")
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if links := list(batches):
+        yield pa.record_batch([*smallest_linked(pa.Table.from_batches(links))], ["node", "root"])
 
 
 def _lowest(edges: DataFrame) -> DataFrame:

@@ -18,9 +18,10 @@ from hangarlake.llm.encoding import decode, encode_documents
 from hangarlake.llm.language_model import score_documents
 from hangarlake.llm.main_text import extract_main_text, fit_extractor
 from hangarlake.llm.merging import count_tokens
-from hangarlake.llm.near_duplicates import Similarity, group_near_duplicates
+from hangarlake.llm.near_duplicates import group_near_duplicates
 from hangarlake.llm.packing import pack_documents
 from hangarlake.llm.quality import classify_quality
+from hangarlake.llm.shingles import Similarity
 from hangarlake.llm.top_products import quantize, top_inner_products
 from hangarlake.llm.vocabulary import Vocabulary, load_vocabulary
 from hangarlake.sources.scratch import output_path

@@ -1,53 +1,29 @@
 """Grouping documents that are copies or near copies of each other."""
 
-import math
-from dataclasses import dataclass
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hangarlake.llm.components import smallest_reachable
-from hangarlake.llm.corpus import chain_hashes, filter_by_ids, map_text_blocks, texts, word_hashes, words
+from hangarlake.llm.components import smallest_reachable, with_root
+from hangarlake.llm.corpus import filter_by_ids, map_text_blocks, texts
 from hangarlake.llm.ragged import Ragged
 from hangarlake.llm.set_sketch import REGISTER_TYPE, JointLikelihood, SetSketcher
-from hangarlake.operators.joins import lookup, salted_join
+from hangarlake.llm.shingles import Similarity, shingle_hashes, shingle_set
+from hangarlake.llm.unsettled_pairs import pairs_across_components
+from hangarlake.operators.joins import lookup
 from hangarlake.sources.scratch import materialize, materialize_counting
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Documents are linked if their sets of ``shingle_words``-word shingles share ``percent`` of their union.
-
-    The bands are sized so that a pair exactly at the threshold is overlooked with ``miss_chance``; more
-    similar pairs are far less likely to be.
-    """
-
-    percent: int = 75
-    shingle_words: int = 5
-    band_registers: int = 5
-    miss_chance: float = 1e-6
-
-    def __post_init__(self) -> None:
-        if not (0 < self.percent <= 100 and 0 < self.miss_chance < 1):
-            raise ValueError("percent must be from 1 to 100, and miss_chance between 0 and 1")
-
-    @property
-    def bands(self) -> int:
-        band_differs = 1 - (self.percent / 100) ** self.band_registers
-        return math.ceil(math.log(self.miss_chance, band_differs)) if band_differs else 1
-
-
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable over links) and ``kept``.
 
     Documents with equal sets are folded into one first. The others meet in buckets, one per band of
     their SetSketch registers. A pair is estimated from its sketches by likelihood and then confirmed on
     its full sets, so no link is false. No bucket is capped or expanded into all its pairs: its members
-    are compared with its most central one, and an exact filter finds what that leaves open.
+    are compared with its most central one, and an exact search finds what that leaves open.
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and is linked
     with nothing. So is a row without an id, which is kept and has no component. Every row gives one
@@ -58,7 +34,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     first_of_set = F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("size", "registers"))
     sets = materialize(sketches.where("size > 0 and doc_id is not null").groupBy("fingerprint").agg(*first_of_set))
     roots = _link_sets(rows, sets.drop("fingerprint"), similarity)
-    components = _with_component(sets.select("fingerprint", "doc_id"), roots).drop("doc_id")
+    components = with_root(sets.select("fingerprint", "doc_id"), roots, "component").drop("doc_id")
     component_id = F.when(F.isnotnull("doc_id"), F.coalesce("component", "doc_id"))
     return lookup(sketches.drop("registers"), components, ["fingerprint"]).select(
         "doc_id",
@@ -79,20 +55,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept
 
 
-def shingle_set(text: str, shingle_words: int) -> set[tuple[bytes, ...]]:
-    its_words = words(text)
-    return set(zip(*(its_words[start:] for start in range(min(shingle_words, len(its_words))))))
-
-
-def shingle_hashes(text: str, shingle_words: int) -> np.ndarray:
-    """One 64-bit hash per member of :func:`shingle_set`, sorted."""
-    hashes = of_words = word_hashes(text)
-    for start in range(1, min(shingle_words, len(of_words))):
-        hashes = chain_hashes(hashes[:-1], of_words[start:])
-    hashes = np.sort(hashes)
-    return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
-
-
 def _sketch(rows: DataFrame, similarity: Similarity) -> DataFrame:
     sketcher = SetSketcher(similarity.bands * similarity.band_registers)
 
@@ -118,10 +80,10 @@ def _link_sets(rows: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     roots = smallest_reachable(links)
 
     # A bucket hides no further link if all its followers are in one component already.
-    placed = _with_component(followers, roots)
+    placed = with_root(followers, roots, "component")
     mixed = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
     unsettled = lookup(placed, mixed, ["bucket"], "semi").select("doc_id", "component", "centrality").distinct()
-    pairs = _pairs_across_components(unsettled.join(candidates.drop("registers"), "doc_id"), similarity)
+    pairs = pairs_across_components(unsettled.join(candidates.drop("registers"), "doc_id"), similarity)
     more_links, found = materialize_counting(_confirm(pairs, candidates, similarity), F.lit(True))
     return smallest_reachable(more_links.union(roots)) if found else roots
 
@@ -161,63 +123,12 @@ def _confirm(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) ->
         set_of, verdicts = lru_cache(maxsize=2)(shingle_set), []
         for pair in zip(first, second):
             one, other = (set_of(text.as_py(), similarity.shingle_words) for text in pair)
-            shared = len(one & other)
-            verdicts.append(shared > 0 and 100 * shared >= similarity.percent * (len(one) + len(other) - shared))
+            verdicts.append(bool(one) and similarity.reached(len(one & other), len(one), len(other)))
         return pa.array(verdicts, pa.bool_())
 
     likely = (
         with_both(pairs.distinct(), "size", "registers")
-        .where(f"100 * least(size_a, size_b) >= {similarity.percent} * greatest(size_a, size_b)")
+        .where(similarity.reached(F.least("size_a", "size_b"), F.col("size_a"), F.col("size_b")))
         .where(plausible("registers_a", "registers_b", "size_a", "size_b"))
     )
     return with_both(likely.select("a", "b"), "text").where(linked("text_a", "text_b")).select("a", "b")
-
-
-def _pairs_across_components(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair from two components that can still be a link, by prefix and position filtering.
-
-    Such a pair can share only shingles that occur in several components. Order these from the rarest:
-    the first that a pair shares must leave both documents enough ``remaining`` ones. A document that
-    shares just a passage with many others, or is too altered a copy, has no such shingle and drops out.
-    """
-
-    def hash_shingles(block: pa.RecordBatch) -> dict:
-        sets = [shingle_hashes(text, similarity.shingle_words).view(np.int64) for text in block["text"].to_pylist()]
-        kept = {name: block[name] for name in ("doc_id", "component", "centrality", "size")}
-        return kept | {"shingles": Ragged.of_rows(sets).to_lists()}
-
-    def enough(remaining: str, sizes: str) -> str:
-        return f"{100 + similarity.percent} * {remaining} >= {similarity.percent} * ({sizes})"
-
-    schema = "doc_id bigint, component bigint, centrality bigint, size bigint, shingles array<bigint>"
-    sets = materialize(map_text_blocks(unsettled, hash_shingles, schema))
-    postings = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    contested = postings.groupBy("shingle").agg(
-        F.count("*").alias("frequency"), (F.min("component") < F.max("component")).alias("contested")
-    )
-    from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle")
-    prefixes = materialize(
-        lookup(postings, contested.where("contested"), ["shingle"], "inner")
-        .withColumn("remaining", F.row_number().over(from_the_end).cast("bigint"))
-        .where(f"100 * remaining >= {similarity.percent} * size")
-        .drop("frequency", "contested")
-    )
-    per_shingle = prefixes.groupBy("shingle").agg(
-        F.min("size").alias("least_size"), F.max_by("component", F.struct("centrality", "doc_id")).alias("main")
-    )
-    viable = materialize(lookup(prefixes, per_shingle, ["shingle"]).where(enough("remaining", "size + least_size")))
-
-    # One end of each pair lies outside the shingle's main component, so a large family never meets itself.
-    entry = "struct(doc_id, component, size, remaining)"
-    outsiders = viable.where("component != main").selectExpr("shingle", f"{entry} as x")
-    met = salted_join(outsiders, viable.selectExpr("shingle", f"{entry} as y"), ["shingle"], "inner", "y", "x")
-    return (
-        met.where("x.component != y.component")
-        .where(enough("least(x.remaining, y.remaining)", "x.size + y.size"))
-        .selectExpr("least(x.doc_id, y.doc_id) as a", "greatest(x.doc_id, y.doc_id) as b")
-    )
-
-
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    placed = lookup(rows, roots.withColumnRenamed("node", "doc_id"), ["doc_id"])
-    return placed.withColumn("component", F.coalesce("root", "doc_id")).drop("root")

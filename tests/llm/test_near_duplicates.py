@@ -1,14 +1,16 @@
 """Groups of near copies equal those that comparing all pairs gives."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from hangarlake.llm import jobs, near_duplicates
+from hangarlake.llm import jobs, near_duplicates, unsettled_pairs
 from hangarlake.llm.components import smallest_reachable
 from hangarlake.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from hangarlake.llm.set_sketch import JointLikelihood, SetSketcher, merge_sketches
+from hangarlake.llm.shingles import shingle_set
 from tests.lakes import frame, rows_of
 from tests.llm.corpora import DOCS, ODD_TEXTS, altered, assert_same_as_sql, odd_docs, prose, table, write_corpus
 
@@ -35,7 +37,9 @@ def test_likelihood_estimate_is_unbiased_and_passes_every_pair_at_the_threshold(
     assert set(likelihood.may_reach(0.75, 1e-6)) == {jaccard >= 0.75}
 
 
-def test_components_of_a_long_path_and_a_hub(spark):
+@pytest.mark.parametrize("links_per_task", [20, 1000])
+def test_components_of_a_long_path_and_a_hub(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr("hangarlake.llm.components._LINKS_PER_TASK", links_per_task)
     path = random.Random(0).sample(range(1, 200), 60)
     links = [*zip(path, path[1:]), *((900, leaf) for leaf in range(500, 600)), (7000, 7000), (900, 500)]
     expected = {node: min(path) for node in path} | dict.fromkeys([*range(500, 600), 900], 500)
@@ -48,7 +52,11 @@ def test_sample_corpus_matches_the_statement(spark, sample_lake):
     assert_same_as_sql(groups, jobs.NEAR_DUPLICATE_GROUPS_SQL, sample_lake, "documents")
 
 
-def test_chains_families_and_borderline_pairs_match_the_statement(spark, tmp_path):
+@pytest.mark.parametrize("most_pairs", [0, 50, 10**9], ids=["tiles", "both", "pairs"])
+def test_chains_families_and_borderline_pairs_match_the_statement(spark, tmp_path, monkeypatch, most_pairs):
+    limits = {"_MOST_PAIRS_PER_SHINGLE": most_pairs, "_TILE_DOCUMENTS": 30, "_DENSE_PAIRS": 4, "_COLUMNS_AT_ONCE": 50}
+    for name, value in limits.items():
+        monkeypatch.setattr(unsettled_pairs, name, value)
     original, passage = prose(1, 120), prose(2, 100)
     texts = [
         *ODD_TEXTS,
@@ -64,7 +72,9 @@ def test_chains_families_and_borderline_pairs_match_the_statement(spark, tmp_pat
     assert_same_as_sql(jobs.near_duplicate_groups(spark, corpus), jobs.NEAR_DUPLICATE_GROUPS_SQL, corpus, "documents")
 
 
-def test_large_families_and_a_common_passage_are_not_expanded_into_pairs(spark, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each round of confirmation gets."""
     confirm, compared = near_duplicates._confirm, []
 
     def counting(pairs, *rest):
@@ -72,6 +82,21 @@ def test_large_families_and_a_common_passage_are_not_expanded_into_pairs(spark,
         return confirm(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    return compared
+
+
+def test_family_just_below_the_threshold_is_not_expanded_into_pairs(spark, compared):
+    texts = [altered(prose(1, 200), 5, seed) for seed in range(1200)]
+    sets, component = [{*map(hash, shingle_set(text, 5))} for text in texts], np.arange(len(texts))
+    for a, b in combinations(range(len(texts)), 2):
+        if 7 * len(sets[a] & sets[b]) >= 3 * (len(sets[a]) + len(sets[b])):
+            component[component == component[[a, b]].max()] = component[[a, b]].min()
+    groups = rows_of(group_near_duplicates(table(spark, enumerate(texts))), "doc_id", "component_id")
+    assert groups == list(enumerate(component.tolist())) and 1 < len(set(component)) < len(texts)
+    assert sum(compared) < 20 * len(texts)
+
+
+def test_large_families_and_a_common_passage_are_not_expanded_into_pairs(spark, compared):
     original, passage = prose(1, 200), prose(2, 100)
     texts = [
         *(altered(original, 1, seed) for seed in range(1000)),
