@@ -21,8 +21,9 @@ from hangarlake.operators.joins import lookup
 from hangarlake.sources.scratch import materialize, materialize_counting
 
 _MOST_PAIRS_PER_SHINGLE = 2000
-# One side of a tile holds about so many documents, or fewer if they have more than so many shingles.
+# One side of a tile holds up to about so many documents, or fewer if they have more than so many shingles.
 _TILE_DOCUMENTS, _TILE_SHINGLES = 1500, 400_000
+_NARROWEST_SLICE = 64
 # A shingle that so many pairs of a tile share is counted by a matrix product, with others of its kind.
 _DENSE_PAIRS, _COLUMNS_AT_ONCE = 1024, 2048
 
@@ -87,12 +88,20 @@ def _links_in_crowds(postings: DataFrame, sets: DataFrame, similarity: Similarit
     """Crowded shingles with a document in common form one crowd, so that no pair is compared once per shingle."""
     ties = materialize(postings.selectExpr("doc_id as a", "main as b").distinct())
     members = sets.join(ties.selectExpr("a as doc_id"), "doc_id", "semi")
-    members = materialize(with_root(members, smallest_reachable(ties), "crowd"))
-    slices = F.ceil(F.greatest(F.count("*") / _TILE_DOCUMENTS, F.sum("size") / _TILE_SHINGLES)).alias("slices")
-    members = lookup(members, members.groupBy("crowd").agg(slices, _main_component()), ["crowd"])
+    members = with_root(members, smallest_reachable(ties), "crowd")
+    members = lookup(members, members.groupBy("crowd").agg(_main_component()), ["crowd"])
+    is_outsider = F.col("component") != F.col("main")
+    # Against few outsiders, narrow slices cost little more to ship and give more tasks a share.
+    width = F.least(F.greatest(F.count_if(is_outsider), F.lit(_NARROWEST_SLICE)), F.lit(_TILE_DOCUMENTS))
+
+    def slices(chosen: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(chosen) / width, F.sum(F.when(chosen, F.col("size"))) / _TILE_SHINGLES))
+
+    grid = members.groupBy("crowd").agg(slices(is_outsider).alias("i_slices"), slices(F.lit(True)).alias("j_slices"))
+    members = materialize(lookup(members, grid, ["crowd"]))
 
     def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
-        places = f"pmod(xxhash64(doc_id), slices) as {own}", f"explode(sequence(0L, slices - 1)) as {other}"
+        places = f"pmod(xxhash64(doc_id), {own}_slices) {own}", f"explode(sequence(0L, {other}_slices - 1)) {other}"
         placed = rows.selectExpr("crowd", *places, "doc_id", "component", "size", "shingles")
         # Naming the columns anew lets Spark tell the two sides of one table apart.
         return placed.toDF(*placed.columns).groupBy("crowd", "i", "j")
@@ -101,7 +110,7 @@ def _links_in_crowds(postings: DataFrame, sets: DataFrame, similarity: Similarit
         links = [*_spanning_links(outsiders, others, similarity)] if len(outsiders) and len(others) else []
         return pa.table(dict(zip("xy", np.array(links, np.int64).reshape(-1, 2).T)))
 
-    outsiders = tiles(members.where("component != main"), "i", "j")
+    outsiders = tiles(members.where(is_outsider), "i", "j")
     return outsiders.cogroup(tiles(members, "j", "i")).applyInArrow(connect, "x bigint, y bigint")
 
 
