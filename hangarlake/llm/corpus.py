@@ -79,10 +79,17 @@ def map_text_blocks(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, block_bytes, column):
             yield pa.record_batch(function(block))
+        release_memory()
 
     return rows.mapInArrow(apply, schema)
 
 
+def release_memory() -> None:
+    """For the end of a task: its Python worker is kept for others, and would otherwise hold on to its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def first_number_of_task() -> int:
     """Counting up from here gives numbers that no other task of the stage uses."""
     return TaskContext.get().partitionId() << 32

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hangarlake.llm.corpus import first_number_of_task, text_blocks
+from hangarlake.llm.corpus import first_number_of_task, release_memory, text_blocks
 from hangarlake.llm.ragged import Ragged
 from hangarlake.sources.scratch import scratch_folder
 
@@ -67,9 +67,7 @@ def store_blocks(
     def number(batches: Batches) -> Batches:
         for block, docs in enumerate(text_blocks(batches, block_bytes), first_number_of_task()):
             yield pa.record_batch({"block": [block], **describe(docs)})
-        # The worker is kept for other tasks, and would otherwise hold on to its peak.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
 
     spark, name = rows.sparkSession, f"hangarlake_blocks_{uuid.uuid4().hex}"
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")

@@ -74,7 +74,7 @@ def test_chains_families_and_borderline_pairs_match_the_statement(spark, tmp_pat
 
 @pytest.fixture
 def compared(monkeypatch) -> list[int]:
-    """How many pairs each round of confirmation gets."""
+    """How many pairs each pass of confirmation gets."""
     confirm, compared = near_duplicates._confirm, []
 
     def counting(pairs, *rest):
