@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hangarlake.llm.corpus import filter_by_ids
 from hangarlake.llm.decontamination import find_leaks
 from hangarlake.llm.encoding import encode_documents
-from hangarlake.llm.jobs import MULTILINGUAL_VOCABULARY, read_corpus_table, read_training_labels, with_digests
+from hangarlake.llm.jobs import MULTILINGUAL_VOCABULARY, read_corpus_table, read_training_labels, round_trip_digests
 from hangarlake.llm.near_duplicates import drop_near_duplicates
 from hangarlake.llm.quality import classify_quality
 from hangarlake.llm.vocabulary import load_vocabulary
@@ -36,7 +36,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id`` and ``token_ids`` of each row, with digests of the ids and their decoding. Null is the empty text."""
     vocabulary = load_vocabulary(MULTILINGUAL_VOCABULARY)
-    return with_digests(encode_documents(docs, vocabulary), vocabulary)
+    return encode_documents(docs, vocabulary, round_trip_digests(vocabulary, with_ids=True))
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +35,24 @@ from hangarlake.llm.pretokens import pretokenize
 from hangarlake.llm.ragged import Ragged
 from hangarlake.llm.vocabulary import Vocabulary
 
-_BLOCK_BYTES = 8 * MEGABYTE
+_BLOCK_BYTES = 6 * MEGABYTE
 _WORDS_SCHEMA = "word_sizes binary, word_bytes binary"
 
 
+class Output(NamedTuple):
+    """The columns, of the types in ``schema``, that ``compute`` makes of some documents' arrays of ids."""
+
+    schema: str
+    compute: Callable[[pa.Array], dict]
+
+
+TOKEN_IDS = Output("token_ids array<int>", lambda token_ids: {"token_ids": token_ids})
+
+
 def encode_documents(
     docs: DataFrame,
     vocabulary: Vocabulary,
+    output: Output = TOKEN_IDS,
     block_bytes: int = _BLOCK_BYTES,
     words_per_shard: int = KEYS_PER_SHARD,
 ) -> DataFrame:
@@ -51,6 +63,9 @@ def encode_documents(
     documents that holds it, and are put together by position. A block sends a word once however often
     it occurs, so frequent words are no hot keys. The two sizes bound memory and do not affect the result.
 
+    Another ``output`` is computed in the task that has the ids. That spares them a trip through the JVM,
+    and each core a second Python worker.
+
     A null or empty text has no ids. Every row gives one row, also if it is repeated or has no id.
     """
     schema = f"{POSITIONS_SCHEMA}, n_keys bigint, {_WORDS_SCHEMA}"
@@ -59,11 +74,16 @@ def encode_documents(
     words_only = blocks.select("block", "word_sizes", "word_bytes")
     words = send_parcels(words_only, partial(_words_by_shard, shards), _WORDS_SCHEMA)
     ids = answer_parcels(words, partial(_encode_shard, vocabulary), "id_counts binary, ids binary")
-    return join_replies(blocks, ids, partial(_reassemble, shards), "doc_id bigint, token_ids array<int>")
+    return join_replies(blocks, ids, partial(_reassemble, shards, output), f"doc_id bigint, {output.schema}")
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for.
+    """The bytes that a column of arrays of ids stands for; see :func:`decoder`."""
+    return F.arrow_udf(decoder(vocabulary), "binary")(token_ids)
+
+
+def decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """The function that turns arrays of ids into the bytes they stand for.
 
     The ids are joined with the table of token bytes where they lie, as that table is only as large as
     the vocabulary. The result is null if the array is null or holds a null or unknown id.
@@ -75,11 +95,10 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
             return None
         return Ragged.of_bytes(token_bytes.take(ids)).values.tobytes()
 
-    @F.arrow_udf("binary")
     def join_token_bytes(rows: pa.Array) -> pa.Array:
         return pa.array((decode_row(row.values) for row in rows), pa.binary())
 
-    return join_token_bytes(token_ids)
+    return join_token_bytes
 
 
 def _split_block(vocabulary: Vocabulary, docs: pa.RecordBatch) -> dict:
@@ -116,14 +135,14 @@ def _encode_shard(vocabulary: Vocabulary, batches: Batches) -> Callable[[pa.Reco
     return join_ids
 
 
-def _reassemble(shards: int, block: pa.RecordBatch, replies: pa.Table) -> dict:
+def _reassemble(shards: int, output: Output, block: pa.RecordBatch, replies: pa.Table) -> dict:
     doc_ids, tokens = read_positions(block)
     if len(replies):
         ids = cell_values(replies["ids"], np.int32)
         as_sent = Ragged.of_sizes(ids, cell_values(replies["id_counts"], np.int64))
         order, _ = _shard_order(_read_words(block), shards)
         tokens = tokens.substitute(as_sent.take(np.argsort(order)))
-    return {"doc_id": doc_ids, "token_ids": tokens.to_lists()}
+    return {"doc_id": doc_ids, **output.compute(tokens.to_lists())}
 
 
 def _shard_order(words: pa.Array, shards: int) -> tuple[np.ndarray, np.ndarray]:

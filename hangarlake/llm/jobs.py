@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hangarlake.llm.chat import format_conversations
 from hangarlake.llm.decontamination import find_leaks, flag_contaminated
-from hangarlake.llm.encoding import decode, encode_documents
+from hangarlake.llm.encoding import TOKEN_IDS, Output, decoder, encode_documents
 from hangarlake.llm.language_model import score_documents
 from hangarlake.llm.main_text import extract_main_text, fit_extractor
 from hangarlake.llm.merging import count_tokens
@@ -83,20 +83,19 @@ def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where(~is_held_out(_QUALITY_FOLDS))
 
 
-def with_digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``n_tokens`` and the SHA-256 of the ids, as little-endian 32-bit numbers, and of what they decode to."""
+def round_trip_digests(vocabulary: Vocabulary, with_ids: bool = False) -> Output:
+    """``n_tokens`` and the SHA-256 of the ids, as little-endian 32-bit numbers, and of the bytes they decode to."""
+    decode_rows = decoder(vocabulary)
 
-    @F.arrow_udf("string")
-    def digest(rows: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in rows], pa.string())
-
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "ids_sha256": digest("token_ids"),
-            "decoded_sha256": F.sha2(decode("token_ids", vocabulary), 256),
+    def compute(token_ids: pa.Array) -> dict:
+        return (TOKEN_IDS.compute(token_ids) if with_ids else {}) | {
+            "n_tokens": token_ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in token_ids],
+            "decoded_sha256": [hashlib.sha256(text.as_py()).hexdigest() for text in decode_rows(token_ids)],
         }
-    )
+
+    schema = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return Output(f"{TOKEN_IDS.schema}, {schema}" if with_ids else schema, compute)
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +107,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary_file: str = MULTILINGUAL_VOCABULARY) -> DataFrame:
     """Encode and decode every document, and give digests by which both steps can be checked."""
     vocabulary = load_vocabulary(vocabulary_file)
-    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return with_digests(encoded, vocabulary).drop("token_ids")
+    return encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary, round_trip_digests(vocabulary))
 
 
 def packed_sequences(

@@ -105,9 +105,9 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _confirm(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``pairs`` that are links. Texts are fetched only for those whose sizes and sketches allow it."""
 
-    def with_both(pairs: DataFrame, *names: str) -> DataFrame:
+    def with_both(pairs: DataFrame, source: DataFrame, *names: str) -> DataFrame:
         for end in "ab":
-            side = candidates.selectExpr(f"doc_id as {end}", *(f"{name} as {name}_{end}" for name in names))
+            side = source.selectExpr(f"doc_id as {end}", *(f"{name} as {name}_{end}" for name in names))
             pairs = lookup(pairs, side, [end], "inner")
         return pairs
 
@@ -127,8 +127,10 @@ def _confirm(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) ->
         return pa.array(verdicts, pa.bool_())
 
     likely = (
-        with_both(pairs.distinct(), "size", "registers")
+        with_both(pairs.distinct(), candidates, "size", "registers")
         .where(similarity.reached(F.least("size_a", "size_b"), F.col("size_a"), F.col("size_b")))
         .where(plausible("registers_a", "registers_b", "size_a", "size_b"))
     )
-    return with_both(likely.select("a", "b"), "text").where(linked("text_a", "text_b")).select("a", "b")
+    # Text can be far larger than its compressed size suggests, so it must never be broadcast.
+    with_texts = with_both(likely.select("a", "b"), candidates.hint("merge"), "text")
+    return with_texts.where(linked("text_a", "text_b")).select("a", "b")
