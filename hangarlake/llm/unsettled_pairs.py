@@ -23,7 +23,8 @@ from hangarlake.sources.scratch import materialize, materialize_counting
 _MOST_PAIRS_PER_SHINGLE = 2000
 # One side of a tile holds up to about so many documents, or fewer if they have more than so many shingles.
 _TILE_DOCUMENTS, _TILE_SHINGLES = 1500, 400_000
-_NARROWEST_SLICE = 64
+# A smaller crowd gets narrower slices, down to this width, so that it too is shared by about so many tasks.
+_NARROWEST_SLICE, _TILES_PER_CROWD = 32, 256
 # A shingle that so many pairs of a tile share is counted by a matrix product, with others of its kind.
 _DENSE_PAIRS, _COLUMNS_AT_ONCE = 1024, 2048
 
@@ -91,8 +92,8 @@ def _links_in_crowds(postings: DataFrame, sets: DataFrame, similarity: Similarit
     members = with_root(members, smallest_reachable(ties), "crowd")
     members = lookup(members, members.groupBy("crowd").agg(_main_component()), ["crowd"])
     is_outsider = F.col("component") != F.col("main")
-    # Against few outsiders, narrow slices cost little more to ship and give more tasks a share.
-    width = F.least(F.greatest(F.count_if(is_outsider), F.lit(_NARROWEST_SLICE)), F.lit(_TILE_DOCUMENTS))
+    even_width = F.sqrt(F.count_if(is_outsider) / _TILES_PER_CROWD * F.count("*"))
+    width = F.least(F.greatest(even_width, F.lit(_NARROWEST_SLICE)), F.lit(_TILE_DOCUMENTS))
 
     def slices(chosen: Column) -> Column:
         return F.ceil(F.greatest(F.count_if(chosen) / width, F.sum(F.when(chosen, F.col("size"))) / _TILE_SHINGLES))
