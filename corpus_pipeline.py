@@ -1,13 +1,13 @@
 """From raw documents to token ids: keep the good ones, once each, without benchmark text, and encode them.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels and
-the benchmark. The filtering stages return their rows with all columns unchanged. Their verdicts are
-matched by ``doc_id``, so a row without one passes through. An empty table stays empty.
+the benchmark. The filtering stages return their rows with all columns unchanged. Each row is judged
+on its own text, also if it shares its id with others or has none. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hangarlake.llm.corpus import filter_by_ids
+from hangarlake.llm.corpus import filter_rows
 from hangarlake.llm.decontamination import find_leaks
 from hangarlake.llm.encoding import encode_documents
 from hangarlake.llm.jobs import MULTILINGUAL_VOCABULARY, read_corpus_table, read_training_labels, round_trip_digests
@@ -20,7 +20,7 @@ from hangarlake.sources.scratch import materialize
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, which include null and blank texts."""
     verdicts = classify_quality(docs, read_training_labels(spark, sf_dir))
-    return filter_by_ids(docs, verdicts.where("predicted = 0"), "anti")
+    return filter_rows(docs, verdicts.where("predicted = 0"), "anti")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote a passage of the benchmark. Null and blank texts quote nothing."""
-    return filter_by_ids(docs, find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")), "anti")
+    return filter_rows(docs, find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")), "anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from hangarlake.sources.scratch import materialize_counting
 MEGABYTE = 1 << 20
 # What a row counts for besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 64
-_MOST_BROADCAST_IDS = 1_000_000
+_MOST_BROADCAST_KEYS = 500_000
 _ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
@@ -95,10 +95,23 @@ def first_number_of_task() -> int:
     return TaskContext.get().partitionId() << 32
 
 
-def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is (``"semi"``) or is not (``"anti"``) in ``ids``.
+def text_hash() -> Column:
+    """``text_hash``, which tells apart the rows that share an id or have none."""
+    return F.xxhash64(valid_text("text")).alias("text_hash")
 
-    The ids are counted first. Up to a million are broadcast, which spares the texts a shuffle.
+
+def row_key(its_hash: Column | None = None) -> Column:
+    """``row_key``, from ``doc_id`` and ``text_hash``: equal for repeated rows only, and ordered by id, nulls last."""
+    doc_id, its_hash = F.col("doc_id").cast("bigint"), F.col("text_hash") if its_hash is None else its_hash
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), its_hash).alias("row_key")
+
+
+def filter_rows(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs`` that ``verdicts`` names (``"semi"``) or does not (``"anti"``), by id and ``text_hash``.
+
+    So a verdict also reaches a row without an id, and spares other texts under its id. The verdicts
+    are counted first. Up to half a million are broadcast, which spares the texts a shuffle.
     """
-    ids, count = materialize_counting(ids.select("doc_id"), F.lit(True))
-    return docs.join(F.broadcast(ids) if count <= _MOST_BROADCAST_IDS else ids, docs["doc_id"] == ids["doc_id"], how)
+    keys, count = materialize_counting(verdicts.select(row_key()).distinct(), F.lit(True))
+    is_named = row_key(text_hash()) == keys["row_key"]
+    return docs.join(F.broadcast(keys) if count <= _MOST_BROADCAST_KEYS else keys, is_named, how)

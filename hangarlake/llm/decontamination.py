@@ -9,13 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hangarlake.llm.corpus import map_text_blocks, texts, valid_text
+from hangarlake.llm.corpus import map_text_blocks, text_hash, texts, valid_text
 from hangarlake.llm.qgram_index import GAP, QGramIndex, code_points, normalize
 from hangarlake.llm.ragged import Ragged
 from hangarlake.operators.joins import lookup, union_all
 from hangarlake.sources.scratch import materialize
 
-_LEAK_COLUMNS = ("doc_id", "item_id", "start", "end", "edits")
+_LEAK_COLUMNS = ("doc_id", "text_hash", "item_id", "start", "end", "edits")
 _LEAKS_SCHEMA = ", ".join(f"{name} bigint" for name in _LEAK_COLUMNS)
 
 
@@ -59,9 +59,9 @@ def find_leaks(
 
     Null and empty texts match nothing on either side, and empty tables give no rows. Repeated benchmark
     rows count once, while equal texts under different ids are each reported. Every document row is
-    searched, also if it is repeated; null ids are passed on.
+    searched, also if it is repeated; null ids are passed on, and ``text_hash`` says which text is meant.
     """
-    rows = texts(docs)
+    rows = texts(docs, text_hash())
     passes = [
         materialize(map_text_blocks(rows, partial(_search_block, index, item_ids), _LEAKS_SCHEMA))
         for index, item_ids in _indexes(benchmark, rule, index_chars)
@@ -103,13 +103,14 @@ def _search_block(index: QGramIndex, item_ids: list, block: pa.RecordBatch) -> d
     gap = np.full(index.most_edits + 1, GAP)
     joined = Ragged.of_rows([np.concatenate([code_points(text), gap]) for text in block["text"].to_pylist()])
     characters, origins = normalize(joined.values)
-    matches, doc_ids, leaks = index.search(characters), block["doc_id"].to_pylist(), []
+    keys = list(zip(block["doc_id"].to_pylist(), block["text_hash"].to_pylist()))
+    matches, leaks = index.search(characters), []
     for passage, start, end, edits in _best_of_overlapping(sorted(zip(*(column.tolist() for column in matches)))):
         start = max(start, 0)
         first, last = origins[start + np.flatnonzero(characters[start:end] != GAP)[[0, -1]]]
         row = np.searchsorted(joined.offsets, first, "right") - 1
         text_start = joined.offsets[row]
-        leaks.append((doc_ids[row], item_ids[passage], first - text_start, last + 1 - text_start, edits))
+        leaks.append((*keys[row], item_ids[passage], first - text_start, last + 1 - text_start, edits))
     return {name: pa.array([leak[i] for leak in leaks], pa.int64()) for i, name in enumerate(_LEAK_COLUMNS)}
 
 

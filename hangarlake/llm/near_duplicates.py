@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangarlake.llm.components import smallest_reachable, with_root
-from hangarlake.llm.corpus import filter_by_ids, map_text_blocks, texts
+from hangarlake.llm.corpus import filter_rows, map_text_blocks, row_key, text_hash, texts
 from hangarlake.llm.ragged import Ragged
 from hangarlake.llm.set_sketch import REGISTER_TYPE, JointLikelihood, SetSketcher
 from hangarlake.llm.shingles import Similarity, shingle_hashes, shingle_set
@@ -26,35 +26,50 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     are compared with its most central one, and an exact search finds what that leaves open.
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and is linked
-    with nothing. So is a row without an id, which is kept and has no component. Every row gives one
-    row, and repeated rows get equal results. Different texts under one id may join their groups.
+    with nothing. Every row gives one row, and repeated rows get equal results. Links are between texts,
+    so different texts under one id do not join their groups. A row without an id is linked like any other;
+    a group in which no row has an id has a null ``component_id``.
     """
-    rows = texts(docs)
+    return _grouped(docs, similarity).drop("text_hash", "is_first")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of each group, with all its columns: that with the smallest id, and among those by ``text_hash``.
+
+    A row without an id stays only if its whole group has none. Blank texts form no group, but are not repeated.
+    """
+    verdicts = _grouped(docs, similarity).groupBy("doc_id", "text_hash", "is_first").count()
+    surplus, repeated = materialize_counting(verdicts.where("not is_first or count > 1"), F.col("is_first"))
+    kept = filter_rows(docs, surplus, "anti")
+    if repeated:
+        kept = kept.union(filter_rows(docs, surplus.where("is_first"), "semi").dropDuplicates(["doc_id", "text"]))
+    return kept
+
+
+def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The groups, with each row's ``text_hash`` and whether it ``is_first`` in its group."""
+    rows = texts(docs, text_hash())
     sketches = materialize(_sketch(rows, similarity))
-    first_of_set = F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("size", "registers"))
-    sets = materialize(sketches.where("size > 0 and doc_id is not null").groupBy("fingerprint").agg(*first_of_set))
+    of_set = F.min(row_key()).alias("row_key"), *(F.first(name).alias(name) for name in ("size", "registers"))
+    # Sets are searched under numbers of their own, as the ids of their rows may be repeated or missing.
+    sets = sketches.where("size > 0").groupBy("fingerprint").agg(*of_set)
+    sets = materialize(sets.withColumn("doc_id", F.monotonically_increasing_id()))
     roots = _link_sets(rows, sets.drop("fingerprint"), similarity)
-    components = with_root(sets.select("fingerprint", "doc_id"), roots, "component").drop("doc_id")
-    component_id = F.when(F.isnotnull("doc_id"), F.coalesce("component", "doc_id"))
-    return lookup(sketches.drop("registers"), components, ["fingerprint"]).select(
+
+    placed = materialize(with_root(sets.select("doc_id", "fingerprint", "row_key"), roots, "component").drop("doc_id"))
+    firsts = placed.groupBy("component").agg(F.min("row_key").alias("first"))
+    first_of_set = lookup(placed.drop("row_key"), firsts, ["component"])
+    first = F.coalesce("first", row_key())
+    return lookup(sketches.drop("registers"), first_of_set, ["fingerprint"]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+        first["doc_id"].alias("component_id"),
+        first["doc_id"].eqNullSafe(F.col("doc_id")).alias("kept"),
+        "text_hash",
+        (first == row_key()).alias("is_first"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The row with the smallest id of each group, once, and all rows without an id, with all their columns."""
-    groups = group_near_duplicates(docs, similarity).dropna(subset="doc_id")
-    verdicts = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
-    surplus, repeated_ids = materialize_counting(verdicts.where("not kept or n_rows > 1"), F.col("kept"))
-    kept = filter_by_ids(docs, surplus, "anti")
-    if repeated_ids:
-        kept = kept.union(filter_by_ids(docs, surplus.where("kept"), "semi").dropDuplicates(["doc_id"]))
-    return kept
-
-
 def _sketch(rows: DataFrame, similarity: Similarity) -> DataFrame:
     sketcher = SetSketcher(similarity.bands * similarity.band_registers)
 
@@ -62,18 +77,22 @@ def _sketch(rows: DataFrame, similarity: Similarity) -> DataFrame:
         sets = [shingle_hashes(text, similarity.shingle_words) for text in block["text"].to_pylist()]
         return {
             "doc_id": block["doc_id"],
+            "text_hash": block["text_hash"],
             "size": [len(hashes) for hashes in sets],
             "fingerprint": [xxhash.xxh3_128_digest(hashes) for hashes in sets],
             "registers": [sketcher.sketch(hashes).tobytes() for hashes in sets],
         }
 
-    return map_text_blocks(rows, sketch, "doc_id bigint, size bigint, fingerprint binary, registers binary")
+    schema = "doc_id bigint, text_hash bigint, size bigint, fingerprint binary, registers binary"
+    return map_text_blocks(rows, sketch, schema)
 
 
 def _link_sets(rows: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node`` and ``root`` of the distinct sets that are linked to one with a smaller id."""
+    """``node`` and ``root`` of the distinct sets that are linked to one with a smaller number."""
     members = materialize(_bucket_members(sets, similarity))
-    candidates = materialize(filter_by_ids(rows, members.select("doc_id").distinct(), "semi").join(sets, "doc_id"))
+    meeting = sets.join(members.select("doc_id").distinct(), "doc_id", "semi").select("row_key.*")
+    their_texts = filter_rows(rows, meeting, "semi").select(row_key(), "text").dropDuplicates(["row_key"])
+    candidates = materialize(their_texts.hint("merge").join(sets, "row_key").drop("row_key"))
     pivots = members.groupBy("bucket").agg(F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("pivot"))
     followers = materialize(lookup(members, pivots, ["bucket"]).where("doc_id != pivot"))
     links = materialize(_confirm(followers.selectExpr("doc_id as a", "pivot as b"), candidates, similarity))

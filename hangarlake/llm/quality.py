@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hangarlake.llm.corpus import map_text_blocks, texts
+from hangarlake.llm.corpus import map_text_blocks, text_hash, texts
 from hangarlake.llm.quality_features import N_FEATURES, character_table, text_features
 from hangarlake.llm.sampling import draw_sample
 from hangarlake.operators.joins import lookup
@@ -40,8 +40,9 @@ def classify_quality(
     scores ``pass_score``.
 
     A null or blank text has no strength, scores 0 and teaches nothing. Equal texts get equal results.
-    Every row gives one row, also if it is repeated or has no id. Null labels are ignored, and a document
-    with both labels counts as bad. Without both kinds of label, all other texts tie and pass.
+    Every row gives one row, with its ``text_hash``, also if it is repeated or has no id. Null labels are
+    ignored, and a document with both labels counts as bad. Without both kinds of label, all other texts
+    tie and pass.
     """
     features = materialize(document_features(docs))
     verdicts = labels.where("quality in (0, 1)").groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
@@ -49,7 +50,7 @@ def classify_quality(
     usable = materialize(verdicts.join(features.where("features is not null"), "doc_id", "semi"))
     weights = fit_bradley_terry(features, preference_pairs(usable, sample_pairs), sample_pairs)
     strength = F.expr(" + ".join(f"{weight!r}d * features[{i}]" for i, weight in enumerate(weights.tolist())))
-    ranked = features.select("doc_id", strength.alias("strength"))
+    ranked = features.select("doc_id", "text_hash", strength.alias("strength"))
 
     distribution = _StrengthDistribution(lookup(ranked, usable, ["doc_id"]))
     threshold = distribution.quantile(distribution.best_reject_share() if reject_share is None else reject_share)
@@ -59,15 +60,15 @@ def classify_quality(
 
 
 def document_features(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``features``, which are null for a null or blank text."""
+    """``doc_id``, ``text_hash`` and ``features``, which are null for a null or blank text."""
 
     def describe(block: pa.RecordBatch) -> dict:
         its_texts = block["text"].to_pylist()
         characters = character_table(its_texts)
         features = pa.array([text_features(text, characters) for text in its_texts], pa.list_(pa.float32()))
-        return {"doc_id": block["doc_id"], "features": features}
+        return {"doc_id": block["doc_id"], "text_hash": block["text_hash"], "features": features}
 
-    return map_text_blocks(texts(docs), describe, "doc_id bigint, features array<float>")
+    return map_text_blocks(texts(docs, text_hash()), describe, "doc_id bigint, text_hash bigint, features array<float>")
 
 
 def preference_pairs(labels: DataFrame, sample_pairs: int) -> DataFrame:

@@ -22,7 +22,7 @@ DOCS = "doc_id bigint, text string"
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
     "a b block bucket component count features fingerprint json kept learnt_from length level message n_tokens part"
-    " predicted problems quality rank score shard size start strength token_ids valid _route"
+    " predicted problems quality rank row_key score shard size start strength text_hash token_ids valid _route"
 ).split()
 ODD_TEXTS = [
     None,

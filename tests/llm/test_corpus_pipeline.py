@@ -5,10 +5,10 @@ import pytest
 import corpus_pipeline
 from hangarlake.llm import corpus
 from hangarlake.sources.scratch import materialize
-from tests.lakes import frame, rows_of
-from tests.llm.corpora import DOCS, altered, library_encoding, prose, table, write_corpus
+from tests.lakes import rows_of
+from tests.llm.corpora import DOCS, altered, library_encoding, ordered, prose, table, write_corpus
 from tests.llm.test_decontamination import ITEMS, QUESTION
-from tests.llm.test_quality import HALF_LABELLED, LABELS, MIXED
+from tests.llm.test_quality import HALF_LABELLED, LABELS, MIXED, junk
 from tests.plan_shapes import NO_BROADCASTS, final_plan
 
 
@@ -31,6 +31,18 @@ def test_stages_drop_junk_then_copies_then_leaks_and_encode_the_rest(spark, tmp_
     assert dict(encoded) == {key: library_encoding().encode_ordinary(text) for key, text in rows if key in remaining}
 
 
+@pytest.mark.parametrize(
+    "stage, bad_text",
+    [(corpus_pipeline.keep_good_quality, junk(1)), (corpus_pipeline.keep_uncontaminated, f"So: {QUESTION}?")],
+    ids=["quality", "decontamination"],
+)
+def test_rows_that_share_an_id_or_have_none_are_judged_on_their_own_text(spark, tmp_path, stage, bad_text):
+    folder = write_corpus(tmp_path, labels=(HALF_LABELLED, LABELS), benchmark=([(1, QUESTION)], ITEMS))
+    clean = [(1, prose(1, 200)), (None, prose(2, 150))]
+    kept = stage(spark, table(spark, [*MIXED, *clean, (1, bad_text), (None, bad_text)]), folder)
+    assert ordered(rows_of(kept.where("coalesce(doc_id, 1) = 1"), "doc_id", "text")) == ordered(clean)
+
+
 @pytest.mark.parametrize("rows, kept", [([], []), ([(1, None), (2, "a b"), (3, "A  B")], [(2,)])])
 def test_whole_run_without_labels_or_benchmark(spark, tmp_path, rows, kept):
     folder = write_corpus(tmp_path, documents=(rows, DOCS), labels=([], LABELS), benchmark=([], ITEMS))
@@ -40,7 +52,8 @@ def test_whole_run_without_labels_or_benchmark(spark, tmp_path, rows, kept):
 @pytest.mark.parametrize("most, broadcast", [(1, False), (2, True)])
 def test_verdicts_are_broadcast_only_while_they_are_few(spark, configure, monkeypatch, most, broadcast):
     configure(NO_BROADCASTS)
-    monkeypatch.setattr(corpus, "_MOST_BROADCAST_IDS", most)
-    kept = corpus.filter_by_ids(table(spark, enumerate("abc")), frame(spark, [(0,), (2,)], "doc_id bigint"), "anti")
+    monkeypatch.setattr(corpus, "_MOST_BROADCAST_KEYS", most)
+    verdicts = corpus.texts(table(spark, [(0, "a"), (None, "c"), (None, "c")]), corpus.text_hash())
+    kept = corpus.filter_rows(table(spark, [(0, "a"), (0, "b"), (None, "c"), (1, "c"), (None, "d")]), verdicts, "anti")
     assert ("Broadcast" in final_plan(kept)) == broadcast
-    assert rows_of(kept, "text") == [("b",)]
+    assert rows_of(kept, "text", "doc_id") == [("b", 0), ("c", 1), ("d", None)]

@@ -1,6 +1,7 @@
 """Groups of near copies equal those that comparing all pairs gives."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -112,7 +113,30 @@ def test_odd_rows_keep_one_of_each_group_with_all_columns(spark):
     docs = table(spark, [*odd_docs(), (None, "no id"), (102, altered(prose(1, 60_000), 500, 0)), (4, "one")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [key for key, in rows_of(kept, "doc_id")] == [-(2**63), *range(len(ODD_TEXTS)), 100, None, None]
+    assert [key for key, in rows_of(kept, "doc_id")] == [-(2**63), *range(len(ODD_TEXTS)), 100, None]
+
+
+def test_links_are_between_texts_whatever_their_ids(spark):
+    first, second, third = (prose(seed, 200) for seed in range(3))
+    rows = [(3, first), (7, altered(first, 1, 0)), (None, altered(first, 1, 1)), (7, second), (7, second.upper())]
+    docs = table(spark, [*rows, (8, altered(second, 1, 0)), (None, third), (None, altered(third, 1, 0))])
+    groups = Counter(rows_of(group_near_duplicates(docs), "doc_id", "component_id"))
+    assert groups == {(3, 3): 1, (7, 3): 1, (None, 3): 1, (7, 7): 2, (8, 7): 1, (None, None): 2}
+    kept = rows_of(drop_near_duplicates(docs), "doc_id", "text")
+    assert [key for key, _ in kept] == [3, 7, None] and kept[1][1].upper() == second.upper()
+
+
+def test_a_row_that_is_repeated_often_is_compared_once(spark, monkeypatch):
+    confirm, texts_offered = near_duplicates._confirm, set()
+
+    def counting(pairs, candidates, similarity):
+        texts_offered.add(candidates.count())
+        return confirm(pairs, candidates, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    docs = table(spark, [(1, prose(1, 200)), (2, altered(prose(1, 200), 1, 0))] * 500)
+    assert rows_of(drop_near_duplicates(docs), "doc_id") == [(1,)]
+    assert texts_offered == {2}
 
 
 def test_empty_table_gives_no_rows(spark):
