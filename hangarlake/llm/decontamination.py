@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -48,24 +49,29 @@ class LeakRule:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), index_chars: int = 500_000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule = LeakRule(),
+    index_chars: int = 500_000,
+    indexes_per_pass: int = 8,
 ) -> DataFrame:
     """One row per occurrence of a benchmark passage: ``doc_id``, ``item_id``, ``start``, ``end`` and ``edits``.
 
     The span counts code points of the original text from 0, without ``end``. The search is exact and
     covers whole texts; of overlapping alignments of one passage, the best is reported. Documents are
-    never shuffled. The tasks get an index of at most ``index_chars`` characters of the benchmark
-    (``item_id``, ``text``); a larger benchmark takes several passes.
+    never shuffled. The benchmark (``item_id``, ``text``) is cut into indexes of at most ``index_chars``
+    characters, which take about 45 bytes each. A task holds up to ``indexes_per_pass`` of them, for which
+    it reads and normalises the texts once; a larger benchmark takes several passes.
 
     Null and empty texts match nothing on either side, and empty tables give no rows. Repeated benchmark
     rows count once, while equal texts under different ids are each reported. Every document row is
     searched, also if it is repeated; null ids are passed on, and ``text_hash`` says which text is meant.
     """
-    rows = texts(docs, text_hash())
-    passes = [
-        materialize(map_text_blocks(rows, partial(_search_block, index, item_ids), _LEAKS_SCHEMA))
-        for index, item_ids in _indexes(benchmark, rule, index_chars)
-    ]
+    if indexes_per_pass < 1:
+        raise ValueError("indexes_per_pass must be positive")
+    rows, indexes, passes = texts(docs, text_hash()), _indexes(benchmark, rule, index_chars), []
+    while held := list(islice(indexes, indexes_per_pass)):
+        passes.append(materialize(map_text_blocks(rows, partial(_search_block, held), _LEAKS_SCHEMA)))
     return union_all(passes or [docs.sparkSession.createDataFrame([], _LEAKS_SCHEMA)])
 
 
@@ -98,19 +104,20 @@ def _indexes(benchmark: DataFrame, rule: LeakRule, index_chars: int) -> Iterator
         yield QGramIndex(passages, [*map(rule.budget, passages)], rule.q), item_ids
 
 
-def _search_block(index: QGramIndex, item_ids: list, block: pa.RecordBatch) -> dict:
+def _search_block(indexes: list[tuple[QGramIndex, list]], block: pa.RecordBatch) -> dict:
     # The texts are searched as one. A gap between them costs more edits than any passage may have.
-    gap = np.full(index.most_edits + 1, GAP)
+    gap = np.full(max(index.most_edits for index, _ in indexes) + 1, GAP)
     joined = Ragged.of_rows([np.concatenate([code_points(text), gap]) for text in block["text"].to_pylist()])
     characters, origins = normalize(joined.values)
-    keys = list(zip(block["doc_id"].to_pylist(), block["text_hash"].to_pylist()))
-    matches, leaks = index.search(characters), []
-    for passage, start, end, edits in _best_of_overlapping(sorted(zip(*(column.tolist() for column in matches)))):
-        start = max(start, 0)
-        first, last = origins[start + np.flatnonzero(characters[start:end] != GAP)[[0, -1]]]
-        row = np.searchsorted(joined.offsets, first, "right") - 1
-        text_start = joined.offsets[row]
-        leaks.append((*keys[row], item_ids[passage], first - text_start, last + 1 - text_start, edits))
+    keys, leaks = list(zip(block["doc_id"].to_pylist(), block["text_hash"].to_pylist())), []
+    for index, item_ids in indexes:
+        matches = sorted(zip(*(column.tolist() for column in index.search(characters))))
+        for passage, start, end, edits in _best_of_overlapping(matches):
+            start = max(start, 0)
+            first, last = origins[start + np.flatnonzero(characters[start:end] != GAP)[[0, -1]]]
+            row = np.searchsorted(joined.offsets, first, "right") - 1
+            text_start = joined.offsets[row]
+            leaks.append((*keys[row], item_ids[passage], first - text_start, last + 1 - text_start, edits))
     return {name: pa.array([leak[i] for leak in leaks], pa.int64()) for i, name in enumerate(_LEAK_COLUMNS)}
 
 

@@ -51,8 +51,8 @@ def test_filter_and_bands_lose_no_match_and_find_its_distance(monkeypatch, hits_
         assert best == {number: edits for number, edits in distances if edits <= budgets[number]}
 
 
-@pytest.mark.parametrize("index_chars", [200, 500_000])
-def test_changed_and_partial_quotes_are_found_with_their_spans(spark, index_chars):
+@pytest.mark.parametrize("index_chars, per_pass", [(200, 1), (200, 8), (500_000, 8)])
+def test_changed_and_partial_quotes_are_found_with_their_spans(spark, index_chars, per_pass):
     story, long_text = prose(7, 70, vocabulary=10**6), prose(8, 60_000)
     items = [(1, QUESTION), (1, QUESTION), (2, story), (3, None), (4, ""), (5, "one"), (None, "z" * 40)]
     quoting = [
@@ -65,7 +65,8 @@ def test_changed_and_partial_quotes_are_found_with_their_spans(spark, index_char
     ]
     clean = [(210, QUESTION[:42]), (211, QUESTION[42:]), (212, " ".join(reversed(QUESTION.split())))]
     docs = table(spark, quoting + clean + odd_docs()).coalesce(1).sortWithinPartitions("doc_id")
-    leaks = find_leaks(docs, table(spark, items, ITEMS), index_chars=index_chars)
+    leaks = find_leaks(docs, table(spark, items, ITEMS), index_chars=index_chars, indexes_per_pass=per_pass)
+    assert (len({file.rpartition("/")[0] for file in leaks.inputFiles()}) > 1) == (per_pass == 1)
     assert rows_of(leaks.where("item_id = 1"), "doc_id", "start", "end", "edits") == [
         (200, 0, len(QUESTION), 0),
         (201, 8, len(quoting[1][1]) - 1, 0),
