@@ -30,15 +30,20 @@ def read_json_stage(
     that is one JSON array holds its elements, and any other is one document. ``.gz`` files are unpacked.
 
     Payloads stay text, so that a broken one can be quarantined as it came. No file goes unnoticed: one
-    without documents gives an empty payload, and one that cannot be unpacked or is not UTF-8 throughout
-    gives only the malformed payload U+FFFD.
+    without documents gives an empty payload, and one that cannot be unpacked, is not UTF-8 throughout or
+    has gone since it was listed gives only the malformed payload U+FFFD.
 
     Ids rise from ``after_doc_id``, with gaps, in the order of the files' times and names and of the
     documents within a file. Only the blocks that the files were read in are sorted for this.
     """
+    return read_json_files(list_folder(spark, folder), folder, file_format, after_doc_id)
+
+
+def read_json_files(files: DataFrame, folder: str, file_format: str | None = None, after_doc_id: int = 0) -> DataFrame:
+    """Like :func:`read_json_stage`, for some rows of the folder's listing. No other file is opened."""
     by_name = F.when(F.col("relative_path").rlike(_LINES_FILE), F.lit(SEPARATORS["lines"]))
     separator = F.lit(SEPARATORS[file_format]).cast("binary") if file_format else by_name
-    files = list_folder(spark, folder)
+    files = files.select("relative_path", "file_size", "last_modified")
     records = materialize(read_records(files, folder, separator, None if file_format else _elements_or_whole))
 
     is_document = F.col("text").rlike(f"[^{BLANKS}]")

@@ -30,7 +30,8 @@ def read_records(
 
     Records end at the file's one-byte ``separator``. A file without one is a single record, or what
     ``split_whole`` makes of its text. Other files are read in ranges, by many tasks, unless they are
-    gzipped. The text is null for a record that is not UTF-8, and for the rest of a damaged archive.
+    gzipped. The text is null for a record that is not UTF-8, for the rest of a damaged archive, and for
+    a file that has gone since it was listed.
     """
     spark = files.sparkSession
     root, range_bytes = qualify(spark, root), spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
@@ -74,7 +75,7 @@ def file_records(
                 offset += len(record) + 1
                 if offset >= stop:
                     return
-    except (gzip.BadGzipFile, EOFError, zlib.error):
+    except (FileNotFoundError, gzip.BadGzipFile, EOFError, zlib.error):
         yield None
 
 

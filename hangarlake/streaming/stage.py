@@ -59,8 +59,15 @@ class Stage:
 class FolderStage(Stage):
     """A folder of real files. Each refresh lists it and logs the files added, overwritten and removed."""
 
-    def __init__(self, spark: SparkSession, folder: str, changes_path: str, reader: PageReader | None = None):
-        super().__init__(spark, changes_path, folder_parser(folder, reader))
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        changes_path: str,
+        reader: PageReader | None = None,
+        name: str = PDF_STAGE,
+    ):
+        super().__init__(spark, changes_path, folder_parser(folder, reader), name)
         self.folder = folder
 
     def create(self) -> None:
