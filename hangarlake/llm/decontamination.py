@@ -1,5 +1,6 @@
 """Finding the documents that quote a benchmark, even with small changes."""
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,9 +25,10 @@ _LEAKS_SCHEMA = ", ".join(f"{name} bigint" for name in _LEAK_COLUMNS)
 class LeakRule:
     """What counts as a leak. Case is ignored, and so is everything between words but that it is there.
 
-    An item is cut evenly into passages of ``passage_chars`` up to twice that, so that a partial quote
-    shows too. A passage leaks if it occurs with edits in at most ``edit_percent`` of its characters,
-    and fewer than one per ``q``. Items under ``least_chars`` would occur by chance and are not sought.
+    A passage is any stretch of an item, at any offset, of ``passage_chars`` up to twice that, or the whole
+    of a shorter item; a longer quote shows by the passages in it. A passage leaks if it occurs with edits in
+    at most ``edit_percent`` of its characters, and fewer than one per ``q``. Items under ``least_chars``
+    would occur by chance and are not sought.
     """
 
     edit_percent: int = 10
@@ -38,14 +40,28 @@ class LeakRule:
         if not 1 <= self.q <= min(self.least_chars, self.passage_chars):
             raise ValueError("q must be from 1 to the length of the shortest passage")
 
-    def passages(self, item: str) -> list[np.ndarray]:
+    @property
+    def longest_passage(self) -> int:
+        return 2 * self.passage_chars - 1
+
+    def sections(self, item: str) -> list[np.ndarray]:
+        """The normalised item in pieces of bounded size, which overlap so that every passage lies whole in one."""
         characters = normalize(code_points(f"{item} "))[0][:-1]
         if len(characters) < self.least_chars:
             return []
-        return np.array_split(characters, max(1, len(characters) // self.passage_chars))
+        size, overlap = 4 * self.longest_passage, self.longest_passage - 1
+        return [characters[at : at + size] for at in range(0, max(1, len(characters) - overlap), size - overlap)]
+
+    def budget(self, chars: int) -> int:
+        """The most edits that a passage within so many characters may have."""
+        chars = min(chars, self.longest_passage)
+        return min(chars * self.edit_percent // 100, chars // self.q - 1)
 
-    def budget(self, passage: np.ndarray) -> int:
-        return min(len(passage) * self.edit_percent // 100, len(passage) // self.q - 1)
+    def index(self, sections: list[np.ndarray]) -> QGramIndex:
+        lengths = range(self.passage_chars, self.longest_passage + 1)
+        edit_counts = range(self.budget(self.longest_passage) + 1)
+        shortest = [lengths[bisect_left(lengths, edits, key=self.budget)] for edits in edit_counts]
+        return QGramIndex(sections, [self.budget(len(section)) for section in sections], self.q, shortest)
 
 
 def find_leaks(
@@ -55,13 +71,16 @@ def find_leaks(
     index_chars: int = 500_000,
     indexes_per_pass: int = 8,
 ) -> DataFrame:
-    """One row per occurrence of a benchmark passage: ``doc_id``, ``item_id``, ``start``, ``end`` and ``edits``.
+    """One row per quote of a benchmark item: ``doc_id``, ``item_id``, ``start``, ``end`` and ``edits``.
 
     The span counts code points of the original text from 0, without ``end``. The search is exact and
-    covers whole texts; of overlapping alignments of one passage, the best is reported. Documents are
-    never shuffled. The benchmark (``item_id``, ``text``) is cut into indexes of at most ``index_chars``
-    characters, which take about 45 bytes each. A task holds up to ``indexes_per_pass`` of them, for which
-    it reads and normalises the texts once; a larger benchmark takes several passes.
+    covers whole texts and every passage; of the alignments of one quote, the best is reported. A quote with
+    more edits than one passage may have, or of several sections of a long item, can give overlapping rows.
+
+    Documents are never shuffled. The benchmark (``item_id``, ``text``) is cut into indexes of at most
+    ``index_chars`` characters, or one section, which take about 45 bytes a character. A task holds up to
+    ``indexes_per_pass`` of them, for which it reads and normalises the texts once; a larger benchmark takes
+    several passes.
 
     Null and empty texts match nothing on either side, and empty tables give no rows. Repeated benchmark
     rows count once, while equal texts under different ids are each reported. Every document row is
@@ -89,46 +108,31 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def _indexes(benchmark: DataFrame, rule: LeakRule, index_chars: int) -> Iterator[tuple[QGramIndex, list]]:
-    """Indexes of bounded size that together hold every passage, each with the item id of its passages."""
+    """Indexes of bounded size that together hold every passage, each with the item ids of its sections."""
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text")).distinct()
-    passages, item_ids, chars = [], [], 0
+    sections, item_ids, chars = [], [], 0
     for item_id, text in items.toLocalIterator():
-        for passage in rule.passages(text):
-            if passages and chars + len(passage) > index_chars:
-                yield QGramIndex(passages, [*map(rule.budget, passages)], rule.q), item_ids
-                passages, item_ids, chars = [], [], 0
-            passages.append(passage)
+        for section in rule.sections(text):
+            if sections and chars + len(section) > index_chars:
+                yield rule.index(sections), item_ids
+                sections, item_ids, chars = [], [], 0
+            sections.append(section)
             item_ids.append(item_id)
-            chars += len(passage)
-    if passages:
-        yield QGramIndex(passages, [*map(rule.budget, passages)], rule.q), item_ids
+            chars += len(section)
+    if sections:
+        yield rule.index(sections), item_ids
 
 
 def _search_block(indexes: list[tuple[QGramIndex, list]], block: pa.RecordBatch) -> dict:
-    # The texts are searched as one. A gap between them costs more edits than any passage may have.
-    gap = np.full(max(index.most_edits for index, _ in indexes) + 1, GAP)
+    # The texts are searched as one. No match can afford to cross a gap between them, or to meet another in it.
+    gap = np.full(2 * max(index.most_edits for index, _ in indexes) + 1, GAP)
     joined = Ragged.of_rows([np.concatenate([code_points(text), gap]) for text in block["text"].to_pylist()])
     characters, origins = normalize(joined.values)
     keys, leaks = list(zip(block["doc_id"].to_pylist(), block["text_hash"].to_pylist())), []
     for index, item_ids in indexes:
-        matches = sorted(zip(*(column.tolist() for column in index.search(characters))))
-        for passage, start, end, edits in _best_of_overlapping(matches):
-            start = max(start, 0)
+        for section, start, end, edits in zip(*(column.tolist() for column in index.search(characters))):
             first, last = origins[start + np.flatnonzero(characters[start:end] != GAP)[[0, -1]]]
             row = np.searchsorted(joined.offsets, first, "right") - 1
             text_start = joined.offsets[row]
-            leaks.append((*keys[row], item_ids[passage], first - text_start, last + 1 - text_start, edits))
+            leaks.append((*keys[row], item_ids[section], first - text_start, last + 1 - text_start, edits))
     return {name: pa.array([leak[i] for leak in leaks], pa.int64()) for i, name in enumerate(_LEAK_COLUMNS)}
-
-
-def _best_of_overlapping(matches: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
-    """``matches`` are sorted tuples of passage, start, end and edits."""
-    kept = []
-    for match in matches:
-        passage, start, _, edits = match
-        last_passage, _, last_end, last_edits = kept[-1] if kept else (None, 0, 0, 0)
-        if passage != last_passage or start >= last_end:
-            kept.append(match)
-        elif edits < last_edits:
-            kept[-1] = match
-    return kept

@@ -1,6 +1,6 @@
 """Finding passages in text despite a few edits, by the q-gram lemma (Rasmussen et al., 2006).
 
-A passage of m characters that occurs with at most e edits shares at least m + 1 - q(e + 1) of its
+A stretch of m characters that occurs with at most e edits shares at least m + 1 - q(e + 1) of its
 q-grams with the text, all within e + 1 neighbouring diagonals. Only such bands are aligned.
 """
 
@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from hangarlake.llm.ragged import Ragged, ranges
 
@@ -17,11 +18,12 @@ from hangarlake.llm.ragged import Ragged, ranges
 GAP = np.uint32(sys.maxunicode + 1)
 _SPACE = ord(" ")
 _HITS_AT_ONCE = 1 << 18
-_BANDS_AT_ONCE = 2048
+_CELLS_AT_ONCE = 1 << 21
+_STARTS_AT_ONCE = 2048
 
 
 class Matches(NamedTuple):
-    """Each ``passage`` occurs from ``start`` up to ``end`` with so many ``edits``."""
+    """Each ``passage``, or a stretch of it, occurs from ``start`` up to ``end`` with so many ``edits``."""
 
     passage: np.ndarray
     start: np.ndarray
@@ -48,15 +50,24 @@ def normalize(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class QGramIndex:
-    """The q-grams of normalised ``passages``, each of which may occur with its number of ``budgets`` edits."""
+    """The q-grams of normalised ``passages``, each of which may occur with its number of ``budgets`` edits.
 
-    def __init__(self, passages: Sequence[np.ndarray], budgets: Sequence[int], q: int):
+    With ``stretch_chars``, which must not decrease, a passage need not occur whole: a stretch at any offset
+    counts with e edits of that budget if it has at least ``stretch_chars[e]`` characters.
+    """
+
+    def __init__(
+        self, passages: Sequence[np.ndarray], budgets: Sequence[int], q: int, stretch_chars: Sequence[int] = ()
+    ):
         self._q, self._passages, self._budgets = q, Ragged.of_rows(passages), np.array(budgets)
-        self._lengths = self._passages.sizes
-        self._needed = self._lengths + 1 - q * (self._budgets + 1)
+        self._lengths, self._stretch_chars = self._passages.sizes, stretch_chars
+        self.most_edits = int(self._budgets.max())
+        self._needed = self._lengths.copy()
+        for edits in range(self.most_edits + 1):
+            shared = self._shortest(self._lengths, edits) + 1 - q * (edits + 1)
+            np.minimum(self._needed, shared, out=self._needed, where=edits <= self._budgets)
         if self._needed.min() < 1:
             raise ValueError("a budget is so large that its passage need not share any q-gram")
-        self.most_edits = int(self._budgets.max())
         self._longest_match = int(self._lengths.max()) + self.most_edits
 
         offsets = self._passages.positions()
@@ -70,12 +81,28 @@ class QGramIndex:
         self._entries = ((owners << 32) + self._longest_match - offsets)[whole[np.argsort(slots)]]
 
     def search(self, text: np.ndarray) -> Matches:
-        """The best alignment in each band that holds one within its budget. An occurrence may be found twice."""
+        """The best alignment of each occurrence: the one with the most characters, less q for each edit.
+
+        An alignment whose middle lies in a better one of its passage belongs to the same occurrence.
+        """
         bands = np.concatenate([np.empty((2, 0), np.int64), *self._bands(text)], axis=1)
-        found = [np.empty((4, 0), np.int64)]
-        for start in range(0, bands.shape[1], _BANDS_AT_ONCE):
-            found.append(self._align(text, *bands[:, start : start + _BANDS_AT_ONCE]))
-        return Matches(*np.concatenate(found, axis=1))
+        bands = bands[:, np.argsort(self._lengths[bands[0]], kind="stable")]
+        at_once = max(1, _CELLS_AT_ONCE // (self._longest_match * (3 * self.most_edits + 1)))
+        found = []
+        for first in range(0, bands.shape[1], at_once):
+            found.extend(self._align(text, *bands[:, first : first + at_once]))
+
+        kept, taken_by = [], np.full(len(text), -1, np.int32)
+        for passage, _, start, end, edits in sorted(found):
+            start, end = max(start, 0), min(end, len(text))
+            if taken_by[(start + end) // 2] != passage:
+                taken_by[start:end] = passage
+                kept.append((passage, start, end, edits))
+        return Matches(*np.array(kept, np.int64).reshape(-1, 4).T)
+
+    def _shortest(self, lengths: np.ndarray, edits: int) -> np.ndarray:
+        """How many characters of passages of these lengths have to be aligned to afford ``edits``."""
+        return np.minimum(lengths, self._stretch_chars[edits]) if edits < len(self._stretch_chars) else lengths
 
     def _slots(self, text: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(len(text) - self._q + 1, 0), np.uint32)
@@ -109,30 +136,76 @@ class QGramIndex:
             passages, diagonals = np.divmod(np.unique(coarse[full]), 1 << 32)
             yield passages, diagonals - self._longest_match - self._budgets[passages]
 
-    def _align(self, text: np.ndarray, passages: np.ndarray, lowest_diagonals: np.ndarray) -> np.ndarray:
-        """Banded edit distance of whole passages against any stretch of the text, for many bands at once.
-
-        A cell holds ``edits * width`` plus the diagonal on which its alignment began, so that one
-        minimum finds both. A band is given up once it is over its budget.
+    def _align(self, text: np.ndarray, passages: np.ndarray, lowest_diagonals: np.ndarray) -> Iterator[list[int]]:
+        """Passage, cost, start, end and edits of the best alignment that ends at each place in each band."""
+        lengths, budgets, width = self._lengths[passages], self._budgets[passages], 3 * self.most_edits + 1
+        rows = np.arange(lengths.max() + 1, dtype=np.int32)
+        wanted = self._passages.values.take(self._passages.offsets[passages, None] + rows, mode="clip")
+        wanted[rows >= lengths[:, None]] = GAP + 1
+        at = lowest_diagonals[:, None] + np.arange(len(rows) + width - 1)
+        seen = np.where((at >= 0) & (at < len(text)), text.take(at, mode="clip"), GAP)
+        equal = sliding_window_view(seen, len(rows), axis=1) == wanted[:, None]
+
+        possible = self._possible_starts(equal, lengths, budgets)
+        open_bands = np.flatnonzero(possible.any(axis=1))
+        passages, lowest_diagonals = passages[open_bands], lowest_diagonals[open_bands]
+        differences = np.where(equal[open_bands], rows[-1], rows)
+        next_difference = np.minimum.accumulate(differences[..., ::-1], axis=2)[..., ::-1]
+        starts = np.argwhere(possible[open_bands])
+        for first in range(0, len(starts), _STARTS_AT_ONCE):
+            some = starts[first : first + _STARTS_AT_ONCE]
+            bands, costs, began, ended, edits = self._extend(next_difference, passages, *some.T)
+            by_cost = np.lexsort((edits, began, costs))
+            best = by_cost[np.unique((bands << 32 | ended)[by_cost], return_index=True)[1]]
+            lowest = lowest_diagonals[bands]
+            yield from np.transpose([passages[bands], costs, lowest + began, lowest + ended, edits])[best].tolist()
+
+    def _possible_starts(self, equal: np.ndarray, lengths: np.ndarray, budgets: np.ndarray) -> np.ndarray:
+        """By band and row of its passage, whether a match can begin there. ``equal`` is by band, diagonal and row.
+
+        This is the lemma again, for grams of half the size: an edit spoils at most ``size`` of them.
+        """
+        size, rows = (self._q + 1) // 2, np.arange(equal.shape[2])
+        grams = equal
+        for offset in range(1, size):
+            grams = grams[..., :-1] & equal[..., offset:]
+        spoilt_before = np.cumsum(np.pad(~grams.any(axis=1), ((0, 0), (1, len(rows)))), axis=1, dtype=np.int32)
+        later = sliding_window_view(spoilt_before, len(rows), axis=1)
+        possible = np.zeros((len(equal), len(rows)), bool)
+        for edits in range(budgets.max() + 1):
+            shortest = self._shortest(lengths, edits)
+            spoilt = later[np.arange(len(equal)), shortest + 1 - size] - later[:, 0]
+            last_start = np.where(edits <= budgets, lengths - shortest, -1)
+            possible |= (spoilt <= size * edits) & (rows <= last_start[:, None])
+        return possible
+
+    def _extend(
+        self, next_difference: np.ndarray, passages: np.ndarray, bands: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """Align from many start rows at once, as far as each number of edits reaches (Ukkonen, 1985).
+
+        Gives band, cost, start, end and edits of what is long enough, with places counted from the band's lowest
+        diagonal. A cell holds ``row * width`` less the diagonal on which its alignment began, so that one maximum
+        finds both. A start is given up at the end of its passage or of its budget.
         """
-        width = 3 * self.most_edits + 1
+        width = next_difference.shape[1]
         diagonal = np.arange(width)
-        cells, found = np.tile(diagonal, (len(passages), 1)), []
-        for row in range(self._lengths[passages].max()):
-            wanted = self._passages.values[self._passages.offsets[passages] + row]
-            at = (lowest_diagonals + row)[:, None] + diagonal
-            equal = (text.take(at, mode="clip") == wanted[:, None]) & (at >= 0) & (at < len(text))
-            skipping_one = cells[:, 1:] + width
-            cells = cells + width * ~equal
-            np.minimum(cells[:, :-1], skipping_one, out=cells[:, :-1])
-            cells = np.minimum.accumulate(cells - width * diagonal, axis=1) + width * diagonal
-
-            edits, began = np.divmod(cells.min(axis=1), width)
-            affordable, complete = edits <= self._budgets[passages], self._lengths[passages] == row + 1
-            ends = lowest_diagonals + cells.argmin(axis=1) + row + 1
-            found.append(np.array([passages, lowest_diagonals + began, ends, edits])[:, affordable & complete])
-            going_on = affordable & ~complete
+        cells, found = starts[:, None] * width - diagonal, []
+        for edits in range(self.most_edits + 1):
+            began = -cells % width
+            reached = next_difference[bands[:, None], diagonal, (cells + began) // width].astype(np.int64)
+            cells = reached * width - began
+
+            lengths, furthest = self._lengths[passages[bands]], (np.arange(len(cells)), cells.argmax(axis=1))
+            stops = reached[furthest]
+            costs, long_enough = self._q * edits - (stops - starts), stops - starts >= self._shortest(lengths, edits)
+            columns = [bands, costs, starts + began[furthest], stops + furthest[1], np.full(len(bands), edits)]
+            found.append(np.array(columns)[:, long_enough])
+            going_on = (stops < lengths) & (edits < self._budgets[passages[bands]])
             if not going_on.any():
                 break
-            passages, lowest_diagonals, cells = passages[going_on], lowest_diagonals[going_on], cells[going_on]
+            bands, starts, earlier = bands[going_on], starts[going_on], cells[going_on]
+            cells = earlier + width
+            np.maximum(cells[:, :-1], earlier[:, 1:] + width, out=cells[:, :-1])
+            np.maximum(cells[:, 1:], earlier[:, :-1], out=cells[:, 1:])
         return np.concatenate(found, axis=1)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from hangarlake.llm import jobs, qgram_index
-from hangarlake.llm.decontamination import find_leaks, flag_contaminated
+from hangarlake.llm.decontamination import LeakRule, find_leaks, flag_contaminated
 from hangarlake.llm.qgram_index import QGramIndex, code_points
 from tests.lakes import rows_of
 from tests.llm.corpora import odd_docs, prose, read_rows, table
@@ -79,6 +79,35 @@ def test_changed_and_partial_quotes_are_found_with_their_spans(spark, index_char
     assert flags[-1] == (None, None, [])
 
 
+def test_quotes_are_found_at_every_offset_of_an_item(spark):
+    # Random letters, made up for the test.
+    chance = random.Random(1)
+    items = [(length, "".join(chance.choices("abcdefgh", k=length))) for length in (180, 292, 1500)]
+    quotes = [(key, item[at : at + 100]) for key, item in items for at in range(len(item) - 99)]
+    quotes.append((292, items[1][1][26:-26]))
+    docs = [(number, f"xyz {quote} xyz") for number, (_, quote) in enumerate(quotes)]
+    too_short = (-1, items[1][1][100:189])
+    leaks = find_leaks(table(spark, [*docs, too_short]), table(spark, items, ITEMS))
+    assert set(rows_of(leaks, "doc_id", "item_id")) == {(number, key) for number, (key, _) in enumerate(quotes)}
+    spans = {(number, 4, 4 + len(quote), 0) for number, (_, quote) in enumerate(quotes)}
+    assert spans <= set(rows_of(leaks, "doc_id", "start", "end", "edits"))
+
+
+@pytest.mark.parametrize("rule", [LeakRule(10, 5, 20, 10), LeakRule(30, 4, 12, 8)])
+def test_leaks_are_those_of_aligning_every_passage_in_full(spark, rule):
+    # Random letters with random damage, made up for the test.
+    chance = random.Random(rule.q)
+    item = "".join(chance.choices("abcd", k=45))
+    quotes = [item[chance.randrange(18) :][: rule.passage_chars + chance.randrange(-3, 20)] for _ in range(80)]
+    docs = [(key, f"ab{edited(quote, chance.randrange(7), chance)}cd") for key, quote in enumerate(quotes)]
+    sizes = range(rule.passage_chars, 2 * rule.passage_chars)
+    budgets = {size: min(size * rule.edit_percent // 100, size // rule.q - 1) for size in sizes}
+    passages = [item[at : at + size] for size in sizes for at in range(len(item) - size + 1)]
+    expected = {(key,) for key, text in docs if any(fewest_edits(one, text) <= budgets[len(one)] for one in passages)}
+    assert 0 < len(expected) < len(docs)
+    assert set(rows_of(find_leaks(table(spark, docs), table(spark, [(1, item)], ITEMS), rule), "doc_id")) == expected
+
+
 def test_empty_tables_give_no_leaks(spark):
     assert find_leaks(table(spark, []), table(spark, [(1, QUESTION)], ITEMS)).count() == 0
     assert find_leaks(table(spark, [(1, QUESTION)]), table(spark, [], ITEMS)).count() == 0
