@@ -1,23 +1,29 @@
 """Packing documents into training sequences of one length, by best fit decreasing."""
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hangarlake.llm.corpus import MEGABYTE, first_number_of_task, text_blocks, texts
+from hangarlake.llm.corpus import MEGABYTE, first_number_of_task, release_memory, text_blocks, texts
 from hangarlake.llm.merging import merge_pretokens
 from hangarlake.llm.pretokens import pretokenize
 from hangarlake.llm.ragged import Ragged
 from hangarlake.llm.vocabulary import Vocabulary
+from hangarlake.sources.scratch import materialize, materialize_counting
 
 SEQUENCE_SCHEMA = (
     "shard bigint, sequence bigint, n_tokens int, dtype string, input_ids binary, position_ids binary,"
     " cu_seqlens array<int>, doc_ids array<bigint>, doc_offsets array<bigint>"
 )
+_SEGMENT_SCHEMA = "task bigint, size int, rank bigint, doc_id bigint, offset bigint, ids binary"
+_MOST_BROADCAST_COUNTS = 500_000
 _ENCODED_AT_ONCE = 8 * MEGABYTE
 _TOKENS_PER_BATCH = 1 << 20
 
@@ -28,6 +34,23 @@ class _Segment(NamedTuple):
     ids: np.ndarray
 
 
+class _Plan(NamedTuple):
+    """Where items go when taken largest first. ``larger[size]`` of them come before those of a size.
+
+    From each of ``first_items`` on, they go ``per_bin`` at a time into the bins from that run's ``first_bins`` on.
+    """
+
+    bin_count: int
+    larger: np.ndarray
+    first_items: np.ndarray
+    first_bins: np.ndarray
+    per_bin: np.ndarray
+
+    def bins_of(self, items: np.ndarray) -> np.ndarray:
+        runs = np.searchsorted(self.first_items, items, "right") - 1
+        return self.first_bins[runs] + (items - self.first_items[runs]) // self.per_bin[runs]
+
+
 class Matrices(NamedTuple):
     """Sequences as a trainer takes them. ``cu_seqlens`` has the segment boundaries of each row."""
 
@@ -47,8 +70,10 @@ def pack_documents(
 
     Each document is encoded and closed with ``end_id``, by default the first id that the vocabulary
     leaves free. Only a document longer than a sequence is split, into full segments and a rest, and
-    no token is dropped. The segments of ``shard_bytes`` of neighbouring text are packed together, so
-    nothing is shuffled and memory is bounded; repartition ``docs`` first to mix them.
+    no token is dropped. All segments of the table are packed together, so the number of sequences and
+    their padding do not depend on how it is partitioned. The call encodes them into a scratch table and
+    plans from the count of each length alone; they are then shuffled to their sequences. Those are dealt in
+    turn to shards with at most ``shard_bytes`` of ids, or one sequence, and a task lays out each shard.
 
     ``input_ids`` and ``position_ids`` are arrays of the NumPy type ``dtype``. Positions restart at 0
     with each segment. ``cu_seqlens`` holds the cumulative segment lengths, from 0 to ``n_tokens``;
@@ -64,25 +89,31 @@ def pack_documents(
     dtype = np.dtype("<u2" if max(vocabulary.size, end_id + 1, sequence_length) <= 1 << 16 else "<u4")
     rows_per_batch = max(1, _TOKENS_PER_BATCH // sequence_length)
 
-    def segments_of(shard: pa.RecordBatch) -> Iterator[_Segment]:
-        for block in text_blocks([shard], _ENCODED_AT_ONCE):
-            pretokens, slots = pretokenize(block["text"], vocabulary.special_strings)
-            encoded = slots.substitute(merge_pretokens(pretokens, vocabulary))
-            for doc_id, ids in zip(block["doc_id"].to_pylist(), encoded):
-                closed = np.append(ids, end_id).astype(dtype)
-                for offset in range(0, len(closed), sequence_length):
-                    yield _Segment(doc_id, offset, closed[offset : offset + sequence_length])
+    segments = materialize(_segments(docs, vocabulary, sequence_length, end_id, dtype))
+    segments, counts = _rank_across_tasks(segments)
+    plan = _plan_best_fit(counts, sequence_length)
+    rows_per_shard = max(1, shard_bytes // (sequence_length * dtype.itemsize))
+    shards = max(1, -(-plan.bin_count // rows_per_shard))
+
+    @F.arrow_udf("bigint")
+    def bin_of(sizes: pa.Array, ranks: pa.Array) -> pa.Array:
+        return pa.array(plan.bins_of(plan.larger[sizes.to_numpy()] + ranks.to_numpy()))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Segment]]:
+        for batch in batches:
+            bins, doc_ids, offsets = (batch[name].to_pylist() for name in ("bin", "doc_id", "offset"))
+            yield from zip(bins, map(_Segment, doc_ids, offsets, Ragged.decompress(batch["ids"], dtype)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, shard in enumerate(text_blocks(batches, shard_bytes), first_number_of_task()):
-            segments = list(segments_of(shard))
-            bins = best_fit_decreasing([len(segment.ids) for segment in segments], sequence_length)
-            for first in range(0, len(bins), rows_per_batch):
-                rows = [[segments[item] for item in items] for items in bins[first : first + rows_per_batch]]
-                keys = {"shard": np.full(len(rows), number), "sequence": first + np.arange(len(rows))}
-                yield pa.record_batch(keys | _lay_out(rows, sequence_length, end_id, dtype))
+        bins = ((number, [segment for _, segment in row]) for number, row in groupby(read(batches), itemgetter(0)))
+        while rows := dict(islice(bins, rows_per_batch)):
+            sequence, shard = np.divmod(list(rows), shards)
+            keys = {"shard": shard, "sequence": sequence}
+            yield pa.record_batch(keys | _lay_out(list(rows.values()), sequence_length, end_id, dtype))
 
-    return texts(docs).mapInArrow(pack, SEQUENCE_SCHEMA)
+    placed = segments.withColumn("bin", bin_of("size", "rank"))
+    by_shard = placed.repartitionById(shards, (F.col("bin") % shards).cast("int"))
+    return by_shard.sortWithinPartitions("bin", F.desc("size"), "rank").mapInArrow(pack, SEQUENCE_SCHEMA)
 
 
 def to_matrices(sequences: pa.Table | pa.RecordBatch) -> Matrices:
@@ -113,40 +144,102 @@ def unpack_segments(sequences: DataFrame) -> DataFrame:
 
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[list[int]]:
     """The items in each bin, when items go, largest first, into the fullest bin that still takes them."""
-    bins, open_bins = [], _BinsByRoom(capacity)
-    for item in sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True):
-        room, items = open_bins.take_tightest(sizes[item]) or (capacity, [])
-        if not items:
-            bins.append(items)
-        items.append(item)
-        if room > sizes[item]:
-            open_bins.add(room - sizes[item], items)
+    plan = _plan_best_fit(Counter(sizes), capacity)
+    bins = [[] for _ in range(plan.bin_count)]
+    largest_first = sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True)
+    for item, number in zip(largest_first, plan.bins_of(np.arange(len(sizes)))):
+        bins[number].append(item)
     return bins
 
 
+def _segments(docs: DataFrame, vocabulary: Vocabulary, sequence_length: int, end_id: int, dtype: np.dtype) -> DataFrame:
+    """Every segment with its compressed ``ids``, and its ``rank`` among those of its ``size`` in its ``task``."""
+
+    def segments_of(block: pa.RecordBatch) -> Iterator[_Segment]:
+        pretokens, slots = pretokenize(block["text"], vocabulary.special_strings)
+        encoded = slots.substitute(merge_pretokens(pretokens, vocabulary))
+        for doc_id, ids in zip(block["doc_id"].to_pylist(), encoded):
+            closed = np.append(ids, end_id).astype(dtype)
+            for offset in range(0, len(closed), sequence_length):
+                yield _Segment(doc_id, offset, closed[offset : offset + sequence_length])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
+        for block in text_blocks(batches, _ENCODED_AT_ONCE):
+            doc_ids, offsets, rows = zip(*segments_of(block))
+            ids, ranks = Ragged.of_rows(rows), []
+            for size in ids.sizes.tolist():
+                ranks.append(seen[size])
+                seen[size] += 1
+            keys = {"task": [first_number_of_task()] * len(ids), "size": ids.sizes.astype(np.int32), "rank": ranks}
+            origins = {"doc_id": pa.array(doc_ids, pa.int64()), "offset": pa.array(offsets)}
+            yield pa.record_batch(keys | origins | {"ids": ids.compress()})
+        release_memory()
+
+    return texts(docs).mapInArrow(encode, _SEGMENT_SCHEMA)
+
+
+def _rank_across_tasks(segments: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """``segments`` with their ``rank`` among all of their size, and how many there are of each size.
+
+    Up to half a million counts by task and size are broadcast, which spares the ids a second shuffle.
+    """
+    earlier = F.sum("count").over(Window.partitionBy("size").orderBy("task")) - F.col("count")
+    counted = segments.groupBy("task", "size").count().withColumn("earlier", earlier)
+    counts, rows = materialize_counting(counted, F.lit(True))
+    joined = segments.join(F.broadcast(counts) if rows <= _MOST_BROADCAST_COUNTS else counts, ["task", "size"])
+    ranked = joined.selectExpr("size", "earlier + rank as rank", "doc_id", "offset", "ids")
+    return ranked, dict(counts.groupBy("size").sum("count").collect())
+
+
+def _plan_best_fit(counts: Mapping[int, int], capacity: int) -> _Plan:
+    """Best fit decreasing for so many items of each size, in time and space that depend on ``capacity`` only.
+
+    The tightest bin stays the tightest until it takes no more of a size, so bins with equal room fill alike
+    and are handled as ranges. Each size adds at most two ranges.
+    """
+    runs, larger, open_bins = [], np.zeros(capacity + 1, np.int64), _BinsByRoom(capacity)
+    placed = bin_count = 0
+    for size, left in sorted(counts.items(), reverse=True):
+        larger[size] = placed
+        while left:
+            room, bins = open_bins.take_tightest(size) or (capacity, range(bin_count, bin_count + left))
+            per_bin = min(room // size, left)
+            filled, untouched = bins[: left // per_bin], bins[left // per_bin :]
+            if room == capacity:
+                bin_count = filled.stop
+            elif untouched:
+                open_bins.add(room, untouched)
+            if room > per_bin * size:
+                open_bins.add(room - per_bin * size, filled)
+            runs.append((placed, filled.start, per_bin))
+            placed, left = placed + per_bin * len(filled), left - per_bin * len(filled)
+    return _Plan(bin_count, larger, *np.array(runs, np.int64).reshape(-1, 3).T)
+
+
 class _BinsByRoom:
     """A segment tree with one leaf per amount of free room. A node holds the most room of any bin below it."""
 
     def __init__(self, capacity: int):
         self._leaves = 1 << capacity.bit_length()
         self._most_room = [0] * (2 * self._leaves)
-        self._bins: dict[int, list[list[int]]] = {}
+        self._bins: dict[int, list[range]] = {}
 
-    def add(self, room: int, items: list[int]) -> None:
-        self._bins.setdefault(room, []).append(items)
+    def add(self, room: int, bins: range) -> None:
+        self._bins.setdefault(room, []).append(bins)
         self._update(room)
 
-    def take_tightest(self, size: int) -> tuple[int, list[int]] | None:
-        """Remove a bin with the least room that is enough for ``size``, and return that room and the bin."""
+    def take_tightest(self, size: int) -> tuple[int, range] | None:
+        """Remove a range of bins with the least room that is enough for ``size``, and return that room and them."""
         if self._most_room[1] < size:
             return None
         node = 1
         while node < self._leaves:
             node = 2 * node if self._most_room[2 * node] >= size else 2 * node + 1
         room = node - self._leaves
-        items = self._bins[room].pop()
+        bins = self._bins[room].pop()
         self._update(room)
-        return room, items
+        return room, bins
 
     def _update(self, room: int) -> None:
         node = self._leaves + room

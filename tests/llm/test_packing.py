@@ -6,10 +6,11 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 
-from hangarlake.llm import jobs
+from hangarlake.llm import jobs, packing
 from hangarlake.llm.packing import best_fit_decreasing, pack_documents, to_matrices, unpack_segments
 from tests.lakes import rows_of
-from tests.llm.corpora import library_encoding, odd_docs, ordered, read_rows, table, vocabulary
+from tests.llm.corpora import library_encoding, odd_docs, ordered, prose, read_rows, table, vocabulary
+from tests.plan_shapes import NO_BROADCASTS, final_plan
 
 
 def expected_segments(docs: list[tuple], length: int, end_id: int) -> list[tuple]:
@@ -46,6 +47,25 @@ def test_odd_documents_come_back_whole_with_positions_that_restart(spark, length
         assert set(ids[len(counted) :]) <= {end_id}
 
 
+@pytest.mark.parametrize("partitions, shard_bytes", [(1, 4000), (16, 1 << 24)])
+def test_whole_table_is_packed_as_one_whatever_its_partitions_and_shards(spark, partitions, shard_bytes):
+    docs = [(seed, prose(seed, 1 + seed * 7 % 90)) for seed in range(60)]
+    sizes = [len(ids) for _, _, ids in expected_segments(docs, 256, vocabulary().size)]
+    loads = sorted((sum(sizes[item] for item in items),) for items in best_fit_decreasing(sizes, 256))
+    sequences = pack_documents(table(spark, docs).repartition(partitions), vocabulary(), 256, shard_bytes=shard_bytes)
+    assert rows_of(sequences, "n_tokens") == loads
+
+
+def test_counts_too_many_to_broadcast_give_the_same_sequences(spark, configure, monkeypatch):
+    configure(NO_BROADCASTS)
+    docs = table(spark, [(seed, prose(seed, seed)) for seed in range(40)])
+    expected = rows_of(pack_documents(docs, vocabulary(), 64))
+    monkeypatch.setattr(packing, "_MOST_BROADCAST_COUNTS", 0)
+    sequences = pack_documents(docs, vocabulary(), 64)
+    assert "Broadcast" not in final_plan(sequences)
+    assert rows_of(sequences) == expected
+
+
 def test_empty_table_gives_no_sequences(spark):
     assert pack_documents(table(spark, []), vocabulary()).count() == 0
 
