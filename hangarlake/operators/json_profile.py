json_path_profile: shuffle each document once, not once per path

Symptom: Profiling 12 MB of reports wrote and read 70 MB of shuffle.
Evidence: Counting the documents that have a path sent one row per document and path through an exchange: 3,316,620 rows for 79,730 documents.
Fix: Repartition the documents, with their string values emptied, before they are opened, so that paths are counted per document within a task. The number of tasks follows the number of input partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 746 -> 704 s, shuffle 0.83 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 436 -> 134 MB; at 6 GB of input CPU 2209 -> 1811 s, shuffle 5.00 -> 0.91 GB, spill 3.39 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 67 -> 38 s, peak JVM execution memory of a task 1577 -> 403 MB; with hot keys, at 1 GB of input CPU 792 -> 711 s, shuffle 0.83 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 436 -> 134 MB.

@@ -10,29 +10,42 @@ from hangarlake.sources.scratch import checkpoint, materialize_counting
 
 _LEVELS_PER_PASS = 10
 _DOCUMENT = ("doc_id", "loaded_at")
+# A task holds a count for every path of each of its documents, which takes far more room than the stored documents.
+_TASKS_PER_INPUT_PARTITION = 8
+
+_STRING = r'(?>"[^"\\]*(?:\\.[^"\\]*)*+")'
+# From the end of the last match, past everything unquoted and past member names, to a string that is a value.
+_NEXT_STRING_VALUE = rf'\G((?:[^"]+|{_STRING}\s*:)*+){_STRING}'
 
 
 def path_profile(documents: DataFrame) -> DataFrame:
     """Every path and JSON type in the valid ``documents``: how often it occurs and when it was seen.
 
-    List positions are folded into ``*``. A pass opens several levels in one narrow stage, whose values
-    are counted per document and path before they leave their task. Only what lies deeper still is
-    stored for the next pass.
+    List positions are folded into ``*``. Rows with the same id and load time count as one document.
+
+    Documents are shuffled before they are opened, and without the text of their string values, so
+    their many paths are counted per document within a task. A pass opens several levels in one narrow
+    stage. Only what lies deeper still is stored, as the start of a further pass.
     """
-    parsed = documents.select(*_DOCUMENT, "payload", F.try_parse_json("payload").alias("node"))
+    outline = F.regexp_replace("payload", _NEXT_STRING_VALUE, '$1""')
+    parsed = documents.select(*_DOCUMENT, "payload", F.try_parse_json(outline).alias("node"))
     parsed = checkpoint(parsed.withColumn("payload", F.when(F.isnull("node"), F.col("payload"))))
     nodes, open_count = parsed.where(F.isnotnull("node")).selectExpr(*_DOCUMENT, "'' as json_path", "node"), 1
-    passes = []
+    starts = []
     while open_count:
-        nodes = nodes.withColumn("visited", F.array().cast("array<struct<json_path: string, value_type: string>>"))
-        for _ in range(_LEVELS_PER_PASS):
-            nodes = _open_level(nodes)
-        passes.append(nodes.select(*_DOCUMENT, F.inline("visited")).where("json_path != ''"))
-        deeper = nodes.where(F.isnotnull("node")).select(*_DOCUMENT, "json_path", detached("node").alias("node"))
+        starts.append(nodes)
+        unopened = _open_pass(nodes).where(F.isnotnull("node"))
+        deeper = unopened.select(*_DOCUMENT, "json_path", detached("node").alias("node"))
         nodes, open_count = materialize_counting(deeper, F.lit(True), keep=checkpoint)
-    values = union_all([*passes, walk_texts(parsed, F.col("payload"), values_by_shape, passes[0])])
+
+    tasks = _TASKS_PER_INPUT_PARTITION * max(parsed.rdd.getNumPartitions(), 1)
+    opened = _open_pass(union_all(starts).repartition(tasks, *_DOCUMENT))
+    values = opened.select(*_DOCUMENT, F.inline("visited")).where("json_path != ''")
+    # A union stays partitioned by document only if both of its sides are.
+    oversized = walk_texts(parsed, F.col("payload"), values_by_shape, values).repartition(tasks, *_DOCUMENT)
     return (
-        values.groupBy(*_DOCUMENT, "json_path", "value_type")
+        union_all([values, oversized])
+        .groupBy(*_DOCUMENT, "json_path", "value_type")
         .count()
         .groupBy("json_path", "value_type")
         .agg(
@@ -44,6 +57,14 @@ def path_profile(documents: DataFrame) -> DataFrame:
     )
 
 
+def _open_pass(nodes: DataFrame) -> DataFrame:
+    """Open the next levels of ``nodes``. The values met on the way are in ``visited``, what is left in ``node``."""
+    nodes = nodes.withColumn("visited", F.array().cast("array<struct<json_path: string, value_type: string>>"))
+    for _ in range(_LEVELS_PER_PASS):
+        nodes = _open_level(nodes)
+    return nodes
+
+
 def _open_level(nodes: DataFrame) -> DataFrame:
     """Replace each node by its children, or by null. The first of these rows takes over the list of visited values."""
     node, name, position = F.col("node"), F.col("child.key"), F.col("child.pos")

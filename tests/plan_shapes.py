@@ -13,6 +13,19 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_total(rows: DataFrame, metric: str) -> int:
+    """The sum of ``metric`` over the shuffles of ``rows``, which must have been collected."""
+    total, pending = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply(metric).value()
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+    return total
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

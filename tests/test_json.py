@@ -10,6 +10,7 @@ from hangarlake.sources.stored import StoredTable
 from hangarlake.sources.tables import SCHEMAS, read_table
 from tests.comparison import assert_matches_sql
 from tests.lakes import at, frame, rows_of
+from tests.plan_shapes import shuffle_total
 
 
 def documents(spark, *payloads: str):
@@ -151,6 +152,55 @@ def test_oversized_members_flatten_to_the_same_rows_as_ordinary_ones(spark, odd_
     assert flattened("z" * 60_000) == flattened("zz")
 
 
+def test_profile_shuffles_a_document_once_and_without_its_texts(spark):
+    payload = json.dumps({f"note {n}": "long text " * 100 for n in range(20)})
+    profile = path_profile(documents(spark, *[payload] * 500).coalesce(2))
+    assert {(row.value_count, row.doc_count) for row in profile.collect()} == {(500, 500)}
+    assert 500 <= shuffle_total(profile, "shuffleRecordsWritten") < 2 * 500
+    assert shuffle_total(profile, "dataSize") < 500 * len(payload) / 10
+
+
+def test_profile_tells_names_from_strings_that_look_like_json(spark):
+    # These scraps of JSON are made up for the test.
+    texts = ['"', "\\", '\\"', '":', '", "a": "', ":", "", "$1", "{[", "é🛠\n "]
+    report = {"named": {text: text for text in texts}, "listed": [*texts, '"\\' * 100_000, 1, None]}
+    spellings = json.dumps(report), json.dumps(report, separators=(" ,", " \r\n\t: "), ensure_ascii=False)
+    profile = path_profile(documents(spark, *spellings))
+    assert rows_of(profile, "json_path", "value_type", "value_count", "doc_count") == [
+        ("/listed", "array", 2, 2),
+        ("/listed/*", "null", 2, 2),
+        ("/listed/*", "number", 2, 2),
+        ("/listed/*", "string", 2 * (len(texts) + 1), 2),
+        ("/named", "object", 2, 2),
+        *[(f"/named/{text}", "string", 2, 2) for text in sorted(texts)],
+    ]
+
+
+def test_profile_counts_rows_of_the_same_id_and_load_time_as_one_document(spark):
+    early, late = at("2019-01-01"), at("2019-01-02")
+    deep = '{"a": 1, "deep": ' + "[" * 12 + "true, false" + "]" * 12 + "}"
+    repeated_name = '{"a": "replaced", "a": 1}'
+    deliveries = [
+        (1, early, deep),
+        (1, early, deep),
+        (1, early, repeated_name),
+        (1, late, deep),
+        (None, early, '{"a": 1}'),
+        (None, early, repeated_name),
+        (None, None, '{"b": null}'),
+        (None, None, '{"b": null}'),
+        (2, late, "{}"),
+        (3, late, None),
+    ]
+    feed = frame(spark, deliveries, "doc_id bigint, loaded_at timestamp, payload string").repartition(3)
+    assert rows_of(path_profile(feed).where("value_type != 'array'")) == [
+        ("/a", "number", 6, 3, early, late),
+        ("/b", "null", 2, 1, None, None),
+        ("/deep" + "/*" * 12, "boolean", 6, 2, early, late),
+    ]
+    assert rows_of(path_profile(feed.limit(0))) == []
+
+
 def test_export_can_run_again_and_its_pages_hold_the_same_entries(spark, odd_lake, out_dir):
     for _ in range(2):
         whole = curation.nested_json_export(spark, odd_lake, out_dir)
