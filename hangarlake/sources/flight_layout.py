carrier_ontime_monthly: store time-ordered flights without a shuffle

Symptom: Reporting on 39 MB of flights wrote and read 161 MB of shuffle.
Evidence: Nearly all of it was the rebalance before the layout is written. It moved all 3,600,000 flights, though each input file holds only a few months.
Fix: Count the months in each scan task and, if they are few, sort and write the flights there, with shorter scans so that each sort stays small. Mixed-up months and large row groups that span months are still rebalanced. Small input files are no longer merged, so a layout can have more files.
Effect: at 1 GB of input CPU 469 -> 460 s, shuffle 1.61 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.44 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 336 -> 84 MB; at 6 GB of input CPU 1570 -> 1323 s, shuffle 9.69 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.65 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 537 -> 84 MB; with hot keys, at 1 GB of input CPU 459 -> 494 s, shuffle 1.60 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.44 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 336 -> 84 MB.

@@ -12,6 +12,14 @@ from hangarlake.sources.source_files import follow_files
 from hangarlake.sources.stored import StoredTable, store
 from hangarlake.sources.tables import SCHEMAS
 
+_SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+_PARTITION_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_LEAST_SCAN_BYTES = 1024 * 1024
+# Roughly what the fourteen short columns of a flight take in Parquet, and in a shuffle.
+_STORED_ROW_BYTES, _SHUFFLED_ROW_BYTES = 16, 64
+# A task writes a file for each month that it has rows of. Beyond this many on average, the files get too small.
+_MOST_MONTHS_PER_TASK = 8
+
 
 class FlightLayout(StoredTable):
     """A stored table of flights in folders by their labels."""
@@ -25,13 +33,15 @@ class FlightLayout(StoredTable):
         return super().read().withColumn("fl_quarter", quarter)
 
 
-def in_month_order(flights: DataFrame) -> DataFrame:
+def in_month_order(flights: DataFrame, rebalance: bool = True) -> DataFrame:
     """``flights``, ready to be written to folders by their labels.
 
     Rebalancing splits a large month over many tasks and packs small months together, so files come
     out evenly sized. Sorting by date lets a date filter skip row groups within them.
+    Without ``rebalance``, every task sorts the rows that it already has.
     """
-    return flights.hint("rebalance", *LABELS).sortWithinPartitions(*LABELS, "fl_date")
+    grouped = flights.hint("rebalance", *LABELS) if rebalance else flights
+    return grouped.sortWithinPartitions(*LABELS, "fl_date")
 
 
 def store_by_labels(flights: DataFrame, path: str) -> DataFrame:
@@ -45,10 +55,15 @@ def refresh_layout(
     """The flights at ``source_path``, stored at ``path`` in folders by their labels.
 
     Only source files that are not laid out yet are read, and they only add files to their own months.
+    Flights that come roughly in order of time are written by the tasks that read them, without a shuffle.
     """
-    table = FlightLayout(spark, path)
-    follow_files(table, source_path, SCHEMAS["flights"], lambda flights: in_month_order(relabel(flights)))
-    return table.read()
+
+    def arranged(flights: DataFrame) -> DataFrame:
+        labelled = relabel(flights)
+        return in_month_order(labelled, rebalance=_needs_rebalancing(labelled))
+
+    follow_files(FlightLayout(_with_short_scans(spark), path), source_path, SCHEMAS["flights"], arranged)
+    return FlightLayout(spark, path).read()
 
 
 def is_laid_out(spark: SparkSession, path: str) -> bool:
@@ -71,6 +86,38 @@ def measure_read(total: DataFrame) -> DataFrame:
     )
 
 
+def _with_short_scans(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scan tasks get no more flights to sort than a rebalanced partition has.
+
+    It aims at half as many, because a task reads whole row groups and so can get up to twice its share.
+    """
+    scan_bytes = max(_rows_per_partition(spark) // 2 * _STORED_ROW_BYTES, _LEAST_SCAN_BYTES)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set(_SCAN_BYTES_SETTING, min(scan_bytes, _bytes_setting(spark, _SCAN_BYTES_SETTING)))
+    return session
+
+
+def _needs_rebalancing(flights: DataFrame) -> bool:
+    """Whether the tasks that scan ``flights`` would write too many files, or have too many rows to sort."""
+    files = flights.groupBy(F.spark_partition_id().alias("task"), *LABELS).count()
+    tasks = files.groupBy("task").agg(
+        F.count("*").alias("months"), F.sum("count").alias("rows"), F.max("count").alias("month_rows")
+    )
+    scattered = F.avg("months") > _MOST_MONTHS_PER_TASK
+    # A scan cannot split a large row group. Rebalancing can, but only between its months.
+    oversized = F.max("rows") > F.max("month_rows") + _rows_per_partition(flights.sparkSession)
+    return bool(tasks.agg(scattered | oversized).first()[0])
+
+
+def _rows_per_partition(spark: SparkSession) -> int:
+    """About how many flights adaptive execution aims to give a task."""
+    return _bytes_setting(spark, _PARTITION_BYTES_SETTING) // _SHUFFLED_ROW_BYTES
+
+
+def _bytes_setting(spark: SparkSession, setting: str) -> int:
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(setting))
+
+
 def _scan_metrics(plan) -> Iterator:
     """The metrics of every file scan in an executed plan."""
     name = plan.nodeName()

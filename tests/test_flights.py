@@ -3,21 +3,46 @@ from collections import defaultdict
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hangarlake.operators import flights as operators
 from hangarlake.plans import flights
 from hangarlake.plans.sql_terms import IS_DATED_QUARTER
-from hangarlake.sources.flight_layout import measure_read
+from hangarlake.sources.flight_layout import FlightLayout, measure_read
 from hangarlake.sources.stored import StoredTable
 from hangarlake.sources.tables import read_table
 from tests import odd_rows
 from tests.comparison import assert_matches_sql, run_sql
 from tests.lakes import add_rows, rows_of, write_lake
+from tests.plan_shapes import final_plan
 
 LAKES = ["sample_lake", "odd_lake", "empty_lake"]
 
 
+@pytest.fixture
+def layout_plans(monkeypatch) -> list[str]:
+    """The physical plans with which flight layouts are written during a test."""
+    plans, write = [], FlightLayout._write
+
+    def recording(table, state, rows, *others):
+        plans.append(final_plan(rows))
+        return write(table, state, rows, *others)
+
+    monkeypatch.setattr(FlightLayout, "_write", recording)
+    return plans
+
+
+def month_of_flights(year: int, month: int) -> list[dict]:
+    """A flight on each of the first 28 days, the latest first, delayed by the number of its day."""
+    labels = {"fl_year": year, "fl_quarter": f"Q{(month + 2) // 3}", "fl_month": month}
+    return [labels | {"fl_date": date(year, month, day), "arr_delay": day} for day in range(28, 0, -1)]
+
+
+def layout_files(out_dir: str) -> list[Path]:
+    return list(Path(out_dir).rglob("fl_month=*/*.parquet"))
+
+
 @pytest.mark.parametrize("lake", LAKES)
 def test_both_access_paths_give_the_quarter_of_the_dates(spark, request, lake):
     data_dir = request.getfixturevalue(lake)
@@ -73,6 +98,57 @@ def test_new_input_file_adds_to_its_own_month_and_a_removed_one_rebuilds(spark,
     assert flights.flights_by_label(spark, lake, out_dir).count() == 1
 
 
+def test_flights_delivered_by_month_are_stored_whole_and_sorted_without_a_shuffle(
+    spark, empty_lake, out_dir, layout_plans
+):
+    for month in range(1, 7):
+        add_rows(empty_lake, "flights", month_of_flights(2019, month))
+    add_rows(empty_lake, "flights", [*odd_rows.FLIGHTS, *odd_rows.FLIGHTS, ()])
+    monthly = flights.carrier_ontime_monthly(spark, empty_lake, out_dir)
+    assert_matches_sql(monthly, flights.CARRIER_ONTIME_MONTHLY_SQL, empty_lake)
+    stored = flights.flights_by_label(spark, empty_lake, out_dir)
+    assert rows_of(stored) == rows_of(read_table(spark, empty_lake, "flights"))
+    for file in layout_files(out_dir):
+        dates = pq.ParquetFile(file).read()["fl_date"].drop_null().to_pylist()
+        assert dates == sorted(dates)
+    (plan,) = layout_plans
+    assert "Exchange" not in plan
+
+
+def test_months_scattered_over_all_input_files_are_gathered(spark, tmp_path, out_dir, configure):
+    configure({"spark.sql.files.minPartitionNum": "4"})
+    mixed = [flight for year in (2018, 2019) for month in range(1, 13) for flight in month_of_flights(year, month)]
+    for _ in range(4):
+        add_rows(tmp_path, "flights", mixed)
+    assert flights.flights_by_label(spark, str(tmp_path), out_dir).count() == 4 * len(mixed)
+    assert len(layout_files(out_dir)) == 24
+
+
+def test_row_group_too_large_for_a_task_is_shared_out_by_month(spark, tmp_path, out_dir, configure, layout_plans):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    add_rows(tmp_path, "flights", [flight for month in (1, 2, 3) for flight in month_of_flights(2019, month) * 100])
+    assert flights.flights_by_label(spark, str(tmp_path), out_dir).count() == 3 * 28 * 100
+    (plan,) = layout_plans
+    assert "REBALANCE" in plan
+
+
+def test_layout_shortens_only_its_own_scans_and_keeps_the_other_settings(spark, tmp_path, out_dir, configure):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+            "spark.sql.files.maxPartitionBytes": "1g",
+            "spark.sql.files.minPartitionNum": "1",
+            "spark.sql.parquet.compression.codec": "gzip",
+        }
+    )
+    for _ in range(4):
+        add_rows(tmp_path, "flights", month_of_flights(2019, 1))
+    stored = flights.flights_by_label(spark, str(tmp_path), out_dir)
+    assert [file.suffixes[-2] for file in layout_files(out_dir)] == [".gz"] * 4
+    assert stored.sparkSession is spark
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
 def test_input_that_is_already_partitioned_is_read_in_place(spark, sample_lake, tmp_path, out_dir):
     delivered = read_table(spark, sample_lake, "flights")
     delivered.write.partitionBy(*operators.LABELS).parquet(f"{tmp_path}/flights.parquet")
