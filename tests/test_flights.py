@@ -115,6 +115,21 @@ def test_flights_delivered_by_month_are_stored_whole_and_sorted_without_a_shuffl
     assert "Exchange" not in plan
 
 
+def test_late_and_undated_flights_reach_their_partitions_without_a_shuffle(spark, empty_lake, out_dir, layout_plans):
+    late = month_of_flights(2019, 1)[0] | {"fl_date": date(2018, 12, 31)}
+    undated = (None, 2019, "Q1", 1)
+    for month in (1, 2):
+        add_rows(empty_lake, "flights", [*month_of_flights(2019, month), late, late, undated])
+        contents = flights.flight_partition_layout(spark, empty_lake, out_dir)
+    assert rows_of(contents) == [
+        (2018, "Q4", 12, 4, date(2018, 12, 31), date(2018, 12, 31), 4 * 28),
+        (2019, "Q1", 1, 28, date(2019, 1, 1), date(2019, 1, 28), sum(range(29))),
+        (2019, "Q1", 2, 28, date(2019, 2, 1), date(2019, 2, 28), sum(range(29))),
+        (None, None, None, 2, None, None, 0),
+    ]
+    assert ["Exchange" in plan for plan in layout_plans] == [False, False]
+
+
 def test_months_scattered_over_all_input_files_are_gathered(spark, tmp_path, out_dir, configure):
     configure({"spark.sql.files.minPartitionNum": "4"})
     mixed = [flight for year in (2018, 2019) for month in range(1, 13) for flight in month_of_flights(year, month)]
